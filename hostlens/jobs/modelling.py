@@ -22,6 +22,8 @@ from hostlens.sources.tables import small_table
 
 DEFAULT_CANDIDATES = tuple(AlsSettings(rank=rank, reg=reg) for rank in (5, 10) for reg in (0.01, 0.1, 1.0))
 
+_SETTINGS_SCHEMA = "rank int, iterations int, reg double, seed bigint, confidence double"
+
 
 def fit_and_score(
     spark: SparkSession, paths: Sequence[str], output: str, settings: AlsSettings = AlsSettings()
@@ -94,7 +96,7 @@ def select_model(
     errors = dict(zip(models, in_parallel(spark, lambda model: _split_errors(pairs, model), list(models.values()))))
     best = min(candidates, key=lambda settings: (errors[settings].test_mse or 0.0, settings.rank, -settings.reg))
     models[best].save(output)
-    publish(small_table(spark, [astuple(best)], "rank int, iterations int, reg double, seed bigint"), f"{output}/settings")
+    publish(small_table(spark, [astuple(best)], _SETTINGS_SCHEMA), f"{output}/settings")
     return small_table(
         spark,
         [(settings.rank, settings.reg, *figures, settings == best) for settings, figures in errors.items()],

@@ -9,7 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostlens.operators.ratings import pair_summaries
@@ -21,22 +21,19 @@ from hostlens.sources.models import FactorModel
 DEFAULT_REG = 0.01
 SOLUTION_COLUMNS = "features array<double>, n_ratings bigint, squared_error double"
 
-_SWEEPS_PER_CHECKPOINT = 5
 
+def solve_vectors(terms: DataFrame, key: str, rank: int, reg: float, background: np.ndarray | float = 0.0) -> DataFrame:
+    """For each ``key``, the vector whose dot products with the rows' ``features`` best fit their ``mean_rating``.
 
-def solve_vectors(pairs: DataFrame, key: str, rank: int, reg: float) -> DataFrame:
-    """The ridge solution for each ``key``, from ``pair_summaries`` rows with the other side's ``features``.
-
-    The penalty is ``reg`` per rating. The result has ``key`` and the ``SOLUTION_COLUMNS``.
+    ``terms`` are ``pair_summaries`` rows with a ``weight`` each. The penalty is ``reg`` per rating,
+    and ``background`` is added to every system's matrix. The result has ``key`` and the ``SOLUTION_COLUMNS``.
     """
-    upper = np.triu_indices(rank)
-    gram = ", ".join(f"sum(weight * x{i} * x{j})" for i, j in zip(*upper))
     moments = ", ".join(f"sum(weight * mean_rating * x{i})" for i in range(rank))
     systems = (
-        pairs.selectExpr("*", "double(n_ratings) AS weight", *(f"double(features[{i}]) AS x{i}" for i in range(rank)))
+        _with_entries(terms, rank)
         .groupBy(F.col(key).cast("long").alias(key))
         .agg(
-            F.expr(f"array({gram}) AS gram"),
+            _gram_sums(rank).alias("gram"),
             F.expr(f"array({moments}) AS moments"),
             F.expr("sum(n_ratings) AS n_ratings"),
             F.expr("sum(scatter + weight * mean_rating * mean_rating) AS squares"),
@@ -45,9 +42,7 @@ def solve_vectors(pairs: DataFrame, key: str, rank: int, reg: float) -> DataFram
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            a = np.empty((len(batch), rank, rank))
-            a[:, upper[0], upper[1]] = a[:, upper[1], upper[0]] = as_matrix(batch["gram"])
-            b = as_matrix(batch["moments"])
+            a, b = _symmetric(as_matrix(batch["gram"]), rank) + background, as_matrix(batch["moments"])
             penalty = reg * batch["n_ratings"].to_numpy()[:, None, None] * np.eye(rank)
             x = np.linalg.solve(a + penalty, b[:, :, None])[:, :, 0]
             error = batch["squares"].to_numpy() - 2 * np.einsum("ni,ni->n", x, b) + np.einsum("ni,nij,nj->n", x, a, x)
@@ -59,66 +54,69 @@ def solve_vectors(pairs: DataFrame, key: str, rank: int, reg: float) -> DataFram
     return systems.mapInArrow(solve, f"{key} bigint, {SOLUTION_COLUMNS}")
 
 
+def _with_entries(vectors: DataFrame, rank: int) -> DataFrame:
+    return vectors.selectExpr("*", *(f"double(features[{i}]) AS x{i}" for i in range(rank)))
+
+
+def _gram_sums(rank: int) -> Column:
+    """The upper triangle of the weighted sum of the vectors' outer products."""
+    sums = ", ".join(f"sum(weight * x{i} * x{j})" for i, j in zip(*np.triu_indices(rank)))
+    return F.expr(f"array({sums})")
+
+
+def _symmetric(triangles: np.ndarray, rank: int) -> np.ndarray:
+    rows, columns = np.triu_indices(rank)
+    matrices = np.empty((len(triangles), rank, rank))
+    matrices[:, rows, columns] = matrices[:, columns, rows] = triangles
+    return matrices
+
+
 class Alternation:
-    """The two half-steps of alternating least squares over a fixed set of ratings.
+    """The two half-steps of alternating least squares over the ratings of the given ``products``.
 
-    Only the ratings of the given ``products`` take part.
+    With ``confidence`` the ratings are implicit feedback, as in Hu, Koren and Volinsky (2008): every
+    pair should score 0, except the rated ones, which should score 1 and weigh more the higher their rating.
     """
 
-    def __init__(self, ratings: DataFrame, products: DataFrame, rank: int, reg: float = DEFAULT_REG):
-        self._rank, self._reg = rank, reg
+    def __init__(
+        self, ratings: DataFrame, products: DataFrame, rank: int, reg: float, confidence: float | None = None
+    ):
+        self._rank, self._reg, self._is_implicit = rank, reg, confidence is not None
         vectors = products.select("product_id", "features")
-        pairs = lookup_join(pair_summaries(ratings), vectors, ["product_id"], "left_semi")
+        terms = lookup_join(_terms(ratings, confidence), vectors, ["product_id"], "left_semi")
         # Ranges keep each user's pairs together, for few partial sums, yet still split a very active user.
-        self._pairs = materialize(pairs.repartitionByRange("user_id", "product_id"))
-        self._with_products = Lookup(self._pairs, vectors, ["product_id"])
-        self._with_users = None
+        self._terms = materialize(terms.repartitionByRange("user_id", "product_id"))
+        self._lookups = {}
 
     def solve_users(self, products: DataFrame) -> DataFrame:
-        """The best vector for every user, given the products' vectors."""
-        pairs = self._with_products.join(products.select("product_id", "features"))
-        return solve_vectors(pairs, "user_id", self._rank, self._reg)
+        """The best vector for every user, given a stored table of the products' vectors."""
+        return self._solve("user_id", "product_id", products)
 
     def solve_products(self, users: DataFrame) -> DataFrame:
-        """The best vector for every rated product, given the users' stored vectors."""
-        vectors = users.select("user_id", "features")
-        self._with_users = self._with_users or Lookup(self._pairs, vectors, ["user_id"])
-        return solve_vectors(self._with_users.join(vectors), "product_id", self._rank, self._reg)
-
+        """The best vector for every rated product, given a stored table of the users' vectors."""
+        return self._solve("product_id", "user_id", users)
 
-def fold_in_users(ratings: DataFrame, model: FactorModel, reg: float = DEFAULT_REG) -> DataFrame:
-    """Vectors for the users that the model lacks, fitted to their ratings of the products that it knows."""
-    strangers = lookup_join(ratings, model.users.select("user_id"), ["user_id"], "left_anti")
-    pairs = lookup_join(pair_summaries(strangers), model.products, ["product_id"])
-    return solve_vectors(pairs, "user_id", model.rank, reg).drop("squared_error")
+    def _solve(self, key: str, fixed_key: str, fixed: DataFrame) -> DataFrame:
+        vectors, background = fixed.select(fixed_key, "features"), 0.0
+        if fixed_key not in self._lookups:
+            self._lookups[fixed_key] = Lookup(self._terms, vectors, [fixed_key])
+        if self._is_implicit:
+            everyone = _with_entries(vectors.withColumn("weight", F.lit(1.0)), self._rank)
+            background = _symmetric(np.array(everyone.agg(_gram_sums(self._rank)).first()), self._rank)
+        return solve_vectors(self._lookups[fixed_key].join(vectors), key, self._rank, self._reg, background)
 
 
-def bias_baseline(ratings: DataFrame, sweeps: int = 10, damping: float = 10.0) -> DataFrame:
-    """The yardstick for a factor model: the overall mean plus a damped bias for each user and product.
+def _terms(ratings: DataFrame, confidence: float | None = None) -> DataFrame:
+    pairs = pair_summaries(ratings)
+    if confidence is None:
+        return pairs.withColumn("weight", F.col("n_ratings").cast("double"))
+    # The background pulls every pair to 0 with weight 1. Together with this term, a rated pair is pulled to 1.
+    weight = confidence * F.col("n_ratings") * F.col("mean_rating")
+    return pairs.where(weight > 0).withColumns({"weight": weight, "mean_rating": 1 + 1 / weight})
 
-    Each sweep refits the products' biases and then the users'. The result has ``side``, ``id``,
-    ``n_ratings`` and ``baseline``, the overall mean plus the bias.
-    """
-    pairs = materialize(pair_summaries(ratings).drop("scatter"))
-    weight = F.col("n_ratings")
-    mean = pairs.agg(F.try_divide(F.sum(weight * F.col("mean_rating")), F.sum(weight))).first()[0] or 0.0
-    bias = (F.sum(weight * (F.col("mean_rating") - mean - F.col("bias"))) / (F.sum(weight) + damping)).alias("bias")
-    count = F.sum(weight).alias("count")
-
-    users, products = (pairs.groupBy(key).agg(F.lit(0.0).alias("bias"), count) for key in ("user_id", "product_id"))
-    with_users, with_products = Lookup(pairs, users, ["user_id"]), Lookup(pairs, products, ["product_id"])
-    for sweep in range(1, sweeps + 1):
-        products = with_users.join(users).groupBy("product_id").agg(bias, count)
-        if sweep % _SWEEPS_PER_CHECKPOINT == 0 or sweep == sweeps:
-            products = materialize(products)
-        users = with_products.join(products).groupBy("user_id").agg(bias, count)
-
-    def labelled(side: str, biases: DataFrame) -> DataFrame:
-        return biases.select(
-            F.lit(side).alias("side"),
-            F.col(f"{side}_id").alias("id"),
-            F.col("count").alias("n_ratings"),
-            (F.col("bias") + mean).alias("baseline"),
-        )
 
-    return labelled("user", users).union(labelled("product", products))
+def fold_in_users(ratings: DataFrame, model: FactorModel, reg: float = DEFAULT_REG) -> DataFrame:
+    """Vectors for the users that the model lacks, fitted to their ratings of the products that it knows."""
+    strangers = lookup_join(ratings, model.users.select("user_id"), ["user_id"], "left_anti")
+    terms = lookup_join(_terms(strangers), model.products, ["product_id"])
+    return solve_vectors(terms, "user_id", model.rank, reg).drop("squared_error")

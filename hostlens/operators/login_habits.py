@@ -1,61 +1,39 @@
-"""Find logins on hosts that are unlike the ones where their user normally works."""
+"""Find logins on hosts that don't suit their user."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hostlens.functions.vectors import dot, unit_vector
-from hostlens.operators.training import AlsSettings, TrainingSet
-from hostlens.plans.joins import lookup_join, summary_join
+from hostlens.operators.scoring import predict_ratings
+from hostlens.operators.training import AlsSettings, train_als
+from hostlens.plans.joins import summary_join
 from hostlens.plans.scratch import materialize
 
-HOST_MODEL = AlsSettings(rank=16, iterations=10, reg=0.1)
-_CONFIDENCE = 10.0
+# A low rank and a firm penalty keep the model from learning single logins by heart.
+HABIT_MODEL = AlsSettings(rank=8, reg=1.0, confidence=10.0)
 
 
-def unusual_logins(session_counts: DataFrame, share: float = 0.01, settings: AlsSettings = HOST_MODEL) -> DataFrame:
-    """Score every row of ``sessions_per_user`` and flag the ``share`` of them that fit worst.
+def unusual_logins(session_counts: DataFrame, share: float = 0.01, settings: AlsSettings = HABIT_MODEL) -> DataFrame:
+    """Score every row of ``sessions_per_user`` and flag as ``unusual`` the ``share`` of them that fit worst.
 
-    Implicit-feedback ALS gives similar vectors to hosts that the same people use. A login's ``fit``
-    is the mean cosine between its host and the hosts of all its user's sessions. ``surprise`` is how
-    far that falls below the user's ``usual_fit``, weighed by how much is known about the user. So
-    an account that goes everywhere, or has hardly any history, raises no alarm.
+    Implicit-feedback ALS learns which hosts the same people use. ``affinity``, from 0 to 1, is how
+    well it expects the host to suit the user. ``surprise`` is the lack of affinity times the share
+    of the user's sessions that were elsewhere, so nobody is flagged on their only host.
     """
-    counts = materialize(session_counts)
-    rank, weight, vector = settings.rank, F.col("n_sessions"), F.col("vector")
-    logins = lookup_join(counts.withColumn("host_id", F.xxhash64("host")), _host_vectors(counts, settings), ["host_id"])
-    habits = logins.groupBy("user_name").agg(
-        F.sum(weight).alias("user_sessions"),
-        F.array(*(F.sum(weight * vector[i]) / F.sum(weight) for i in range(rank))).alias("habit"),
+    n_sessions = F.col("n_sessions")
+    feedback = materialize(session_counts).withColumns(
+        {"user_id": F.xxhash64("user_name"), "product_id": F.xxhash64("host"), "rating": F.log1p(n_sessions)}
     )
-    habit = F.col("habit")
-    shortfall = F.greatest(F.round(F.col("usual_fit") - F.col("fit"), 9), F.lit(0.0))
+    totals = feedback.groupBy("user_name").agg(F.sum(n_sessions).alias("user_sessions"))
+    affinity = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(1.0))
     scored = materialize(
-        summary_join(logins, habits, ["user_name"])
-        .select(
+        summary_join(predict_ratings(feedback, train_als(feedback, settings)), totals, ["user_name"]).select(
             "host",
             "user_name",
-            weight,
+            n_sessions,
             "user_sessions",
-            dot(habit, vector, rank).alias("fit"),
-            dot(habit, habit, rank).alias("usual_fit"),
+            affinity.alias("affinity"),
+            ((1 - affinity) * (1 - n_sessions / F.col("user_sessions"))).alias("surprise"),
         )
-        .withColumn("surprise", shortfall * F.log1p(F.col("user_sessions") - weight))
     )
     threshold = scored.agg(F.percentile_approx("surprise", 1 - share)).first()[0] or 0.0
     return scored.withColumn("unusual", (F.col("surprise") > 0) & (F.col("surprise") >= threshold))
-
-
-def _host_vectors(counts: DataFrame, settings: AlsSettings) -> DataFrame:
-    """A ``vector`` of length one for each ``host_id``."""
-    feedback = counts.select(
-        F.xxhash64("user_name").alias("user_id"),
-        F.xxhash64("host").alias("product_id"),
-        F.log1p("n_sessions").alias("rating"),
-    )
-    hosts = TrainingSet(feedback).fit_implicit(settings, _CONFIDENCE).products
-    features = F.col("features")
-    return materialize(
-        hosts.withColumn("norm", F.sqrt(dot(features, features, settings.rank))).select(
-            F.col("product_id").alias("host_id"), unit_vector(features, F.col("norm"), settings.rank).alias("vector")
-        )
-    )

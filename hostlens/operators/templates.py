@@ -2,7 +2,7 @@
 
 Paths and anything with a digit are variables on sight. Names look like any other word, so they are
 learnt: a place in a message is a variable if many messages of the same process differ only there,
-and a word that mostly fills such places is a variable wherever it stands.
+and a word that often fills such places is a variable wherever it stands.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +16,7 @@ from hostlens.plans.scratch import materialize
 
 VARIABLE = "<*>"
 
+_OPEN_SHARE_OF_A_VALUE = 0.25
 _LETTER = r"\p{L}\p{M}\p{N}\p{So}_"
 _VARIABLE = r"<\*>"
 _WORD = rf"[{_LETTER}](?:[{_LETTER}.:-]*[{_LETTER}])?"
@@ -85,7 +86,8 @@ def _generalize(shapes: DataFrame, min_variants: int) -> DataFrame:
         summary_join(words.where(~is_variable), open_places, ["surroundings"], "left").drop("checksum", "surroundings")
     )
     lines_in_open_places = F.sum(F.when(F.col("is_open"), F.col("n_lines")))
-    values = placed.groupBy("word").agg((2 * lines_in_open_places > F.sum("n_lines")).alias("is_value")).where("is_value")
+    is_value = lines_in_open_places / F.sum("n_lines") >= _OPEN_SHARE_OF_A_VALUE
+    values = placed.groupBy("word").agg(is_value.alias("is_value")).where("is_value")
     variables = (
         summary_join(placed, values, ["word"], "left")
         .where(F.col("is_open") | F.col("is_value"))

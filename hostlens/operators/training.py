@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from hostlens.operators.least_squares import DEFAULT_REG, Alternation
 from hostlens.operators.ratings import PAIR, complete_ratings
-from hostlens.plans.joins import lookup_join
 from hostlens.plans.ranking import number_rows
 from hostlens.plans.scratch import enable_checkpoints, materialize
 from hostlens.session import TASK_ROWS, size_limit
@@ -21,62 +20,61 @@ _RATINGS_PER_BLOCK_PAIR = 20_000
 
 @dataclass(frozen=True)
 class AlsSettings:
-    """The size of the model and how it is fitted. ``reg`` is the penalty per rating."""
+    """The size of a model and how it is fitted. ``reg`` is the penalty per rating.
+
+    With ``confidence`` the ratings are implicit feedback: that number times a rating is how sure it
+    is that the pair fits.
+    """
 
     rank: int = 10
     iterations: int = 10
     reg: float = DEFAULT_REG
     seed: int = 42
+    confidence: float | None = None
+
+    def __post_init__(self):
+        if self.rank < 1 or self.iterations < 1 or self.reg <= 0:
+            raise ValueError(f"rank, iterations and reg must be positive: {self}")
 
 
 class TrainingSet:
-    """Ratings prepared once for any number of fits.
+    """The complete rows of a rating table, prepared once for any number of fits.
 
-    Spark's ALS takes only 32-bit ids, so a side with wider ones is numbered densely first.
+    Spark's ALS holds all ratings of a user or product in one task and takes only 32-bit ids. Wider
+    ids are numbered densely for it. If one key has more ratings than a task should take, the same
+    least-squares steps are run as aggregations instead.
     """
 
     def __init__(self, ratings: DataFrame):
         self._ratings = complete_ratings(ratings).select(*PAIR, "rating")
         self._task_rows = size_limit(ratings.sparkSession, TASK_ROWS)
-        is_wide = [F.bool_or(~F.col(key).between(_INT32[0], _INT32[-1])).alias(key) for key in PAIR]
-        facts = self._ratings.agg(F.count("*").alias("size"), F.avg("rating").alias("mean"), *is_wide).first()
-        self.size: int = facts["size"]
-        self.mean: float | None = facts["mean"]
-
+        fits_32_bits = (F.least(*PAIR) >= _INT32[0]) & (F.greatest(*PAIR) <= _INT32[-1])
+        self.size, self.mean, has_wide_ids = self._ratings.agg(
+            F.count("*"), F.avg("rating"), F.bool_or(~fits_32_bits)
+        ).first()
         self._has_hot_key = self.size > self._task_rows and any(map(self._is_hot, PAIR))
-        self._wide_keys = [key for key in PAIR if facts[key]]
-        self._encoding = None if self._has_hot_key else self._encode()
+        self._codes = self._number_ids() if has_wide_ids and not self._has_hot_key else {}
 
     def fit(self, settings: AlsSettings = AlsSettings()) -> FactorModel:
-        """Learn an explicit-feedback model. Repeated ratings count each time.
-
-        Spark's ALS holds all ratings of a user or product in one task. When one has more than a
-        task should take, the same least-squares steps are run as aggregations instead.
-        """
+        """Learn a model. Repeated ratings count each time."""
+        if self.size == 0:
+            no_vectors = F.lit(None).cast("array<float>").alias("features")
+            return FactorModel(*(self._ratings.select(key, no_vectors) for key in PAIR), settings.rank)
         return self._fit_by_aggregation(settings) if self._has_hot_key else self._fit_in_blocks(settings)
 
-    def fit_implicit(self, settings: AlsSettings, alpha: float) -> FactorModel:
-        """Learn an implicit-feedback model, in which ``alpha`` times a rating is confidence that the pair fits."""
-        return self._fit_in_blocks(settings, implicitPrefs=True, alpha=alpha)
-
     def _is_hot(self, key: str) -> bool:
         return not self._ratings.groupBy(key).count().where(F.col("count") > self._task_rows).isEmpty()
 
-    def _encode(self) -> tuple[DataFrame, dict[str, DataFrame]]:
-        """The ratings with 32-bit ids, and a table of ``code`` by id for each side that was renumbered."""
-        encoded, codes = self._ratings, {}
-        for key in self._wide_keys:
-            ids = self._ratings.select(F.lit(key).alias("side"), key).distinct()
-            codes[key] = materialize(number_rows(ids, ["side"], [key], "code", start=_INT32[0]).drop("side"))
-            encoded = lookup_join(encoded, codes[key], [key]).withColumn(key, F.col("code")).drop("code")
-        return encoded, codes
-
-    def _fit_in_blocks(self, settings: AlsSettings, **options) -> FactorModel:
-        if self.size == 0:
-            no_vectors = F.lit(None).cast("array<float>").alias("features")
-            return FactorModel(*(self._ratings.select(key, no_vectors) for key in PAIR), settings.rank)
+    def _number_ids(self) -> dict[str, DataFrame]:
+        """For each side, a table of its ids with a 32-bit ``code`` for each."""
+        ids = self._ratings.unpivot([], list(PAIR), "side", "wide_id").distinct()
+        codes = materialize(number_rows(ids, ["side"], ["wide_id"], "code", start=_INT32[0]))
+        return {key: codes.where(F.col("side") == key).select(F.col("wide_id").alias(key), "code") for key in PAIR}
 
-        encoded, codes = self._encoding or self._encode()
+    def _fit_in_blocks(self, settings: AlsSettings) -> FactorModel:
+        encoded = self._ratings
+        for key, codes in self._codes.items():
+            encoded = encoded.join(codes, key).withColumn(key, F.col("code")).drop("code")
         # The count depends on the data alone, so a seed gives the same model on any cluster.
         n_blocks = math.ceil(max(math.sqrt(self.size / _RATINGS_PER_BLOCK_PAIR), self.size / self._task_rows))
         enable_checkpoints(encoded.sparkSession)
@@ -85,25 +83,27 @@ class TrainingSet:
             maxIter=settings.iterations,
             regParam=settings.reg,
             seed=settings.seed,
+            implicitPrefs=settings.confidence is not None,
+            alpha=settings.confidence or 0.0,
             numUserBlocks=n_blocks,
             numItemBlocks=n_blocks,
             userCol="user_id",
             itemCol="product_id",
-            **options,
         ).fit(encoded)
-
-        def decoded(key: str, factors: DataFrame) -> DataFrame:
-            if key in codes:
-                return factors.join(codes[key], F.col("id") == F.col("code")).select(key, "features")
-            return factors.select(F.col("id").cast("long").alias(key), "features")
-
-        users, products = decoded("user_id", fitted.userFactors), decoded("product_id", fitted.itemFactors)
+        users, products = self._decoded("user_id", fitted.userFactors), self._decoded("product_id", fitted.itemFactors)
         return FactorModel(users, products, settings.rank)
 
+    def _decoded(self, key: str, factors: DataFrame) -> DataFrame:
+        if key in self._codes:
+            return factors.join(self._codes[key], F.col("id") == F.col("code")).select(key, "features")
+        return factors.select(F.col("id").cast("long").alias(key), "features")
+
     def _fit_by_aggregation(self, settings: AlsSettings) -> FactorModel:
-        noise = [F.xxhash64("product_id", F.lit(settings.seed), F.lit(i)) / 2.0**63 for i in range(settings.rank)]
-        products = materialize(self._ratings.select("product_id").distinct().withColumn("features", F.array(*noise)))
-        steps = Alternation(self._ratings, products, settings.rank, settings.reg)
+        noise = [F.xxhash64("product_id", F.lit(settings.seed), F.lit(i)) / 2.0**63 for i in range(1, settings.rank)]
+        # A shared first entry lets the first step find each user's mean, which speeds up all later ones.
+        start = F.array(F.lit(1.0), *(entry / settings.rank for entry in noise))
+        products = materialize(self._ratings.select("product_id").distinct().withColumn("features", start))
+        steps = Alternation(self._ratings, products, settings.rank, settings.reg, settings.confidence)
         for _ in range(settings.iterations):
             users = materialize(steps.solve_users(products))
             products = materialize(steps.solve_products(users))
@@ -112,7 +112,7 @@ class TrainingSet:
 
 
 def train_als(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:
-    """Learn an explicit-feedback factor model from the complete rows of ``ratings``."""
+    """Learn a factor model from the complete rows of ``ratings``."""
     return TrainingSet(ratings).fit(settings)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hostlens.jobs.modelling import add_new_users
 from hostlens.jobs.rating_store import RatingStore
-from hostlens.operators import least_squares, ratings, recommend, scoring
+from hostlens.operators import baseline, ratings, recommend, scoring
 from hostlens.plans.scratch import scratch_path
 from hostlens.sources.models import FactorModel
 from hostlens.sources.rating_files import parse_rating_lines
@@ -85,4 +85,4 @@ def fold_in_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_bias_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overall mean plus a damped bias for each user and product, which a factor model has to beat."""
-    return least_squares.bias_baseline(read_table(spark, data_dir, "ratings"))
+    return baseline.bias_baseline(read_table(spark, data_dir, "ratings"))

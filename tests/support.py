@@ -39,12 +39,14 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str, min_rows: int = 0) -> None:
     """Compare a frame's columns and rows with the result of a DuckDB statement."""
     with connect(data_dir) as connection:
-        expected = connection.sql(sql)
-        assert frame.columns == list(expected.columns)
-        assert_same_rows(frame.collect(), expected.fetchall())
+        statement = connection.sql(sql)
+        columns, expected = list(statement.columns), statement.fetchall()
+    assert frame.columns == columns
+    assert len(expected) >= min_rows
+    assert_same_rows(frame.collect(), expected)
 
 
 def make_logs(spark: SparkSession, lines_by_host: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -56,8 +58,8 @@ def make_logs(spark: SparkSession, lines_by_host: Mapping[str, Sequence[str]]) -
 
 def _sorted(tuples: Iterable[tuple]) -> list[tuple]:
     def key(row: tuple) -> tuple:
-        exact = [(value is not None, value) for value in row if not isinstance(value, float)]
-        return repr(exact) if None in row else "", exact, [value for value in row if isinstance(value, float)]
+        exact = [value for value in row if value is not None and not isinstance(value, float)]
+        return [value is None for value in row], exact, [value for value in row if isinstance(value, float)]
 
     return sorted(tuples, key=key)
 
