@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hostlens.functions.text import WHITE_SPACE, trim_white_space
+from hostlens.functions.text import trim_white_space
 
 FIELDS = ("user_id", "product_id", "rating")
 
@@ -13,24 +13,24 @@ SHORT = "short"
 BAD_NUMBER = "bad_number"
 PROBLEMS = (BLANK, SHORT, BAD_NUMBER)
 
-_PADDED_INTEGER = rf"^[{WHITE_SPACE}]*+([+-]?[0-9]++)[{WHITE_SPACE}]*+\z"
+_PADDING = r"[\p{IsWhite_Space}&&[^\t]]*+"
+_THREE_INTEGERS = "^" + "\t".join([f"{_PADDING}[+-]?[0-9]++{_PADDING}"] * len(FIELDS)) + r"(?:\t|\z)"
 
 
-def split_fields(line: Column) -> Column:
-    """The line's first three fields, followed by whatever else it holds."""
-    return F.split(line, "\t", len(FIELDS) + 1)
+def has_integer_fields(line: Column) -> Column:
+    """Whether the first three fields are integers. Padding, a sign and leading zeros are allowed; fractions aren't."""
+    return line.rlike(_THREE_INTEGERS)
 
 
-def integer_field(fields: Column, index: int) -> Column:
-    """A field as a 32-bit integer, or null. Padding, a sign and leading zeros are allowed; fractions aren't."""
-    digits = F.regexp_extract(F.get(fields, index), _PADDED_INTEGER, 1)
-    return F.nullif(digits, F.lit("")).try_cast("int")
+def integer_field(line: Column, index: int) -> Column:
+    """A field of a line that ``has_integer_fields``, counted from 0; null if it needs more than 32 bits."""
+    return trim_white_space(F.substring_index(F.substring_index(line, "\t", index + 1), "\t", -1)).try_cast("int")
 
 
-def line_problem(line: Column, fields: Column) -> Column:
+def line_problem(line: Column) -> Column:
     """What is wrong with a line whose numbers couldn't all be read."""
     return (
         F.when(trim_white_space(line) == "", BLANK)
-        .when(F.array_size(fields) < len(FIELDS), SHORT)
+        .when(F.array_size(F.split(line, "\t", len(FIELDS))) < len(FIELDS), SHORT)
         .otherwise(BAD_NUMBER)
     )

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hostlens.plans.name_search import NameSearch, Pass
 from hostlens.plans.scratch import materialize
-from hostlens.session import in_parallel
+from hostlens.session import in_parallel, shuffle_width
 from hostlens.sources.filesystem import batched_listing, escape_glob
-from hostlens.sources.log_files import cut_into_ranges, read_written_logs, write_ranges
+from hostlens.sources.log_files import read_written_logs, write_logs
 
 LOGS_FOLDER = "logs"
 MAPPING_FOLDER = "mapping"
@@ -33,18 +33,11 @@ def publish_anonymized(
     """
     per_host = "host" in mapping.columns and not replace_all
     mapping = materialize(mapping)
-    search = NameSearch(mapping)
-    # Cutting into ranges samples its input first. Either order of steps here searches each line only once.
-    if search.keeps_partitioning:
-        rewritten = search.rewrite(logs, rule)
-        ranges = search.rewrite(cut_into_ranges(logs, order), rule)
-    else:
-        rewritten = materialize(search.rewrite(logs, rule))
-        ranges = cut_into_ranges(rewritten, order)
-
+    # Writing in order samples the rows first. Storing them spares each line a second search.
+    rewritten = materialize(NameSearch(mapping).rewrite(logs, rule))
     writes = [
         lambda: _write_mapping(mapping, f"{output}/{MAPPING_FOLDER}", per_host),
-        lambda: write_ranges(ranges, f"{output}/{LOGS_FOLDER}", order, replace_all=not per_host),
+        lambda: write_logs(rewritten, f"{output}/{LOGS_FOLDER}", order, replace_all=not per_host),
     ]
     in_parallel(logs.sparkSession, lambda write: write(), writes)
     return rewritten
@@ -53,7 +46,7 @@ def publish_anonymized(
 def _write_mapping(mapping: DataFrame, path: str, only_given_hosts: bool) -> None:
     hosts = [name for name in mapping.columns if name == "host"]
     (
-        mapping.hint("rebalance", *hosts)
+        mapping.repartitionByRange(shuffle_width(mapping.sparkSession), *hosts, "user_name")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if only_given_hosts else "static")
         .partitionBy(*hosts)

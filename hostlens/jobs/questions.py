@@ -40,12 +40,24 @@ def run_question(
 ) -> DataFrame:
     """Answer one of the ``QUESTIONS`` for the hosts whose log files or folders are at ``paths``.
 
-    ``user`` belongs to question 2 and ``k`` to question 6. Question 9 saves the rewritten logs and
-    their dictionary under ``output`` and returns the lines as saved.
+    ``user`` belongs to question 2 and ``k`` to question 6. With ``output``, answers 1 to 8 are saved
+    in ``<output>/answers/<number>``. Question 9 needs it for the rewritten logs and their
+    dictionary, and returns the given hosts' lines as saved.
     """
-    if question not in QUESTIONS:
-        raise ValueError(f"question must be from 1 to {len(QUESTIONS)}, not {question!r}")
     logs, hosts = scan_logs(spark, paths), _host_table(spark, paths)
+    if question != 9:
+        result = answer(question, logs, hosts, user, k)
+        return result if output is None else publish(result, f"{output}/answers/{question}")
+    if output is None:
+        raise ValueError("question 9 needs an output folder")
+    publish_anonymized(logs, user_mapping(logs), FIRST_MATCH_RULE, output, SCAN_ORDER)
+    return read_anonymized(spark, output).join(hosts, "host", "left_semi")
+
+
+def answer(
+    question: int, logs: DataFrame, hosts: DataFrame | None = None, user: str = DEFAULT_USER, k: int = TOP_ERRORS
+) -> DataFrame:
+    """Answer one of questions 1 to 8 from any table of lines. ``hosts`` without lines get counts of 0."""
     match question:
         case 1:
             return line_counts(logs, hosts)
@@ -60,13 +72,10 @@ def run_question(
         case 6:
             return errors.top_errors(logs, k)
         case 7:
-            return sessions.multi_host_users(sessions.session_starts(logs))
+            return sessions.multi_host_users(sessions.distinct_users(logs))
         case 8:
-            return sessions.single_host_users(sessions.session_starts(logs))
-    if output is None:
-        raise ValueError("question 9 needs an output folder")
-    publish_anonymized(logs, user_mapping(logs), FIRST_MATCH_RULE, output, SCAN_ORDER)
-    return read_anonymized(spark, output)
+            return sessions.single_host_users(sessions.distinct_users(logs))
+    raise ValueError(f"there is no report for question {question!r}")
 
 
 def run_all_questions(

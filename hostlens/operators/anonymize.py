@@ -6,43 +6,49 @@ it can both leak names and damage text; ``leak_audit`` measures the leaks. Eithe
 in the dictionary are replaced.
 """
 
-from operator import attrgetter
+import re
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostlens.functions.syslog import SWITCH_MARKER
 from hostlens.operators.pseudonyms import user_mapping
-from hostlens.plans.name_search import NameSearch, Occurrence, Pass
+from hostlens.plans.name_search import Hit, NameSearch, Pass
 
 _LINE_BREAK = "\n"
+_WORD_CHARACTER = re.compile(r"[\w-]")
 
 
-def _replace_first_name(line: str, found: list[Occurrence]) -> str:
-    if not found:
-        return line
-    first = min(found, key=attrgetter("name"))
-    return line.replace(first.name, first.pseudonym)
+def _replace_first_name(line: str, hits: Iterable[Hit]) -> str:
+    entries = [entry for _, entry in hits]
+    return line.replace(*min(entries)) if entries else line
 
 
-def _stands_alone(line: str, occurrence: Occurrence) -> bool:
-    neighbours = line[occurrence.start - 1 : occurrence.start] + line[occurrence.end : occurrence.end + 1]
-    return not any(character.isalnum() or character in "_-" for character in neighbours)
+def _whole_names(line: str, hits: Iterable[Hit]) -> list[tuple[int, str, str]]:
+    """The start, name and pseudonym of the hits that touch no letter, number, ``_`` or ``-``."""
+    whole = []
+    for last, (name, pseudonym) in hits:
+        start = last + 1 - len(name)
+        if not (_WORD_CHARACTER.match(line, last + 1) or (start > 0 and _WORD_CHARACTER.match(line, start - 1))):
+            whole.append((start, name, pseudonym))
+    return whole
 
 
-def _replace_whole_names(line: str, found: list[Occurrence]) -> str:
-    if not found:
+def _replace_whole_names(line: str, hits: Iterable[Hit]) -> str:
+    whole = _whole_names(line, hits)
+    if not whole:
         return line
     pieces, copied = [], 0
-    for occurrence in sorted(found, key=lambda occurrence: (occurrence.start, -occurrence.end)):
-        if occurrence.start >= copied and _stands_alone(line, occurrence):
-            pieces += line[copied : occurrence.start], occurrence.pseudonym
-            copied = occurrence.end
+    for start, name, pseudonym in sorted(whole, key=lambda hit: (hit[0], -len(hit[1]))):
+        if start >= copied:
+            pieces += line[copied:start], pseudonym
+            copied = start + len(name)
     return "".join(pieces) + line[copied:]
 
 
-def _list_whole_names(line: str, found: list[Occurrence]) -> str:
-    return _LINE_BREAK.join({occurrence.name for occurrence in found if _stands_alone(line, occurrence)})
+def _list_whole_names(line: str, hits: Iterable[Hit]) -> str:
+    return _LINE_BREAK.join({name for _, name, _ in _whole_names(line, hits)})
 
 
 # Switch lines name two accounts, so they get a second pass.

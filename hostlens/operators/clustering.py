@@ -27,7 +27,8 @@ def host_clusters(logs: DataFrame, k: int = 8, restarts: int = 4, seed: int = 42
     vectors = materialize(_hashed(profiles))
     if vectors.isEmpty():
         return _with_distances(vectors.select("host", "n_lines", F.lit(0).alias("cluster_id")), profiles)
-    starts = [KMeans(k=k, seed=seed + attempt, predictionCol="cluster_id") for attempt in range(restarts)]
+    # Unlike the block solver, the row solver copes with fewer than k distinct profiles.
+    starts = [KMeans(k=k, seed=seed + attempt, solver="row", predictionCol="cluster_id") for attempt in range(restarts)]
     models = in_parallel(logs.sparkSession, lambda start: start.fit(vectors), starts)
     best = min(models, key=lambda model: model.summary.trainingCost)
     return _with_distances(materialize(best.transform(vectors).drop("features")), profiles)

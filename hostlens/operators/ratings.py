@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hostlens.functions.rating_fields import FIELDS, PROBLEMS
 from hostlens.plans.joins import summary_join
 from hostlens.plans.scratch import materialize
+from hostlens.sources.rating_files import parse_rating_lines
 
 PAIR = ("user_id", "product_id")
 
@@ -51,11 +52,11 @@ def split_by_time(ratings: DataFrame, cutoff: datetime) -> tuple[DataFrame, Data
     return usable.where(earlier), usable.where(~earlier)
 
 
-def validate_rating_files(parsed: DataFrame) -> DataFrame:
-    """For each file of parsed rating lines, what is wrong with how many lines and where the first bad one is."""
+def validate_rating_files(lines: DataFrame) -> DataFrame:
+    """For each file of raw rating lines, what is wrong with how many lines and where the first bad one is."""
     problem = F.col("problem")
     files = materialize(
-        parsed.groupBy("file_name").agg(
+        parse_rating_lines(lines).groupBy("file_name").agg(
             F.count("*").alias("n_lines"),
             *(F.count_if(problem == reason).alias(f"n_{reason}") for reason in PROBLEMS),
             F.count_if(problem.isNull()).alias("n_valid"),
@@ -64,7 +65,7 @@ def validate_rating_files(parsed: DataFrame) -> DataFrame:
     )
     # A line's position is the number of lines up to it, which can be counted without sorting the file.
     positions = (
-        parsed.join(files, "file_name")
+        lines.join(files, "file_name")
         .where(F.col("line_id") <= F.col("first_bad_id"))
         .groupBy("first_bad_id")
         .agg(F.count("*").alias("first_bad_line"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostlens.functions.clock import DAY, DEFAULT_YEAR, HOUR, MINUTE, as_date, as_timestamp, period_start
+from hostlens.functions.evaluation import computed_once
 from hostlens.functions.syslog import removed_session_no, session_user, started_session_no
 from hostlens.functions.text import contains_any_case
 from hostlens.operators.errors import filter_errors
@@ -22,7 +23,7 @@ def session_events(logs: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     return (
         timed(candidates, year)
         .withColumn("_started", started_session_no(line))
-        .withColumns({"session_no": F.coalesce(started, removed_session_no(line)), "is_start": started.isNotNull()})
+        .select("*", computed_once(session_no=F.coalesce(started, removed_session_no(line)), is_start=started.isNotNull()))
         .where(F.col("session_no").isNotNull())
         .drop("_started")
     )

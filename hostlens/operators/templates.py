@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostlens.functions.clock import MONTHS
+from hostlens.functions.evaluation import computed_once
 from hostlens.functions.syslog import process_name
 from hostlens.functions.text import trim_white_space
 from hostlens.plans.joins import summary_join
@@ -46,7 +47,7 @@ def mine_log_templates(logs: DataFrame, min_variants: int = 5, passes: int = 2)
     )
     for _ in range(passes):
         shapes = counts.groupBy(*shape_key).agg(F.sum("n_lines").alias("n_lines"))
-        learnt = _generalize(materialize(shapes.withColumn("shape_id", F.monotonically_increasing_id())), min_variants)
+        learnt = _generalize(shapes, min_variants)
         counts = materialize(
             counts.join(learnt, shape_key, "left")
             .groupBy("host", "process", F.coalesce("general_shape", "shape").alias("shape"))
@@ -67,12 +68,15 @@ def _shape(line: Column) -> Column:
 
 def _generalize(shapes: DataFrame, min_variants: int) -> DataFrame:
     """The ``general_shape`` of each shape in which some word turns out to be a variable."""
-    cut = shapes.withColumn("pieces", F.regexp_extract_all("shape", F.lit(_PIECE), 0))
     # Taking one piece's hash out of the XOR of all identifies its surroundings in constant time.
     hashes = F.transform("pieces", lambda piece, place: F.xxhash64(place, piece))
+    cut = materialize(
+        shapes.select("*", computed_once(pieces=F.regexp_extract_all("shape", F.lit(_PIECE), 0)))
+        .withColumn("checksum", F.aggregate(hashes, F.xxhash64("process"), lambda total, one: total.bitwiseXOR(one)))
+        .withColumn("shape_id", F.monotonically_increasing_id())
+    )
     words = (
-        cut.withColumn("checksum", F.aggregate(hashes, F.xxhash64("process"), lambda total, one: total.bitwiseXOR(one)))
-        .select("shape_id", "n_lines", "checksum", F.posexplode("pieces").alias("place", "word"))
+        cut.select("shape_id", "n_lines", "checksum", F.posexplode("pieces").alias("place", "word"))
         .where(F.col("word").rlike(rf"^[{_LETTER}]") | (F.col("word") == VARIABLE))
         .withColumn("surroundings", F.col("checksum").bitwiseXOR(F.xxhash64("place", "word")))
     )

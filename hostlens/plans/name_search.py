@@ -10,10 +10,11 @@ Aho-Corasick automaton. The measured size of the dictionary decides how the name
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache, reduce
+from itertools import repeat
 from typing import NamedTuple
 
 import ahocorasick
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,37 +24,35 @@ from hostlens.session import BROADCAST_BYTES, TASK_BYTES, size_limit
 
 _WHOLE_FLEET = ""
 
-
-class Occurrence(NamedTuple):
-    """A dictionary name at ``line[start:end]``."""
-
-    start: int
-    end: int
-    name: str
-    pseudonym: str
+# A name in a line, as the automaton reports it: the index of its last character, then the name and its pseudonym.
+Hit = tuple[int, tuple[str, str]]
 
 
 class Pass(NamedTuple):
-    """One rewrite of each line that contains ``marker``, given all occurrences of names in it."""
+    """One rewrite of each line that contains ``marker``, given all hits in it."""
 
-    rewrite: Callable[[str, list[Occurrence]], str]
+    rewrite: Callable[[str, Iterable[Hit]], str]
     marker: str = ""
 
 
-def _automaton(entries: Iterable[tuple[str, str]]) -> ahocorasick.Automaton | None:
+def _finder(entries: Iterable[Sequence[str]]) -> Callable[[str], Iterable[Hit]]:
+    """A function that finds all occurrences of the entries' names in a line, overlapping ones included."""
     automaton = ahocorasick.Automaton()
     for name, pseudonym in entries:
         automaton.add_word(name, (name, pseudonym))
     automaton.make_automaton()
-    return automaton if len(automaton) else None
+    return automaton.iter if len(automaton) else lambda line: ()
 
 
-def _apply_passes(line: str, automaton: ahocorasick.Automaton | None, passes: Sequence[Pass]) -> str:
-    for rewrite, marker in passes:
-        if marker in line:
-            hits = () if automaton is None else automaton.iter(line)
-            line = rewrite(line, [Occurrence(last + 1 - len(name), last + 1, name, alias) for last, (name, alias) in hits])
-    return line
+def _apply_passes(lines: pa.Array | pa.ChunkedArray, finders: Iterable[Callable], passes: Sequence[Pass]) -> pa.Array:
+    """Rewrite each line with the finder that goes with it."""
+    rewritten = []
+    for line, find in zip(lines.to_numpy(zero_copy_only=False), finders):
+        for rewrite, marker in passes:
+            if marker in line:
+                line = rewrite(line, find(line))
+        rewritten.append(line)
+    return pa.array(rewritten, lines.type)
 
 
 class NameSearch:
@@ -76,11 +75,6 @@ class NameSearch:
         if total <= size_limit(spark, BROADCAST_BYTES):
             self._shared = spark.sparkContext.broadcast(self._entries_by_scope())
 
-    @property
-    def keeps_partitioning(self) -> bool:
-        """Whether ``rewrite`` leaves every row in its partition."""
-        return self._shared is not None
-
     def rewrite(self, logs: DataFrame, passes: Sequence[Pass]) -> DataFrame:
         """Apply the passes in turn to the ``line`` of every row, leaving the other columns alone."""
         if self._shared is not None:
@@ -98,12 +92,11 @@ class NameSearch:
     def _rewrite_in_place(self, logs: DataFrame, passes: Sequence[Pass]) -> DataFrame:
         shared = self._shared
 
-        @F.pandas_udf("string")
-        def rewritten(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-            automaton_of = cache(lambda scope: _automaton(shared.value.get(scope, ())))
+        @F.arrow_udf("string")
+        def rewritten(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            finder_of = cache(lambda scope: _finder(shared.value.get(scope, ())))
             for scopes, lines in batches:
-                texts = [_apply_passes(line, automaton_of(scope), passes) for scope, line in zip(scopes, lines)]
-                yield pd.Series(texts, dtype=object)
+                yield _apply_passes(lines, map(finder_of, scopes.to_numpy(zero_copy_only=False)), passes)
 
         return logs.withColumn("line", rewritten(self._scope, "line"))
 
@@ -117,15 +110,13 @@ class NameSearch:
         )
         columns, position = logs.columns, logs.columns.index("line")
 
-        def rewrite_chunk(chunk, entries):
-            automaton = _automaton(zip(entries["user_name"].to_pylist(), entries["pseudonym"].to_pylist()))
-            texts = [_apply_passes(line, automaton, passes) for line in chunk["line"].to_pylist()]
-            chunk = chunk.select(columns)
-            return chunk.set_column(position, "line", [texts]) if texts else chunk
+        def rewrite_chunk(chunk: pa.Table, entries: pa.Table) -> pa.Table:
+            finder = _finder(zip(entries["user_name"].to_pylist(), entries["pseudonym"].to_pylist()))
+            return chunk.select(columns).set_column(position, "line", _apply_passes(chunk["line"], repeat(finder), passes))
 
         return (
-            lines.groupBy("_scope", "_chunk")
-            .cogroup(names.groupBy("_scope", "_chunk"))
+            lines.drop("_chunks").groupBy("_scope", "_chunk")
+            .cogroup(names.drop("_chunks").groupBy("_scope", "_chunk"))
             .applyInArrow(rewrite_chunk, rows.select(*columns).schema)
         )
 
@@ -149,13 +140,9 @@ class NameSearch:
             .agg(F.collect_set(F.array("user_name", "pseudonym")).alias("_entries"))
         )
 
-        @F.pandas_udf("string")
-        def rewritten(lines: pd.Series, entries: pd.Series) -> pd.Series:
-            texts = [
-                _apply_passes(line, None if own is None else _automaton(own), [one_pass])
-                for line, own in zip(lines, entries)
-            ]
-            return pd.Series(texts, dtype=object)
+        @F.arrow_udf("string")
+        def rewritten(lines: pa.Array, entries: pa.Array) -> pa.Array:
+            return _apply_passes(lines, (_finder(own or ()) for own in entries.to_pylist()), [one_pass])
 
         return rows.join(found, "_row", "left").withColumn("line", rewritten("line", "_entries")).select(*logs.columns)
 

@@ -5,6 +5,8 @@ each and keeps ``k`` candidates per query, so the full table of scores is never
 side has to fit on one machine.
 """
 
+import json
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -29,28 +31,27 @@ def best_matches(
 
     ``queries`` has ``cell``, ``query_id`` and ``vector``; ``candidates`` has ``cell``,
     ``candidate_id`` and ``vector``. A query meets all candidates of each cell that it is listed in,
-    except the ``query_id`` and ``candidate_id`` pairs in ``excluded``. A candidate lies in one cell,
-    and there are at most ``MAX_CELLS`` cells. The result has both ids, ``score`` and ``match_rank``.
+    except the ``query_id`` and ``candidate_id`` pairs in ``excluded``. Cells are numbered from 0 to
+    below ``MAX_CELLS``, and a candidate lies in one. The result has both ids, ``score`` and ``match_rank``.
     """
-    layout = F.broadcast(_layout(queries, candidates, block_size))
+    query_blocks, candidate_blocks = _blocks_in_cell(queries, candidates, block_size)
     tile_key = ("cell", "query_block", "candidate_block")
 
-    placed = candidates.join(layout, "cell").withColumn("candidate_block", _own("candidate_id", "candidate_blocks"))
+    placed = candidates.withColumn("candidate_block", F.pmod(F.xxhash64("candidate_id"), candidate_blocks))
     barred = (
         excluded.join(placed.select("candidate_id", "cell", "candidate_block"), "candidate_id")
         .groupBy("query_id", "cell", "candidate_block")
         .agg(F.collect_set("candidate_id").alias("barred"))
     )
     query_tiles = (
-        queries.join(layout, "cell")
-        .withColumn("query_block", _own("query_id", "query_blocks"))
-        .withColumn("candidate_block", _every("candidate_blocks"))
+        queries.withColumn("query_block", F.pmod(F.xxhash64("query_id"), query_blocks))
+        .withColumn("candidate_block", _each_below(candidate_blocks))
         .join(barred, ["query_id", "cell", "candidate_block"], "left")
         .select(*tile_key, "query_id", "vector", "barred")
     )
     candidate_tiles = (
         spread(placed, "candidate_id")
-        .withColumn("query_block", _every("query_blocks"))
+        .withColumn("query_block", _each_below(query_blocks))
         .select(*tile_key, "candidate_id", "vector")
     )
     matches = (
@@ -62,27 +63,24 @@ def best_matches(
     return top_k(matches, ["query_id"], [F.desc("score"), "candidate_id"], k, "match_rank")
 
 
-def _layout(queries: DataFrame, candidates: DataFrame, block_size: int) -> DataFrame:
-    """The number of query blocks and candidate blocks in each cell."""
-    spark = queries.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    n_queries = queries.groupBy("cell").agg(F.count("*").alias("n_queries"))
-    n_candidates = candidates.groupBy("cell").agg(F.count("*").alias("n_candidates"))
-    useful_tasks = F.ceil(F.col("n_queries") / _SCORES_WORTH_A_TASK * F.col("n_candidates"))
-    layout = n_queries.join(n_candidates, "cell").select(
-        "cell",
-        F.greatest(F.ceil(F.col("n_queries") / block_size), F.least(useful_tasks, F.lit(cores))).alias("query_blocks"),
-        F.ceil(F.col("n_candidates") / block_size).alias("candidate_blocks"),
-    )
-    return spark.createDataFrame(layout.toArrow())
-
+def _blocks_in_cell(queries: DataFrame, candidates: DataFrame, block_size: int) -> tuple[Column, Column]:
+    """The number of query blocks and of candidate blocks in a row's cell."""
+    sides = queries.select("cell", F.lit(0).alias("side")).union(candidates.select("cell", F.lit(1)))
+    counts = sides.groupBy("side", "cell").count().collect()
+    sizes = np.ones((2, 1 + max((row.cell for row in counts), default=0)))
+    for side, cell, count in counts:
+        sizes[side, cell] = count
 
-def _own(identifier: str, n_blocks: str) -> Column:
-    return F.pmod(F.xxhash64(identifier), F.col(n_blocks))
+    # A cell with enough work gets a query block for every core, even if its queries would fit in fewer.
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    blocks = sizes / block_size
+    blocks[0] = np.maximum(blocks[0], np.minimum(sizes.prod(axis=0) / _SCORES_WORTH_A_TASK, cores))
+    table = F.from_json(F.lit(json.dumps(np.ceil(blocks).astype(int).tolist())), "array<array<bigint>>")
+    return F.get(table[0], "cell"), F.get(table[1], "cell")
 
 
-def _every(n_blocks: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(n_blocks) - 1))
+def _each_below(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), count - 1))
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -8,13 +8,12 @@ from hostlens.jobs.rating_store import RatingStore
 from hostlens.operators import baseline, ratings, recommend, scoring
 from hostlens.plans.scratch import scratch_path
 from hostlens.sources.models import FactorModel
-from hostlens.sources.rating_files import parse_rating_lines
 from hostlens.sources.tables import read_table
 
 
 def rating_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which uploaded rating files would load strictly, and what is wrong with the others."""
-    return ratings.validate_rating_files(parse_rating_lines(read_table(spark, data_dir, "rating_lines")))
+    return ratings.validate_rating_files(read_table(spark, data_dir, "rating_lines"))
 
 
 def merge_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

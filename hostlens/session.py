@@ -22,7 +22,11 @@ _LIMITS = {
     TASK_ROWS: 5_000_000,
 }
 
+# Log folders hold many small files. At Spark's 4 MB, their nominal cost crowds the few large ones into one task.
+TEXT_SCAN_DEFAULTS = {"spark.sql.files.openCostInBytes": "64k"}
+
 SESSION_DEFAULTS = {
+    **TEXT_SCAN_DEFAULTS,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

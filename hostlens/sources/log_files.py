@@ -89,15 +89,15 @@ def _read_labelled(
     return reduce(DataFrame.unionByName, scans)
 
 
-def cut_into_ranges(logs: DataFrame, order: Sequence[str] = ("line_id",)) -> DataFrame:
-    """Partition logs into consecutive runs of lines, so that a busy host is written by many tasks."""
-    return logs.repartitionByRange("host", *order)
-
+def write_logs(logs: DataFrame, path: str, order: Sequence[str] = ("line_id",), replace_all: bool = False) -> None:
+    """Save logs as text under ``<path>/host=<host>/``; the part files, taken by name, hold the lines in ``order``.
 
-def write_ranges(ranges: DataFrame, path: str, order: Sequence[str] = ("line_id",), replace_all: bool = False) -> None:
-    """The second half of ``write_logs``, for logs that have been through ``cut_into_ranges``."""
+    A busy host is cut into ranges that are written in parallel. Only the folders of the hosts in
+    ``logs`` are replaced, unless ``replace_all`` is set.
+    """
     (
-        ranges.sortWithinPartitions("host", *order)
+        logs.repartitionByRange("host", *order)
+        .sortWithinPartitions("host", *order)
         .select("host", "line")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
@@ -106,14 +106,6 @@ def write_ranges(ranges: DataFrame, path: str, order: Sequence[str] = ("line_id"
     )
 
 
-def write_logs(logs: DataFrame, path: str, order: Sequence[str] = ("line_id",), replace_all: bool = False) -> None:
-    """Save logs as text under ``<path>/host=<host>/``; the part files, taken by name, hold the lines in ``order``.
-
-    Only the folders of the hosts in ``logs`` are replaced, unless ``replace_all`` is set.
-    """
-    write_ranges(cut_into_ranges(logs, order), path, order, replace_all)
-
-
 def read_written_logs(spark: SparkSession, path: str) -> DataFrame:
     """The ``host`` and ``line`` of everything that ``write_logs`` has left under ``path``."""
     with batched_listing(spark):

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostlens.functions.rating_fields import FIELDS, integer_field, line_problem, split_fields
+from hostlens.functions.evaluation import computed_once
+from hostlens.functions.rating_fields import FIELDS, has_integer_fields, integer_field, line_problem
 from hostlens.sources import text_files
 
 
@@ -15,13 +16,13 @@ class InvalidRatingError(ValueError):
 
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
     """Add ``user_id``, ``product_id``, ``rating`` and a ``problem`` that is null exactly for valid lines."""
-    numbers = {name: integer_field(F.col("_fields"), index) for index, name in enumerate(FIELDS)}
+    line = F.col("line")
+    numbers = {name: F.when(F.col("_integers"), integer_field(line, index)) for index, name in enumerate(FIELDS)}
     unreadable = F.col("user_id").isNull() | F.col("product_id").isNull() | F.col("rating").isNull()
     return (
-        lines.withColumn("_fields", split_fields(F.col("line")))
-        .withColumns(numbers)
-        .withColumn("problem", F.when(unreadable, line_problem(F.col("line"), F.col("_fields"))))
-        .drop("_fields")
+        lines.withColumn("_integers", has_integer_fields(line))
+        .select(*lines.columns, computed_once(**numbers))
+        .withColumn("problem", F.when(unreadable, line_problem(line)))
     )
 
 

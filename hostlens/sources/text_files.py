@@ -12,7 +12,7 @@ from hostlens.sources.filesystem import batched_listing, escape_glob
 # Sorting the lines of one file by these columns restores their order.
 POSITION = ("split_start", "serial")
 
-_COMPRESSION_SUFFIX = r"\.(gz|bz2|zst|lz4|snappy|deflate)\z"
+_COMPRESSION_SUFFIXES = (".gz", ".bz2", ".zst", ".lz4", ".snappy", ".deflate")
 
 
 def scan_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -44,7 +44,9 @@ def number_lines(lines: DataFrame, file_key: Sequence[str] = ("file_uri",)) -> D
 
 def file_name(uri: Column) -> Column:
     """A percent-encoded file name as plain text, without its compression suffix."""
-    return F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), _COMPRESSION_SUFFIX, "")
+    name = F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
+    suffix_length = F.coalesce(*(F.when(uri.endswith(suffix), len(suffix)) for suffix in _COMPRESSION_SUFFIXES), F.lit(0))
+    return F.left(name, F.length(name) - suffix_length)
 
 
 def _load(spark: SparkSession, file_format: str, paths: Sequence[str]) -> DataFrame:

@@ -63,7 +63,7 @@ class AnonymizedLines(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         (
-            self._search.rewrite(rows.hint("rebalance", "host"), WHOLE_WORD_RULE)
+            self._search.rewrite(rows.repartitionByRange("host", "line_id"), WHOLE_WORD_RULE)
             .withColumn("batch", F.lit(batch))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -4,6 +4,7 @@ import pytest
 
 from hostlens.session import BROADCAST_BYTES, TASK_BYTES, TASK_ROWS, build_session, overridden
 from tests.awkward_data import write_awkward_tables, write_empty_tables
+from tests.two_hosts import NORTH, SOUTH, write_lines
 
 
 @pytest.fixture(scope="session")
@@ -40,3 +41,11 @@ def nothing_fits(spark):
     limits = {BROADCAST_BYTES: 0, TASK_BYTES: 1, TASK_ROWS: 50, "spark.sql.autoBroadcastJoinThreshold": -1}
     with overridden(spark, limits):
         yield
+
+
+@pytest.fixture
+def log_paths(tmp_path):
+    """One host as a folder of two files and one as a single file."""
+    write_lines(tmp_path / "north" / "messages-1", NORTH[:6])
+    write_lines(tmp_path / "north" / "messages-2", NORTH[6:])
+    return [f"{tmp_path}/north/", write_lines(tmp_path / "elsewhere" / "south", SOUTH)]

@@ -1,9 +1,13 @@
 """Helpers that the tests share."""
 
+import io
+import itertools
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
@@ -16,14 +20,15 @@ def sample_dir(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view for each table of a data folder."""
-    connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(table_path(data_dir, name))
-        files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
-    return connection
+def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
+    """The column names and rows of a DuckDB statement over the tables of a data folder."""
+    with duckdb.connect() as connection:
+        for name in SCHEMAS:
+            path = Path(table_path(data_dir, name))
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+        statement = connection.sql(sql)
+        return list(statement.columns), statement.fetchall()
 
 
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
@@ -41,9 +46,7 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
 
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str, min_rows: int = 0) -> None:
     """Compare a frame's columns and rows with the result of a DuckDB statement."""
-    with connect(data_dir) as connection:
-        statement = connection.sql(sql)
-        columns, expected = list(statement.columns), statement.fetchall()
+    columns, expected = run_sql(sql, data_dir)
     assert frame.columns == columns
     assert len(expected) >= min_rows
     assert_same_rows(frame.collect(), expected)
@@ -56,6 +59,33 @@ def make_logs(spark: SparkSession, lines_by_host: Mapping[str, Sequence[str]]) -
     return small_table(spark, numbered, SCHEMAS["host_logs"])
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """The text of a frame's physical plan."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
+class Stopped(Exception):
+    """Stands for the application being killed."""
+
+
+@contextmanager
+def stopping_at(owner: type, method: str, call: int = 1, after: bool = False) -> Iterator[None]:
+    """Raise ``Stopped`` at the given call of a method, before it runs or just ``after``."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def interrupted(*arguments, **keywords):
+        if next(calls) != call:
+            return original(*arguments, **keywords)
+        if after:
+            original(*arguments, **keywords)
+        raise Stopped
+
+    with mock.patch.object(owner, method, interrupted):
+        yield
+
+
 def _sorted(tuples: Iterable[tuple]) -> list[tuple]:
     def key(row: tuple) -> tuple:
         exact = [value for value in row if value is not None and not isinstance(value, float)]
