@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from hostlens.functions.syslog import DEFAULT_USER
 from hostlens.jobs.anonymization import publish_anonymized, read_anonymized
 from hostlens.jobs.modelling import fit_and_score
-from hostlens.jobs.outputs import publish
 from hostlens.jobs.questions import QUESTIONS, run_all_questions, run_question
 from hostlens.operators.anonymize import WHOLE_WORD_RULE
 from hostlens.operators.errors import TOP_ERRORS
@@ -36,7 +35,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     except ValueError as problem:
         parser.error(str(problem))
     if options.save:
-        result = publish(result, options.save)
+        result.write.parquet(options.save)
+        result = result.sparkSession.read.parquet(options.save)
     result.show(options.rows, truncate=False)
 
 
@@ -85,7 +85,7 @@ def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--conf", metavar="KEY=VALUE", help="a Spark setting", **pairs)
     common.add_argument("--rows", type=int, default=50, help="how many rows of the result to show")
-    common.add_argument("--save", metavar="PATH", help="write the whole result to this Parquet table")
+    common.add_argument("--save", metavar="PATH", help="write the whole result to a new Parquet table")
     logs = argparse.ArgumentParser(add_help=False)
     logs.add_argument("paths", nargs="*", help="one log file or folder per host, named after the host")
     logs.add_argument("--host", metavar="NAME=PATH", help="a log file or folder of the named host", **pairs)

@@ -1,7 +1,7 @@
 """Write shareable copies of the logs.
 
-The rewritten text goes to ``<output>/logs``, one folder per host. The dictionary, which undoes the
-rewriting, goes to ``<output>/mapping`` so that the first can be shared without the second.
+The rewritten text goes to ``<output>/anonymized``, one folder per host. The dictionary, which undoes
+the rewriting, goes to ``<output>/mapping`` so that the first can be shared without the second.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,7 @@ from hostlens.session import in_parallel, shuffle_width
 from hostlens.sources.filesystem import batched_listing, escape_glob
 from hostlens.sources.log_files import read_written_logs, write_logs
 
-LOGS_FOLDER = "logs"
+LOGS_FOLDER = "anonymized"
 MAPPING_FOLDER = "mapping"
 
 

@@ -30,10 +30,10 @@ def fit_and_score(
 ) -> DataFrame:
     """Train on rating files, score the pairs that were trained on and report the mean squared error.
 
-    ``output`` receives the model, the invalid lines (``rejects``) and the error (``metrics``). Each
+    ``output`` receives the model, the invalid lines (``rejected_lines``) and the error (``metrics``). Each
     pair is returned with its ``n_ratings``, its ``prediction`` and the overall ``mse``.
     """
-    ratings = materialize(read_ratings(spark, paths, rejects=f"{output}/rejects"))
+    ratings = materialize(read_ratings(spark, paths, output))
     scored = materialize(scored_pairs(ratings, train_als(ratings, settings).save(output)))
     mse = publish(summarize_errors(scored), f"{output}/metrics").first()["mse"]
     return scored.select(*PAIR, "n_ratings", "prediction", F.lit(mse).cast("double").alias("mse"))
@@ -131,21 +131,21 @@ def add_new_users(ratings: DataFrame, model: FactorModel, output: str, reg: floa
 
 
 def retrain_from(
-    ratings: DataFrame, model: FactorModel, output: str, iterations: int = 10, reg: float = DEFAULT_REG
+    ratings: DataFrame, start: DataFrame, output: str, iterations: int = 10, reg: float = DEFAULT_REG
 ) -> DataFrame:
-    """Continue alternating least squares from a model's product vectors and save the result in ``output``.
+    """Continue alternating least squares from the product vectors in ``start`` and save the result in ``output``.
 
     Every iteration is stored under ``<output>/progress``, and a rerun picks up after the last one
     that finished. The result is the training error after each, numbered by ``round_no``.
     """
-    spark = ratings.sparkSession
+    spark, rank = ratings.sparkSession, vector_length(start)
     users = SnapshotTable(spark, f"{output}/progress/users", f"user_id bigint, {SOLUTION_COLUMNS}")
     products = SnapshotTable(spark, f"{output}/progress/products", f"product_id bigint, {SOLUTION_COLUMNS}")
-    steps = Alternation(ratings, model.products, model.rank, reg)
+    steps = Alternation(ratings, start, rank, reg)
     for iteration in range(max(1, products.next_batch()), iterations + 1):
-        users.replace(iteration, steps.solve_users(products.read() if iteration > 1 else model.products))
+        users.replace(iteration, steps.solve_users(products.read() if iteration > 1 else start))
         products.replace(iteration, steps.solve_products(users.read()))
-    FactorModel(users.read(before=iterations + 1), products.read(before=iterations + 1), model.rank).save(output)
+    FactorModel(users.read(before=iterations + 1), products.read(before=iterations + 1), rank).save(output)
 
     n_ratings = F.coalesce(F.sum("n_ratings"), F.lit(0))
     return (

@@ -6,7 +6,6 @@ it can both leak names and damage text; ``leak_audit`` measures the leaks. Eithe
 in the dictionary are replaced.
 """
 
-import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -17,7 +16,6 @@ from hostlens.operators.pseudonyms import user_mapping
 from hostlens.plans.name_search import Hit, NameSearch, Pass
 
 _LINE_BREAK = "\n"
-_WORD_CHARACTER = re.compile(r"[\w-]")
 
 
 def _replace_first_name(line: str, hits: Iterable[Hit]) -> str:
@@ -25,35 +23,22 @@ def _replace_first_name(line: str, hits: Iterable[Hit]) -> str:
     return line.replace(*min(entries)) if entries else line
 
 
-def _whole_names(line: str, hits: Iterable[Hit]) -> list[tuple[int, str, str]]:
-    """The start, name and pseudonym of the hits that touch no letter, number, ``_`` or ``-``."""
-    whole = []
-    for last, (name, pseudonym) in hits:
-        start = last + 1 - len(name)
-        if not (_WORD_CHARACTER.match(line, last + 1) or (start > 0 and _WORD_CHARACTER.match(line, start - 1))):
-            whole.append((start, name, pseudonym))
-    return whole
-
-
-def _replace_whole_names(line: str, hits: Iterable[Hit]) -> str:
-    whole = _whole_names(line, hits)
-    if not whole:
-        return line
+def _replace_all_names(line: str, hits: Iterable[Hit]) -> str:
     pieces, copied = [], 0
-    for start, name, pseudonym in sorted(whole, key=lambda hit: (hit[0], -len(hit[1]))):
+    for start, minus_length, pseudonym in sorted([(last + 1 - len(name), -len(name), to) for last, (name, to) in hits]):
         if start >= copied:
             pieces += line[copied:start], pseudonym
-            copied = start + len(name)
+            copied = start - minus_length
     return "".join(pieces) + line[copied:]
 
 
-def _list_whole_names(line: str, hits: Iterable[Hit]) -> str:
-    return _LINE_BREAK.join({name for _, name, _ in _whole_names(line, hits)})
+def _list_names(line: str, hits: Iterable[Hit]) -> str:
+    return _LINE_BREAK.join({name for _, (name, _) in hits})
 
 
 # Switch lines name two accounts, so they get a second pass.
 FIRST_MATCH_RULE = (Pass(_replace_first_name), Pass(_replace_first_name, SWITCH_MARKER))
-WHOLE_WORD_RULE = (Pass(_replace_whole_names),)
+WHOLE_WORD_RULE = (Pass(_replace_all_names, whole_words=True),)
 
 
 def replace_first_user(logs: DataFrame, mapping: DataFrame, containing: str = "") -> DataFrame:
@@ -80,7 +65,7 @@ def anonymize_tokens(logs: DataFrame, mapping: DataFrame | None = None) -> DataF
 def leak_audit(logs: DataFrame, mapping: DataFrame | None = None) -> DataFrame:
     """For each name, the number of lines in which it can still be read after the first-match rule."""
     lines = logs.select("line_id", "host", "line")
-    readable = _search(logs, mapping).rewrite(lines, [*FIRST_MATCH_RULE, Pass(_list_whole_names)])
+    readable = _search(logs, mapping).rewrite(lines, [*FIRST_MATCH_RULE, Pass(_list_names, whole_words=True)])
     return (
         readable.withColumn("user_name", F.explode(F.split("line", _LINE_BREAK)))
         .where(F.col("user_name") != "")

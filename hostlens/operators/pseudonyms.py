@@ -59,7 +59,6 @@ def new_pseudonyms(sightings: DataFrame, dictionary: DataFrame) -> DataFrame:
     fresh = sightings.join(dictionary, ["host", "user_name"], "left_anti")
     numbered = number_rows(fresh, ["host"], [F.asc_nulls_last("added_on"), "user_name"], "position")
     taken = dictionary.groupBy("host").agg(F.count("*").alias("n_taken"))
-    index = F.coalesce("n_taken", F.lit(0)) + F.col("position")
-    return _with_pseudonym(
-        summary_join(numbered, taken, ["host"], "left").select("host", "user_name", "added_on", index.alias("user_index"))
-    )
+    index = (F.coalesce("n_taken", F.lit(0)) + F.col("position")).alias("user_index")
+    entries = summary_join(numbered, taken, ["host"], "left").select("host", "user_name", "added_on", index)
+    return _with_pseudonym(entries)

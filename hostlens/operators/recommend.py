@@ -14,7 +14,7 @@ from hostlens.plans.overlap import shared_basket_counts
 from hostlens.plans.ranking import top_k
 from hostlens.plans.scratch import materialize
 from hostlens.plans.vector_search import MAX_CELLS, as_matrix, best_matches
-from hostlens.sources.models import FactorModel
+from hostlens.sources.models import FactorModel, vector_length
 
 _SIMILARITIES_PER_STEP = 1 << 22
 
@@ -48,14 +48,14 @@ def co_rated_products(ratings: DataFrame, k: int = 10, min_shared: int = 2) -> D
     )
 
 
-def approx_similar_users(users: DataFrame, rank: int, k: int = 10, probes: int = 16) -> DataFrame:
+def approx_similar_users(users: DataFrame, k: int = 10, probes: int = 16) -> DataFrame:
     """About the ``k`` nearest other users of each user, by the cosine of their ``features``.
 
     Some sqrt(n) users serve as landmarks. Everyone is filed under the nearest landmark and searches
     the users under the ``probes`` nearest, so more probes find more of the true neighbours. The
     similarities that are returned are exact. Users with an all-zero vector are left out.
     """
-    features, norm = F.col("features"), F.col("norm")
+    rank, features, norm = vector_length(users), F.col("features"), F.col("norm")
     points = (
         users.withColumn("norm", F.sqrt(dot(features, features, rank)))
         .where(norm > 0)
@@ -91,5 +91,6 @@ def _file_under_landmarks(points: DataFrame, landmarks: pa.ChunkedArray, n_neare
                 cells = pa.FixedSizeListArray.from_arrays(nearest.ravel(), n_nearest).cast(pa.list_(pa.int32()))
                 yield part.append_column("cells", cells)
 
-    filed = points.select("user_id", "vector").mapInArrow(assign, "user_id bigint, vector array<double>, cells array<int>")
-    return materialize(filed).select(F.explode("cells").alias("cell"), "user_id", "vector")
+    schema = "user_id bigint, vector array<double>, cells array<int>"
+    filed = materialize(points.select("user_id", "vector").mapInArrow(assign, schema))
+    return filed.select(F.explode("cells").alias("cell"), "user_id", "vector")

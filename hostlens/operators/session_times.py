@@ -20,10 +20,11 @@ def session_events(logs: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     line, started = F.col("line"), F.col("_started")
     # The substring tests are much cheaper than the patterns and pass every line that those can match.
     candidates = logs.where(contains_any_case(line, "starting session") | line.contains("Removed session"))
+    number = F.coalesce(started, removed_session_no(line))
     return (
         timed(candidates, year)
         .withColumn("_started", started_session_no(line))
-        .select("*", computed_once(session_no=F.coalesce(started, removed_session_no(line)), is_start=started.isNotNull()))
+        .select("*", computed_once(session_no=number, is_start=started.isNotNull()))
         .where(F.col("session_no").isNotNull())
         .drop("_started")
     )

@@ -14,6 +14,7 @@ from hostlens.operators.timeline import timed
 _REGISTER_BITS = 14
 # A frequent-items sketch that tracks m items miscounts by at most 3.5 / m of the total.
 _FREQUENT_ITEMS_ERROR = 3.5
+_MERGE_BRANCHES = 256
 _DELAY_QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 
@@ -30,9 +31,13 @@ def user_sketches(logs: DataFrame) -> DataFrame:
 
 def approx_distinct_users(sketches: DataFrame) -> DataFrame:
     """Merge ``user_sketches`` into an estimate for each host and, with a null host, for the fleet."""
-    return sketches.rollup("host").agg(
-        F.sum("n_sessions").alias("n_sessions"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_users"),
+    merged = (
+        F.coalesce(F.sum("n_sessions"), F.lit(0)).alias("n_sessions"),
+        F.hll_union_agg("sketch").alias("sketch"),
+    )
+    hosts = sketches.groupBy("host").agg(*merged)
+    return hosts.unionByName(hosts.agg(*merged), allowMissingColumns=True).select(
+        "host", "n_sessions", F.hll_sketch_estimate("sketch").alias("approx_users")
     )
 
 
@@ -47,11 +52,19 @@ def approx_frequent_errors(logs: DataFrame, min_share: float = 0.005, error: flo
         raise ValueError("error must be smaller than min_share")
     most_reported = math.ceil(2 / cutoff)
     tracked = max(most_reported, math.ceil(_FREQUENT_ITEMS_ERROR / error))
-    frequent = F.call_function("approx_top_k", F.col("message"), F.lit(most_reported), F.lit(tracked))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("message"), F.lit(tracked))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
+    frequent = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(most_reported))
+    # The tasks' sketches are merged in two steps, so the last task gets a fixed number of them.
+    # The second step has a key because Spark's ungrouped merge fails on a partition without sketches.
     return (
         error_messages(logs.where(F.col("line").contains(F.col("host"))))
-        .agg(frequent.alias("frequent"), F.count("*").alias("n_total"))
-        .select(F.inline("frequent").alias("message", "approx_n"), "n_total")
+        .withColumn("branch", F.spark_partition_id() % _MERGE_BRANCHES)
+        .groupBy("branch")
+        .agg(sketch.alias("sketch"), F.count("*").alias("n_total"))
+        .groupBy(F.lit("fleet"))
+        .agg(merged.alias("sketch"), F.sum("n_total").alias("n_total"))
+        .select(F.inline(frequent).alias("message", "approx_n"), "n_total")
         .where(F.col("approx_n") >= F.col("n_total") * cutoff)
     )
 

@@ -22,7 +22,7 @@ def switches(logs: DataFrame) -> DataFrame:
 def user_switches(logs: DataFrame) -> DataFrame:
     """How often each actor switched to each account on each host, and whether the actor ever logged in there."""
     counts = switches(logs).groupBy("host", "actor", "target").agg(F.count("*").alias("n_switches"))
-    logins = distinct_users(logs).select("host", F.col("user_name").alias("actor"), F.lit(True).alias("actor_has_session"))
+    logins = distinct_users(logs).withColumnRenamed("user_name", "actor").withColumn("actor_has_session", F.lit(True))
     return summary_join(counts, logins, ["host", "actor"], "left").fillna({"actor_has_session": False})
 
 

@@ -98,5 +98,7 @@ def _generalize(shapes: DataFrame, min_variants: int) -> DataFrame:
         .groupBy("shape_id")
         .agg(F.collect_set("place").alias("places"))
     )
-    general = F.transform("pieces", lambda piece, place: F.when(F.array_contains("places", place), VARIABLE).otherwise(piece))
+    general = F.transform(
+        "pieces", lambda piece, place: F.when(F.array_contains("places", place), VARIABLE).otherwise(piece)
+    )
     return cut.join(variables, "shape_id").select("process", "shape", F.array_join(general, "").alias("general_shape"))

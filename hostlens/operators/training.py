@@ -122,6 +122,8 @@ def describe_factors(ratings: DataFrame, model: FactorModel) -> DataFrame:
     def described(side: str, vectors: DataFrame) -> DataFrame:
         key = f"{side}_id"
         counts = complete_ratings(ratings).groupBy(key).agg(F.count("*").alias("n_ratings"))
-        return counts.join(vectors, key).select(F.lit(side).alias("side"), F.col(key).alias("id"), "n_ratings", "features")
+        return counts.join(vectors, key).select(
+            F.lit(side).alias("side"), F.col(key).alias("id"), "n_ratings", "features"
+        )
 
     return described("user", model.users).union(described("product", model.products))

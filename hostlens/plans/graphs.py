@@ -49,7 +49,8 @@ def _shorten(edges: DataFrame, goal: str) -> DataFrame:
     )
     kept = F.struct(F.col("via").alias("target"), "length")
     extended = F.struct("exit.target", (F.col("length") + F.col("exit.length")).alias("length"))
-    ways = F.array(F.when(~F.col("single_exit"), kept), F.when(F.col("single_exit") | ~F.col("exit.elsewhere"), extended))
+    single_exit = F.col("single_exit")
+    ways = F.array(F.when(~single_exit, kept), F.when(single_exit | ~F.col("exit.elsewhere"), extended))
     return (
         summary_join(edges.where(~to_goal).withColumnRenamed("target", "via"), exits, ["via"])
         .select("source", F.inline(F.array_compact(ways)))

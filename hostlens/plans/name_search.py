@@ -3,58 +3,84 @@
 Spark has no multi-pattern string search, so each line is searched in a Python worker with an
 Aho-Corasick automaton. The measured size of the dictionary decides how the names get there:
 
-- all of it fits the broadcast limit: it is broadcast and the lines stay where they are;
-- each host's part fits in a task: a host's lines are salted into chunks that each get a copy of that part;
-- otherwise the lines' substrings are equi-joined to the dictionary, which costs more but has no limit.
+- All of it fits the broadcast limit: it is broadcast and the lines stay where they are.
+- Each host's part fits in a task: a host's lines are salted into chunks that each get a copy of that part.
+- Otherwise the pieces of each line that begin like a name are equi-joined to the dictionary.
 """
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cache, reduce
+from functools import cache, cached_property, reduce
 from itertools import repeat
 from typing import NamedTuple
 
 import ahocorasick
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hostlens.plans.joins import row_bytes, spread, summary_join
+from hostlens.plans.joins import fits_broadcast, row_bytes, spread
 from hostlens.plans.scratch import materialize
 from hostlens.session import BROADCAST_BYTES, TASK_BYTES, size_limit
 
 _WHOLE_FLEET = ""
+_WORD_CHARACTER = re.compile(r"[\w-]")
+_OPENING_LENGTHS = (6, 4, 3, 2, 1)
 
 # A name in a line, as the automaton reports it: the index of its last character, then the name and its pseudonym.
 Hit = tuple[int, tuple[str, str]]
 
 
 class Pass(NamedTuple):
-    """One rewrite of each line that contains ``marker``, given all hits in it."""
+    """One rewrite of each line that contains ``marker``, given all hits in it.
+
+    With ``whole_words`` only the hits that touch no letter, number, ``_`` or ``-`` count.
+    """
 
     rewrite: Callable[[str, Iterable[Hit]], str]
     marker: str = ""
+    whole_words: bool = False
 
 
-def _finder(entries: Iterable[Sequence[str]]) -> Callable[[str], Iterable[Hit]]:
+def _finder(entries: Iterable[Sequence]) -> Callable[[str], Iterable[Hit]]:
     """A function that finds all occurrences of the entries' names in a line, overlapping ones included."""
     automaton = ahocorasick.Automaton()
-    for name, pseudonym in entries:
-        automaton.add_word(name, (name, pseudonym))
+    for name, value in entries:
+        automaton.add_word(name, (name, value))
     automaton.make_automaton()
     return automaton.iter if len(automaton) else lambda line: ()
 
 
+def _stands_alone(line: str, first: int, last: int) -> bool:
+    return not (_WORD_CHARACTER.match(line, last + 1) or (first > 0 and _WORD_CHARACTER.match(line, first - 1)))
+
+
 def _apply_passes(lines: pa.Array | pa.ChunkedArray, finders: Iterable[Callable], passes: Sequence[Pass]) -> pa.Array:
     """Rewrite each line with the finder that goes with it."""
     rewritten = []
     for line, find in zip(lines.to_numpy(zero_copy_only=False), finders):
-        for rewrite, marker in passes:
+        for rewrite, marker, whole_words in passes:
             if marker in line:
-                line = rewrite(line, find(line))
+                hits = find(line)
+                if whole_words:
+                    hits = [(last, item) for last, item in hits if _stands_alone(line, last + 1 - len(item[0]), last)]
+                line = rewrite(line, hits)
         rewritten.append(line)
     return pa.array(rewritten, lines.type)
 
 
+def _possible_names(line: str, find_openings: Callable, whole_words: bool) -> list[str]:
+    """The pieces of a line that have the opening and the length of some name."""
+    pieces = set()
+    for last, (opening, lengths) in find_openings(line):
+        first = last + 1 - len(opening)
+        for end in (first + length for length in lengths):
+            if end <= len(line) and (not whole_words or _stands_alone(line, first, end - 1)):
+                pieces.add(line[first:end])
+    return list(pieces)
+
+
 class NameSearch:
     """A dictionary of ``user_name`` and ``pseudonym``, ready to be applied to any number of log tables.
 
@@ -63,87 +89,98 @@ class NameSearch:
     """
 
     def __init__(self, dictionary: DataFrame):
-        spark = dictionary.sparkSession
+        self._spark = dictionary.sparkSession
         self._scope = F.col("host") if "host" in dictionary.columns else F.lit(_WHOLE_FLEET)
         self._names = dictionary.select(self._scope.alias("_scope"), "user_name", "pseudonym")
-        self._task_bytes = size_limit(spark, TASK_BYTES)
+        self._task_bytes = size_limit(self._spark, TASK_BYTES)
 
         sizes = self._names.groupBy("_scope").agg(F.sum(row_bytes(self._names.schema)).alias("size"))
         total, largest = sizes.agg(F.sum("size"), F.max("size")).fillna(0).first()
+        self._fits_broadcast = total <= size_limit(self._spark, BROADCAST_BYTES)
         self._parts_fit_tasks = largest <= self._task_bytes
-        self._shared = None
-        if total <= size_limit(spark, BROADCAST_BYTES):
-            self._shared = spark.sparkContext.broadcast(self._entries_by_scope())
 
     def rewrite(self, logs: DataFrame, passes: Sequence[Pass]) -> DataFrame:
         """Apply the passes in turn to the ``line`` of every row, leaving the other columns alone."""
-        if self._shared is not None:
+        if self._fits_broadcast:
             return self._rewrite_in_place(logs, passes)
         if self._parts_fit_tasks:
             return self._rewrite_in_chunks(logs, passes)
         return reduce(self._rewrite_by_join, passes, logs)
 
-    def _entries_by_scope(self) -> dict[str, list[tuple[str, str]]]:
+    @cached_property
+    def _shared_entries(self) -> Broadcast:
         entries = {}
         for scope, name, pseudonym in zip(*self._names.toArrow().to_pydict().values()):
             entries.setdefault(scope, []).append((name, pseudonym))
-        return entries
+        return self._spark.sparkContext.broadcast(entries)
 
     def _rewrite_in_place(self, logs: DataFrame, passes: Sequence[Pass]) -> DataFrame:
-        shared = self._shared
+        entries = self._shared_entries
 
         @F.arrow_udf("string")
         def rewritten(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-            finder_of = cache(lambda scope: _finder(shared.value.get(scope, ())))
+            finder_of = cache(lambda scope: _finder(entries.value.get(scope, ())))
             for scopes, lines in batches:
                 yield _apply_passes(lines, map(finder_of, scopes.to_numpy(zero_copy_only=False)), passes)
 
         return logs.withColumn("line", rewritten(self._scope, "line"))
 
     def _rewrite_in_chunks(self, logs: DataFrame, passes: Sequence[Pass]) -> DataFrame:
-        rows = self._identified(logs)
+        rows, columns = self._identified(logs), logs.columns
         n_chunks = F.ceil(F.sum(row_bytes(logs.schema)) / self._task_bytes)
         chunking = materialize(rows.groupBy("_scope").agg(n_chunks.alias("_chunks")))
-        lines = rows.join(chunking, "_scope").withColumn("_chunk", F.pmod(F.xxhash64("_row"), F.col("_chunks")))
-        names = spread(self._names.join(chunking, "_scope"), "user_name").withColumn(
-            "_chunk", F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1))
-        )
-        columns, position = logs.columns, logs.columns.index("line")
+        own_chunk = F.pmod(F.xxhash64("_row"), F.col("_chunks")).alias("_chunk")
+        every_chunk = F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1)).alias("_chunk")
+        lines = rows.join(chunking, "_scope").select("_scope", own_chunk, *columns)
+        names = spread(self._names.join(chunking, "_scope"), "user_name").select(*self._names.columns, every_chunk)
 
         def rewrite_chunk(chunk: pa.Table, entries: pa.Table) -> pa.Table:
             finder = _finder(zip(entries["user_name"].to_pylist(), entries["pseudonym"].to_pylist()))
-            return chunk.select(columns).set_column(position, "line", _apply_passes(chunk["line"], repeat(finder), passes))
+            rewritten = _apply_passes(chunk["line"], repeat(finder), passes)
+            return chunk.select(columns).set_column(columns.index("line"), "line", rewritten)
 
         return (
-            lines.drop("_chunks").groupBy("_scope", "_chunk")
-            .cogroup(names.drop("_chunks").groupBy("_scope", "_chunk"))
+            lines.groupBy("_scope", "_chunk")
+            .cogroup(names.groupBy("_scope", "_chunk"))
             .applyInArrow(rewrite_chunk, rows.select(*columns).schema)
         )
 
+    @cached_property
+    def _shared_openings(self) -> Broadcast:
+        """How names begin, in as many characters as can be broadcast, with the lengths of the names that do so.
+
+        At the least it is one character, so the table is then no larger than the alphabet.
+        """
+        for length in _OPENING_LENGTHS:
+            openings = self._names.groupBy(F.substring("user_name", 1, length).alias("opening")).agg(
+                F.collect_set(F.length("user_name")).alias("lengths")
+            )
+            if fits_broadcast(openings):
+                break
+        return self._spark.sparkContext.broadcast(list(zip(*openings.toArrow().to_pydict().values())))
+
     def _rewrite_by_join(self, logs: DataFrame, one_pass: Pass) -> DataFrame:
-        rows = self._identified(logs)
-        # Pieces are cut from the UTF-8 bytes: they match where the characters do, and cutting takes constant time.
-        names = self._names.withColumn("_piece", F.col("user_name").cast("binary"))
-        lengths = names.groupBy("_scope").agg(F.collect_set(F.length("_piece")).alias("_lengths"))
-        searched = rows.where(F.col("line").contains(one_pass.marker))
-        pieces = (
-            summary_join(searched, lengths, ["_scope"])
-            .select("_row", "_scope", F.col("line").cast("binary").alias("_text"), F.explode("_lengths").alias("_length"))
-            .withColumn("_last_start", F.length("_text") - F.col("_length") + 1)
-            .where(F.col("_last_start") >= 1)
-            .withColumn("_start", F.explode(F.sequence(F.lit(1), "_last_start")))
-            .select("_row", "_scope", F.substring("_text", "_start", "_length").alias("_piece"))
-        )
-        found = (
-            pieces.join(names, ["_scope", "_piece"])
-            .groupBy("_row")
-            .agg(F.collect_set(F.array("user_name", "pseudonym")).alias("_entries"))
-        )
+        rows, openings = self._identified(logs), self._shared_openings
+
+        @F.arrow_udf("array<string>")
+        def possible_names(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            find = _finder(openings.value)
+            for lines in batches:
+                pieces = [_possible_names(line, find, one_pass.whole_words) for line in lines.to_pylist()]
+                yield pa.array(pieces, pa.list_(pa.string()))
 
         @F.arrow_udf("string")
         def rewritten(lines: pa.Array, entries: pa.Array) -> pa.Array:
             return _apply_passes(lines, (_finder(own or ()) for own in entries.to_pylist()), [one_pass])
 
+        # A line's own entries are a dictionary small enough to travel with it.
+        found = (
+            rows.where(F.col("line").contains(one_pass.marker))
+            .select("_row", "_scope", F.explode(possible_names("line")).alias("user_name"))
+            .join(self._names, ["_scope", "user_name"])
+            .groupBy("_row")
+            .agg(F.collect_list(F.array("user_name", "pseudonym")).alias("_entries"))
+        )
         return rows.join(found, "_row", "left").withColumn("line", rewritten("line", "_entries")).select(*logs.columns)
 
     def _identified(self, logs: DataFrame) -> DataFrame:

@@ -7,11 +7,13 @@ of two blocks and adds them into one tile of counters, so only summed cells ever
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from hostlens.plans.joins import lookup_join, spread
@@ -30,49 +32,55 @@ def shared_basket_counts(
     ``rows`` holds each basket and item once, without nulls, and is read more than once. The result
     has ``item_a < item_b``, ``n_both`` and each item's own number of baskets, ``n_a`` and ``n_b``.
     """
-    members = rows.select(*basket, F.col(item).alias("item"))
-    sizes = materialize(members.groupBy("item").agg(F.count("*").alias("n")).where(F.col("n") >= min_shared))
-    n_items, n_members = sizes.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    # A pair that needs two baskets is found without the largest, whose share can be added from a flag on each item.
+    set_aside = _in_largest_basket(rows, basket) if min_shared > 1 else F.lit(False)
+    members = rows.select(*basket, F.col(item).alias("item"), set_aside.alias("set_aside"))
+    items = materialize(
+        members.groupBy("item")
+        .agg(F.count("*").alias("n"), F.count_if("set_aside").alias("n_aside"))
+        .where(F.col("n") >= min_shared)
+    )
+    n_items, n_members = items.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     n_blocks = max(1, math.ceil(n_items / block_size))
     n_shards = max(1, math.ceil(2 * n_members / n_blocks / size_limit(rows.sparkSession, TASK_ROWS)))
 
-    lists = (
-        lookup_join(members, sizes, ["item"])
-        .groupBy(*basket, F.pmod(F.xxhash64("item"), F.lit(n_blocks)).alias("block"))
-        .agg(F.collect_list(F.struct("item", "n")).alias("items"))
+    tiles = _tiles(lookup_join(members.where(~F.col("set_aside")), items, ["item"]), basket, n_blocks, n_shards)
+    item_type, least_in_tile = items.schema.simpleString(), min_shared if n_shards == 1 else 1
+    cells = tiles.applyInArrow(
+        lambda key, tile: _count_tile(tile, key[0] == key[1], least_in_tile),
+        f"left {item_type}, right {item_type}, counted bigint",
+    ).select(F.least("left", "right").alias("a"), F.greatest("left", "right").alias("b"), "counted")
+    if n_shards > 1:
+        cells = cells.groupBy("a", "b").agg(F.sum("counted").alias("counted"))
+    return cells.select(
+        F.col("a.item").alias("item_a"),
+        F.col("b.item").alias("item_b"),
+        F.col("a.n").alias("n_a"),
+        F.col("b.n").alias("n_b"),
+        (F.col("counted") + F.col("a.n_aside") * F.col("b.n_aside")).alias("n_both"),
+    ).where(F.col("n_both") >= min_shared)
+
+
+def _in_largest_basket(rows: DataFrame, basket: Sequence[str]) -> Column:
+    largest = rows.groupBy(*basket).count().orderBy(F.desc("count")).first()
+    return reduce(and_, (F.col(key) == largest[key] for key in basket)) if largest else F.lit(False)
+
+
+def _tiles(members: DataFrame, basket: Sequence[str], n_blocks: int, n_shards: int) -> GroupedData:
+    """For every two blocks, the two lists of each basket that has items in both, split into shards of baskets."""
+    lists = members.groupBy(*basket, F.pmod(F.xxhash64("item"), F.lit(n_blocks)).alias("block")).agg(
+        F.collect_list(F.struct("item", "n", "n_aside")).alias("items")
     )
     left = lists.withColumnsRenamed({"block": "left_block", "items": "left_items"})
     right = lists.withColumnsRenamed({"block": "right_block", "items": "right_items"})
-    tiles = (
+    paired = (
         left.join(right, list(basket))
         .where(F.col("left_block") <= F.col("right_block"))
         .withColumn("shard", F.pmod(F.xxhash64(*basket), F.lit(n_shards)))
         .drop(*basket)
     )
-
     tile_key = ("left_block", "right_block", "shard")
-    sized_item = f"struct<item: {sizes.schema['item'].dataType.simpleString()}, n: bigint>"
-    least_in_tile = min_shared if n_shards == 1 else 1
-    cells = (
-        spread(tiles, *tile_key)
-        .groupBy(*tile_key)
-        .applyInArrow(
-            lambda key, tile: _count_tile(tile, key[0] == key[1], least_in_tile),
-            f"left {sized_item}, right {sized_item}, n_both bigint",
-        )
-    )
-    low, high = F.least("left", "right"), F.greatest("left", "right")
-    pairs = cells.select(
-        low["item"].alias("item_a"),
-        high["item"].alias("item_b"),
-        low["n"].alias("n_a"),
-        high["n"].alias("n_b"),
-        "n_both",
-    )
-    if n_shards == 1:
-        return pairs
-    totals = pairs.groupBy("item_a", "item_b", "n_a", "n_b").agg(F.sum("n_both").alias("n_both"))
-    return totals.where(F.col("n_both") >= min_shared)
+    return spread(paired, *tile_key).groupBy(*tile_key)
 
 
 class _Incidence(NamedTuple):
@@ -92,8 +100,9 @@ def _incidence(lists: pa.ChunkedArray) -> _Incidence:
 
 
 def _count_tile(tile: pa.Table, diagonal: bool, min_count: int) -> pa.Table:
-    """Multiply the two incidence matrices of a tile and return the cells of at least ``min_count``."""
-    left, right = _incidence(tile["left_items"]), _incidence(tile["right_items"])
+    """Multiply the two incidence matrices of a tile and return the cells that can reach ``min_count``."""
+    left = _incidence(tile["left_items"])
+    right = left if diagonal else _incidence(tile["right_items"])
     width = len(right.items)
     counts = np.zeros(len(left.items) * width, dtype=np.int64)
 
@@ -110,7 +119,8 @@ def _count_tile(tile: pa.Table, diagonal: bool, min_count: int) -> pa.Table:
     counts = counts.reshape(-1, width)
     if diagonal:
         counts = np.triu(counts, k=1)
-    rows, columns = np.nonzero(counts >= min_count)
+    set_aside = np.outer(left.items.field("n_aside"), right.items.field("n_aside"))
+    rows, columns = np.nonzero((counts > 0) & (counts + set_aside >= min_count))
     return pa.table(
-        {"left": left.items.take(rows), "right": right.items.take(columns), "n_both": counts[rows, columns]}
+        {"left": left.items.take(rows), "right": right.items.take(columns), "counted": counts[rows, columns]}
     )

@@ -20,6 +20,11 @@ def error_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors.error_messages(read_table(spark, data_dir, "host_logs")).select("line_id", "host", "message")
 
 
+def host_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The host and message of every error, which are the keys that the frequency reports count."""
+    return errors.extract_error_messages(error_lines(spark, data_dir)).select("host", "message")
+
+
 def error_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct error message of every host with its count, most frequent first."""
     return errors.error_frequencies(read_table(spark, data_dir, "host_logs"))

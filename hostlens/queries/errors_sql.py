@@ -6,6 +6,8 @@ ERROR_LINES = f"SELECT line_id, host, line FROM host_logs WHERE {IS_ERROR}"
 
 ERROR_MESSAGES = f"SELECT line_id, host, message FROM {ERRORS}"
 
+HOST_MESSAGES = f"SELECT host, message FROM {ERRORS}"
+
 ERROR_FREQUENCIES = f"SELECT host, message, count(*) AS n FROM {ERRORS} GROUP BY host, message"
 
 TOP_ERRORS = f"""
@@ -56,7 +58,8 @@ GROUP BY ALL HAVING h.n_errors >= 5 AND 24 * h.n_errors > 5 * n_before"""
 
 ERROR_BURSTS = f"""
 WITH gaps AS (SELECT host, logged_at,
-                     logged_at - lag(logged_at) OVER (PARTITION BY host ORDER BY logged_at) > INTERVAL 120 SECOND AS opens
+                     logged_at - lag(logged_at) OVER (PARTITION BY host ORDER BY logged_at)
+                         > INTERVAL 120 SECOND AS opens
               FROM {ERRORS} WHERE logged_at IS NOT NULL)
 SELECT host, min(logged_at) AS started_at, max(logged_at) AS ended_at, count(*) AS n_errors
 FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY host ORDER BY logged_at) AS burst FROM gaps)

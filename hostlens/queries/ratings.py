@@ -68,8 +68,7 @@ def co_rated_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten users of similar taste for every user of the stored model, without comparing all pairs."""
-    model = FactorModel.load(spark, data_dir)
-    return recommend.approx_similar_users(model.users, model.rank)
+    return recommend.approx_similar_users(read_table(spark, data_dir, "user_factors"))
 
 
 def fold_in_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,7 +66,8 @@ WITH raters AS (SELECT *, count(*) OVER (PARTITION BY product_id) AS n
                 FROM (SELECT DISTINCT user_id, product_id FROM ratings WHERE user_id IS NOT NULL))
 SELECT product_id, row_number() OVER (PARTITION BY product_id ORDER BY jaccard DESC, other_product_id) AS partner_rank,
        other_product_id, n_both, jaccard
-FROM (SELECT a.product_id, b.product_id AS other_product_id, count(*) AS n_both, n_both / (a.n + b.n - n_both) AS jaccard
+FROM (SELECT a.product_id, b.product_id AS other_product_id, count(*) AS n_both,
+             n_both / (a.n + b.n - n_both) AS jaccard
       FROM raters a JOIN raters b ON a.user_id = b.user_id AND a.product_id <> b.product_id
       GROUP BY a.product_id, b.product_id, a.n, b.n HAVING n_both >= 2)
 QUALIFY partner_rank <= 10"""

@@ -13,6 +13,11 @@ def user_session_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.filter_user_sessions(read_table(spark, data_dir, "host_logs")).select("line_id", "host", "line")
 
 
+def user_session_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The followed user's session lines in full, with the file that each came from and when it arrived."""
+    return sessions.filter_user_sessions(read_table(spark, data_dir, "host_logs"))
+
+
 def session_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that hold the session marker in any case."""
     return sessions.filter_session_starts(read_table(spark, data_dir, "host_logs")).select("line_id", "host", "line")
@@ -30,19 +35,25 @@ def session_starts(spark: SparkSession, data_dir: str) -> DataFrame:
     return starts.select("line_id", "host", "user_name", "exact_case")
 
 
+def session_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The host and user of every session start."""
+    starts = sessions.filter_session_starts(read_table(spark, data_dir, "host_logs"))
+    return sessions.extract_session_users(starts).select("host", "user_name")
+
+
 def host_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which user has logged in on which host, across the fleet."""
-    return sessions.union_host_users(session_starts(spark, data_dir))
+    return sessions.union_host_users(session_users(spark, data_dir))
 
 
 def hosts_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hosts on which each user has started sessions."""
-    return sessions.hosts_per_user(session_starts(spark, data_dir))
+    return sessions.hosts_per_user(session_users(spark, data_dir))
 
 
 def host_pair_user_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many users every two hosts share, and how many only one of them has."""
-    return sessions.host_pair_user_overlap(session_starts(spark, data_dir))
+    return sessions.host_pair_user_overlap(session_users(spark, data_dir))
 
 
 def session_marker_audit(spark: SparkSession, data_dir: str) -> DataFrame:

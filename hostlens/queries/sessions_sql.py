@@ -13,12 +13,16 @@ from hostlens.queries.common_sql import (
 
 USER_SESSION_LINES = f"SELECT line_id, host, line FROM host_logs WHERE {IS_USER_SESSION}"
 
+USER_SESSION_RECORDS = f"SELECT * FROM host_logs WHERE {IS_USER_SESSION}"
+
 SESSION_LINES = f"SELECT line_id, host, line FROM host_logs WHERE {IS_SESSION}"
 
 EXACT_SESSION_LINES = f"SELECT line_id, host, line FROM host_logs WHERE {IS_EXACT_SESSION}"
 
 SESSION_STARTS = f"SELECT line_id, host, user_name, {IS_EXACT_SESSION} AS exact_case FROM {SESSIONS}"
 
+SESSION_USERS = f"SELECT host, user_name FROM {SESSIONS}"
+
 HOST_USERS = f"SELECT DISTINCT host, user_name FROM {SESSIONS}"
 
 HOSTS_PER_USER = f"""

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hostlens.jobs import modelling
 from hostlens.plans.scratch import scratch_path
-from hostlens.sources.models import FactorModel
 from hostlens.sources.tables import read_table
 
 HELD_OUT_FROM = datetime(2024, 2, 23)
@@ -24,8 +23,8 @@ def als_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def als_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training error after each of ten iterations that start from the stored model."""
-    history, model = read_table(spark, data_dir, "ratings"), FactorModel.load(spark, data_dir)
-    return modelling.retrain_from(history, model, scratch_path(spark, "model"))
+    history, start = read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "product_factors")
+    return modelling.retrain_from(history, start, scratch_path(spark, "model"))
 
 
 def als_holdout_predictions(spark: SparkSession, data_dir: str, cutoff: datetime = HELD_OUT_FROM) -> DataFrame:

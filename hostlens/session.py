@@ -18,7 +18,7 @@ TASK_ROWS = "spark.hostlens.taskRows"
 
 _LIMITS = {
     BROADCAST_BYTES: 32 << 20,
-    TASK_BYTES: 128 << 20,
+    TASK_BYTES: 64 << 20,
     TASK_ROWS: 5_000_000,
 }
 
@@ -44,7 +44,7 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
     Every operator also works on a session that the caller has built.
     """
-    return SparkSession.builder.appName("hostlens").config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    return SparkSession.builder.appName("hostlens").config(map=SESSION_DEFAULTS | dict(settings or {})).getOrCreate()
 
 
 def size_limit(spark: SparkSession, setting: str) -> int:
@@ -58,8 +58,8 @@ def size_limit(spark: SparkSession, setting: str) -> int:
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether the whole application runs in one process."""
-    return spark.sparkContext.master.split("[")[0] == "local"
+    """Whether the whole application runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
 
 
 def shuffle_width(spark: SparkSession) -> int:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostlens.sources import text_files
-from hostlens.sources.filesystem import batched_listing, escape_glob, qualified_uris
+from hostlens.sources.filesystem import batched_listing, escape_glob, matching_paths, qualified_uris
 from hostlens.sources.tables import small_table
 
 # Paths that are labelled by their last segment, or a mapping from each host's name to its path or paths.
@@ -108,6 +108,8 @@ def write_logs(logs: DataFrame, path: str, order: Sequence[str] = ("line_id",),
 
 def read_written_logs(spark: SparkSession, path: str) -> DataFrame:
     """The ``host`` and ``line`` of everything that ``write_logs`` has left under ``path``."""
+    if not matching_paths(spark, path, "host=*"):
+        return small_table(spark, [], "host string, line string")
     with batched_listing(spark):
         lines = spark.read.schema("line string, host string").text(escape_glob(path))
     return lines.select("host", "line")

@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 from hostlens.sources.tables import read_table, table_path
 
 
+def vector_length(factors: DataFrame) -> int:
+    """The number of entries in each of a table's ``features``; 1 if it has no rows."""
+    sample = factors.select(F.array_size("features")).first()
+    return sample[0] if sample else 1
+
+
 @dataclass(frozen=True)
 class FactorModel:
     """One vector of ``rank`` numbers per user and per product; a pair's score is their dot product.
@@ -23,10 +29,7 @@ class FactorModel:
     def load(cls, spark: SparkSession, folder: str, rank: int | None = None) -> "FactorModel":
         """Read ``user_factors.parquet`` and ``product_factors.parquet``; without ``rank``, look at one vector."""
         users, products = read_table(spark, folder, "user_factors"), read_table(spark, folder, "product_factors")
-        if rank is None:
-            sample = products.select(F.array_size("features")).first()
-            rank = sample[0] if sample else 1
-        return cls(users, products, rank)
+        return cls(users, products, rank or vector_length(products))
 
     def save(self, folder: str) -> "FactorModel":
         """Write both tables, replacing an earlier model in ``folder``, and return the model as stored."""

@@ -47,16 +47,16 @@ def scan_rating_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     )
 
 
-def read_ratings(spark: SparkSession, paths: Sequence[str], rejects: str | None = None) -> DataFrame:
+def read_ratings(spark: SparkSession, paths: Sequence[str], output: str | None = None) -> DataFrame:
     """Load rating files as ``user_id``, ``product_id`` and ``rating``; further fields are ignored.
 
-    Invalid lines are never dropped silently. With ``rejects`` they are saved there, with their file
-    and problem, in place of those of an earlier run. Without it the read is strict and raises
-    ``InvalidRatingError``.
+    Invalid lines are never dropped silently. With ``output`` they go to ``<output>/rejected_lines``
+    with their file and problem, in place of those of an earlier run. Without it the read is strict
+    and raises ``InvalidRatingError``.
     """
     parsed = parse_rating_lines(scan_rating_files(spark, paths).drop("line_id"))
-    if rejects is not None:
-        invalid_lines(parsed).write.mode("overwrite").parquet(rejects)
+    if output is not None:
+        invalid_lines(parsed).write.mode("overwrite").parquet(f"{output}/rejected_lines")
     elif (bad := invalid_lines(parsed).first()) is not None:
         raise InvalidRatingError(f"{bad.file_name} holds a line that isn't a rating ({bad.problem}): {bad.line!r}")
     return valid_lines(parsed).select(*FIELDS)

@@ -45,8 +45,8 @@ def number_lines(lines: DataFrame, file_key: Sequence[str] = ("file_uri",)) -> D
 def file_name(uri: Column) -> Column:
     """A percent-encoded file name as plain text, without its compression suffix."""
     name = F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
-    suffix_length = F.coalesce(*(F.when(uri.endswith(suffix), len(suffix)) for suffix in _COMPRESSION_SUFFIXES), F.lit(0))
-    return F.left(name, F.length(name) - suffix_length)
+    suffix_lengths = [F.when(uri.endswith(suffix), len(suffix)) for suffix in _COMPRESSION_SUFFIXES]
+    return F.left(name, F.length(name) - F.coalesce(*suffix_lengths, F.lit(0)))
 
 
 def _load(spark: SparkSession, file_format: str, paths: Sequence[str]) -> DataFrame:

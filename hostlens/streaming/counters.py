@@ -45,7 +45,8 @@ class TopErrors(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, k: int = TOP_ERRORS):
         super().__init__(spark, folder)
         self._k = k
-        self._ranking = SnapshotTable(spark, self.table_path, "host string, message string, n bigint, error_rank bigint")
+        schema = "host string, message string, n bigint, error_rank bigint"
+        self._ranking = SnapshotTable(spark, self.table_path, schema)
 
     def transform(self, source: DataFrame) -> DataFrame:
         return message_counts(source)

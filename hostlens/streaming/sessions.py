@@ -58,10 +58,10 @@ class SecondHostAlerts(StreamJob):
         return session_starts(source).select("user_name", "host", "line_id")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        known = self._sightings.read(before=batch).drop("previous_host")
+        seen = rows.groupBy("user_name", "host").agg(F.min("line_id").alias("line_id"), F.lit(True).alias("is_new"))
+        known = self._sightings.read(before=batch).join(seen, "user_name", "left_semi")
         arrivals = (
-            rows.withColumn("is_new", F.lit(True))
-            .unionByName(known.withColumn("is_new", F.lit(False)))
+            seen.unionByName(known.drop("previous_host").withColumn("is_new", F.lit(False)))
             .groupBy("user_name", "host")
             .agg(F.bool_and("is_new").alias("is_new"), F.min("line_id").alias("line_id"))
         )

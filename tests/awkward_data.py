@@ -98,18 +98,19 @@ def _log_rows(chance: random.Random) -> list[tuple]:
 def _log_line(chance: random.Random, host: str, moment: datetime) -> str:
     name, other, number = chance.choice(NAMES), chance.choice(NAMES), chance.choice(["1", "2", "01", "9" * 25])
     link = chance.randrange(30)
+    group = f"g{link % 4}-"
     start = f"systemd: Starting Session {number} of user {name}."
     text = chance.choice(
         [
             start,
             start,
-            chance.choice([start.lower(), start.upper(), start[:-1], f"{start} \t\xa0　", f"{start} error"]),
+            chance.choice([start.lower(), start.upper(), start[:-1], f"{start} \t\xa0\N{IDEOGRAPHIC SPACE}", f"{start} error"]),
             f"systemd-logind: Removed session {number}.",
             f"systemd-logind: Removed session {number}. {chance.choice(['', start, 'systemd: starting session x'])}",
             f"systemd[1]: Starting Session {number} of USER {name}.",
             f"su: (to {other}) {name} on pts/1 for {chance.choice(NAMES)}",
             f"su: (to {f'n{link - 1}' if link else 'root'}) n{link} on pts/1",
-            f"{chance.choice(['su[3]:', 'su:'])} (to g{link % 4}-{chance.randrange(9)}) g{link % 4}-{link % 9} on pts/2",
+            f"{chance.choice(['su[3]:', 'su:'])} (to {group}{chance.randrange(9)}) {group}{link % 9} on pts/2",
             f"sudo: {name}{chance.choice(' .-_=é7📈²')}{other} : USER=root chroot a.a.a root_backup",
             f"kernel: I/O Error on sd{chance.choice('ab')}{chance.randrange(3)}",
             f"app[{chance.choice(['7', '0012', '1234567890', ''])}]: terror at {host} or {host}{host}",
@@ -123,7 +124,7 @@ def _log_line(chance: random.Random, host: str, moment: datetime) -> str:
 
 
 def _rating_line_rows(chance: random.Random) -> list[tuple]:
-    shapes = ["{}\t{}\t{}", "{}\t{}\t{}\tnote\t", " {}\xa0\t+{}\t　{} ", "000000000000{}\t{}\t-{}"]
+    shapes = ["{}\t{}\t{}", "{}\t{}\t{}\tnote\t", " {}\xa0\t+{}\t\N{IDEOGRAPHIC SPACE}{} ", "000000000000{}\t{}\t-{}"]
     rows = [(1, "clean.tsv", "2147483647\t-2147483648\t5")]
     for line_id in range(10, 1_500, 3):
         file_name = chance.choice(["clean.tsv", "dirty 1.tsv", "dirty-2.tsv"])

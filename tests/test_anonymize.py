@@ -63,7 +63,8 @@ def test_the_second_pass_can_match_inside_a_pseudonym(spark):
 
 
 def test_the_leftmost_and_then_the_longest_whole_name_wins(spark):
-    mapping = small_table(spark, [("a", "1"), ("a.b", "2"), ("b.c", "3"), ("1", "4")], "user_name string, pseudonym string")
+    pseudonyms = {"a": "1", "a.b": "2", "b.c": "3", "1": "4"}
+    mapping = small_table(spark, pseudonyms.items(), "user_name string, pseudonym string")
     expected = {"a.b.c": "2.c", "a.bc": "1.bc", "xa.b.c": "xa.3", "📈a📈a": "📈1📈1", "éa a² a- _a": "éa a² a- _a"}
     rewritten = anonymize_tokens(make_logs(spark, {"h": list(expected)}), mapping)
     assert [line for _, line in rows(rewritten, "line_id", "line")] == list(expected.values())

@@ -36,7 +36,8 @@ def test_frequent_errors_stand_out_from_far_more_messages_than_the_sketch_holds(
     exact |= {f" error {number}": 1 for number in range(60_000 - sum(exact.values()))}
     lines = [f"h{message}" for message in Counter(exact).elements()] + ["error"] * 500
     random.Random(1).shuffle(lines)
-    reported = sketches.approx_frequent_errors(make_logs(spark, {"h": lines})).collect()
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        reported = sketches.approx_frequent_errors(make_logs(spark, {"h": lines})).collect()
     assert {row.message for row in reported} == {" error flood", " error just in"}
     assert all(row.n_total == 60_000 and abs(row.approx_n - exact[row.message]) <= 60 for row in reported)
 
@@ -60,7 +61,7 @@ def test_similar_users_are_mostly_the_true_nearest_even_among_copies(spark):
     points = np.random.default_rng(2).normal(size=(3_000, 10)).astype(np.float32)
     points[2_000:] = points[0]
     listed = [*enumerate(points.tolist()), (-1, [0.0] * 10)]
-    found = approx_similar_users(small_table(spark, listed, "user_id bigint, features array<float>"), 10).toPandas()
+    found = approx_similar_users(small_table(spark, listed, "user_id bigint, features array<float>")).toPandas()
 
     unit = points.astype(float) / np.linalg.norm(points.astype(float), axis=1, keepdims=True)
     cosines = unit @ unit.T
@@ -128,8 +129,9 @@ def test_logins_outside_a_users_team_are_flagged_but_the_shared_gateway_is_not(s
     planted = {(f"team{(number + 1) % 4}-0", f"u{number}") for number in range(8)}
     counts += [(*intrusion, 1) for intrusion in planted] + [("attic", "hermit", 1)]
     table = small_table(spark, counts, "host string, user_name string, n_sessions bigint")
+    settings = AlsSettings(rank=4, iterations=5, reg=1.0, confidence=10.0)
     with overridden(spark, {TASK_ROWS: task_rows}):
-        scored = unusual_logins(table, share=0.006, settings=AlsSettings(rank=4, iterations=5, reg=1.0, confidence=10.0))
+        scored = unusual_logins(table, share=0.006, settings=settings)
     flagged = set(rows(scored.where("unusual"), "host", "user_name"))
     assert scored.count() == len(counts)
     assert planted <= flagged and len(flagged) <= 11

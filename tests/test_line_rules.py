@@ -66,9 +66,9 @@ def test_only_real_times_are_read(spark):
         "Mar  1 00:00:00": datetime(2024, 3, 1),
         "Mar 10 02:30:00": datetime(2024, 3, 10, 2, 30),
         "Dec 31 23:59:59": datetime(2024, 12, 31, 23, 59, 59),
-        **dict.fromkeys(["Feb 30 08:00:05", "Apr 31 08:00:05", "FEB 28 08:00:05", "Mar 1 08:00:05 ", "Mar  1 24:00:00"]),
     }
-    check(spark, time(2024), expected)
+    unreal = ["Feb 30 08:00:05", "Apr 31 08:00:05", "FEB 28 08:00:05", "Mar 1 08:00:05 ", "Mar  1 24:00:00"]
+    check(spark, time(2024), expected | dict.fromkeys(unreal))
     check(spark, time(2023), {"Feb 29 08:00:05": None, "Mar 01 08:00:05": datetime(2023, 3, 1, 8, 0, 5)})
 
 
@@ -81,11 +81,11 @@ def test_markers_keywords_and_the_name_pattern_are_parameters(spark):
 
 def test_every_line_is_parsed_or_set_aside_with_a_reason(spark):
     stamp = "Feb 29 08:00:05"
-    lines = [f"{stamp} other app[007]:  a: b ", f"{stamp} h app: ", "\t", "Feb 30 08:00:05 h app: x", f"{stamp} h app[]: x"]
-    logs = make_logs(spark, {"h": lines})
+    malformed = {"\t": "blank", "Feb 30 08:00:05 h app: x": "bad_time", f"{stamp} h app[]: x": "bad_header"}
+    logs = make_logs(spark, {"h": [f"{stamp} other app[007]:  a: b ", f"{stamp} h app: ", *malformed]})
     assert rows(parsing.parse_syslog(logs), "line_id", "logged_host", "process", "pid", "message") == [
         (1, "other", "app", 7, " a: b "),
         (2, "h", "app", None, ""),
     ]
-    assert rows(parsing.malformed_lines(logs), "line_id", "reason") == [(3, "blank"), (4, "bad_time"), (5, "bad_header")]
+    assert dict(rows(parsing.malformed_lines(logs), "line", "reason")) == malformed
     assert parsing.parse_syslog(logs, year=2023).isEmpty()

@@ -58,8 +58,8 @@ def test_invalid_rating_lines_fail_a_strict_read_or_are_set_aside(spark, tmp_pat
     assert rows(read_ratings(spark, [good])) == expected
     with pytest.raises(InvalidRatingError, match="bad.tsv"):
         read_ratings(spark, [good, bad])
-    assert rows(read_ratings(spark, [good, bad], rejects=f"{tmp_path}/rejects")) == expected
-    assert rows(spark.read.parquet(f"{tmp_path}/rejects")) == [
+    assert rows(read_ratings(spark, [good, bad], output=str(tmp_path))) == expected
+    assert rows(spark.read.parquet(f"{tmp_path}/rejected_lines")) == [
         ("bad.tsv", "", "blank"),
         ("bad.tsv", "1\t2", "short"),
         ("bad.tsv", "1\t2\t2147483648", "bad_number"),
@@ -132,8 +132,8 @@ def test_held_out_ratings_are_predicted_well_and_never_used(spark, history, tmp_
     assert metrics.mse < 0.7 * metrics.mse_of_mean
 
     altered = history.withColumn("rating", F.when(is_late, -rating).otherwise(rating))
-    again, columns = modelling.evaluate_holdout(altered, CUTOFF, f"{tmp_path}/b"), ("user_id", "product_id", "prediction")
-    assert rows(again, *columns) == rows(predicted, *columns)
+    columns = ("user_id", "product_id", "prediction")
+    assert rows(modelling.evaluate_holdout(altered, CUTOFF, f"{tmp_path}/b"), *columns) == rows(predicted, *columns)
 
 
 def test_the_best_model_on_held_out_ratings_is_saved(spark, history, tmp_path):
@@ -153,7 +153,8 @@ def test_the_best_model_on_held_out_ratings_is_saved(spark, history, tmp_path):
 def test_new_users_get_the_least_squares_vector_and_old_ones_keep_theirs(spark, awkward_dir, tmp_path):
     ratings, model = read_table(spark, awkward_dir, "ratings"), FactorModel.load(spark, awkward_dir)
     users, products = vectors(model.users), vectors(model.products)
-    usable = [(user, products[key], rating) for user, key, rating in triples(ratings) if user not in users and key in products]
+    strangers = [rated for rated in triples(ratings) if rated[0] not in users]
+    usable = [(user, products[product], rating) for user, product, rating in strangers if product in products]
     solutions, counts = ridge(usable), Counter(user for user, _, _ in usable)
     expected = [(user, i + 1, float(x), counts[user]) for user in solutions for i, x in enumerate(solutions[user])]
     assert len(expected) == 50
@@ -175,10 +176,10 @@ def test_retraining_resumes_after_a_stop_and_matches_numpy(spark, awkward_dir, t
         expected.append((number, len(rated), error_of(rated, users, products)))
 
     with stopping_at(SnapshotTable, "replace", call=6), pytest.raises(Stopped):
-        modelling.retrain_from(ratings, model, str(tmp_path), iterations=4)
+        modelling.retrain_from(ratings, model.products, str(tmp_path), iterations=4)
     # Two iterations are left, which take four writes. Starting afresh would reach a fifth.
     with stopping_at(SnapshotTable, "replace", call=5):
-        errors = modelling.retrain_from(ratings, model, str(tmp_path), iterations=4)
+        errors = modelling.retrain_from(ratings, model.products, str(tmp_path), iterations=4)
     assert_same_rows(errors.collect(), expected)
     saved = FactorModel.load(spark, str(tmp_path))
     assert error_of(rated, vectors(saved.users), vectors(saved.products)) == pytest.approx(expected[-1][2], rel=1e-5)

@@ -62,7 +62,8 @@ def test_windows_see_summaries_instead_of_lines(spark, report):
 
 
 @pytest.mark.parametrize(
-    "report", [sessions.errors_after_login, errors.error_context, ratings.top_products_per_user, ratings.co_rated_products]
+    "report",
+    [sessions.errors_after_login, errors.error_context, ratings.top_products_per_user, ratings.co_rated_products],
 )
 def test_joins_are_equi_joins(spark, report):
     assert not re.search("Cartesian|NestedLoop|SinglePartition", physical_plan(report(spark, sample_dir("sf0.001"))))

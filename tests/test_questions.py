@@ -62,14 +62,14 @@ def test_impossible_requests_are_refused(spark, log_paths, question):
 def test_question_9_saves_lines_in_order_and_replaces_only_the_given_hosts(spark, log_paths, tmp_path):
     output = tmp_path / "out"
     assert run_question(spark, 9, log_paths, str(output)).count() == 19
-    north = saved_lines(output / "logs", "north")
+    north = saved_lines(output / "anonymized", "north")
     assert [line[:15] for line in north] == [line[:15] for line in NORTH]
     assert north[7].endswith("su: (to user-2) user-0 on pts/0")
 
     rerun = run_question(spark, 9, [write_lines(tmp_path / "later" / "south", [login("ann")])], str(output))
     assert rows(rerun) == [("south", login("user-0"))]
-    assert saved_lines(output / "logs", "south") == [login("user-0")]
-    assert saved_lines(output / "logs", "north") == north
+    assert saved_lines(output / "anonymized", "south") == [login("user-0")]
+    assert saved_lines(output / "anonymized", "north") == north
     assert rows(read_mapping(spark, str(output)), "host", "user_name", "pseudonym") == [
         ("north", "achille", "user-0"),
         ("north", "achilles", "user-1"),
@@ -87,9 +87,9 @@ def test_all_questions_in_one_run_replace_the_earlier_output(spark, paths, tmp_p
     ]
     for question, expected in ANSWERS.items():
         assert_same_rows(spark.read.parquet(f"{output}/answers/{question}").collect(), expected)
-    assert saved_lines(output / "logs", "south")[-1].endswith("su: (to root) user-1 for user-0")
-    assert saved_lines(output / "logs", "north")[5].endswith("of user hector.")
+    assert saved_lines(output / "anonymized", "south")[-1].endswith("su: (to root) user-1 for user-0")
+    assert saved_lines(output / "anonymized", "north")[5].endswith("of user hector.")
 
     assert rows(run_all_questions(spark, paths[1:2], str(output))) == [("south", 5, 0, 4, 4, 0, 4, 0, 0)]
-    assert saved_lines(output / "logs", "north") == []
+    assert saved_lines(output / "anonymized", "north") == []
     assert rows(read_mapping(spark, str(output)).select("host").distinct()) == [("south",)]

@@ -25,9 +25,11 @@ STATEMENTS = {
     hosts.hourly_host_activity: hosts_sql.HOURLY_HOST_ACTIVITY,
     hosts.log_silences: hosts_sql.LOG_SILENCES,
     sessions.user_session_lines: sessions_sql.USER_SESSION_LINES,
+    sessions.user_session_records: sessions_sql.USER_SESSION_RECORDS,
     sessions.session_lines: sessions_sql.SESSION_LINES,
     sessions.exact_session_lines: sessions_sql.EXACT_SESSION_LINES,
     sessions.session_starts: sessions_sql.SESSION_STARTS,
+    sessions.session_users: sessions_sql.SESSION_USERS,
     sessions.host_users: sessions_sql.HOST_USERS,
     sessions.hosts_per_user: sessions_sql.HOSTS_PER_USER,
     sessions.host_pair_user_overlap: sessions_sql.HOST_PAIR_USER_OVERLAP,
@@ -41,6 +43,7 @@ STATEMENTS = {
     sessions.linked_account_groups: sessions_sql.LINKED_ACCOUNT_GROUPS,
     errors.error_lines: errors_sql.ERROR_LINES,
     errors.error_messages: errors_sql.ERROR_MESSAGES,
+    errors.host_messages: errors_sql.HOST_MESSAGES,
     errors.error_frequencies: errors_sql.ERROR_FREQUENCIES,
     errors.error_context: errors_sql.ERROR_CONTEXT,
     errors.process_error_rollup: errors_sql.PROCESS_ERROR_ROLLUP,
@@ -91,7 +94,12 @@ WITH_A_LARGE_DATA_PATH = [
     live.stream_model_error,
 ]
 
-ROWS_FROM_EMPTY_TABLES = {"mean_squared_error": 1, "als_model_selection": 6, "als_warm_start": 10}
+ROWS_FROM_EMPTY_TABLES = {
+    "approx_distinct_users": 1,
+    "mean_squared_error": 1,
+    "als_model_selection": 6,
+    "als_warm_start": 10,
+}
 
 
 @pytest.mark.parametrize("report", STATEMENTS)

@@ -20,7 +20,8 @@ from tests.two_hosts import LOGS, login, write_lines
 def test_a_batch_counts_only_once_it_is_complete(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), "id bigint")
     table.append(0, spark.range(2))
-    spark.range(7, 9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(f"{tmp_path}/batch=1")
+    unfinished = spark.range(7, 9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    unfinished.parquet(f"{tmp_path}/batch=1")
     assert (table.next_batch(), rows(table.read())) == (1, [(0,), (1,)])
     table.append(1, spark.range(2, 3))
     assert rows(table.read()) == [(0,), (1,), (2,)]
