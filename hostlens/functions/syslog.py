@@ -45,7 +45,7 @@ def session_user(line: Column) -> Column:
     gives ``bo`` and ``user user1.`` gives ``1``; the session marker audit counts such lines.
     """
     tail = trim_white_space(F.substring_index(line, "user", -1))
-    return F.regexp_replace(tail, r"(?s).\z", "")
+    return F.left(tail, F.length(tail) - 1)
 
 
 def started_session_no(line: Column) -> Column:

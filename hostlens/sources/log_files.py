@@ -1,5 +1,6 @@
 """Host logs as text: one file or folder per host on the way in, one folder per host on the way out."""
 
+import os
 from collections import Counter, defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
@@ -65,30 +66,39 @@ def _read_labelled(
 ) -> DataFrame:
     """Add ``host`` and ``file_name`` to what ``read`` returns for the paths.
 
-    A file belongs to the path that is a prefix of its URI. Paths of equal depth share one scan and
-    are told apart by an equi-join on that prefix, so the plan doesn't grow with the number of hosts.
+    Paths of equal depth share one scan, so the plan doesn't grow with the number of hosts.
     """
     labelled = [(host, path) for host, own in label_paths(paths).items() for path in own]
     by_depth = defaultdict(set)
     for (host, _), uri in zip(labelled, qualified_uris(spark, [path for _, path in labelled])):
-        by_depth[uri.count("/") + 1].add((host, uri))
-
-    scans = []
-    for depth, roots in (by_depth or {1: set()}).items():
-        hosts = small_table(spark, roots, "host string, root string")
-        relative = F.when(F.col("file_uri") == F.col("root"), F.substring_index("file_uri", "/", -1)).otherwise(
-            F.substr("file_uri", F.length("root") + 2)
-        )
-        scans.append(
-            read(spark, sorted({unquote(uri) for _, uri in roots}))
-            .join(F.broadcast(hosts), F.substring_index("file_uri", "/", depth) == F.col("root"), "left")
-            .withColumn("host", F.coalesce("host", F.raise_error(F.concat(F.lit("no host for "), "file_uri"))))
-            .withColumn("file_name", text_files.file_name(relative))
-            .drop("root")
-        )
+        by_depth[uri.count("/")].add((host, uri))
+    scans = [
+        _label_files(read(spark, sorted({unquote(uri) for _, uri in roots})), roots, depth)
+        for depth, roots in (by_depth or {0: set()}).items()
+    ]
     return reduce(DataFrame.unionByName, scans)
 
 
+def _label_files(rows: DataFrame, roots: set[tuple[str, str]], depth: int) -> DataFrame:
+    """Join each row to the host whose root URI, of ``depth`` slashes, begins its ``file_uri``."""
+    # This runs for every line, so the part that all URIs share is skipped first.
+    shared = os.path.commonprefix([uri for _, uri in roots]).rpartition("/")[0] + "/"
+    unshared = F.substr(F.col("file_uri").cast("binary"), F.lit(len(shared.encode()) + 1)).cast("string")
+    own_parts = [(host, uri.removeprefix(shared)) for host, uri in roots]
+    hosts = small_table(rows.sparkSession, own_parts, "host string, root string")
+    rest, root = F.col("rest"), F.col("root")
+    name = F.when(rest == root, F.substring_index(rest, "/", -1)).otherwise(F.substr(rest, F.length(root) + 2))
+    return (
+        rows.withColumn("rest", unshared)
+        .withColumn("root", F.substring_index(rest, "/", depth + 1 - shared.count("/")))
+        .join(F.broadcast(hosts), "root", "left")
+        .withColumn("host", F.coalesce("host", F.raise_error(F.concat(F.lit("no host for "), rest))))
+        .withColumn("file_name", name)
+        .withColumn("file_name", text_files.file_name(F.col("file_name")))
+        .drop("rest", "root")
+    )
+
+
 def write_logs(logs: DataFrame, path: str, order: Sequence[str] = ("line_id",), replace_all: bool = False) -> None:
     """Save logs as text under ``<path>/host=<host>/``; the part files, taken by name, hold the lines in ``order``.
 
