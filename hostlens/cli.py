@@ -4,6 +4,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from hostlens.functions.syslog import DEFAULT_USER
@@ -32,7 +33,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = parser.parse_args(argv)
     try:
         result = options.run(build_session(dict(options.conf)), options)
-    except ValueError as problem:
+    except (ValueError, AnalysisException) as problem:
         parser.error(str(problem))
     if options.save:
         result.write.parquet(options.save)

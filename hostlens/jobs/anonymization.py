@@ -7,6 +7,7 @@ the rewriting, goes to ``<output>/mapping`` so that the first can be shared with
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hostlens.plans.name_search import NameSearch, Pass
 from hostlens.plans.scratch import materialize
@@ -44,12 +45,13 @@ def publish_anonymized(
 
 
 def _write_mapping(mapping: DataFrame, path: str, only_given_hosts: bool) -> None:
-    hosts = [name for name in mapping.columns if name == "host"]
+    if "host" not in mapping.columns:
+        mapping = mapping.withColumn("host", F.lit(None).cast("string"))
     (
-        mapping.repartitionByRange(shuffle_width(mapping.sparkSession), *hosts, "user_name")
+        mapping.repartitionByRange(shuffle_width(mapping.sparkSession), "host", "user_name")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if only_given_hosts else "static")
-        .partitionBy(*hosts)
+        .partitionBy("host")
         .parquet(path)
     )
 

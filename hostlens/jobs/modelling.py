@@ -135,17 +135,19 @@ def retrain_from(
 ) -> DataFrame:
     """Continue alternating least squares from the product vectors in ``start`` and save the result in ``output``.
 
-    Every iteration is stored under ``<output>/progress``, and a rerun picks up after the last one
-    that finished. The result is the training error after each, numbered by ``round_no``.
+    Each iteration's product vectors are stored under ``<output>/progress``, and a rerun picks up after
+    the last that finished. The result is the training error after each, numbered by ``round_no``.
     """
     spark, rank = ratings.sparkSession, vector_length(start)
-    users = SnapshotTable(spark, f"{output}/progress/users", f"user_id bigint, {SOLUTION_COLUMNS}")
-    products = SnapshotTable(spark, f"{output}/progress/products", f"product_id bigint, {SOLUTION_COLUMNS}")
+    products = SnapshotTable(spark, f"{output}/progress", f"product_id bigint, {SOLUTION_COLUMNS}")
     steps = Alternation(ratings, start, rank, reg)
+
+    def users_in(iteration: int) -> DataFrame:
+        return steps.solve_users(products.read(before=iteration) if iteration > 1 else start)
+
     for iteration in range(max(1, products.next_batch()), iterations + 1):
-        users.replace(iteration, steps.solve_users(products.read() if iteration > 1 else start))
-        products.replace(iteration, steps.solve_products(users.read()))
-    FactorModel(users.read(before=iterations + 1), products.read(before=iterations + 1), rank).save(output)
+        products.replace(iteration, steps.solve_products(users_in(iteration)))
+    FactorModel(users_in(iterations), products.read(before=iterations + 1), rank).save(output)
 
     n_ratings = F.coalesce(F.sum("n_ratings"), F.lit(0))
     return (

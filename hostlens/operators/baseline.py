@@ -7,8 +7,6 @@ from hostlens.operators.ratings import pair_summaries
 from hostlens.plans.joins import Lookup
 from hostlens.plans.scratch import materialize
 
-_SWEEPS_PER_CHECKPOINT = 5
-
 
 def bias_baseline(ratings: DataFrame, sweeps: int = 10, damping: float = 10.0) -> DataFrame:
     """The yardstick for a factor model: the overall mean plus a damped bias for each user and product.
@@ -24,10 +22,8 @@ def bias_baseline(ratings: DataFrame, sweeps: int = 10, damping: float = 10.0) -
 
     users, products = (pairs.groupBy(key).agg(F.lit(0.0).alias("bias"), count) for key in ("user_id", "product_id"))
     with_users, with_products = Lookup(pairs, users, ["user_id"]), Lookup(pairs, products, ["product_id"])
-    for sweep in range(1, sweeps + 1):
-        products = with_users.join(users).groupBy("product_id").agg(bias, count)
-        if sweep % _SWEEPS_PER_CHECKPOINT == 0 or sweep == sweeps:
-            products = materialize(products)
+    for _ in range(sweeps):
+        products = materialize(with_users.join(users).groupBy("product_id").agg(bias, count))
         users = with_products.join(products).groupBy("user_id").agg(bias, count)
 
     def labelled(side: str, biases: DataFrame) -> DataFrame:

@@ -89,11 +89,11 @@ class Alternation:
         self._lookups = {}
 
     def solve_users(self, products: DataFrame) -> DataFrame:
-        """The best vector for every user, given a stored table of the products' vectors."""
+        """The best vector for every user, given the products' vectors."""
         return self._solve("user_id", "product_id", products)
 
     def solve_products(self, users: DataFrame) -> DataFrame:
-        """The best vector for every rated product, given a stored table of the users' vectors."""
+        """The best vector for every rated product, given the users' vectors."""
         return self._solve("product_id", "user_id", users)
 
     def _solve(self, key: str, fixed_key: str, fixed: DataFrame) -> DataFrame:
@@ -101,6 +101,7 @@ class Alternation:
         if fixed_key not in self._lookups:
             self._lookups[fixed_key] = Lookup(self._terms, vectors, [fixed_key])
         if self._is_implicit:
+            vectors = materialize(vectors)
             everyone = _with_entries(vectors.withColumn("weight", F.lit(1.0)), self._rank)
             background = _symmetric(np.array(everyone.agg(_gram_sums(self._rank)).first()), self._rank)
         return solve_vectors(self._lookups[fixed_key].join(vectors), key, self._rank, self._reg, background)

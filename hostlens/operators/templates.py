@@ -12,7 +12,7 @@ from hostlens.functions.clock import MONTHS
 from hostlens.functions.evaluation import computed_once
 from hostlens.functions.syslog import process_name
 from hostlens.functions.text import trim_white_space
-from hostlens.plans.joins import summary_join
+from hostlens.plans.joins import spread, summary_join
 from hostlens.plans.scratch import materialize
 
 VARIABLE = "<*>"
@@ -68,37 +68,42 @@ def _shape(line: Column) -> Column:
 
 def _generalize(shapes: DataFrame, min_variants: int) -> DataFrame:
     """The ``general_shape`` of each shape in which some word turns out to be a variable."""
-    # Taking one piece's hash out of the XOR of all identifies its surroundings in constant time.
     hashes = F.transform("pieces", lambda piece, place: F.xxhash64(place, piece))
     cut = materialize(
-        shapes.select("*", computed_once(pieces=F.regexp_extract_all("shape", F.lit(_PIECE), 0)))
+        spread(shapes, "shape")
+        .select("*", computed_once(pieces=F.regexp_extract_all("shape", F.lit(_PIECE), 0)))
         .withColumn("checksum", F.aggregate(hashes, F.xxhash64("process"), lambda total, one: total.bitwiseXOR(one)))
         .withColumn("shape_id", F.monotonically_increasing_id())
     )
+    kept = F.array_except(F.sequence(F.lit(0), F.array_size("pieces") - 1), "places")
+    numbered_pieces = F.concat(
+        F.transform(kept, lambda place: F.struct(place.alias("place"), F.get("pieces", place).alias("text"))),
+        F.transform("places", lambda place: F.struct(place.alias("place"), F.lit(VARIABLE).alias("text"))),
+    )
+    return cut.join(_variable_places(cut, min_variants), "shape_id").select(
+        "process", "shape", F.array_join(F.sort_array(numbered_pieces)["text"], "").alias("general_shape")
+    )
+
+
+def _variable_places(cut: DataFrame, min_variants: int) -> DataFrame:
+    """The ``places`` of each shape's words that stand in an open place, or often do in other shapes."""
+    # Taking one piece's hash out of the XOR of all identifies its surroundings in constant time.
+    is_variable = F.col("word") == VARIABLE
     words = (
         cut.select("shape_id", "n_lines", "checksum", F.posexplode("pieces").alias("place", "word"))
-        .where(F.col("word").rlike(rf"^[{_LETTER}]") | (F.col("word") == VARIABLE))
+        .where(F.col("word").rlike(rf"^[{_LETTER}]") | is_variable)
         .withColumn("surroundings", F.col("checksum").bitwiseXOR(F.xxhash64("place", "word")))
     )
-    is_variable = F.col("word") == VARIABLE
-    open_places = (
-        words.groupBy("surroundings")
-        .agg(((F.count("*") >= min_variants) | ((F.count("*") > 1) & F.bool_or(is_variable))).alias("is_open"))
-        .where("is_open")
-    )
+    is_open = (F.count("*") >= min_variants) | ((F.count("*") > 1) & F.bool_or(is_variable))
+    open_places = words.groupBy("surroundings").agg(is_open.alias("is_open")).where("is_open")
     placed = materialize(
         summary_join(words.where(~is_variable), open_places, ["surroundings"], "left").drop("checksum", "surroundings")
     )
-    lines_in_open_places = F.sum(F.when(F.col("is_open"), F.col("n_lines")))
-    is_value = lines_in_open_places / F.sum("n_lines") >= _OPEN_SHARE_OF_A_VALUE
+    is_value = F.sum(F.when(F.col("is_open"), F.col("n_lines"))) / F.sum("n_lines") >= _OPEN_SHARE_OF_A_VALUE
     values = placed.groupBy("word").agg(is_value.alias("is_value")).where("is_value")
-    variables = (
+    return (
         summary_join(placed, values, ["word"], "left")
         .where(F.col("is_open") | F.col("is_value"))
         .groupBy("shape_id")
-        .agg(F.collect_set("place").alias("places"))
-    )
-    general = F.transform(
-        "pieces", lambda piece, place: F.when(F.array_contains("places", place), VARIABLE).otherwise(piece)
+        .agg(F.collect_list("place").alias("places"))
     )
-    return cut.join(variables, "shape_id").select("process", "shape", F.array_join(general, "").alias("general_shape"))

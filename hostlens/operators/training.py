@@ -105,10 +105,11 @@ class TrainingSet:
         products = materialize(self._ratings.select("product_id").distinct().withColumn("features", start))
         steps = Alternation(self._ratings, products, settings.rank, settings.reg, settings.confidence)
         for _ in range(settings.iterations):
-            users = materialize(steps.solve_users(products))
+            users = steps.solve_users(products)
             products = materialize(steps.solve_products(users))
         vector = F.col("features").cast("array<float>")
-        return FactorModel(users.select("user_id", vector), products.select("product_id", vector), settings.rank)
+        users = materialize(users.select("user_id", vector))
+        return FactorModel(users, products.select("product_id", vector), settings.rank)
 
 
 def train_als(ratings: DataFrame, settings: AlsSettings = AlsSettings()) -> FactorModel:

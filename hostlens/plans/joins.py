@@ -49,7 +49,9 @@ class Lookup:
             return self._rows.join(F.broadcast(table), self._keys, how)
         parts = F.coalesce("_parts", F.lit(1))
         # A salt computed from the row sends it to the same place again when a lost task is rerun.
-        salted = self._salted(self._rows, F.pmod(F.xxhash64(*self._rows.columns), parts))
+        # Floating-point columns are left out, since a recomputed sum may differ in its last digits.
+        exact = [name for name, kind in self._rows.dtypes if "double" not in kind and "float" not in kind]
+        salted = self._salted(self._rows, F.pmod(F.xxhash64(*exact), parts))
         replicated = self._salted(table, F.explode(F.sequence(F.lit(0), parts - 1)))
         return salted.join(replicated, [*self._keys, "_salt"], how).drop("_salt")
 

@@ -13,6 +13,7 @@ NAMES = [
     "zoë", "\U0001d4b6b", "ａb", "user1", "img-user", "a.a", "two words", "$x", "su:", "bob", "cy", "dee", "eve",
 ]
 FILES = ["messages", "messages.1", "old log+1", "kept.gz"]
+_PADDING = " \t\N{NO-BREAK SPACE}\N{IDEOGRAPHIC SPACE}"
 _ODD_TIMES = [
     "Feb 30 10:00:00", "feb 28 10:00:00", "Mar 1 10:00:00 ", "Mar  1 24:00:00", "Mar  1 10:00:60", "Mar 00 10:00:00",
     "2024-03-01T10:00:00", "",
@@ -104,7 +105,7 @@ def _log_line(chance: random.Random, host: str, moment: datetime) -> str:
         [
             start,
             start,
-            chance.choice([start.lower(), start.upper(), start[:-1], f"{start} \t\xa0\N{IDEOGRAPHIC SPACE}", f"{start} error"]),
+            chance.choice([start.lower(), start.upper(), start[:-1], start + _PADDING, f"{start} error"]),
             f"systemd-logind: Removed session {number}.",
             f"systemd-logind: Removed session {number}. {chance.choice(['', start, 'systemd: starting session x'])}",
             f"systemd[1]: Starting Session {number} of USER {name}.",

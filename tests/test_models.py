@@ -175,10 +175,10 @@ def test_retraining_resumes_after_a_stop_and_matches_numpy(spark, awkward_dir, t
         products = ridge([(product, users[user], rating) for user, product, rating in rated])
         expected.append((number, len(rated), error_of(rated, users, products)))
 
-    with stopping_at(SnapshotTable, "replace", call=6), pytest.raises(Stopped):
+    with stopping_at(SnapshotTable, "replace", call=3), pytest.raises(Stopped):
         modelling.retrain_from(ratings, model.products, str(tmp_path), iterations=4)
-    # Two iterations are left, which take four writes. Starting afresh would reach a fifth.
-    with stopping_at(SnapshotTable, "replace", call=5):
+    # Two iterations are left, which take one write each. Starting afresh would reach a third.
+    with stopping_at(SnapshotTable, "replace", call=3):
         errors = modelling.retrain_from(ratings, model.products, str(tmp_path), iterations=4)
     assert_same_rows(errors.collect(), expected)
     saved = FactorModel.load(spark, str(tmp_path))
