@@ -85,7 +85,7 @@ class NameSearch:
     """A dictionary of ``user_name`` and ``pseudonym``, ready to be applied to any number of log tables.
 
     With a ``host`` column each host has its own names; without one they apply to the whole fleet.
-    Names are not empty. The dictionary is read more than once, so it should be a stored table.
+    Names are not empty.
     """
 
     def __init__(self, dictionary: DataFrame):
@@ -98,6 +98,8 @@ class NameSearch:
         total, largest = sizes.agg(F.sum("size"), F.max("size")).fillna(0).first()
         self._fits_broadcast = total <= size_limit(self._spark, BROADCAST_BYTES)
         self._parts_fit_tasks = largest <= self._task_bytes
+        if not self._fits_broadcast:
+            self._names = materialize(self._names)
 
     def rewrite(self, logs: DataFrame, passes: Sequence[Pass]) -> DataFrame:
         """Apply the passes in turn to the ``line`` of every row, leaving the other columns alone."""

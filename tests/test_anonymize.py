@@ -1,5 +1,8 @@
 """Dictionaries and the two rewriting rules."""
 
+import random
+import re
+
 import pytest
 
 from hostlens.jobs.anonymization import publish_anonymized, read_anonymized, read_mapping
@@ -75,6 +78,23 @@ def test_a_very_long_line_is_rewritten_to_its_end(spark):
     assert endings(anonymize_tokens(logs), [2]) == ["user-0 é " * 20_000]
 
 
+@pytest.mark.parametrize("strategy", STRATEGIES)
+def test_densely_overlapping_names_agree_with_a_regular_expression(spark, strategy):
+    chance = random.Random(5)
+
+    def text(longest):
+        return "".join(chance.choices("aabé.. -📈", k=chance.randint(1, longest)))
+
+    pseudonyms = {text(5): f"<{number}>" for number in range(60)}
+    lines = [text(30) for _ in range(2_000)]
+    longest_first = "|".join(map(re.escape, sorted(pseudonyms, key=len, reverse=True)))
+    whole_name = re.compile(f"(?<![abé-])(?:{longest_first})(?![abé-])")
+    mapping = small_table(spark, pseudonyms.items(), "user_name string, pseudonym string")
+    with overridden(spark, STRATEGIES[strategy][0]):
+        rewritten = rows(anonymize_tokens(make_logs(spark, {"h": lines}), mapping), "line_id", "line")
+    assert [line for _, line in rewritten] == [whole_name.sub(lambda name: pseudonyms[name[0]], line) for line in lines]
+
+
 @pytest.mark.parametrize("strategy", STRATEGIES)
 @pytest.mark.parametrize(
     ("rule", "sql"),

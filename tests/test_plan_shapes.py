@@ -3,9 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from hostlens.jobs.questions import answer, run_question
+from hostlens.operators.session_times import errors_after_login
+from hostlens.operators.switches import user_switches
 from hostlens.queries import errors, hosts, privacy, ratings, sessions
+from hostlens.session import overridden
 from hostlens.sources.tables import read_table
 from tests.support import physical_plan, sample_dir
 from tests.two_hosts import write_lines
@@ -67,3 +71,23 @@ def test_windows_see_summaries_instead_of_lines(spark, report):
 )
 def test_joins_are_equi_joins(spark, report):
     assert not re.search("Cartesian|NestedLoop|SinglePartition", physical_plan(report(spark, sample_dir("sf0.001"))))
+
+
+@pytest.mark.parametrize("operator", [errors_after_login, user_switches])
+def test_adaptive_execution_can_split_a_hot_join_key(spark, operator):
+    line = "Mar  1 08:00:00 h su: (to n%s) amy on error systemd: Starting Session 1 of user amy."
+    flood = spark.range(20_000, numPartitions=8).select(
+        F.col("id").alias("line_id"),
+        F.when(F.col("id") % 10 == 0, F.col("id").cast("string")).otherwise("hot").alias("host"),
+        F.format_string(line, "id").alias("line"),
+    )
+    low_thresholds = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with overridden(spark, low_thresholds):
+        result = operator(flood)
+        assert len(result.collect()) == 20_000
+    assert "skew=true" in physical_plan(result)
