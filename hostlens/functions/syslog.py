@@ -16,10 +16,14 @@ ERROR_KEYWORD = "error"
 SWITCH_MARKER = "su:"
 DEFAULT_USER = "achille"
 
+# What ``su`` writes before the accounts of a switch that it allows, and of one that it doesn't.
+GRANTED = ""
+REFUSED = "REFUSED "
+
 _STARTED_SESSION = r"systemd: starting session ([0-9]+) "
 _REMOVED_SESSION = r"systemd-logind: Removed session ([0-9]+)\."
-_SWITCH_OPENING = " su: (to "
-_SWITCH = r" su: \(to ([^ ()]+)\) ([^ ()]+) on "
+_SWITCH_OPENING = " su: {verdict}(to "
+_SWITCH = r" su: {verdict}\(to ([^ ()]+)\) ([^ ()]+) on "
 # The look-behind and the possessive quantifiers keep matching linear on very long runs.
 _RUN_WITH_DIGIT = r"(?<![A-Za-z0-9])[A-Za-z]*+[0-9][A-Za-z0-9]*+"
 
@@ -83,16 +87,16 @@ def process_name(line: Column) -> Column:
     return F.when(line.contains(": "), F.substring_index(tag, "[", 1)).otherwise("")
 
 
-def is_switch(line: Column) -> Column:
-    """Whether the line records a successful ``su`` from one account to another."""
-    return line.contains(_SWITCH_OPENING) & line.rlike(_SWITCH)
+def is_switch(line: Column, verdict: str = GRANTED) -> Column:
+    """Whether the line records an ``su`` from one account to another with the given verdict."""
+    return line.contains(_SWITCH_OPENING.format(verdict=verdict)) & line.rlike(_SWITCH.format(verdict=verdict))
 
 
-def switch_target(line: Column) -> Column:
-    """The account that a switch line enters."""
-    return F.regexp_extract(line, _SWITCH, 1)
+def switch_target(line: Column, verdict: str = GRANTED) -> Column:
+    """The account that a switch aims at."""
+    return F.regexp_extract(line, _SWITCH.format(verdict=verdict), 1)
 
 
-def switch_actor(line: Column) -> Column:
-    """The account that a switch line comes from."""
-    return F.regexp_extract(line, _SWITCH, 2)
+def switch_actor(line: Column, verdict: str = GRANTED) -> Column:
+    """The account that a switch comes from."""
+    return F.regexp_extract(line, _SWITCH.format(verdict=verdict), 2)

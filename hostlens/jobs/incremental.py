@@ -1,5 +1,6 @@
 """Stored tables that are extended run by run as new logs arrive."""
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,13 +71,14 @@ class StableDictionary:
         """Add the new names from one or more whole days of ``received_at``. Repeating a run adds nothing."""
         self._add(first_sightings(logs))
 
-    def backfill(self, logs: DataFrame, days_per_run: int = 7) -> None:
-        """Work through a long history in runs of ``days_per_run`` days, each stored as soon as it is done.
+    def backfill(self, logs: DataFrame, runs: int = 3) -> None:
+        """Work through a long history in up to ``runs`` runs of whole days, each stored as soon as it is done.
 
-        Lines without ``received_at`` count as one last day. The result doesn't depend on the length of the runs.
+        Lines without ``received_at`` count as one last day. The result doesn't depend on the number of runs.
         """
         sightings, day = materialize(first_sightings(logs)), F.coalesce("added_on", F.lit(date.max))
         days = sorted(row[0] for row in sightings.select(day).distinct().collect())
+        days_per_run = max(1, math.ceil(len(days) / runs))
         for start in range(0, len(days), days_per_run):
             self._add(sightings.where(day.isin(days[start : start + days_per_run])))
 

@@ -120,10 +120,7 @@ def _split_errors(pairs: DataFrame, model: FactorModel) -> Row:
 
 
 def add_new_users(ratings: DataFrame, model: FactorModel, output: str, reg: float = DEFAULT_REG) -> DataFrame:
-    """Save a copy of ``model`` that also knows the users it lacked, and return their vectors.
-
-    ``output`` must differ from the folder that the model was loaded from.
-    """
+    """Save a copy of ``model`` that also knows the users it lacked, and return their vectors."""
     newcomers = materialize(fold_in_users(ratings, model, reg))
     users = model.users.unionByName(newcomers.select("user_id", F.col("features").cast("array<float>")))
     FactorModel(users, model.products, model.rank).save(output)
@@ -136,7 +133,8 @@ def retrain_from(
     """Continue alternating least squares from the product vectors in ``start`` and save the result in ``output``.
 
     Each iteration's product vectors are stored under ``<output>/progress``, and a rerun picks up after
-    the last that finished. The result is the training error after each, numbered by ``round_no``.
+    the last that finished, so other ratings need another ``output``. The result is the training
+    error after each iteration, numbered by ``round_no``.
     """
     spark, rank = ratings.sparkSession, vector_length(start)
     products = SnapshotTable(spark, f"{output}/progress", f"product_id bigint, {SOLUTION_COLUMNS}")

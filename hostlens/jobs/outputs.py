@@ -9,7 +9,5 @@ from hostlens.sources.filesystem import escape_glob
 
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table in place of an earlier one and return it as stored."""
-    if partition_by:
-        rows = rows.hint("rebalance", *partition_by)
     rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path)).select(*rows.columns)

@@ -1,8 +1,9 @@
 """Which hosts there are and how much each has logged."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hostlens.functions.clock import DEFAULT_YEAR, has_log_time
 from hostlens.functions.syslog import DEFAULT_USER, is_error, is_session_start, is_user_session
 from hostlens.functions.text import path_label
 from hostlens.plans.joins import summary_join
@@ -38,3 +39,19 @@ def host_counters(logs: DataFrame, user: str = DEFAULT_USER) -> DataFrame:
         F.count_if(is_user_session(line, user)).alias("n_user_sessions"),
         F.count_if(is_error(line)).alias("n_errors"),
     )
+
+
+def resent_lines(logs: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+    """How many of each host's timed lines are further copies, and by how much they inflate its counts."""
+    line, extra = F.col("line"), F.col("copies") - 1
+    distinct = logs.where(has_log_time(line, year)).groupBy("host", line).agg(F.count("*").alias("copies"))
+
+    def extra_copies(condition: Column) -> Column:
+        return F.sum(F.when((extra > 0) & condition, extra).otherwise(0))
+
+    return distinct.groupBy("host").agg(
+        F.sum("copies").alias("n_lines"),
+        F.sum(extra).alias("n_resent"),
+        extra_copies(is_session_start(line)).alias("n_resent_sessions"),
+        extra_copies(is_error(line)).alias("n_resent_errors"),
+    )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostlens.functions.clock import DEFAULT_YEAR, STAMP_LENGTH, as_timestamp, has_log_time
+from hostlens.functions.evaluation import computed_once
 from hostlens.functions.text import trim_white_space
 from hostlens.operators.timeline import timed
 
@@ -17,8 +18,9 @@ def parse_syslog(logs: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     host_and_tag = F.substr(header, F.lit(STAMP_LENGTH + 2), F.length(header) - STAMP_LENGTH - 3)
     pid = F.substring_index(F.substring_index(tag, "[", -1), "]", 1)
     return (
-        timed(logs.where(F.col("line").rlike(_HEADER)), year)
-        .withColumn("header", F.regexp_extract("line", _HEADER, 0))
+        timed(logs, year)
+        .select("*", computed_once(header=F.regexp_extract("line", _HEADER, 0)))
+        .where(header != "")
         .withColumn("tag", F.substring_index(host_and_tag, " ", -1))
         .select(
             "line_id",

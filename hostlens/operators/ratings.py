@@ -56,7 +56,9 @@ def validate_rating_files(lines: DataFrame) -> DataFrame:
     """For each file of raw rating lines, what is wrong with how many lines and where the first bad one is."""
     problem = F.col("problem")
     files = materialize(
-        parse_rating_lines(lines).groupBy("file_name").agg(
+        parse_rating_lines(lines)
+        .groupBy("file_name")
+        .agg(
             F.count("*").alias("n_lines"),
             *(F.count_if(problem == reason).alias(f"n_{reason}") for reason in PROBLEMS),
             F.count_if(problem.isNull()).alias("n_valid"),

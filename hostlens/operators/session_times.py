@@ -8,7 +8,7 @@ from hostlens.functions.evaluation import computed_once
 from hostlens.functions.syslog import removed_session_no, session_user, started_session_no
 from hostlens.functions.text import contains_any_case
 from hostlens.operators.errors import filter_errors
-from hostlens.operators.sessions import session_starts
+from hostlens.operators.sessions import filter_session_starts, session_starts
 from hostlens.operators.timeline import timed
 from hostlens.plans.scratch import materialize
 
@@ -108,6 +108,41 @@ def peak_concurrent_sessions(logs: DataFrame, year: int = DEFAULT_YEAR) -> DataF
     )
 
 
+def host_reboots(logs: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Where a host's session numbers fall back to half or less, which shows a reboot between two logins.
+
+    A smaller step back is taken for a clock adjustment. Logins are compared within each day, and a
+    day's first with the last of the host's previous active day.
+    """
+    number, second = F.col("number"), F.col("second")
+    moments = materialize(
+        session_events(filter_session_starts(logs), year)
+        .withColumn("number", F.col("session_no").try_cast("long"))
+        .where(F.col("is_start") & number.isNotNull())
+        .groupBy("host", period_start(second, DAY).alias("day"), second)
+        .agg(F.min(number).alias("lowest"), F.struct(second, F.max(number).alias("highest")).alias("login"))
+    )
+    carried = (
+        moments.groupBy("host", "day")
+        .agg(F.max("login").alias("last"))
+        .select("host", "day", F.lag("last").over(Window.partitionBy("host").orderBy("day")).alias("carried"))
+    )
+    previous = F.coalesce(F.lag("login").over(Window.partitionBy("host", "day").orderBy(second)), "carried")
+    lowest, highest = F.col("lowest"), F.col("previous.highest")
+    return (
+        moments.join(carried, ["host", "day"])
+        .withColumn("previous", previous)
+        .where((highest > 0) & (lowest <= highest - lowest))
+        .select(
+            "host",
+            as_timestamp(F.col("previous.second")).alias("last_login_at"),
+            as_timestamp(second).alias("next_login_at"),
+            highest.alias("last_session_no"),
+            lowest.alias("next_session_no"),
+        )
+    )
+
+
 def daily_active_users(logs: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """The fleet's sessions and its active, new and seven-day active users on each day with a session."""
     day, week = F.col("day"), 7 * DAY

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hostlens.functions.syslog import is_switch, switch_actor, switch_target
+from hostlens.functions.syslog import GRANTED, REFUSED, is_switch, switch_actor, switch_target
 from hostlens.operators.sessions import distinct_users
 from hostlens.plans.graphs import connected_components, shortest_paths
 from hostlens.plans.joins import summary_join
@@ -11,11 +11,11 @@ from hostlens.plans.joins import summary_join
 SUPERUSER = "root"
 
 
-def switches(logs: DataFrame) -> DataFrame:
-    """One row per successful switch: its ``host``, the ``actor`` and the ``target`` account."""
+def switches(logs: DataFrame, verdict: str = GRANTED) -> DataFrame:
+    """One row per switch with the given verdict: its ``host``, the ``actor`` and the ``target`` account."""
     line = F.col("line")
-    return logs.where(is_switch(line)).select(
-        "host", switch_actor(line).alias("actor"), switch_target(line).alias("target")
+    return logs.where(is_switch(line, verdict)).select(
+        "host", switch_actor(line, verdict).alias("actor"), switch_target(line, verdict).alias("target")
     )
 
 
@@ -26,6 +26,21 @@ def user_switches(logs: DataFrame) -> DataFrame:
     return summary_join(counts, logins, ["host", "actor"], "left").fillna({"actor_has_session": False})
 
 
+def refused_switches(logs: DataFrame) -> DataFrame:
+    """How often and on how many hosts each actor was refused an account, and how often they did get in.
+
+    Refusals beside a success may mean a guessed password; refusals on many hosts mean probing.
+    """
+    accounts = ["actor", "target"]
+    refused = switches(logs, REFUSED).groupBy(*accounts)
+    granted = switches(logs, GRANTED).groupBy(*accounts).agg(F.count("*").alias("n_granted"))
+    return (
+        refused.agg(F.count("*").alias("n_refused"), F.count_distinct("host").alias("n_hosts"))
+        .join(granted, accounts, "left")
+        .fillna(0)
+    )
+
+
 def switch_paths(logs: DataFrame, goal: str = SUPERUSER) -> DataFrame:
     """The accounts from which observed switches lead to ``goal``, with the fewest ``hops`` and the ``next_account``."""
     return shortest_paths(switches(logs).withColumnRenamed("actor", "source"), goal).select(

@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from hostlens.plans.joins import lookup_join, spread
+from hostlens.plans.joins import lookup_join, row_bytes, spread
 from hostlens.plans.scratch import materialize
-from hostlens.session import TASK_ROWS, size_limit
+from hostlens.session import TASK_BYTES, size_limit
 
 _ITEMS_PER_BLOCK = 1_024
 _INCREMENTS_PER_STEP = 1 << 21
@@ -32,7 +32,8 @@ def shared_basket_counts(
     ``rows`` holds each basket and item once, without nulls, and is read more than once. The result
     has ``item_a < item_b``, ``n_both`` and each item's own number of baskets, ``n_a`` and ``n_b``.
     """
-    # A pair that needs two baskets is found without the largest, whose share can be added from a flag on each item.
+    # A pair that must share two baskets also turns up in one other than the largest. So the largest is set
+    # aside, its items are flagged, and it is added to the count of each pair in which both are flagged.
     set_aside = _in_largest_basket(rows, basket) if min_shared > 1 else F.lit(False)
     members = rows.select(*basket, F.col(item).alias("item"), set_aside.alias("set_aside"))
     items = materialize(
@@ -40,12 +41,13 @@ def shared_basket_counts(
         .agg(F.count("*").alias("n"), F.count_if("set_aside").alias("n_aside"))
         .where(F.col("n") >= min_shared)
     )
-    n_items, n_members = items.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    n_items, list_bytes = items.agg(F.count("*"), F.sum(F.col("n") * row_bytes(items.schema))).fillna(0).first()
     n_blocks = max(1, math.ceil(n_items / block_size))
-    n_shards = max(1, math.ceil(2 * n_members / n_blocks / size_limit(rows.sparkSession, TASK_ROWS)))
+    n_shards = max(1, math.ceil(2 * list_bytes / n_blocks / size_limit(rows.sparkSession, TASK_BYTES)))
 
     tiles = _tiles(lookup_join(members.where(~F.col("set_aside")), items, ["item"]), basket, n_blocks, n_shards)
-    item_type, least_in_tile = items.schema.simpleString(), min_shared if n_shards == 1 else 1
+    item_type = items.schema.simpleString()
+    least_in_tile = min_shared if n_shards == 1 else 1
     cells = tiles.applyInArrow(
         lambda key, tile: _count_tile(tile, key[0] == key[1], least_in_tile),
         f"left {item_type}, right {item_type}, counted bigint",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hostlens.jobs.log_tables import publish_parsed_logs
-from hostlens.operators import clustering, hosts, sketches, templates, timeline
+from hostlens.operators import clustering, hosts, session_times, sketches, templates, timeline
 from hostlens.plans.scratch import scratch_path
 from hostlens.sources.tables import read_table
 
@@ -29,6 +29,16 @@ def log_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.log_silences(read_table(spark, data_dir, "host_logs"))
 
 
+def host_reboots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reboots that show in a host's session numbers, each between two logins."""
+    return session_times.host_reboots(read_table(spark, data_dir, "host_logs"))
+
+
+def resent_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each host's forwarder sent again, and how far they inflate its session and error counts."""
+    return hosts.resent_lines(read_table(spark, data_dir, "host_logs"))
+
+
 def approx_delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each host's lines arrive, which says how long to wait before reporting on a period."""
     return sketches.approx_delivery_delays(read_table(spark, data_dir, "host_logs"))

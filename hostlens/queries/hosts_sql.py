@@ -1,6 +1,6 @@
 """The host reports, stated in DuckDB's SQL."""
 
-from hostlens.queries.common_sql import IS_ERROR, IS_SESSION, TIMED_LINES
+from hostlens.queries.common_sql import IS_ERROR, IS_SESSION, SESSION_EVENTS, TIMED_LINES
 
 HOST_LABELS = """
 SELECT source_id, log_path, host,
@@ -28,3 +28,18 @@ SELECT *, date_diff('second', silent_from, silent_until) AS gap_seconds
 FROM (SELECT host, lag(logged_at) OVER (PARTITION BY host ORDER BY logged_at) AS silent_from, logged_at AS silent_until
       FROM {TIMED_LINES})
 WHERE gap_seconds > 3600"""
+
+HOST_REBOOTS = f"""
+SELECT host, lag(logged_at) OVER by_time AS last_login_at, logged_at AS next_login_at,
+       lag(max(number)) OVER by_time AS last_session_no, min(number) AS next_session_no
+FROM (SELECT *, TRY_CAST(session_no AS BIGINT) AS number FROM {SESSION_EVENTS} WHERE NOT is_end AND number IS NOT NULL)
+GROUP BY host, logged_at
+WINDOW by_time AS (PARTITION BY host ORDER BY logged_at)
+QUALIFY last_session_no > 0 AND next_session_no <= last_session_no // 2"""
+
+RESENT_LINES = f"""
+SELECT host, count(*) AS n_lines, count(*) FILTER (is_copy) AS n_resent,
+       count(*) FILTER (is_copy AND {IS_SESSION}) AS n_resent_sessions,
+       count(*) FILTER (is_copy AND {IS_ERROR}) AS n_resent_errors
+FROM (SELECT *, row_number() OVER (PARTITION BY host, line) > 1 AS is_copy FROM {TIMED_LINES})
+GROUP BY host"""

@@ -24,7 +24,7 @@ def user_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stable_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stored dictionary that is extended week by week, so that new users never renumber earlier ones."""
+    """A stored dictionary that is extended in order of arrival, so that new users never renumber earlier ones."""
     dictionary = StableDictionary(spark, scratch_path(spark, "pseudonyms"))
     dictionary.backfill(read_table(spark, data_dir, "host_logs"))
     return dictionary.read()

@@ -96,6 +96,11 @@ def user_switches(spark: SparkSession, data_dir: str) -> DataFrame:
     return switches.user_switches(read_table(spark, data_dir, "host_logs"))
 
 
+def refused_switches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who was refused which account, on how many hosts, and whether they ever got in."""
+    return switches.refused_switches(read_table(spark, data_dir, "host_logs"))
+
+
 def switch_paths_to_root(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account that can reach root through observed switches, with its shortest way there."""
     return switches.switch_paths(read_table(spark, data_dir, "host_logs"))

@@ -87,6 +87,11 @@ USER_SWITCHES = f"""
 SELECT *, EXISTS (SELECT 1 FROM {SESSIONS} s WHERE s.host = c.host AND s.user_name = c.actor) AS actor_has_session
 FROM (SELECT host, actor, target, count(*) AS n_switches FROM {_SWITCHES} GROUP BY ALL) c"""
 
+REFUSED_SWITCHES = f"""
+SELECT *, (SELECT count(*) FROM {_SWITCHES} g WHERE g.actor = r.actor AND g.target = r.target) AS n_granted
+FROM (SELECT actor, target, count(*) AS n_refused, count(DISTINCT host) AS n_hosts
+      FROM {_SWITCHES.replace(" su: ", " su: REFUSED ")} GROUP BY ALL) r"""
+
 SWITCH_PATHS_TO_ROOT = f"""
 WITH RECURSIVE links AS (SELECT DISTINCT actor, target FROM {_SWITCHES} WHERE actor <> 'root'),
 paths(user_name, hops, next_account) USING KEY (user_name) AS (

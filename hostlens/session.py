@@ -16,6 +16,7 @@ BROADCAST_BYTES = "spark.hostlens.broadcastBytes"
 TASK_BYTES = "spark.hostlens.taskBytes"
 TASK_ROWS = "spark.hostlens.taskRows"
 
+_CONCURRENT_ACTIONS = 8
 _LIMITS = {
     BROADCAST_BYTES: 32 << 20,
     TASK_BYTES: 64 << 20,
@@ -87,7 +88,7 @@ def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
 
 
 def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
-    """Submit the Spark jobs of a handful of independent actions at the same time."""
-    with ThreadPoolExecutor(max_workers=max(1, len(items))) as pool:
+    """Submit the Spark jobs of independent actions at the same time."""
+    with ThreadPoolExecutor(max_workers=_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]

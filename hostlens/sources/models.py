@@ -1,10 +1,12 @@
 """Factor models, stored as two Parquet tables of vectors."""
 
 from dataclasses import dataclass
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hostlens.sources.filesystem import qualified_uris
 from hostlens.sources.tables import read_table, table_path
 
 
@@ -32,11 +34,16 @@ class FactorModel:
         return cls(users, products, rank or vector_length(products))
 
     def save(self, folder: str) -> "FactorModel":
-        """Write both tables, replacing an earlier model in ``folder``, and return the model as stored."""
-        for name, key, vectors in (
-            ("user_factors", "user_id", self.users),
-            ("product_factors", "product_id", self.products),
-        ):
+        """Write both tables, replacing an earlier model in ``folder``, and return the model as stored.
+
+        A model that is still being read from ``folder`` can't be saved there.
+        """
+        spark = self.users.sparkSession
+        paths = [table_path(folder, "user_factors"), table_path(folder, "product_factors")]
+        targets = tuple(urlparse(uri).path for uri in qualified_uris(spark, paths))
+        if any(urlparse(uri).path.startswith(targets) for uri in self.users.inputFiles() + self.products.inputFiles()):
+            raise ValueError(f"saving to {folder} would destroy the model's own input")
+        for path, key, vectors in zip(paths, ("user_id", "product_id"), (self.users, self.products)):
             stored = vectors.select(F.col(key).cast("long"), F.col("features").cast("array<float>"))
-            stored.write.mode("overwrite").parquet(table_path(folder, name))
-        return FactorModel.load(self.users.sparkSession, folder, self.rank)
+            stored.write.mode("overwrite").parquet(path)
+        return FactorModel.load(spark, folder, self.rank)

@@ -41,7 +41,7 @@ class UniqueLines(StreamJob):
             days = [row.log_date for row in rows.select("log_date").dropna().distinct().collect()]
             seen = self._kept.read(before=batch).where(F.col("log_date").isin(days))
             firsts = firsts.join(seen, identity, "left_anti")
-        self._kept.append(batch, firsts.hint("rebalance", "log_date"), partition_by=["log_date"])
+        self._kept.append(batch, firsts, partition_by=["log_date"])
 
     def result(self) -> DataFrame:
         return self._kept.read().drop("log_date")

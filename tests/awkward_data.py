@@ -110,7 +110,7 @@ def _log_line(chance: random.Random, host: str, moment: datetime) -> str:
             f"systemd-logind: Removed session {number}. {chance.choice(['', start, 'systemd: starting session x'])}",
             f"systemd[1]: Starting Session {number} of USER {name}.",
             f"su: (to {other}) {name} on pts/1 for {chance.choice(NAMES)}",
-            f"su: (to {f'n{link - 1}' if link else 'root'}) n{link} on pts/1",
+            f"su: {chance.choice(['', '', 'REFUSED '])}(to {f'n{link - 1}' if link else 'root'}) n{link} on pts/1",
             f"{chance.choice(['su[3]:', 'su:'])} (to {group}{chance.randrange(9)}) {group}{link % 9} on pts/2",
             f"sudo: {name}{chance.choice(' .-_=é7📈²')}{other} : USER=root chroot a.a.a root_backup",
             f"kernel: I/O Error on sd{chance.choice('ab')}{chance.randrange(3)}",

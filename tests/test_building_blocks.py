@@ -15,7 +15,7 @@ from hostlens.plans.joins import lookup_join, repeat_rows
 from hostlens.plans.overlap import shared_basket_counts
 from hostlens.plans.ranking import number_rows
 from hostlens.plans.vector_search import best_matches
-from hostlens.session import overridden
+from hostlens.session import TASK_BYTES, overridden
 from hostlens.sources.tables import small_table
 from tests.support import assert_same_rows, physical_plan, rows
 
@@ -61,14 +61,14 @@ def test_many_copies_of_a_row_are_made_by_many_tasks(spark):
     assert largest_share(copies) < 0.35
 
 
-@pytest.mark.parametrize("task_rows", [10**6, 40])
-def test_shared_baskets_across_blocks_and_shards(spark, task_rows):
+@pytest.mark.parametrize("task_bytes", [10**6, 1_000])
+def test_shared_baskets_across_blocks_and_shards(spark, task_bytes):
     chance = random.Random(2)
     baskets = [list(range(40)), *(sorted({0, *chance.sample(range(45), chance.randrange(8))}) for _ in range(80))]
     sizes = Counter(item for basket in baskets for item in basket)
     pairs = Counter(pair for basket in baskets for pair in combinations(basket, 2))
     members = small_table(spark, [(key, item) for key, own in enumerate(baskets) for item in own], "b int, i bigint")
-    with overridden(spark, {"spark.hostlens.taskRows": task_rows}):
+    with overridden(spark, {TASK_BYTES: task_bytes}):
         counted = shared_basket_counts(members, ["b"], "i", min_shared=2, block_size=9).collect()
     assert_same_rows(counted, [(a, b, sizes[a], sizes[b], n) for (a, b), n in pairs.items() if n >= 2])
 

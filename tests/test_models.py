@@ -161,6 +161,8 @@ def test_new_users_get_the_least_squares_vector_and_old_ones_keep_theirs(spark,
     assert_same_rows(rating_reports.fold_in_users(spark, awkward_dir).collect(), expected)
 
     modelling.add_new_users(ratings, model, str(tmp_path))
+    with pytest.raises(ValueError, match="own input"):
+        FactorModel.load(spark, str(tmp_path)).save(str(tmp_path))
     saved = vectors(FactorModel.load(spark, str(tmp_path)).users)
     assert saved.keys() == users.keys() | solutions.keys()
     assert all((saved[user] == vector).all() for user, vector in users.items())

@@ -24,6 +24,8 @@ STATEMENTS = {
     hosts.parse_syslog: hosts_sql.PARSED_LINES,
     hosts.hourly_host_activity: hosts_sql.HOURLY_HOST_ACTIVITY,
     hosts.log_silences: hosts_sql.LOG_SILENCES,
+    hosts.host_reboots: hosts_sql.HOST_REBOOTS,
+    hosts.resent_lines: hosts_sql.RESENT_LINES,
     sessions.user_session_lines: sessions_sql.USER_SESSION_LINES,
     sessions.user_session_records: sessions_sql.USER_SESSION_RECORDS,
     sessions.session_lines: sessions_sql.SESSION_LINES,
@@ -39,6 +41,7 @@ STATEMENTS = {
     sessions.daily_active_users: sessions_sql.DAILY_ACTIVE_USERS,
     sessions.errors_after_login: sessions_sql.ERRORS_AFTER_LOGIN,
     sessions.user_switches: sessions_sql.USER_SWITCHES,
+    sessions.refused_switches: sessions_sql.REFUSED_SWITCHES,
     sessions.switch_paths_to_root: sessions_sql.SWITCH_PATHS_TO_ROOT,
     sessions.linked_account_groups: sessions_sql.LINKED_ACCOUNT_GROUPS,
     errors.error_lines: errors_sql.ERROR_LINES,

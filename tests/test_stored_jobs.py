@@ -79,8 +79,8 @@ def test_new_users_never_renumber_earlier_ones(spark, tmp_path):
 def test_a_restarted_backfill_with_other_run_lengths_gives_the_same_dictionary(spark, awkward_dir, tmp_path):
     logs, dictionary = read_table(spark, awkward_dir, "host_logs"), StableDictionary(spark, str(tmp_path))
     with stopping_at(AppendTable, "append", call=3), pytest.raises(Stopped):
-        dictionary.backfill(logs, days_per_run=1)
-    dictionary.backfill(logs, days_per_run=5)
+        dictionary.backfill(logs, runs=20)
+    dictionary.backfill(logs, runs=2)
     assert_matches_sql(dictionary.read(), privacy_sql.STABLE_PSEUDONYMS, awkward_dir)
 
 
