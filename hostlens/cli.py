@@ -1,4 +1,4 @@
-"""The command line: the nine questions, the rating model and the ready-made reports."""
+"""The command line: the nine questions, the rating model, stored tables, streams and reports."""
 
 import argparse
 import inspect
@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hostlens.functions.syslog import DEFAULT_USER
 from hostlens.jobs.anonymization import publish_anonymized, read_anonymized
+from hostlens.jobs.incremental import SessionCounts, StableDictionary
 from hostlens.jobs.modelling import fit_and_score
 from hostlens.jobs.questions import QUESTIONS, run_all_questions, run_question
+from hostlens.jobs.rating_store import RatingStore
 from hostlens.operators.anonymize import WHOLE_WORD_RULE
 from hostlens.operators.errors import TOP_ERRORS
 from hostlens.operators.pseudonyms import fleet_mapping, user_mapping
@@ -18,6 +20,13 @@ from hostlens.operators.training import AlsSettings
 from hostlens.queries import errors, hosts, live, privacy, ratings, sessions, training
 from hostlens.session import build_session
 from hostlens.sources.log_files import SCAN_ORDER, LogPaths, label_paths, scan_logs
+from hostlens.sources.models import FactorModel
+from hostlens.sources.rating_files import scan_rating_files
+from hostlens.sources.tables import read_table, stream_table
+from hostlens.streaming.counters import ErrorAlerts, HostCounters, TopErrors
+from hostlens.streaming.lines import AnonymizedLines, UniqueLines
+from hostlens.streaming.model_error import DailyModelError
+from hostlens.streaming.sessions import OpenSessions, SecondHostAlerts
 
 REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
@@ -26,6 +35,15 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
+LOG_STREAMS = {
+    "host-counters": HostCounters,
+    "top-errors": TopErrors,
+    "error-alerts": ErrorAlerts,
+    "open-sessions": OpenSessions,
+    "second-host-alerts": SecondHostAlerts,
+    "unique-lines": UniqueLines,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and show the first rows of its result."""
@@ -61,6 +79,32 @@ def _fit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return fit_and_score(spark, options.paths, options.output, settings)
 
 
+def _count_sessions(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    counts = SessionCounts(spark, options.store)
+    counts.add_files(_log_paths(options))
+    return counts.read()
+
+
+def _merge_ratings(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    store = RatingStore(spark, options.store)
+    store.merge(scan_rating_files(spark, options.paths))
+    return store.read()
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    data_dir, table = options.data_dir, "host_logs"
+    if options.name == "model-error":
+        job, table = DailyModelError(spark, options.store, FactorModel.load(spark, data_dir)), "ratings"
+    elif options.name == "anonymized-lines":
+        dictionary = StableDictionary(spark, f"{options.store}/mapping")
+        dictionary.extend(read_table(spark, data_dir, table))
+        job = AnonymizedLines(spark, options.store, dictionary.read())
+    else:
+        job = LOG_STREAMS[options.name](spark, options.store)
+    job.start(stream_table(spark, data_dir, table, options.files_per_batch), options.interval).awaitTermination()
+    return job.result()
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return REPORTS[options.name](spark, options.data_dir)
 
@@ -128,6 +172,20 @@ def _parser() -> argparse.ArgumentParser:
     fit.add_argument("--reg", type=float, default=AlsSettings.reg, help="the penalty per rating")
     fit.add_argument("--seed", type=int, default=AlsSettings.seed)
 
+    counting = command("count-sessions", _count_sessions, "add new log files to the stored session counts", logs)
+    counting.add_argument("--store", required=True, help="the folder that keeps the counts from run to run")
+
+    merging = command("merge-ratings", _merge_ratings, "merge rating files into the stored current ratings")
+    merging.add_argument("paths", nargs="+", help="tab-separated rating files; later names override earlier ones")
+    merging.add_argument("--store", required=True, help="the folder that keeps the ratings from run to run")
+
+    stream = command("stream", _stream, "keep a table current as files are added to a folder of Parquet tables")
+    stream.add_argument("name", choices=[*LOG_STREAMS, "anonymized-lines", "model-error"])
+    stream.add_argument("data_dir")
+    stream.add_argument("--store", required=True, help="the folder for the table and the stream's checkpoint")
+    stream.add_argument("--interval", help="run for ever with this pause, such as '1 minute', instead of catching up")
+    stream.add_argument("--files-per-batch", type=int)
+
     listed = "\n".join(f"{name}\n    {inspect.getdoc(function)}" for name, function in REPORTS.items())
     report = command("report", _report, "run a ready-made report on a folder of Parquet tables", details=listed)
     report.add_argument("name", choices=REPORTS, metavar="name")

@@ -15,7 +15,8 @@ from hostlens.operators.errors import filter_errors
 def timed(logs: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """The lines that begin with a valid time, with that time in seconds as ``second``."""
     line = F.col("line")
-    return logs.where(has_log_time(line, year)).withColumn("second", log_second(line, year))
+    # Knowing that the time is never null stops the optimizer from parsing it a second time to check.
+    return logs.where(has_log_time(line, year)).withColumn("second", F.coalesce(log_second(line, year), F.lit(0)))
 
 
 def hourly_host_activity(logs: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:

@@ -12,47 +12,58 @@ from hostlens.streaming.lines import AnonymizedLines, UniqueLines
 from hostlens.streaming.model_error import DailyModelError
 from hostlens.streaming.sessions import OpenSessions, SecondHostAlerts
 
+_FILES_PER_BATCH = 1_000
+
+
+def _in_batches(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return stream_table(spark, data_dir, name, _FILES_PER_BATCH)
+
+
+def _in_line_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A table's files needn't follow ``line_id``, so the backlog is one micro-batch, in which the job sorts it out."""
+    return stream_table(spark, data_dir, "host_logs")
+
 
 def stream_host_counters(spark: SparkSession, data_dir: str, user: str = DEFAULT_USER) -> DataFrame:
     """Every host's line, session and error counts, with a column for the sessions of ``user``."""
     job = HostCounters(spark, scratch_path(spark, "host-counters"), user)
-    counters = job.catch_up(stream_table(spark, data_dir, "host_logs"))
+    counters = job.catch_up(_in_batches(spark, data_dir, "host_logs"))
     return counters.withColumnRenamed("n_user_sessions", f"n_{user}_sessions")
 
 
 def stream_top_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most frequent error messages of every host."""
-    return TopErrors(spark, scratch_path(spark, "top-errors")).catch_up(stream_table(spark, data_dir, "host_logs"))
+    return TopErrors(spark, scratch_path(spark, "top-errors")).catch_up(_in_batches(spark, data_dir, "host_logs"))
 
 
 def stream_error_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every ten minutes in which a host logs five errors or more, late lines included."""
-    return ErrorAlerts(spark, scratch_path(spark, "alerts")).catch_up(stream_table(spark, data_dir, "host_logs"))
+    return ErrorAlerts(spark, scratch_path(spark, "alerts")).catch_up(_in_batches(spark, data_dir, "host_logs"))
 
 
 def stream_multi_host_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per user for the line that first shows them on a second host."""
-    return SecondHostAlerts(spark, scratch_path(spark, "alerts")).catch_up(stream_table(spark, data_dir, "host_logs"))
+    return SecondHostAlerts(spark, scratch_path(spark, "alerts")).catch_up(_in_line_order(spark, data_dir))
 
 
 def stream_open_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions that have started and not yet ended."""
-    return OpenSessions(spark, scratch_path(spark, "sessions")).catch_up(stream_table(spark, data_dir, "host_logs"))
+    return OpenSessions(spark, scratch_path(spark, "sessions")).catch_up(_in_batches(spark, data_dir, "host_logs"))
 
 
 def stream_dedupe_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log without the lines that were sent again."""
-    return UniqueLines(spark, scratch_path(spark, "lines")).catch_up(stream_table(spark, data_dir, "host_logs"))
+    return UniqueLines(spark, scratch_path(spark, "lines")).catch_up(_in_line_order(spark, data_dir))
 
 
 def stream_anonymize_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log with each host's known users replaced, appended to one folder per host."""
     mapping = user_mapping(read_table(spark, data_dir, "host_logs"))
     job = AnonymizedLines(spark, scratch_path(spark, "anonymized"), mapping)
-    return job.catch_up(stream_table(spark, data_dir, "host_logs"))
+    return job.catch_up(_in_batches(spark, data_dir, "host_logs"))
 
 
 def stream_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored model's error and coverage on each day's ratings."""
     job = DailyModelError(spark, scratch_path(spark, "model-error"), FactorModel.load(spark, data_dir))
-    return job.catch_up(stream_table(spark, data_dir, "ratings"))
+    return job.catch_up(_in_batches(spark, data_dir, "ratings"))

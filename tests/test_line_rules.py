@@ -9,6 +9,7 @@ from hostlens.functions.clock import as_timestamp, has_log_time, log_second
 from hostlens.functions.text import path_label
 from hostlens.operators import errors, parsing, sessions
 from tests.support import make_logs, rows
+from tests.two_hosts import NORTH, SOUTH
 
 
 def check(spark, expression, expected, host="web.1"):
@@ -89,3 +90,11 @@ def test_every_line_is_parsed_or_set_aside_with_a_reason(spark):
     ]
     assert dict(rows(parsing.malformed_lines(logs), "line", "reason")) == malformed
     assert parsing.parse_syslog(logs, year=2023).isEmpty()
+
+
+def test_each_input_of_a_union_may_use_its_own_case_rule(spark):
+    north = sessions.filter_session_starts_exact(make_logs(spark, {"north": NORTH}))
+    south = sessions.filter_session_starts(make_logs(spark, {"south": SOUTH}))
+    host_users = sessions.union_host_users(*map(sessions.extract_session_users, (north, south)))
+    assert rows(sessions.multi_host_users(host_users)) == [("root",)]
+    assert ("hector", "south") in rows(sessions.single_host_users(host_users))
