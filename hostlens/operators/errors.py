@@ -1,11 +1,12 @@
 """Error lines: how many there are, what they say, who writes them and what surrounds them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from hostlens.functions.syslog import ERROR_KEYWORD, error_message, is_error, process_name
 from hostlens.operators.hosts import with_quiet_hosts
-from hostlens.plans.ranking import number_rows, top_k
+from hostlens.plans.neighbours import where_neighbours, with_even_blocks
+from hostlens.plans.ranking import top_k
 
 TOP_ERRORS = 5
 
@@ -67,12 +68,17 @@ def process_error_rollup(logs: DataFrame) -> DataFrame:
 def error_context(logs: DataFrame, radius: int = 2) -> DataFrame:
     """The lines at most ``radius`` positions from an error in their file, with the ``distance`` to the nearest."""
     file_key = ["host", "file_name"]
-    flagged = logs.select("line_id", *file_key, "line", is_error(F.col("line")).alias("is_error"))
-    lines = number_rows(flagged, file_key, ["line_id"], "position")
-    near_errors = (
-        lines.where("is_error")
-        .withColumn("step", F.explode(F.sequence(F.lit(-radius), F.lit(radius))))
-        .groupBy(*file_key, (F.col("position") + F.col("step")).alias("position"))
-        .agg(F.min(F.abs("step")).alias("distance"))
-    )
-    return lines.join(near_errors, [*file_key, "position"]).select("line_id", *file_key, "line", "distance")
+    lines = logs.select("line_id", *file_key, "line", is_error(F.col("line")).alias("is_error"))
+
+    def nearest_error(file: WindowSpec) -> Column:
+        return F.coalesce(
+            F.when(F.col("is_error"), 0),
+            *(
+                F.when(F.lag("is_error", step).over(file) | F.lead("is_error", step).over(file), step)
+                for step in range(1, radius + 1)
+            ),
+        )
+
+    blocks = with_even_blocks(lines, "line_id", "block")
+    near_errors = where_neighbours(blocks, file_key, "block", "line_id", radius, nearest_error, "distance")
+    return near_errors.select("line_id", *file_key, "line", "distance")

@@ -1,6 +1,6 @@
 """Sessions on the clock: how long they last, how many overlap, who is active and what follows a login."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hostlens.functions.clock import DAY, DEFAULT_YEAR, HOUR, MINUTE, as_date, as_timestamp, period_start
@@ -10,6 +10,7 @@ from hostlens.functions.text import contains_any_case
 from hostlens.operators.errors import filter_errors
 from hostlens.operators.sessions import filter_session_starts, session_starts
 from hostlens.operators.timeline import timed
+from hostlens.plans.neighbours import where_neighbours
 from hostlens.plans.scratch import materialize
 
 SESSION_KEY = ("host", "session_no")
@@ -34,20 +35,20 @@ def _closed_sessions(events: DataFrame) -> DataFrame:
     """The starts that are directly followed by an end: ``host``, ``line_id``, ``started`` and ``ended``.
 
     Within a second, starts come before ends, so only a second's last start can be closed. Events are
-    therefore reduced to one row per second, and a flood of lines can't enlarge the window.
+    therefore reduced to one row per second before they are put in order.
     """
-    moments = events.groupBy(*SESSION_KEY, "second").agg(
+    second, last_start = F.col("second"), F.col("line_id")
+    moments = events.groupBy(*SESSION_KEY, period_start(second, HOUR).alias("hour"), second).agg(
         F.max(F.when(F.col("is_start"), F.col("line_id"))).alias("line_id"),
         F.bool_or(~F.col("is_start")).alias("has_end"),
     )
-    only_ends = F.when(F.col("line_id").isNull(), F.col("second"))
-    next_end = F.lead(only_ends).over(Window.partitionBy(*SESSION_KEY).orderBy("second"))
-    return moments.select(
-        "host",
-        "line_id",
-        F.col("second").alias("started"),
-        F.when(F.col("has_end"), F.col("second")).otherwise(next_end).alias("ended"),
-    ).dropna()
+
+    def end_of_start(session: WindowSpec) -> Column:
+        next_end = F.lead(F.when(last_start.isNull(), second)).over(session)
+        return F.when(last_start.isNotNull(), F.when(F.col("has_end"), second).otherwise(next_end))
+
+    closed = where_neighbours(moments, SESSION_KEY, "hour", "second", 1, end_of_start, "ended")
+    return closed.select("host", "line_id", second.alias("started"), "ended")
 
 
 def session_durations(logs: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -111,35 +112,27 @@ def peak_concurrent_sessions(logs: DataFrame, year: int = DEFAULT_YEAR) -> DataF
 def host_reboots(logs: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """Where a host's session numbers fall back to half or less, which shows a reboot between two logins.
 
-    A smaller step back is taken for a clock adjustment. Logins are compared within each day, and a
-    day's first with the last of the host's previous active day.
+    A smaller step back is taken for a clock adjustment.
     """
-    number, second = F.col("number"), F.col("second")
-    moments = materialize(
+    number, second, lowest = F.col("number"), F.col("second"), F.col("lowest")
+    moments = (
         session_events(filter_session_starts(logs), year)
         .withColumn("number", F.col("session_no").try_cast("long"))
         .where(F.col("is_start") & number.isNotNull())
-        .groupBy("host", period_start(second, DAY).alias("day"), second)
-        .agg(F.min(number).alias("lowest"), F.struct(second, F.max(number).alias("highest")).alias("login"))
+        .groupBy("host", period_start(second, HOUR).alias("hour"), second)
+        .agg(F.min(number).alias("lowest"), F.max(number).alias("highest"))
     )
-    carried = (
-        moments.groupBy("host", "day")
-        .agg(F.max("login").alias("last"))
-        .select("host", "day", F.lag("last").over(Window.partitionBy("host").orderBy("day")).alias("carried"))
-    )
-    previous = F.coalesce(F.lag("login").over(Window.partitionBy("host", "day").orderBy(second)), "carried")
-    lowest, highest = F.col("lowest"), F.col("previous.highest")
-    return (
-        moments.join(carried, ["host", "day"])
-        .withColumn("previous", previous)
-        .where((highest > 0) & (lowest <= highest - lowest))
-        .select(
-            "host",
-            as_timestamp(F.col("previous.second")).alias("last_login_at"),
-            as_timestamp(second).alias("next_login_at"),
-            highest.alias("last_session_no"),
-            lowest.alias("next_session_no"),
-        )
+
+    def login_before_reboot(host: WindowSpec) -> Column:
+        previous = F.lag(F.struct(second, "highest")).over(host)
+        return F.when((previous["highest"] > 0) & (lowest <= previous["highest"] - lowest), previous)
+
+    return where_neighbours(moments, ["host"], "hour", "second", 1, login_before_reboot, "previous").select(
+        "host",
+        as_timestamp(F.col("previous.second")).alias("last_login_at"),
+        as_timestamp(second).alias("next_login_at"),
+        F.col("previous.highest").alias("last_session_no"),
+        lowest.alias("next_session_no"),
     )
 
 

@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from hostlens.plans.joins import lookup_join, row_bytes, spread
@@ -22,6 +22,7 @@ from hostlens.session import TASK_BYTES, size_limit
 
 _ITEMS_PER_BLOCK = 1_024
 _INCREMENTS_PER_STEP = 1 << 21
+_BYTES_WORTH_A_TASK = 1 << 18
 
 
 def shared_basket_counts(
@@ -43,7 +44,7 @@ def shared_basket_counts(
     )
     n_items, list_bytes = items.agg(F.count("*"), F.sum(F.col("n") * row_bytes(items.schema))).fillna(0).first()
     n_blocks = max(1, math.ceil(n_items / block_size))
-    n_shards = max(1, math.ceil(2 * list_bytes / n_blocks / size_limit(rows.sparkSession, TASK_BYTES)))
+    n_shards = _shards_per_tile(rows.sparkSession, n_blocks, tile_bytes=2 * list_bytes / n_blocks)
 
     tiles = _tiles(lookup_join(members.where(~F.col("set_aside")), items, ["item"]), basket, n_blocks, n_shards)
     item_type = items.schema.simpleString()
@@ -68,6 +69,13 @@ def _in_largest_basket(rows: DataFrame, basket: Sequence[str]) -> Column:
     return reduce(and_, (F.col(key) == largest[key] for key in basket)) if largest else F.lit(False)
 
 
+def _shards_per_tile(spark: SparkSession, n_blocks: int, tile_bytes: float) -> int:
+    """Enough shards for each to fit in a task, and for a few large tiles to keep all cores busy."""
+    n_tiles = n_blocks * (n_blocks + 1) // 2
+    for_speed = min(spark.sparkContext.defaultParallelism // n_tiles, tile_bytes / _BYTES_WORTH_A_TASK)
+    return math.ceil(max(1, for_speed, tile_bytes / size_limit(spark, TASK_BYTES)))
+
+
 def _tiles(members: DataFrame, basket: Sequence[str], n_blocks: int, n_shards: int) -> GroupedData:
     """For every two blocks, the two lists of each basket that has items in both, split into shards of baskets."""
     lists = members.groupBy(*basket, F.pmod(F.xxhash64("item"), F.lit(n_blocks)).alias("block")).agg(

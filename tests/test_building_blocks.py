@@ -7,11 +7,13 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from hostlens.plans import scratch
 from hostlens.plans.graphs import connected_components, shortest_paths
 from hostlens.plans.joins import lookup_join, repeat_rows
+from hostlens.plans.neighbours import where_neighbours, with_even_blocks
 from hostlens.plans.overlap import shared_basket_counts
 from hostlens.plans.ranking import number_rows
 from hostlens.plans.vector_search import best_matches
@@ -37,6 +39,29 @@ def test_numbering_splits_a_hot_group_and_leaves_no_gaps(spark):
     assert largest_share(numbered) < 0.5
 
 
+@pytest.mark.parametrize("radius", [1, 3])
+def test_neighbours_are_seen_across_blocks_of_every_size(spark, radius):
+    chance = random.Random(6)
+    sizes = [chance.randrange(1, 20) for _ in range(200)]
+    blocks = [block for block, size in enumerate(sizes) for _ in range(size)]
+    listed = [(chance.choice("aaab"), block, place, chance.randrange(9)) for place, block in enumerate(blocks)]
+    frame = small_table(spark, listed, "g string, block int, place int, value int")
+
+    def some_sums(window):
+        total = F.sum("value").over(window.rowsBetween(-radius, radius))
+        return F.when(total % 3 == 0, total)
+
+    expected = frame.withColumn("total", some_sums(Window.partitionBy("g").orderBy("place"))).dropna()
+    assert rows(where_neighbours(frame, ["g"], "block", "place", radius, some_sums, "total")) == rows(expected)
+
+
+def test_even_blocks_do_not_mind_gaps(spark):
+    ids = spark.range(4_000).select(F.when(F.col("id") < 3_990, F.col("id")).otherwise(F.col("id") * 2**50).alias("id"))
+    blocks = [block for _, block in rows(with_even_blocks(ids, "id", "block"))]
+    assert blocks == sorted(blocks)
+    assert max(Counter(blocks).values()) < 400
+
+
 @pytest.mark.usefixtures("nothing_fits")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_that_cannot_be_broadcast_salts_its_hot_keys(spark, how):

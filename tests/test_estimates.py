@@ -1,4 +1,4 @@
-"""Approximate and learnt results, against exact answers or planted structure."""
+"""Approximate and learnt results, against exact answers or structure planted in made-up logs."""
 
 import math
 import random

@@ -1,4 +1,4 @@
-"""Reading ratings, training and evaluating, checked with NumPy."""
+"""Reading ratings, training and evaluating, checked with NumPy. The damaged lines are made up for the tests."""
 
 from collections import Counter
 from datetime import datetime

@@ -1,4 +1,4 @@
-"""Reports over time at their exact limits, on lines whose answers are worked out by hand."""
+"""Reports over time at their exact limits, on made-up lines whose answers are worked out by hand."""
 
 from datetime import date, datetime, timedelta
 
