@@ -23,9 +23,9 @@ _VARIABLE = r"<\*>"
 _WORD = rf"[{_LETTER}](?:[{_LETTER}.:-]*[{_LETTER}])?"
 _OBVIOUS_VARIABLE = "|".join(
     (
-        rf"^(?:{'|'.join(MONTHS)}) [ 0-9:]*[0-9]",
-        rf"(?<![{_LETTER}])/[^\s,;:()]++",
-        rf"(?<![{_LETTER}.:-])(?=[{_LETTER}.:-]*?[0-9])[.:-]*+{_WORD}",
+        rf"^(?:{'|'.join(MONTHS)}) [ 0-9:]*[0-9]",  # the time of a line that was cut off in its header
+        rf"(?<![{_LETTER}])/[^\s,;:()]++",  # an absolute path
+        rf"(?<![{_LETTER}.:-])(?=[{_LETTER}.:-]*?[0-9])[.:-]*+{_WORD}",  # a word with a digit, such as an address
     )
 )
 _PIECE = rf"(?s){_VARIABLE}|{_WORD}|[^{_LETTER}<]++|."

@@ -14,7 +14,7 @@ from hostlens.sources.filesystem import batched_listing, escape_glob, matching_p
 from hostlens.sources.tables import small_table
 
 # Paths that are labelled by their last segment, or a mapping from each host's name to its path or paths.
-LogPaths = Sequence[str] | Mapping[str, str | list[str]]
+LogPaths = text_files.Paths | Mapping[str, text_files.Paths]
 
 # Sorting one host's rows of ``scan_logs`` by these columns gives its files by name, each in line order.
 SCAN_ORDER = ("file_name", *text_files.POSITION)
@@ -23,8 +23,8 @@ SCAN_ORDER = ("file_name", *text_files.POSITION)
 def label_paths(paths: LogPaths) -> dict[str, list[str]]:
     """Map each host to its paths, refusing derived labels that are empty or belong to several paths."""
     if isinstance(paths, Mapping):
-        return {host: list(map(str, own if isinstance(own, list) else [own])) for host, own in paths.items()}
-    labelled = [(str(path).rstrip("/").rpartition("/")[2], str(path)) for path in paths]
+        return {host: text_files.path_list(own) for host, own in paths.items()}
+    labelled = [(path.rstrip("/").rpartition("/")[2], path) for path in text_files.path_list(paths)]
     uses = Counter(host for host, _ in labelled)
     unusable = [path for host, path in labelled if not host or uses[host] > 1]
     if unusable:
@@ -80,7 +80,10 @@ def _read_labelled(
 
 
 def _label_files(rows: DataFrame, roots: set[tuple[str, str]], depth: int) -> DataFrame:
-    """Join each row to the host whose root URI, of ``depth`` slashes, begins its ``file_uri``."""
+    """Join each row to the host whose root URI, of ``depth`` slashes, begins its ``file_uri``.
+
+    The table that is broadcast holds just the caller's own list of paths.
+    """
     # This runs for every line, so the part that all URIs share is skipped first.
     shared = os.path.commonprefix([uri for _, uri in roots]).rpartition("/")[0] + "/"
     unshared = F.substr(F.col("file_uri").cast("binary"), F.lit(len(shared.encode()) + 1)).cast("string")

@@ -1,7 +1,5 @@
 """Headerless, tab-separated rating files."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +34,7 @@ def invalid_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("problem").isNotNull()).drop(*FIELDS)
 
 
-def scan_rating_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def scan_rating_files(spark: SparkSession, paths: text_files.Paths) -> DataFrame:
     """The lines of rating files as ``line_id``, ``file_name`` and ``line``.
 
     ``line_id`` is a struct that sorts by file name and then by position within the file.
@@ -47,7 +45,7 @@ def scan_rating_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     )
 
 
-def read_ratings(spark: SparkSession, paths: Sequence[str], output: str | None = None) -> DataFrame:
+def read_ratings(spark: SparkSession, paths: text_files.Paths, output: str | None = None) -> DataFrame:
     """Load rating files as ``user_id``, ``product_id`` and ``rating``; further fields are ignored.
 
     Invalid lines are never dropped silently. With ``output`` they go to ``<output>/rejected_lines``

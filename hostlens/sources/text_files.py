@@ -1,6 +1,7 @@
 """Lines of text files, with the file that each came from and its place in that file."""
 
 from collections.abc import Sequence
+from os import PathLike
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +10,20 @@ from hostlens.plans.ranking import number_blocks
 from hostlens.plans.scratch import materialize
 from hostlens.sources.filesystem import batched_listing, escape_glob
 
+Paths = str | PathLike | Sequence[str | PathLike]
+
 # Sorting the lines of one file by these columns restores their order.
 POSITION = ("split_start", "serial")
 
 _COMPRESSION_SUFFIXES = (".gz", ".bz2", ".zst", ".lz4", ".snappy", ".deflate")
 
 
-def scan_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def path_list(paths: Paths) -> list[str]:
+    """One path or several as a list of strings."""
+    return [str(path) for path in ([paths] if isinstance(paths, (str, PathLike)) else paths)]
+
+
+def scan_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """One row per line under the given files and folders: ``file_uri``, the ``POSITION`` columns and ``line``.
 
     Files may be plain or compressed and end their lines with LF or CRLF. As everywhere in Spark,
@@ -29,7 +37,7 @@ def scan_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     )
 
 
-def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def list_files(spark: SparkSession, paths: Paths) -> DataFrame:
     """The ``file_uri`` of every non-empty file under the given paths. No file is opened."""
     return _load(spark, "binaryFile", paths).select(F.col("_metadata.file_path").alias("file_uri"))
 
@@ -49,7 +57,7 @@ def file_name(uri: Column) -> Column:
     return F.left(name, F.length(name) - F.coalesce(*suffix_lengths, F.lit(0)))
 
 
-def _load(spark: SparkSession, file_format: str, paths: Sequence[str]) -> DataFrame:
+def _load(spark: SparkSession, file_format: str, paths: Paths) -> DataFrame:
     with batched_listing(spark):
         reader = spark.read.format(file_format).option("recursiveFileLookup", True)
-        return reader.load([escape_glob(str(path)) for path in paths])
+        return reader.load([escape_glob(path) for path in path_list(paths)])

@@ -24,14 +24,14 @@ def test_compression_and_line_ends_do_not_matter(spark, tmp_path):
     (folder / "a b+%41.bz2").write_bytes(bz2.compress(windows))
     names = ["a b+%41", "crlf", "day=1/nested", "plain", "zipped.1"]
     expected = [("web", name, number, line) for name in names for number, line in enumerate(LINES, start=1)]
-    assert rows(read_logs(spark, [folder])) == expected
+    assert rows(read_logs(spark, folder)) == expected
 
 
 def test_a_large_file_is_numbered_across_its_splits(spark, tmp_path):
     lines = [f"line {number}" for number in range(1, 3_001)]
     path = write_lines(tmp_path / "web", lines)
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": 1_000}):
-        assert scan_logs(spark, [path]).select("split_start").distinct().count() > 20
+        assert scan_logs(spark, path).select("split_start").distinct().count() > 20
         assert rows(read_logs(spark, [path]), "line_no", "line") == list(enumerate(lines, start=1))
 
 
