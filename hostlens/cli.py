@@ -17,6 +17,7 @@ from hostlens.operators.anonymize import WHOLE_WORD_RULE
 from hostlens.operators.errors import TOP_ERRORS
 from hostlens.operators.pseudonyms import fleet_mapping, user_mapping
 from hostlens.operators.training import AlsSettings
+from hostlens.plans.scratch import scratch_scope
 from hostlens.queries import errors, hosts, live, privacy, ratings, sessions, training
 from hostlens.session import build_session
 from hostlens.sources.log_files import SCAN_ORDER, LogPaths, label_paths, scan_logs
@@ -49,14 +50,16 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and show the first rows of its result."""
     parser = _parser()
     options = parser.parse_args(argv)
+    spark = build_session(dict(options.conf))
     try:
-        result = options.run(build_session(dict(options.conf)), options)
+        with scratch_scope(spark):
+            result = options.run(spark, options)
+            if options.save:
+                result.write.parquet(options.save)
+                result = spark.read.parquet(options.save)
+            result.show(options.rows, truncate=False)
     except (ValueError, AnalysisException) as problem:
         parser.error(str(problem))
-    if options.save:
-        result.write.parquet(options.save)
-        result = result.sparkSession.read.parquet(options.save)
-    result.show(options.rows, truncate=False)
 
 
 def _question(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

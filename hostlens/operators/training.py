@@ -40,9 +40,9 @@ class AlsSettings:
 class TrainingSet:
     """The complete rows of a rating table, prepared once for any number of fits.
 
-    Spark's ALS holds all ratings of a user or product in one task and takes only 32-bit ids. Wider
-    ids are numbered densely for it. If one key has more ratings than a task should take, the same
-    least-squares steps are run as aggregations instead.
+    Spark's ALS takes only 32-bit ids, so wider ones are numbered densely for it. It also deals users
+    and products into blocks by id and holds each block in one task. If a hot key or a pattern in the
+    ids would overfill a block, the same least-squares steps are run as aggregations instead.
     """
 
     def __init__(self, ratings: DataFrame):
@@ -52,18 +52,21 @@ class TrainingSet:
         self.size, self.mean, has_wide_ids = self._ratings.agg(
             F.count("*"), F.avg("rating"), F.bool_or(~fits_32_bits)
         ).first()
-        self._has_hot_key = self.size > self._task_rows and any(map(self._is_hot, PAIR))
-        self._codes = self._number_ids() if has_wide_ids and not self._has_hot_key else {}
+        # The count depends on the data alone, so a seed gives the same model on any cluster.
+        self._n_blocks = math.ceil(max(math.sqrt(self.size / _RATINGS_PER_BLOCK_PAIR), self.size / self._task_rows))
+        self._is_skewed = self.size > self._task_rows and any(map(self._overfills_a_block, PAIR))
+        self._codes = self._number_ids() if has_wide_ids and not self._is_skewed else {}
 
     def fit(self, settings: AlsSettings = AlsSettings()) -> FactorModel:
         """Learn a model. Repeated ratings count each time."""
         if self.size == 0:
             no_vectors = F.lit(None).cast("array<float>").alias("features")
             return FactorModel(*(self._ratings.select(key, no_vectors) for key in PAIR), settings.rank)
-        return self._fit_by_aggregation(settings) if self._has_hot_key else self._fit_in_blocks(settings)
+        return self._fit_by_aggregation(settings) if self._is_skewed else self._fit_in_blocks(settings)
 
-    def _is_hot(self, key: str) -> bool:
-        return not self._ratings.groupBy(key).count().where(F.col("count") > self._task_rows).isEmpty()
+    def _overfills_a_block(self, key: str) -> bool:
+        blocks = self._ratings.groupBy(F.pmod(key, F.lit(self._n_blocks))).count()
+        return blocks.agg(F.max("count")).first()[0] > self.size / self._n_blocks + self._task_rows
 
     def _number_ids(self) -> dict[str, DataFrame]:
         """For each side, a table of its ids with a 32-bit ``code`` for each."""
@@ -75,8 +78,6 @@ class TrainingSet:
         encoded = self._ratings
         for key, codes in self._codes.items():
             encoded = encoded.join(codes, key).withColumn(key, F.col("code")).drop("code")
-        # The count depends on the data alone, so a seed gives the same model on any cluster.
-        n_blocks = math.ceil(max(math.sqrt(self.size / _RATINGS_PER_BLOCK_PAIR), self.size / self._task_rows))
         enable_checkpoints(encoded.sparkSession)
         fitted = ALS(
             rank=settings.rank,
@@ -85,8 +86,8 @@ class TrainingSet:
             seed=settings.seed,
             implicitPrefs=settings.confidence is not None,
             alpha=settings.confidence or 0.0,
-            numUserBlocks=n_blocks,
-            numItemBlocks=n_blocks,
+            numUserBlocks=self._n_blocks,
+            numItemBlocks=self._n_blocks,
             userCol="user_id",
             itemCol="product_id",
         ).fit(encoded)

@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from hostlens.plans.scratch import scratch_scope
 from hostlens.session import SHUFFLE_PARTITIONS, overridden, shuffle_width
 
 
@@ -41,7 +42,7 @@ class StreamJob(ABC):
             return (
                 self.transform(source)
                 .writeStream.outputMode(self.output_mode)
-                .foreachBatch(self.store)
+                .foreachBatch(self._store_and_tidy)
                 .option("checkpointLocation", self.checkpoint_path)
                 .trigger(**trigger)
                 .start()
@@ -51,3 +52,7 @@ class StreamJob(ABC):
         """Process everything that has arrived since the last run and return the stored table."""
         self.start(source).awaitTermination()
         return self.result()
+
+    def _store_and_tidy(self, rows: DataFrame, batch: int) -> None:
+        with scratch_scope(self.spark):
+            self.store(rows, batch)

@@ -17,7 +17,7 @@ from hostlens.plans.neighbours import where_neighbours, with_even_blocks
 from hostlens.plans.overlap import shared_basket_counts
 from hostlens.plans.ranking import number_rows
 from hostlens.plans.vector_search import best_matches
-from hostlens.session import TASK_BYTES, overridden
+from hostlens.session import TASK_BYTES, in_parallel, overridden
 from hostlens.sources.tables import small_table
 from tests.support import assert_same_rows, physical_plan, rows
 
@@ -161,6 +161,17 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, tmp
     assert stored.count() == 3
 
 
+def test_a_scope_removes_its_own_intermediate_results_and_no_others(spark):
+    def stored_file(size):
+        return Path(scratch.materialize(spark.range(size)).inputFiles()[0].removeprefix("file:"))
+
+    earlier = stored_file(1)
+    with scratch.scratch_scope(spark):
+        own = [stored_file(1), *in_parallel(spark, stored_file, [2, 3])]
+        assert all(file.exists() for file in own)
+    assert earlier.exists() and not any(file.parent.exists() for file in own)
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder(spark, monkeypatch):
     monkeypatch.setattr(scratch, "CHECKPOINT_DIR", "spark.hostlens.unset")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
