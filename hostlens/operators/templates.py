@@ -1,8 +1,8 @@
 """Learn the message templates behind log lines.
 
-Paths and anything with a digit are variables on sight. Names look like any other word, so they are
-learnt: a place in a message is a variable if many messages of the same process differ only there,
-and a word that often fills such places is a variable wherever it stands.
+Paths, state dumps and anything with a digit are variables on sight. Names look like any other word, so
+they are learnt: a place in a message is a variable if many messages of the same process differ only
+there, and a word that often fills such places is a variable wherever it stands.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +21,7 @@ _OPEN_SHARE_OF_A_VALUE = 0.25
 _LETTER = r"\p{L}\p{M}\p{N}\p{So}_"
 _VARIABLE = r"<\*>"
 _WORD = rf"[{_LETTER}](?:[{_LETTER}.:-]*[{_LETTER}])?"
+_STATE_DUMP = r"(?<!\S)[^\s=]++=\S++(?: [^\s=]++=\S++){7,}+"  # eight or more key=value pairs
 _OBVIOUS_VARIABLE = "|".join(
     (
         rf"^(?:{'|'.join(MONTHS)}) [ 0-9:]*[0-9]",  # the time of a line that was cut off in its header
@@ -63,6 +64,7 @@ def mine_log_templates(logs: DataFrame, min_variants: int = 5, passes: int = 2)
 def _shape(line: Column) -> Column:
     """The text after the header, or all of a line that has none, with its obvious variables masked."""
     text = F.when(line.contains(": "), F.substr(line, F.instr(line, ": ") + 2)).otherwise(line)
+    text = F.when(line.contains("="), F.regexp_replace(text, _STATE_DUMP, VARIABLE)).otherwise(text)
     return F.regexp_replace(trim_white_space(text), _OBVIOUS_VARIABLE, VARIABLE)
 
 

@@ -14,6 +14,7 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.default.parallelism": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # Clocks here went forward on 10 March 2024, which must not move any log time.
             "spark.sql.session.timeZone": "America/New_York",

@@ -100,13 +100,15 @@ def test_templates_recover_the_formats_that_made_the_lines(spark):
         "sshd[{n}]: let in {a} from 10.0.{n}.1": ("sshd", "let in <*> from <*>"),
         "su: (to {a}) {b} on tty{n}": ("su", "(to <*>) <*> on <*>"),
         "cron: ran /home/{a}/job in {n} ms": ("cron", "ran <*> in <*> ms"),
+        "app: state follows: {dump}": ("app", "state follows: <*>"),
         "kernel: link is up": ("kernel", "link is up"),
         "kernel: link is down": ("kernel", "link is down"),
     }
     lines, expected = {"a": [""], "b": []}, Counter({("a", "", ""): 1})
     for _ in range(400):
         host, text = chance.choice("ab"), chance.choice(list(formats))
-        filled = text.format(a=chance.choice(names), b=chance.choice(names), n=chance.randrange(200))
+        dump = " ".join("=".join(chance.sample(["up", "down", "link"], 2)) for _ in range(chance.randint(8, 2_000)))
+        filled = text.format(a=chance.choice(names), b=chance.choice(names), n=chance.randrange(200), dump=dump)
         lines[host].append(f"Mar  1 08:00:00 {host} {filled}")
         expected[(host, *formats[text])] += 1
     mined = mine_log_templates(make_logs(spark, lines))
