@@ -14,13 +14,15 @@ _COPIES_PER_CHUNK = 100_000
 
 
 def row_bytes(schema: T.StructType) -> Column:
-    """The uncompressed size of a row of scalars, strings and arrays of numbers."""
+    """The uncompressed size of a row of scalars, strings and arrays of numbers or of structs of numbers."""
     size = F.lit(_WORD_BYTES * (len(schema) + 1)).cast("long")
     for field in schema:
         if isinstance(field.dataType, (T.StringType, T.BinaryType)):
             size += F.coalesce(F.octet_length(field.name), F.lit(0))
         elif isinstance(field.dataType, T.ArrayType):
-            size += _WORD_BYTES * F.coalesce(F.array_size(field.name), F.lit(0))
+            element = field.dataType.elementType
+            words = len(element) + 2 if isinstance(element, T.StructType) else 1
+            size += F.coalesce(F.array_size(field.name), F.lit(0)).cast("long") * words * _WORD_BYTES
     return size
 
 
@@ -36,11 +38,13 @@ class Lookup:
     A table within the broadcast limit is broadcast. Otherwise each key with more rows than one
     task should take is salted into as many parts as it needs, and only those keys are replicated
     in the table. The choice is made once, so a loop can reuse it for successive versions of the table.
+    ``task_rows`` replaces the session's limit, for a table whose rows are large.
     """
 
-    def __init__(self, rows: DataFrame, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, table: DataFrame, keys: Sequence[str], task_rows: int | None = None):
         self._rows = rows
         self._keys = list(keys)
+        self._task_rows = task_rows or size_limit(rows.sparkSession, TASK_ROWS)
         self._hot_keys = None if fits_broadcast(table) else self._find_hot_keys()
 
     def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
@@ -56,7 +60,7 @@ class Lookup:
         return salted.join(replicated, [*self._keys, "_salt"], how).drop("_salt")
 
     def _find_hot_keys(self) -> DataFrame:
-        parts = F.ceil(F.count("*") / size_limit(self._rows.sparkSession, TASK_ROWS))
+        parts = F.ceil(F.count("*") / self._task_rows)
         return materialize(self._rows.groupBy(*self._keys).agg(parts.alias("_parts")).where(F.col("_parts") > 1))
 
     def _salted(self, side: DataFrame, salt: Column) -> DataFrame:
