@@ -14,16 +14,26 @@ _COPIES_PER_CHUNK = 100_000
 
 
 def row_bytes(schema: T.StructType) -> Column:
-    """The uncompressed size of a row of scalars, strings and arrays of numbers or of structs of numbers."""
-    size = F.lit(_WORD_BYTES * (len(schema) + 1)).cast("long")
-    for field in schema:
-        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
-        elif isinstance(field.dataType, T.ArrayType):
-            element = field.dataType.elementType
-            words = len(element) + 2 if isinstance(element, T.StructType) else 1
-            size += F.coalesce(F.array_size(field.name), F.lit(0)).cast("long") * words * _WORD_BYTES
-    return size
+    """The uncompressed size of a row, including everything nested in it."""
+    return sum((_value_bytes(F.col(field.name), field.dataType) for field in schema), F.lit(_WORD_BYTES).cast("long"))
+
+
+def _value_bytes(value: Column, kind: T.DataType) -> Column:
+    word = F.lit(_WORD_BYTES).cast("long")
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        content = F.octet_length(value)
+    elif isinstance(kind, T.StructType):
+        content = sum((_value_bytes(value[field.name], field.dataType) for field in kind), word)
+    elif isinstance(kind, T.MapType):
+        entry = T.StructType().add("key", kind.keyType).add("value", kind.valueType)
+        content = _value_bytes(F.map_entries(value), T.ArrayType(entry))
+    elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
+        content = F.array_size(value) * word
+    elif isinstance(kind, T.ArrayType):
+        content = F.aggregate(value, word, lambda total, element: total + _value_bytes(element, kind.elementType))
+    else:
+        return word
+    return word + F.coalesce(content, F.lit(0))
 
 
 def fits_broadcast(table: DataFrame) -> bool:

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from hostlens.plans import scratch
 from hostlens.plans.graphs import connected_components, shortest_paths
-from hostlens.plans.joins import lookup_join, repeat_rows
+from hostlens.plans.joins import fits_broadcast, lookup_join, repeat_rows
 from hostlens.plans.neighbours import where_neighbours, with_even_blocks
 from hostlens.plans.overlap import shared_basket_counts
 from hostlens.plans.ranking import number_rows
 from hostlens.plans.vector_search import best_matches
-from hostlens.session import TASK_BYTES, in_parallel, overridden
+from hostlens.session import BROADCAST_BYTES, TASK_BYTES, in_parallel, overridden
 from hostlens.sources.tables import small_table
 from tests.support import assert_same_rows, physical_plan, rows
 
@@ -79,6 +79,14 @@ def test_a_small_lookup_is_broadcast(spark):
         assert "BroadcastHashJoin" in physical_plan(lookup_join(spark.range(100), spark.range(5), ["id"]))
 
 
+@pytest.mark.parametrize("nested", ["array(sequence(id, 2000))", "struct(space(16000))", "map(id, array(space(16000)))"])
+def test_nested_values_count_towards_the_broadcast_limit(spark, nested):
+    table = spark.range(1).selectExpr(f"{nested} AS value")
+    for limit in (15_000, 17_000):
+        with overridden(spark, {BROADCAST_BYTES: limit}):
+            assert fits_broadcast(table) == (limit > 16_000)
+
+
 def test_many_copies_of_a_row_are_made_by_many_tasks(spark):
     counts = {"one": 1, "whole chunk": 10, "many": 1_003}
     copies = repeat_rows(small_table(spark, counts.items(), "name string, n bigint"), "n", chunk=10)
