@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from hostlens.llm.arrays import GOLDEN, scramble
 from hostlens.llm.frames import columns_of, unpacked, with_random_keys
@@ -33,6 +34,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, bucket_byte
     keyed, ledger = with_random_keys(rows, seed, size=_memory_bytes(rows))
     total, size = ledger.agg(F.count("*"), F.sum("size")).first()
     bucket = F.pmod("key", F.lit(max(_MIN_BUCKETS, math.ceil((size or 0) / bucket_bytes)))).alias("bucket")
+    schema = T.StructType([keyed.schema["row"]]).add("position", "long").toNullable()
 
     def shuffle_bucket(members: pa.Table, plan: pa.Table) -> pa.Table:
         if plan["count"].to_pylist() != [members.num_rows]:
@@ -40,14 +42,14 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, bucket_byte
         by_key = np.argsort(members["key"].to_numpy())
         order = by_key[fisher_yates(members.num_rows, plan["seed"][0].as_py())]
         positions = plan["first"][0].as_py() + np.arange(members.num_rows)
-        return pa.table({"row": members["row"].take(order), "position": positions})
+        return pa.table({"row": members["row"].take(order), "position": positions}).cast(to_arrow_schema(schema))
 
     plans = _first_positions(ledger.groupBy(bucket).count()).withColumn("seed", F.xxhash64(F.lit(seed), "bucket"))
     shuffled = (
         keyed.select("row", "key", bucket)
         .groupBy("bucket")
         .cogroup(plans.groupBy("bucket"))
-        .applyInArrow(shuffle_bucket, T.StructType([keyed.schema["row"]]).add("position", "long").toNullable())
+        .applyInArrow(shuffle_bucket, schema)
     )
     return unpacked(shuffled.withColumns(_cut_evenly(total, shards)), "shard", "slot")
 
