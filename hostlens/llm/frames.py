@@ -1,6 +1,6 @@
 """Ways to work on a caller's table whatever its other columns are called and however often its rows repeat."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -78,6 +78,26 @@ def with_measures(
     return rows.select(*kept, F.inline(F.array(measured(F.struct(*inputs)))))
 
 
+def flat_map(rows: DataFrame, expand: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+    """All the tuples that ``expand`` yields for each row's values, passed on in batches of bounded size."""
+    arrow_schema = to_arrow_schema(T.StructType.fromDDL(schema))
+
+    def expanded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending, size = [], 0
+        for batch in batches:
+            for row in zip(*batch.columns):
+                for result in expand(*(value.as_py() for value in row)):
+                    pending.append(result)
+                    size += sum(len(value) for value in result if isinstance(value, (str, bytes)))
+                    if size >= SLICE_BYTES:
+                        yield pa.record_batch(list(zip(*pending)), schema=arrow_schema)
+                        pending, size = [], 0
+        if pending:
+            yield pa.record_batch(list(zip(*pending)), schema=arrow_schema)
+
+    return rows.mapInArrow(expanded, schema)
+
+
 def with_random_keys(rows: DataFrame, seed: int, **facts: Column) -> tuple[DataFrame, DataFrame]:
     """Give each row its own seeded 64-bit ``key``, which doesn't depend on the order or partitioning of the table.
 

@@ -1,12 +1,15 @@
 """The corpus operators with their production settings, over a folder of Parquet tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostlens.llm.decontamination import flag_contamination
 from hostlens.llm.jaccard_join import Similarity, near_duplicate_groups
 from hostlens.llm.language_id import fit_language_identifier
+from hostlens.llm.licenses import LicenseScanner
 from hostlens.llm.mixing import Recipe, mix_sources
+from hostlens.llm.quality import apply_quality_rules
+from hostlens.llm.secret_scan import SHAPES, scan_secrets
 from hostlens.llm.sharding import shuffle_into_shards, write_shards
 from hostlens.llm.tables import read_corpus_table
 from hostlens.plans.scratch import scratch_path
@@ -56,3 +59,38 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group, where documents link if they share 85% of their four-word shingles."""
     groups = near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"), Similarity(4, 0.85))
     return groups.select("doc_id", "n_shingles", "component_id", "representative_id")
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every licence wording in every document, with its coverage and span; one row of nulls for a document without."""
+    scanned = LicenseScanner().scan(read_corpus_table(spark, data_dir, "documents"))
+    return scanned.select("doc_id", F.inline_outer("licenses"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts, its distances from what is usual in its language, and whether it is kept."""
+    judged = apply_quality_rules(read_corpus_table(spark, data_dir, "documents"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "reference_lang", "char_distance", "word_distance")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its number of secrets of each fixed shape and the ``spans`` of all findings.
+
+    Spans are listed as ``kind:start:end``. ``base_sha256`` is a digest of that list for just the
+    fixed shapes, which don't depend on the rest of the corpus, so that two scans can be compared.
+    """
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda found: found["kind"].isin(*kinds))
+
+    def listed(findings: Column | str) -> Column:
+        spans = F.transform(findings, lambda found: F.concat_ws(":", found["kind"], found["start"], found["end"]))
+        return F.array_join(spans, ",")
+
+    return scan_secrets(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in SHAPES),
+        F.sha2(listed(of_kinds(*SHAPES)), 256).alias("base_sha256"),
+        listed("secrets").alias("spans"),
+    )
