@@ -6,39 +6,69 @@ it can both leak names and damage text; ``leak_audit`` measures the leaks. Eithe
 in the dictionary are replaced.
 """
 
-from collections.abc import Iterable
-
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostlens.functions.syslog import SWITCH_MARKER
 from hostlens.operators.pseudonyms import user_mapping
-from hostlens.plans.name_search import Hit, NameSearch, Pass
+from hostlens.plans.name_matching import Hits, Lines, Matcher
+from hostlens.plans.name_search import NameSearch, Pass
 
 _LINE_BREAK = "\n"
 
 
-def _replace_first_name(line: str, hits: Iterable[Hit]) -> str:
-    entries = [entry for _, entry in hits]
-    return line.replace(*min(entries)) if entries else line
+def _first_name_in_batch(lines: Lines, hits: Hits, matcher: Matcher) -> pa.Array:
+    firsts = np.full(len(lines.offsets), len(matcher.keys))
+    np.minimum.at(firsts, hits.rows, hits.entries)
+    return lines.replace(hits.take(hits.entries == firsts[hits.rows]), matcher.pseudonyms)
+
+
+def _first_name_in_column(line: Column, hits: Column) -> Column:
+    first = F.array_min(hits)
+    return F.coalesce(F.replace(line, first["user_name"], first["pseudonym"]), line)
+
+
+def _all_names_in_batch(lines: Lines, hits: Hits, matcher: Matcher) -> pa.Array:
+    return lines.replace(hits, matcher.pseudonyms)
+
+
+def _all_names_in_column(line: Column, hits: Column) -> Column:
+    def progress(text: Column, copied: Column) -> Column:
+        return F.struct(text.alias("text"), copied.cast("long").alias("copied"))
+
+    def up_to(done: Column, end: Column) -> Column:
+        return F.concat(done["text"], F.substr(line.cast("binary"), done["copied"] + 1, end - done["copied"]).cast("string"))
+
+    def step(done: Column, hit: Column) -> Column:
+        replaced = progress(F.concat(up_to(done, hit["start"]), hit["pseudonym"]), hit["start"] - hit["minus_size"])
+        return F.when(hit["start"] >= done["copied"], replaced).otherwise(done)
+
+    def longest_first(hit: Column) -> Column:
+        minus_size = -F.octet_length(hit["user_name"])
+        return F.struct(hit["start"].alias("start"), minus_size.alias("minus_size"), hit["pseudonym"].alias("pseudonym"))
+
+    in_order, nothing = F.sort_array(F.transform(hits, longest_first)), progress(F.lit(""), F.lit(0))
+    return F.coalesce(F.aggregate(in_order, nothing, step, lambda done: up_to(done, F.octet_length(line))), line)
+
 
+def _listing_in_batch(lines: Lines, hits: Hits, matcher: Matcher) -> pa.Array:
+    rows, entries = np.divmod(np.unique(hits.rows * len(matcher.keys) + hits.entries), len(matcher.keys))
+    return pc.binary_join(lines.per_line(rows, matcher.names.take(entries).cast(pa.string())), _LINE_BREAK)
 
-def _replace_all_names(line: str, hits: Iterable[Hit]) -> str:
-    pieces, copied = [], 0
-    for start, minus_length, pseudonym in sorted([(last + 1 - len(name), -len(name), to) for last, (name, to) in hits]):
-        if start >= copied:
-            pieces += line[copied:start], pseudonym
-            copied = start - minus_length
-    return "".join(pieces) + line[copied:]
 
+def _listing_in_column(line: Column, hits: Column) -> Column:
+    return F.concat_ws(_LINE_BREAK, F.array_distinct(hits["user_name"]))
 
-def _list_names(line: str, hits: Iterable[Hit]) -> str:
-    return _LINE_BREAK.join({name for _, (name, _) in hits})
 
+_FIRST_NAME = Pass(_first_name_in_batch, _first_name_in_column)
+_LISTING = Pass(_listing_in_batch, _listing_in_column, whole_words=True)
 
 # Switch lines name two accounts, so they get a second pass.
-FIRST_MATCH_RULE = (Pass(_replace_first_name), Pass(_replace_first_name, SWITCH_MARKER))
-WHOLE_WORD_RULE = (Pass(_replace_all_names, whole_words=True),)
+FIRST_MATCH_RULE = (_FIRST_NAME, _FIRST_NAME._replace(marker=SWITCH_MARKER))
+WHOLE_WORD_RULE = (Pass(_all_names_in_batch, _all_names_in_column, whole_words=True),)
 
 
 def replace_first_user(logs: DataFrame, mapping: DataFrame, containing: str = "") -> DataFrame:
@@ -46,7 +76,7 @@ def replace_first_user(logs: DataFrame, mapping: DataFrame, containing: str = ""
 
     The first name in code-point order that occurs anywhere in the line is replaced wherever it occurs.
     """
-    return NameSearch(mapping).rewrite(logs, [Pass(_replace_first_name, containing)])
+    return NameSearch(mapping).rewrite(logs, [_FIRST_NAME._replace(marker=containing)])
 
 
 def anonymize_logs(logs: DataFrame, mapping: DataFrame | None = None) -> DataFrame:
@@ -65,7 +95,7 @@ def anonymize_tokens(logs: DataFrame, mapping: DataFrame | None = None) -> DataF
 def leak_audit(logs: DataFrame, mapping: DataFrame | None = None) -> DataFrame:
     """For each name, the number of lines in which it can still be read after the first-match rule."""
     lines = logs.select("line_id", "host", "line")
-    readable = _search(logs, mapping).rewrite(lines, [*FIRST_MATCH_RULE, Pass(_list_names, whole_words=True)])
+    readable = _search(logs, mapping).rewrite(lines, [*FIRST_MATCH_RULE, _LISTING])
     return (
         readable.withColumn("user_name", F.explode(F.split("line", _LINE_BREAK)))
         .where(F.col("user_name") != "")

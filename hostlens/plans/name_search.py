@@ -1,91 +1,63 @@
 """Bring every log line together with the dictionary names that it may contain.
 
-Spark has no multi-pattern string search, so each line is searched in a Python worker with an
-Aho-Corasick automaton. The measured size of the dictionary decides how the names get there:
+Spark has no multi-pattern string search, so batches of lines are searched in Python workers; see
+``name_matching``. The measured size of the dictionary decides how the names get there:
 
 - All of it fits the broadcast limit: it is broadcast and the lines stay where they are.
 - Each host's part fits in a task: a host's lines are salted into chunks that each get a copy of that part.
-- Otherwise the pieces of each line that begin like a name are equi-joined to the dictionary.
+- Otherwise the pieces of each line that begin like a name are equi-joined to the dictionary, and
+  Spark SQL rewrites the line from the entries that were found.
 """
 
-import re
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import cache, cached_property, reduce
-from itertools import repeat
+from collections.abc import Callable, Iterator, Sequence
+from functools import cached_property, reduce
 from typing import NamedTuple
 
-import ahocorasick
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from ahocorasick import Automaton
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hostlens.plans.joins import fits_broadcast, row_bytes, spread
+from hostlens.plans.joins import fits_broadcast, lookup_join, row_bytes, spread
+from hostlens.plans.name_matching import BatchRewrite, Lines, Matcher, automaton_of
 from hostlens.plans.scratch import materialize
 from hostlens.session import BROADCAST_BYTES, TASK_BYTES, size_limit
 
 _WHOLE_FLEET = ""
-_WORD_CHARACTER = re.compile(r"[\w-]")
 _OPENING_LENGTHS = (6, 4, 3, 2, 1)
 
-# A name in a line, as the automaton reports it: the index of its last character, then the name and its pseudonym.
-Hit = tuple[int, tuple[str, str]]
-
 
 class Pass(NamedTuple):
     """One rewrite of each line that contains ``marker``, given all hits in it.
 
-    With ``whole_words`` only the hits that touch no letter, number, ``_`` or ``-`` count.
+    ``on_batch`` does it for a batch in a worker. ``on_column`` does the same in Spark SQL, from the
+    line and its hits, if any: an array of ``user_name``, ``pseudonym`` and ``start`` in bytes. With
+    ``whole_words`` only the hits that touch no letter, number, ``_`` or ``-`` count.
     """
 
-    rewrite: Callable[[str, Iterable[Hit]], str]
+    on_batch: BatchRewrite
+    on_column: Callable[[Column, Column], Column]
     marker: str = ""
     whole_words: bool = False
 
 
-def _finder(entries: Iterable[Sequence]) -> Callable[[str], Iterable[Hit]]:
-    """A function that finds all occurrences of the entries' names in a line, overlapping ones included."""
-    automaton = ahocorasick.Automaton()
-    for name, value in entries:
-        automaton.add_word(name, (name, value))
-    automaton.make_automaton()
-    return automaton.iter if len(automaton) else lambda line: ()
-
-
-def _stands_alone(line: str, first: int, last: int) -> bool:
-    return not (_WORD_CHARACTER.match(line, last + 1) or (first > 0 and _WORD_CHARACTER.match(line, first - 1)))
-
-
-def _apply_passes(lines: pa.Array | pa.ChunkedArray, finders: Iterable[Callable], passes: Sequence[Pass]) -> pa.Array:
-    """Rewrite each line with the finder that goes with it."""
-    rewritten = []
-    for line, find in zip(lines.to_numpy(zero_copy_only=False), finders):
-        for rewrite, marker, whole_words in passes:
-            if marker in line:
-                hits = find(line)
-                if whole_words:
-                    hits = [(last, item) for last, item in hits if _stands_alone(line, last + 1 - len(item[0]), last)]
-                line = rewrite(line, hits)
-        rewritten.append(line)
-    return pa.array(rewritten, lines.type)
-
-
-def _possible_names(line: str, find_openings: Callable, whole_words: bool) -> list[str]:
-    """The pieces of a line that have the opening and the length of some name."""
-    pieces = set()
-    for last, (opening, lengths) in find_openings(line):
-        first = last + 1 - len(opening)
-        for end in (first + length for length in lengths):
-            if end <= len(line) and (not whole_words or _stands_alone(line, first, end - 1)):
-                pieces.add(line[first:end])
-    return list(pieces)
+def _apply_passes(matcher: Matcher, scopes: pa.Array, lines: pa.Array, passes: Sequence[Pass]) -> pa.Array:
+    for rewrite, _, marker, whole_words in passes:
+        marked = pc.match_substring(lines, marker).fill_null(False)
+        chosen = Lines(lines.filter(marked))
+        rewritten = rewrite(chosen, matcher.find(chosen, scopes.filter(marked), whole_words), matcher)
+        lines = pc.replace_with_mask(lines, marked, rewritten.cast(lines.type))
+    return lines
 
 
 class NameSearch:
     """A dictionary of ``user_name`` and ``pseudonym``, ready to be applied to any number of log tables.
 
     With a ``host`` column each host has its own names; without one they apply to the whole fleet.
-    Names are not empty.
+    Names are not empty. ``in_place`` tells whether rewriting leaves rows in their partitions.
     """
 
     def __init__(self, dictionary: DataFrame):
@@ -96,40 +68,37 @@ class NameSearch:
 
         sizes = self._names.groupBy("_scope").agg(F.sum(row_bytes(self._names.schema)).alias("size"))
         total, largest = sizes.agg(F.sum("size"), F.max("size")).fillna(0).first()
-        self._fits_broadcast = total <= size_limit(self._spark, BROADCAST_BYTES)
+        self.in_place = total <= size_limit(self._spark, BROADCAST_BYTES)
         self._parts_fit_tasks = largest <= self._task_bytes
-        if not self._fits_broadcast:
+        if not self.in_place:
             self._names = materialize(self._names)
 
     def rewrite(self, logs: DataFrame, passes: Sequence[Pass]) -> DataFrame:
         """Apply the passes in turn to the ``line`` of every row, leaving the other columns alone."""
-        if self._fits_broadcast:
+        if self.in_place:
             return self._rewrite_in_place(logs, passes)
         if self._parts_fit_tasks:
             return self._rewrite_in_chunks(logs, passes)
         return reduce(self._rewrite_by_join, passes, logs)
 
     @cached_property
-    def _shared_entries(self) -> Broadcast:
-        entries = {}
-        for scope, name, pseudonym in zip(*self._names.toArrow().to_pydict().values()):
-            entries.setdefault(scope, []).append((name, pseudonym))
-        return self._spark.sparkContext.broadcast(entries)
+    def _shared_matcher(self) -> Broadcast:
+        """Built once, and kept by each worker from task to task."""
+        return self._spark.sparkContext.broadcast(tuple(Matcher.of(self._names.toArrow())))
 
     def _rewrite_in_place(self, logs: DataFrame, passes: Sequence[Pass]) -> DataFrame:
-        entries = self._shared_entries
+        shared = self._shared_matcher
 
         @F.arrow_udf("string")
-        def rewritten(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-            finder_of = cache(lambda scope: _finder(entries.value.get(scope, ())))
-            for scopes, lines in batches:
-                yield _apply_passes(lines, map(finder_of, scopes.to_numpy(zero_copy_only=False)), passes)
+        def rewritten(scopes: pa.Array, lines: pa.Array) -> pa.Array:
+            return _apply_passes(Matcher(*shared.value), scopes, lines, passes)
 
         return logs.withColumn("line", rewritten(self._scope, "line"))
 
     def _rewrite_in_chunks(self, logs: DataFrame, passes: Sequence[Pass]) -> DataFrame:
-        rows, columns = self._identified(logs), logs.columns
-        n_chunks = F.ceil(F.sum(row_bytes(logs.schema)) / self._task_bytes)
+        # A stored id tells equal lines apart, so that they too are spread over the chunks.
+        rows = materialize(logs.withColumns({"_scope": self._scope, "_row": F.monotonically_increasing_id()}))
+        columns, n_chunks = logs.columns, F.ceil(F.sum(row_bytes(logs.schema)) / self._task_bytes)
         chunking = materialize(rows.groupBy("_scope").agg(n_chunks.alias("_chunks")))
         own_chunk = F.pmod(F.xxhash64("_row"), F.col("_chunks")).alias("_chunk")
         every_chunk = F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1)).alias("_chunk")
@@ -137,8 +106,9 @@ class NameSearch:
         names = spread(self._names.join(chunking, "_scope"), "user_name").select(*self._names.columns, every_chunk)
 
         def rewrite_chunk(chunk: pa.Table, entries: pa.Table) -> pa.Table:
-            finder = _finder(zip(entries["user_name"].to_pylist(), entries["pseudonym"].to_pylist()))
-            rewritten = _apply_passes(chunk["line"], repeat(finder), passes)
+            matcher = Matcher.of(entries)
+            parts = [_apply_passes(matcher, part["_scope"], part["line"], passes) for part in chunk.to_batches(10_000)]
+            rewritten = pa.chunked_array(parts, chunk["line"].type)
             return chunk.select(columns).set_column(columns.index("line"), "line", rewritten)
 
         return (
@@ -149,42 +119,53 @@ class NameSearch:
 
     @cached_property
     def _shared_openings(self) -> Broadcast:
-        """How names begin, in as many characters as can be broadcast, with the lengths of the names that do so.
+        """How names begin, in as many bytes as can be broadcast, with the lengths of the names that do so.
 
-        At the least it is one character, so the table is then no larger than the alphabet.
+        At the least it is one byte, so the table then has at most 256 rows.
         """
+        name = F.col("user_name").cast("binary")
         for length in _OPENING_LENGTHS:
-            openings = self._names.groupBy(F.substring("user_name", 1, length).alias("opening")).agg(
-                F.collect_set(F.length("user_name")).alias("lengths")
+            openings = self._names.groupBy(F.substring(name, 1, length).alias("opening")).agg(
+                F.collect_set(F.length(name)).alias("lengths")
             )
             if fits_broadcast(openings):
                 break
-        return self._spark.sparkContext.broadcast(list(zip(*openings.toArrow().to_pydict().values())))
+        table = openings.toArrow()
+        shared = automaton_of(table["opening"].to_pylist()), table.combine_chunks()
+        return self._spark.sparkContext.broadcast(shared)
 
     def _rewrite_by_join(self, logs: DataFrame, one_pass: Pass) -> DataFrame:
-        rows, openings = self._identified(logs), self._shared_openings
-
-        @F.arrow_udf("array<string>")
-        def possible_names(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            find = _finder(openings.value)
-            for lines in batches:
-                pieces = [_possible_names(line, find, one_pass.whole_words) for line in lines.to_pylist()]
-                yield pa.array(pieces, pa.list_(pa.string()))
-
-        @F.arrow_udf("string")
-        def rewritten(lines: pa.Array, entries: pa.Array) -> pa.Array:
-            return _apply_passes(lines, (_finder(own or ()) for own in entries.to_pylist()), [one_pass])
-
-        # A line's own entries are a dictionary small enough to travel with it.
+        shared, whole_words = self._shared_openings, one_pass.whole_words
+
+        @F.arrow_udf("array<struct<start: bigint, size: bigint>>")
+        def possible_names(batch: pa.Array) -> pa.Array:
+            return _possible_names(Lines(batch), *shared.value, whole_words)
+
+        # Equal lines of a scope have equal hits, so they share a digest and are looked up as one.
+        digest = F.unhex(F.sha2(F.concat_ws("\n", self._scope, "line"), 256)).alias("_digest")
+        piece = F.substr(F.col("line").cast("binary"), F.col("start") + 1, F.col("size")).cast("string")
+        pieces = (
+            logs.where(F.col("line").contains(one_pass.marker))
+            .select(digest, self._scope.alias("_scope"), "line")
+            .select("*", F.inline(possible_names("line")))
+            .select("_digest", "_scope", "start", piece.alias("user_name"))
+        )
         found = (
-            rows.where(F.col("line").contains(one_pass.marker))
-            .select("_row", "_scope", F.explode(possible_names("line")).alias("user_name"))
-            .join(self._names, ["_scope", "user_name"])
-            .groupBy("_row")
-            .agg(F.collect_list(F.array("user_name", "pseudonym")).alias("_entries"))
+            lookup_join(materialize(pieces.distinct()), self._names, ["_scope", "user_name"])
+            .groupBy("_digest")
+            .agg(F.collect_list(F.struct("user_name", "pseudonym", "start")).alias("_hits"))
         )
-        return rows.join(found, "_row", "left").withColumn("line", rewritten("line", "_entries")).select(*logs.columns)
-
-    def _identified(self, logs: DataFrame) -> DataFrame:
-        """The rows with their scope and a stored id, which tells equal lines apart."""
-        return materialize(logs.withColumns({"_scope": self._scope, "_row": F.monotonically_increasing_id()}))
+        with_hits = lookup_join(logs.select("*", digest), materialize(found), ["_digest"], "left")
+        return with_hits.withColumn("line", one_pass.on_column(F.col("line"), F.col("_hits"))).select(*logs.columns)
+
+
+def _possible_names(lines: Lines, automaton: Automaton, openings: pa.Table, whole_words: bool) -> pa.Array:
+    """For each line, the byte spans that have the opening and the length of some name."""
+    ends, numbers = lines.search(automaton)
+    lengths = openings["lengths"].combine_chunks().take(numbers)
+    origins = ends - pc.binary_length(openings["opening"]).to_numpy()[numbers]
+    starts = origins[lengths.value_parent_indices().to_numpy()]
+    hits = lines.hits(starts, starts + lengths.flatten().to_numpy(), starts, whole_words)
+    hits = hits.take(np.argsort(hits.rows))
+    spans = [hits.starts - lines.offsets[hits.rows], hits.ends - hits.starts]
+    return lines.per_line(hits.rows, pa.StructArray.from_arrays(spans, ["start", "size"]))
