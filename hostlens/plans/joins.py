@@ -1,5 +1,6 @@
 """Joins and row expansion that tolerate hot keys."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -48,26 +49,27 @@ class Lookup:
     A table within the broadcast limit is broadcast. Otherwise each key with more rows than one
     task should take is salted into as many parts as it needs, and only those keys are replicated
     in the table. The choice is made once, so a loop can reuse it for successive versions of the table.
-    ``task_rows`` replaces the session's limit, for a table whose rows are large.
+    For a table whose rows are large, give a ``task_rows`` below the session's; it is then never broadcast.
     """
 
     def __init__(self, rows: DataFrame, table: DataFrame, keys: Sequence[str], task_rows: int | None = None):
         self._rows = rows
         self._keys = list(keys)
         self._task_rows = task_rows or size_limit(rows.sparkSession, TASK_ROWS)
-        self._hot_keys = None if fits_broadcast(table) else self._find_hot_keys()
+        self._hot_keys = None if task_rows is None and fits_broadcast(table) else self._find_hot_keys()
 
     def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
         """The rows joined to ``table``: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
         if self._hot_keys is None:
             return self._rows.join(F.broadcast(table), self._keys, how)
         parts = F.coalesce("_parts", F.lit(1))
-        # A salt computed from the row sends it to the same place again when a lost task is rerun.
-        # Floating-point columns are left out, since a recomputed sum may differ in its last digits.
-        exact = [name for name, kind in self._rows.dtypes if "double" not in kind and "float" not in kind]
-        salted = self._salted(self._rows, F.pmod(F.xxhash64(*exact), parts))
+        # A salt computed from the row and its partition parts equal rows, and is the same when a lost task is rerun.
+        # Floating-point columns are left out, since a recomputed sum may differ in its last digits, and so are maps.
+        exact = [name for name, kind in self._rows.dtypes if not re.search("double|float|map<|variant", kind)]
+        rows = self._rows.withColumn("_origin", F.spark_partition_id())
+        salted = self._salted(rows, F.pmod(F.xxhash64("_origin", *exact), parts))
         replicated = self._salted(table, F.explode(F.sequence(F.lit(0), parts - 1)))
-        return salted.join(replicated, [*self._keys, "_salt"], how).drop("_salt")
+        return salted.join(replicated, [*self._keys, "_salt"], how).drop("_salt", "_origin")
 
     def _find_hot_keys(self) -> DataFrame:
         parts = F.ceil(F.count("*") / self._task_rows)
