@@ -13,7 +13,10 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,10 +28,11 @@ def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``rows`` as a new Parquet table, by default in the shared folder, and return that table.
 
     Later steps recover from the table when an executor is lost, so Spark is told to release the
-    shuffle files that led to it at once instead of at some later garbage collection.
+    shuffle files that led to it at once instead of at some later garbage collection. Python workers
+    get the texts in small batches, since each holds several times its batch in memory.
     """
     spark = rows.sparkSession
     path = path or scratch_path(spark, "corpus")
-    with overridden(spark, _RELEASE_SHUFFLES):
+    with overridden(spark, _WHILE_STORING):
         rows.select("*").write.parquet(path)
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
