@@ -22,7 +22,7 @@ from hostlens.sources.tables import small_table
 
 DEFAULT_CANDIDATES = tuple(AlsSettings(rank=rank, reg=reg) for rank in (5, 10) for reg in (0.01, 0.1, 1.0))
 
-_SETTINGS_SCHEMA = "rank int, iterations int, reg double, seed bigint, confidence double"
+_SETTINGS_SCHEMA = "rank int, iterations int, reg double, seed bigint, solver string"
 
 
 def fit_and_score(

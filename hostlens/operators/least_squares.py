@@ -22,11 +22,11 @@ DEFAULT_REG = 0.01
 SOLUTION_COLUMNS = "features array<double>, n_ratings bigint, squared_error double"
 
 
-def solve_vectors(terms: DataFrame, key: str, rank: int, reg: float, background: np.ndarray | float = 0.0) -> DataFrame:
+def solve_vectors(terms: DataFrame, key: str, rank: int, reg: float) -> DataFrame:
     """For each ``key``, the vector whose dot products with the rows' ``features`` best fit their ``mean_rating``.
 
-    ``terms`` are ``pair_summaries`` rows with a ``weight`` each. The penalty is ``reg`` per rating,
-    and ``background`` is added to every system's matrix. The result has ``key`` and the ``SOLUTION_COLUMNS``.
+    ``terms`` are ``pair_summaries`` rows, and the penalty is ``reg`` per rating. The result has ``key``
+    and the ``SOLUTION_COLUMNS``.
     """
     moments = ", ".join(f"sum(weight * mean_rating * x{i})" for i in range(rank))
     systems = (
@@ -42,7 +42,7 @@ def solve_vectors(terms: DataFrame, key: str, rank: int, reg: float, background:
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            a, b = _symmetric(as_matrix(batch["gram"]), rank) + background, as_matrix(batch["moments"])
+            a, b = _symmetric(as_matrix(batch["gram"]), rank), as_matrix(batch["moments"])
             penalty = reg * batch["n_ratings"].to_numpy()[:, None, None] * np.eye(rank)
             x = np.linalg.solve(a + penalty, b[:, :, None])[:, :, 0]
             error = batch["squares"].to_numpy() - 2 * np.einsum("ni,ni->n", x, b) + np.einsum("ni,nij,nj->n", x, a, x)
@@ -55,7 +55,8 @@ def solve_vectors(terms: DataFrame, key: str, rank: int, reg: float, background:
 
 
 def _with_entries(vectors: DataFrame, rank: int) -> DataFrame:
-    return vectors.selectExpr("*", *(f"double(features[{i}]) AS x{i}" for i in range(rank)))
+    entries = (f"double(features[{i}]) AS x{i}" for i in range(rank))
+    return vectors.selectExpr("*", "double(n_ratings) AS weight", *entries)
 
 
 def _gram_sums(rank: int) -> Column:
@@ -72,18 +73,12 @@ def _symmetric(triangles: np.ndarray, rank: int) -> np.ndarray:
 
 
 class Alternation:
-    """The two half-steps of alternating least squares over the ratings of the given ``products``.
+    """The two half-steps of alternating least squares over the ratings of the given ``products``."""
 
-    With ``confidence`` the ratings are implicit feedback, as in Hu, Koren and Volinsky (2008): every
-    pair should score 0, except the rated ones, which should score 1 and weigh more the higher their rating.
-    """
-
-    def __init__(
-        self, ratings: DataFrame, products: DataFrame, rank: int, reg: float, confidence: float | None = None
-    ):
-        self._rank, self._reg, self._is_implicit = rank, reg, confidence is not None
+    def __init__(self, ratings: DataFrame, products: DataFrame, rank: int, reg: float):
+        self._rank, self._reg = rank, reg
         vectors = products.select("product_id", "features")
-        terms = lookup_join(_terms(ratings, confidence), vectors, ["product_id"], "left_semi")
+        terms = lookup_join(pair_summaries(ratings), vectors, ["product_id"], "left_semi")
         # Ranges keep each user's pairs together, for few partial sums, yet still split a very active user.
         self._terms = materialize(terms.repartitionByRange("user_id", "product_id"))
         self._lookups = {}
@@ -97,27 +92,14 @@ class Alternation:
         return self._solve("product_id", "user_id", users)
 
     def _solve(self, key: str, fixed_key: str, fixed: DataFrame) -> DataFrame:
-        vectors, background = fixed.select(fixed_key, "features"), 0.0
+        vectors = fixed.select(fixed_key, "features")
         if fixed_key not in self._lookups:
             self._lookups[fixed_key] = Lookup(self._terms, vectors, [fixed_key])
-        if self._is_implicit:
-            vectors = materialize(vectors)
-            everyone = _with_entries(vectors.withColumn("weight", F.lit(1.0)), self._rank)
-            background = _symmetric(np.array(everyone.agg(_gram_sums(self._rank)).first()), self._rank)
-        return solve_vectors(self._lookups[fixed_key].join(vectors), key, self._rank, self._reg, background)
-
-
-def _terms(ratings: DataFrame, confidence: float | None = None) -> DataFrame:
-    pairs = pair_summaries(ratings)
-    if confidence is None:
-        return pairs.withColumn("weight", F.col("n_ratings").cast("double"))
-    # The background pulls every pair to 0 with weight 1. Together with this term, a rated pair is pulled to 1.
-    weight = confidence * F.col("n_ratings") * F.col("mean_rating")
-    return pairs.where(weight > 0).withColumns({"weight": weight, "mean_rating": 1 + 1 / weight})
+        return solve_vectors(self._lookups[fixed_key].join(vectors), key, self._rank, self._reg)
 
 
 def fold_in_users(ratings: DataFrame, model: FactorModel, reg: float = DEFAULT_REG) -> DataFrame:
     """Vectors for the users that the model lacks, fitted to their ratings of the products that it knows."""
     strangers = lookup_join(ratings, model.users.select("user_id"), ["user_id"], "left_anti")
-    terms = lookup_join(_terms(strangers), model.products, ["product_id"])
+    terms = lookup_join(pair_summaries(strangers), model.products, ["product_id"])
     return solve_vectors(terms, "user_id", model.rank, reg).drop("squared_error")

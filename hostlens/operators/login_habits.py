@@ -1,39 +1,75 @@
 """Find logins on hosts that don't suit their user."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hostlens.operators.scoring import predict_ratings
-from hostlens.operators.training import AlsSettings, train_als
-from hostlens.plans.joins import summary_join
+from hostlens.plans.joins import lookup_join, summary_join
+from hostlens.plans.ranking import top_k
 from hostlens.plans.scratch import materialize
 
-# A low rank and a firm penalty keep the model from learning single logins by heart.
-HABIT_MODEL = AlsSettings(rank=8, reg=1.0, confidence=10.0)
+_LOGIN = ["host", "user_name"]
 
 
-def unusual_logins(session_counts: DataFrame, share: float = 0.01, settings: AlsSettings = HABIT_MODEL) -> DataFrame:
-    """Score every row of ``sessions_per_user`` and flag as ``unusual`` the ``share`` of them that fit worst.
+def unusual_logins(session_counts: DataFrame, min_surprise: float = 1.0, habits: int = 3, peers: int = 8) -> DataFrame:
+    """Score every row of ``sessions_per_user`` by where the user's colleagues log in, and flag the ``unusual`` ones.
 
-    Implicit-feedback ALS learns which hosts the same people use. ``affinity``, from 0 to 1, is how
-    well it expects the host to suit the user. ``surprise`` is the lack of affinity times the share
-    of the user's sessions that were elsewhere, so nobody is flagged on their only host.
+    A user is a regular of the ``habits`` hosts that they use most. For one login, their colleagues
+    are the other regulars of the hosts that they use more, and, with less weight, of the ``peers``
+    most closely related to each of those. ``colleagues_seen`` is how many of them log in to this host
+    too, and ``colleagues_expected`` how many would if they were like anybody else. The user is left
+    out of both, so a login never vouches for itself, and nothing is random.
+
+    ``surprise`` is the base-2 logarithm of expected over seen, each plus one. It must reach
+    ``min_surprise``, so a fleet in which everyone keeps to their team's hosts has no flags, and
+    neither have a user's main host, a gateway that all use or a host that little is known about.
     """
-    n_sessions = F.col("n_sessions")
-    feedback = materialize(session_counts).withColumns(
-        {"user_id": F.xxhash64("user_name"), "product_id": F.xxhash64("host"), "rating": F.log1p(n_sessions)}
+    counts = materialize(session_counts.select(*_LOGIN, "n_sessions"))
+    favourites = top_k(counts, ["user_name"], [F.desc("n_sessions"), "host"], habits, "place")
+    regulars = materialize(favourites.drop("place").toDF("habit", "user_name", "habit_sessions"))
+    visits = summary_join(counts, regulars, ["user_name"])
+    together = materialize(visits.groupBy("habit", "host").agg(F.count("*").alias("n_together")))
+    popularity = materialize(counts.groupBy("host").agg(F.count("*").alias("n_users")))
+
+    side_visits = visits.where(F.col("habit_sessions") > F.col("n_sessions"))
+    circles = (
+        lookup_join(side_visits, materialize(_related_hosts(together, popularity, peers)), ["habit"])
+        .where(F.col("peer") != F.col("host"))
+        .groupBy(*_LOGIN, F.col("peer").alias("habit"), "n_regulars")
+        .agg(F.max("weight").alias("weight"))
+        .join(regulars, ["user_name", "habit"], "left")
     )
-    totals = feedback.groupBy("user_name").agg(F.sum(n_sessions).alias("user_sessions"))
-    affinity = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(1.0))
-    scored = materialize(
-        summary_join(predict_ratings(feedback, train_als(feedback, settings)), totals, ["user_name"]).select(
-            "host",
-            "user_name",
-            n_sessions,
-            "user_sessions",
-            affinity.alias("affinity"),
-            ((1 - affinity) * (1 - n_sessions / F.col("user_sessions"))).alias("surprise"),
+    own = F.col("habit_sessions").isNotNull().cast("int")
+    evidence = (
+        lookup_join(circles, together, ["habit", "host"], "left")
+        .groupBy(*_LOGIN)
+        .agg(
+            F.sum(F.col("weight") * (F.col("n_together") - own)).alias("colleagues_seen"),
+            F.sum(F.col("weight") * (F.col("n_regulars") - own)).alias("colleagues"),
         )
     )
-    threshold = scored.agg(F.percentile_approx("surprise", 1 - share)).first()[0] or 0.0
-    return scored.withColumn("unusual", (F.col("surprise") > 0) & (F.col("surprise") >= threshold))
+    other_users = max(regulars.select("user_name").distinct().count() - 1, 1)
+    return (
+        lookup_join(counts, popularity, ["host"])
+        .join(evidence, _LOGIN, "left")
+        .fillna(0)
+        .withColumn("colleagues_expected", F.col("colleagues") * (F.col("n_users") - 1) / other_users)
+        .withColumn("surprise", F.log2((F.col("colleagues_expected") + 1) / (F.col("colleagues_seen") + 1)))
+        .withColumn("unusual", F.col("surprise") >= min_surprise)
+        .drop("n_users", "colleagues")
+    )
+
+
+def _related_hosts(together: DataFrame, popularity: DataFrame, peers: int) -> DataFrame:
+    """Each ``habit`` with itself and the hosts whose users are most often its regulars, the closest at weight 1.
+
+    One shared user is discounted, so that nobody alone can make two hosts related.
+    """
+    is_same = F.col("habit") == F.col("host")
+    shared = together.where(~is_same & (F.col("n_together") > 1)).join(popularity, "host")
+    shares = shared.withColumn("share", (F.col("n_together") - 1) / F.col("n_users"))
+    closest = top_k(shares, ["habit"], [F.desc("share"), "host"], peers, "place").select(
+        "habit", F.col("host").alias("peer"), F.col("share") / F.max("share").over(Window.partitionBy("habit"))
+    )
+    sizes = together.where(is_same).select(F.col("host").alias("peer"), F.col("n_together").alias("n_regulars"))
+    themselves = sizes.select(F.col("peer").alias("habit"), "peer", F.lit(1.0).alias("weight"))
+    return themselves.union(closest).join(sizes, "peer")

@@ -1,7 +1,9 @@
 """Train factor models by alternating least squares."""
 
 import math
+import warnings
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hostlens.operators.least_squares import DEFAULT_REG, Alternation
 from hostlens.operators.ratings import PAIR, complete_ratings
+from hostlens.plans.joins import lookup_join
 from hostlens.plans.ranking import number_rows
 from hostlens.plans.scratch import enable_checkpoints, materialize
 from hostlens.session import TASK_ROWS, size_limit
@@ -16,33 +19,38 @@ from hostlens.sources.models import FactorModel
 
 _INT32 = range(-(2**31), 2**31)
 _RATINGS_PER_BLOCK_PAIR = 20_000
+_RATINGS_PER_BLOCK = 5_000_000
+
+SOLVERS = ("blocks", "sums")
 
 
 @dataclass(frozen=True)
 class AlsSettings:
     """The size of a model and how it is fitted. ``reg`` is the penalty per rating.
 
-    With ``confidence`` the ratings are implicit feedback: that number times a rating is how sure it
-    is that the pair fits.
+    The ``solver`` is never chosen by the data, because the two start from different vectors and so
+    give different models. ``blocks`` is Spark's ALS, which holds all ratings of a user or product in
+    one task. ``sums`` adds up the same normal equations before the shuffle; it is slower, but copes
+    with a product or user that has a large share of all ratings.
     """
 
     rank: int = 10
     iterations: int = 10
     reg: float = DEFAULT_REG
     seed: int = 42
-    confidence: float | None = None
+    solver: Literal["blocks", "sums"] = "blocks"
 
     def __post_init__(self):
         if self.rank < 1 or self.iterations < 1 or self.reg <= 0:
             raise ValueError(f"rank, iterations and reg must be positive: {self}")
+        if self.solver not in SOLVERS:
+            raise ValueError(f"the solver must be one of {SOLVERS}")
 
 
 class TrainingSet:
     """The complete rows of a rating table, prepared once for any number of fits.
 
-    Spark's ALS takes only 32-bit ids, so wider ones are numbered densely for it. It also deals users
-    and products into blocks by id and holds each block in one task. If a hot key or a pattern in the
-    ids would overfill a block, the same least-squares steps are run as aggregations instead.
+    Spark's ALS takes only 32-bit ids, so wider ones are numbered densely for it.
     """
 
     def __init__(self, ratings: DataFrame):
@@ -53,19 +61,22 @@ class TrainingSet:
             F.count("*"), F.avg("rating"), F.bool_or(~fits_32_bits)
         ).first()
         # The count depends on the data alone, so a seed gives the same model on any cluster.
-        self._n_blocks = math.ceil(max(math.sqrt(self.size / _RATINGS_PER_BLOCK_PAIR), self.size / self._task_rows))
+        self._n_blocks = math.ceil(max(math.sqrt(self.size / _RATINGS_PER_BLOCK_PAIR), self.size / _RATINGS_PER_BLOCK))
+        self._codes = self._number_ids() if has_wide_ids else {}
+        self._encoded = self._ratings
+        for key, codes in self._codes.items():
+            self._encoded = lookup_join(self._encoded, codes, [key]).withColumn(key, F.col("code")).drop("code")
         self._is_skewed = self.size > self._task_rows and any(map(self._overfills_a_block, PAIR))
-        self._codes = self._number_ids() if has_wide_ids and not self._is_skewed else {}
 
     def fit(self, settings: AlsSettings = AlsSettings()) -> FactorModel:
         """Learn a model. Repeated ratings count each time."""
         if self.size == 0:
             no_vectors = F.lit(None).cast("array<float>").alias("features")
             return FactorModel(*(self._ratings.select(key, no_vectors) for key in PAIR), settings.rank)
-        return self._fit_by_aggregation(settings) if self._is_skewed else self._fit_in_blocks(settings)
+        return self._fit_by_aggregation(settings) if settings.solver == "sums" else self._fit_in_blocks(settings)
 
     def _overfills_a_block(self, key: str) -> bool:
-        blocks = self._ratings.groupBy(F.pmod(key, F.lit(self._n_blocks))).count()
+        blocks = self._encoded.groupBy(F.pmod(key, F.lit(self._n_blocks))).count()
         return blocks.agg(F.max("count")).first()[0] > self.size / self._n_blocks + self._task_rows
 
     def _number_ids(self) -> dict[str, DataFrame]:
@@ -75,22 +86,19 @@ class TrainingSet:
         return {key: codes.where(F.col("side") == key).select(F.col("wide_id").alias(key), "code") for key in PAIR}
 
     def _fit_in_blocks(self, settings: AlsSettings) -> FactorModel:
-        encoded = self._ratings
-        for key, codes in self._codes.items():
-            encoded = encoded.join(codes, key).withColumn(key, F.col("code")).drop("code")
-        enable_checkpoints(encoded.sparkSession)
+        if self._is_skewed:
+            warnings.warn("some users or products overfill their block; consider the solver 'sums'", stacklevel=2)
+        enable_checkpoints(self._encoded.sparkSession)
         fitted = ALS(
             rank=settings.rank,
             maxIter=settings.iterations,
             regParam=settings.reg,
             seed=settings.seed,
-            implicitPrefs=settings.confidence is not None,
-            alpha=settings.confidence or 0.0,
             numUserBlocks=self._n_blocks,
             numItemBlocks=self._n_blocks,
             userCol="user_id",
             itemCol="product_id",
-        ).fit(encoded)
+        ).fit(self._encoded)
         users, products = self._decoded("user_id", fitted.userFactors), self._decoded("product_id", fitted.itemFactors)
         return FactorModel(users, products, settings.rank)
 
@@ -104,7 +112,7 @@ class TrainingSet:
         # A shared first entry lets the first step find each user's mean, which speeds up all later ones.
         start = F.array(F.lit(1.0), *(entry / settings.rank for entry in noise))
         products = materialize(self._ratings.select("product_id").distinct().withColumn("features", start))
-        steps = Alternation(self._ratings, products, settings.rank, settings.reg, settings.confidence)
+        steps = Alternation(self._ratings, products, settings.rank, settings.reg)
         for _ in range(settings.iterations):
             users = steps.solve_users(products)
             products = materialize(steps.solve_products(users))

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from hostlens.jobs import modelling
 from hostlens.operators.ratings import complete_ratings, rating_pairs
+from hostlens.operators.recommend import top_products_per_user
 from hostlens.operators.scoring import join_predictions, mean_squared_error, predict_ratings
 from hostlens.operators.training import AlsSettings, train_als
 from hostlens.queries import ratings as rating_reports
 from hostlens.queries import training as training_reports
+from hostlens.session import TASK_ROWS, overridden
 from hostlens.sources.models import FactorModel
 from hostlens.sources.rating_files import InvalidRatingError, read_ratings
 from hostlens.sources.stored import SnapshotTable
@@ -96,9 +98,18 @@ def test_ids_may_need_all_64_bits(history):
     assert wide_fit.mse_per_rating == pytest.approx(narrow_fit.mse_per_rating, rel=0.2)
 
 
+def test_hot_keys_bring_a_warning_but_never_another_model(history):
+    history = history.union(history.withColumn("product_id", F.lit(7)))
+    usual = train_als(history, AlsSettings(iterations=4))
+    with overridden(history.sparkSession, {TASK_ROWS: 50}), pytest.warns(UserWarning, match="solver 'sums'"):
+        cramped = train_als(history, AlsSettings(iterations=4))
+    for use in (lambda model: predict_ratings(history, model), lambda model: top_products_per_user(model, history)):
+        assert rows(use(cramped)) == rows(use(usual))
+
+
 @pytest.mark.usefixtures("nothing_fits")
-def test_training_with_hot_keys_fits_as_well(history):
-    model, rated = train_als(history, AlsSettings(iterations=4)), triples(history)
+def test_the_solver_for_hot_keys_fits_as_well(history):
+    model, rated = train_als(history, AlsSettings(iterations=4, solver="sums")), triples(history)
     error = error_of(rated, vectors(model.users), vectors(model.products))
     assert error < np.var([rating for _, _, rating in rated]) / 3
 
