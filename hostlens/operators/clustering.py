@@ -1,30 +1,30 @@
 """Group hosts by what runs on them, so that a host that behaves unlike its peers stands out."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hostlens.functions.syslog import process_name
 from hostlens.plans.joins import summary_join
+from hostlens.plans.ranking import number_rows
 from hostlens.plans.scratch import materialize
 from hostlens.session import in_parallel
 
-_HASHED_DIMENSIONS = 1_024
-
 
 def host_clusters(logs: DataFrame, k: int = 8, restarts: int = 4, seed: int = 42) -> DataFrame:
     """Split the hosts into at most ``k`` clusters by each process's share of their lines.
 
-    Damaged lines make the number of process names unbounded, so k-means sees the profiles hashed
-    into a fixed width, and the best of several starts is kept. ``distance``, from a host's profile
-    to its cluster's mean, is exact over all processes.
+    Damaged lines make for many process names, so k-means sees the profiles as sparse vectors with a
+    dimension for each, and the best of several starts is kept. ``distance`` is from a host's profile
+    to its cluster's mean.
     """
     counts = logs.groupBy("host", process_name(F.col("line")).alias("process")).agg(F.count("*").alias("n"))
     totals = counts.groupBy("host").agg(F.sum("n").alias("n_lines"))
     profiles = materialize(summary_join(counts, totals, ["host"]).withColumn("share", F.col("n") / F.col("n_lines")))
 
-    vectors = materialize(_hashed(profiles))
+    vectors = materialize(_as_vectors(profiles))
     if vectors.isEmpty():
         return _with_distances(vectors.select("host", "n_lines", F.lit(0).alias("cluster_id")), profiles)
     # Unlike the block solver, the row solver copes with fewer than k distinct profiles.
@@ -34,18 +34,22 @@ def host_clusters(logs: DataFrame, k: int = 8, restarts: int = 4, seed: int = 42
     return _with_distances(materialize(best.transform(vectors).drop("features")), profiles)
 
 
-def _hashed(profiles: DataFrame) -> DataFrame:
-    slots = profiles.groupBy("host", "n_lines", F.pmod(F.hash("process"), F.lit(_HASHED_DIMENSIONS)).alias("slot")).agg(
-        F.sum("share").alias("share")
-    )
-    dense = F.transform(
-        F.sequence(F.lit(0), F.lit(_HASHED_DIMENSIONS - 1)),
-        lambda slot: F.coalesce(F.try_element_at("shares", slot), F.lit(0.0)),
+def _as_vectors(profiles: DataFrame) -> DataFrame:
+    """Each host's shares as sparse ``features``. Spark SQL can make such a vector only by parsing its JSON form."""
+    names = profiles.select("process", F.lit(0).alias("fleet")).distinct()
+    vocabulary = number_rows(names, ["fleet"], ["process"], "index")
+    sparse = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(vocabulary.count()).alias("size"),
+        F.col("entries.index").alias("indices"),
+        F.col("entries.share").alias("values"),
     )
+    parsed = F.from_json(F.to_json(F.struct(sparse.alias("vector"))), StructType().add("vector", VectorUDT()))
     return (
-        slots.groupBy("host", "n_lines")
-        .agg(F.map_from_entries(F.collect_list(F.struct("slot", "share"))).alias("shares"))
-        .select("host", "n_lines", array_to_vector(dense).alias("features"))
+        profiles.join(vocabulary, "process")
+        .groupBy("host", "n_lines")
+        .agg(F.sort_array(F.collect_list(F.struct("index", "share"))).alias("entries"))
+        .select("host", "n_lines", parsed["vector"].alias("features"))
     )
 
 

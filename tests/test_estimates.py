@@ -10,13 +10,10 @@ import pytest
 
 from hostlens.operators import sketches
 from hostlens.operators.clustering import host_clusters
-from hostlens.operators.login_habits import unusual_logins
 from hostlens.operators.recommend import approx_similar_users
 from hostlens.operators.templates import mine_log_templates
-from hostlens.operators.training import AlsSettings
-from hostlens.queries import hosts
+from hostlens.queries import hosts, sessions
 from hostlens.queries.common_sql import PROCESS, TIMED_LINES
-from hostlens.session import TASK_ROWS, overridden
 from hostlens.sources.tables import small_table
 from tests.support import make_logs, rows, run_sql, sample_dir
 from tests.two_hosts import login
@@ -86,6 +83,13 @@ def test_host_clusters_are_tight_and_their_distances_exact(spark):
     assert (clusters.distance**2).sum() < 0.35 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
 
 
+def test_hosts_with_thousands_of_different_processes_are_kept_apart(spark):
+    kinds = {kind: [f"{kind}{number}: up" for number in range(3_000)] for kind in "xy"}
+    logs = make_logs(spark, {f"{kind}{number}": lines[number:] for kind, lines in kinds.items() for number in range(3)})
+    clusters = [cluster for _, cluster in rows(host_clusters(logs, k=2), "host", "cluster_id")]
+    assert clusters in ([0, 0, 0, 1, 1, 1], [1, 1, 1, 0, 0, 0])
+
+
 def test_fewer_kinds_of_host_than_clusters(spark):
     logs = make_logs(spark, {"a": ["x: 1", "y: 1"], "b": ["x: 1", "y: 1"] * 2, "c": [""]})
     a, b, c = sorted(host_clusters(logs).collect())
@@ -121,19 +125,21 @@ def test_templates_account_for_every_line(spark, awkward_dir):
     assert rows(counted) == sorted(run_sql("SELECT host, count(*) FROM host_logs GROUP BY host", awkward_dir)[1])
 
 
-@pytest.mark.parametrize("task_rows", [10**6, 100], ids=["balanced", "hot host"])
-def test_logins_outside_a_users_team_are_flagged_but_the_shared_gateway_is_not(spark, task_rows):
+@pytest.mark.parametrize(("n_planted", "limits"), [(8, None), (8, "nothing_fits"), (0, None)])
+def test_logins_outside_a_users_team_are_flagged_and_no_others(spark, request, tmp_path, n_planted, limits):
     chance, counts = random.Random(4), []
     for number in range(400):
         user, team = f"u{number}", number % 4
         counts += [(f"team{team}-{host}", user, chance.randint(3, 30)) for host in chance.sample(range(5), 3)]
         counts.append(("gateway", user, 1))
-    planted = {(f"team{(number + 1) % 4}-0", f"u{number}") for number in range(8)}
+    planted = {(f"team{(number + 1) % 4}-0", f"u{number}") for number in range(n_planted)}
     counts += [(*intrusion, 1) for intrusion in planted] + [("attic", "hermit", 1)]
-    table = small_table(spark, counts, "host string, user_name string, n_sessions bigint")
-    settings = AlsSettings(rank=4, iterations=5, reg=1.0, confidence=10.0)
-    with overridden(spark, {TASK_ROWS: task_rows}):
-        scored = unusual_logins(table, share=0.006, settings=settings)
-    flagged = set(rows(scored.where("unusual"), "host", "user_name"))
-    assert scored.count() == len(counts)
-    assert planted <= flagged and len(flagged) <= 11
+    lines = defaultdict(list)
+    for host, user, n_sessions in counts:
+        lines[host] += [login(user)] * n_sessions
+    make_logs(spark, lines).write.parquet(f"{tmp_path}/host_logs.parquet")
+    if limits:
+        request.getfixturevalue(limits)
+    scored = sessions.unusual_logins(spark, str(tmp_path)).collect()
+    assert sorted((row.host, row.user_name, row.n_sessions) for row in scored) == sorted(counts)
+    assert {(row.host, row.user_name) for row in scored if row.unusual} == planted
