@@ -1,6 +1,8 @@
-"""Graph searches as repeated joins. Long chains take a logarithmic number of passes."""
+"""Graph searches as repeated joins. Long chains, one-way or two-way, take a logarithmic number of passes."""
 
-from pyspark.sql import DataFrame
+import itertools
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostlens.plans.joins import summary_join
@@ -22,8 +24,8 @@ def shortest_paths(links: DataFrame, goal: str) -> DataFrame:
     )
     edges = links.withColumn("length", F.lit(1).cast("long"))
     progress = None
-    while True:
-        edges = materialize(_shorten(edges, goal))
+    for number in itertools.count(1):
+        edges = materialize(_shorten(edges, goal, number))
         reached = edges.where(F.col("target") == goal)
         # A pass can only add nodes or lower their distances, so equal totals mean that nothing changed.
         before, progress = progress, reached.agg(F.count("*"), F.sum("length")).first()
@@ -37,22 +39,36 @@ def shortest_paths(links: DataFrame, goal: str) -> DataFrame:
     return first_steps.groupBy(F.col("source").alias("node")).agg(F.min(way).alias("way")).select("node", "way.*")
 
 
-def _shorten(edges: DataFrame, goal: str) -> DataFrame:
-    """One Bellman-Ford pass that also jumps over every node with a single way out.
+def _shorten(edges: DataFrame, goal: str, number: int) -> DataFrame:
+    """Pass ``number`` of Bellman-Ford, which also jumps over nodes with few ways out.
 
     An edge to ``goal`` stands for the best distance known so far. Distances to ``goal`` are preserved.
+    One of at most ``number + 1`` is final, so its node gives up its other edges and the table shrinks.
+
+    Nodes with one other way out are all jumped over. Of those with two, as in a two-way chain, a
+    random third are, never two neighbours, so that the edges which lead into a chain don't multiply.
     """
-    to_goal = F.col("target") == goal
+    to_goal, way = F.col("target") == goal, F.struct("target", "length")
     exits = edges.groupBy(F.col("source").alias("via")).agg(
-        (F.count("*") == 1).alias("single_exit"),
-        F.min(F.struct((~to_goal).alias("elsewhere"), "target", "length")).alias("exit"),
+        F.min(F.when(to_goal, way)).alias("known"),
+        F.count_if(~to_goal).alias("n_others"),
+        F.min(F.when(~to_goal, way)).alias("one"),
+        F.max(F.when(~to_goal, way)).alias("other"),
     )
-    kept = F.struct(F.col("via").alias("target"), "length")
-    extended = F.struct("exit.target", (F.col("length") + F.col("exit.length")).alias("length"))
-    single_exit = F.col("single_exit")
-    ways = F.array(F.when(~single_exit, kept), F.when(single_exit | ~F.col("exit.elsewhere"), extended))
+    own, *rivals = (F.xxhash64(node, F.lit(number)) for node in ("via", "one.target", "other.target"))
+    is_open = F.coalesce(F.col("known.length") > number + 1, F.lit(True))
+    jumped = (F.col("n_others") < 2) | (F.col("n_others") == 2) & (own < F.least(*rivals))
+
+    def extended(name: str) -> Column:
+        length = F.col("length") + F.col(name)["length"]
+        return F.struct(F.col(name)["target"].alias("target"), length.alias("length"))
+
+    kept = F.when(is_open & ~jumped, F.struct(F.col("via").alias("target"), "length"))
+    ways = F.array(extended("known"), kept, *(F.when(is_open & jumped, extended(name)) for name in ("one", "other")))
+    final = edges.where(to_goal & (F.col("length") <= number + 1))
+    undecided = edges.where(~to_goal).join(final, "source", "left_anti")
     return (
-        summary_join(edges.where(~to_goal).withColumnRenamed("target", "via"), exits, ["via"])
+        summary_join(undecided.withColumnRenamed("target", "via"), exits, ["via"])
         .select("source", F.inline(F.array_compact(ways)))
         .where((F.col("source") != F.col("target")) & (F.col("length") < _LONGEST_PATH))
         .unionByName(edges.where(to_goal))

@@ -4,13 +4,14 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from hostlens.plans import scratch
+from hostlens.plans import graphs, scratch
 from hostlens.plans.graphs import connected_components, shortest_paths
 from hostlens.plans.joins import fits_broadcast, lookup_join, repeat_rows
 from hostlens.plans.neighbours import where_neighbours, with_even_blocks
@@ -74,6 +75,13 @@ def test_a_lookup_that_cannot_be_broadcast_salts_its_hot_keys(spark, how):
         assert largest_share(joined) < 0.35
 
 
+@pytest.mark.usefixtures("nothing_fits")
+def test_a_lookup_also_parts_rows_that_are_equal_in_every_column(spark):
+    copies = spark.range(20_000, numPartitions=16).select(F.lit(1).cast("long").alias("id"))
+    with overridden(spark, NO_COALESCING):
+        assert largest_share(lookup_join(copies, spark.range(5), ["id"])) < 0.4
+
+
 def test_a_small_lookup_is_broadcast(spark):
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         assert "BroadcastHashJoin" in physical_plan(lookup_join(spark.range(100), spark.range(5), ["id"]))
@@ -152,6 +160,15 @@ def test_shortest_paths_agree_with_breadth_first_search(spark, links):
     assert_same_rows(paths.collect(), filter(None, found.values()))
 
 
+def test_a_two_way_chain_takes_few_passes(spark):
+    chain = ["goal", *(f"c{number}" for number in random.Random(7).sample(range(1_000), 300))]
+    links = small_table(spark, [*zip(chain, chain[1:]), *zip(chain[1:], chain)], "source string, target string")
+    with mock.patch.object(graphs, "_shorten", wraps=graphs._shorten) as one_pass:
+        paths = shortest_paths(links, "goal").collect()
+    assert_same_rows(paths, [(chain[hops], hops, chain[hops - 1]) for hops in range(1, 301)])
+    assert one_pass.call_count <= 16
+
+
 def test_components_agree_with_merging_sets(spark, links):
     groups = defaultdict(set)
     for source, target in links:
