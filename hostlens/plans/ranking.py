@@ -31,22 +31,19 @@ def number_rows(
         .sortWithinPartitions(*keys)
         .withColumns({"_block": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
-    return number_blocks(materialize(blocks), groups, "_block", "_serial", name, start)
+    stored = materialize(blocks)
+    return (
+        stored.join(block_shifts(stored, groups, "_block", "_serial", start), [*groups, "_block"])
+        .withColumn(name, F.col("_serial") + F.col("_shift"))
+        .drop("_block", "_serial", "_shift")
+    )
 
 
-def number_blocks(
-    rows: DataFrame, groups: Sequence[str], block: str, serial: str, name: str, start: int = 0
-) -> DataFrame:
-    """Turn serial numbers that are consecutive within each block into positions within the group.
+def block_shifts(rows: DataFrame, groups: Sequence[str], block: str, serial: str, start: int = 0) -> DataFrame:
+    """For each block of each group, the ``_shift`` from its consecutive serial numbers to positions in the group.
 
-    The running total is taken over one row per block. ``rows`` is read twice and must give the
-    same serial numbers both times.
+    The running total is taken over one row per block.
     """
     sizes = rows.groupBy(*groups, block).agg(F.count("*").alias("_size"), F.min(serial).alias("_first"))
     rows_before = F.sum("_size").over(Window.partitionBy(*groups).orderBy(block)) - F.col("_size")
-    shifts = sizes.select(*groups, block, (rows_before - F.col("_first") + start).alias("_shift"))
-    return (
-        rows.join(shifts, [*groups, block])
-        .withColumn(name, F.col(serial) + F.col("_shift"))
-        .drop(block, serial, "_shift")
-    )
+    return sizes.select(*groups, block, (rows_before - F.col("_first") + start).alias("_shift"))

@@ -33,8 +33,26 @@ def qualified_uris(spark: SparkSession, paths: Iterable[str]) -> list[str]:
 
 def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match a glob pattern; none if the folder doesn't exist."""
+    return _glob(spark, f"{escape_glob(folder)}/{pattern}")
+
+
+def expand_wildcards(spark: SparkSession, patterns: Iterable[str]) -> list[str]:
+    """The files and folders that patterns such as ``/var/log/messages*`` match. Each must match something."""
+    matches = {pattern: _glob(spark, str(pattern)) for pattern in patterns}
+    if unmatched := [pattern for pattern, paths in matches.items() if not paths]:
+        raise ValueError(f"nothing matches {unmatched}")
+    return sorted({path for paths in matches.values() for path in paths})
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, and not a folder, at ``path``."""
+    hadoop_path, configuration = _hadoop(spark)
+    return hadoop_path(path).getFileSystem(configuration).isFile(hadoop_path(path))
+
+
+def _glob(spark: SparkSession, pattern: str) -> list[str]:
     hadoop_path, configuration = _hadoop(spark)
-    glob = hadoop_path(f"{escape_glob(folder)}/{pattern}")
+    glob = hadoop_path(pattern)
     return [status.getPath().toString() for status in glob.getFileSystem(configuration).globStatus(glob) or ()]
 
 

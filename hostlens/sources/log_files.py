@@ -17,7 +17,7 @@ from hostlens.sources.tables import small_table
 LogPaths = text_files.Paths | Mapping[str, text_files.Paths]
 
 # Sorting one host's rows of ``scan_logs`` by these columns gives its files by name, each in line order.
-SCAN_ORDER = ("file_name", *text_files.POSITION)
+SCAN_ORDER = ("file_name", "file_uri", *text_files.POSITION)
 
 
 def label_paths(paths: LogPaths) -> dict[str, list[str]]:
@@ -40,10 +40,11 @@ def scan_logs(spark: SparkSession, paths: LogPaths) -> DataFrame:
 def read_logs(spark: SparkSession, paths: LogPaths) -> DataFrame:
     """The lines of all hosts as ``host``, ``file_name``, ``line_no`` and ``line``, blank lines included.
 
-    ``file_name`` is relative to the host's folder and has no compression suffix.
+    ``file_name`` is relative to the host's folder and has no compression suffix. Two files of a
+    host that would get the same one, such as ``messages.1`` and ``messages.1.gz``, are refused.
     """
     lines = _read_labelled(spark, paths, text_files.scan_lines)
-    return text_files.number_lines(lines, ["host", "file_uri"]).select("host", "file_name", "line_no", "line")
+    return text_files.number_lines(lines, ["host", "file_name"]).select("host", "file_name", "line_no", "line")
 
 
 def list_log_files(spark: SparkSession, paths: LogPaths) -> DataFrame:
@@ -108,9 +109,13 @@ def write_logs(logs: DataFrame, path: str, order: Sequence[str] = ("line_id",),
     A busy host is cut into ranges that are written in parallel. Only the folders of the hosts in
     ``logs`` are replaced, unless ``replace_all`` is set.
     """
+    write_ranges(logs.repartitionByRange("host", *order), path, order, replace_all)
+
+
+def write_ranges(ranges: DataFrame, path: str, order: Sequence[str], replace_all: bool) -> None:
+    """``write_logs`` for lines that are already partitioned into ranges of ``host`` and ``order``."""
     (
-        logs.repartitionByRange("host", *order)
-        .sortWithinPartitions("host", *order)
+        ranges.sortWithinPartitions("host", *order)
         .select("host", "line")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static" if replace_all else "dynamic")

@@ -6,9 +6,10 @@ from os import PathLike
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostlens.plans.ranking import number_blocks
+from hostlens.plans.joins import lookup_join
+from hostlens.plans.ranking import block_shifts
 from hostlens.plans.scratch import materialize
-from hostlens.sources.filesystem import batched_listing, escape_glob
+from hostlens.sources.filesystem import batched_listing, escape_glob, is_file
 
 Paths = str | PathLike | Sequence[str | PathLike]
 
@@ -16,6 +17,9 @@ Paths = str | PathLike | Sequence[str | PathLike]
 POSITION = ("split_start", "serial")
 
 _COMPRESSION_SUFFIXES = (".gz", ".bz2", ".zst", ".lz4", ".snappy", ".deflate")
+_HIDDEN_PREFIXES = (".", "_")
+# Hadoop's usual local file system looks for a checksum beside each file, and can't spell its name if it has a colon.
+_WITHOUT_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
 def path_list(paths: Paths) -> list[str]:
@@ -26,8 +30,9 @@ def path_list(paths: Paths) -> list[str]:
 def scan_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """One row per line under the given files and folders: ``file_uri``, the ``POSITION`` columns and ``line``.
 
-    Files may be plain or compressed and end their lines with LF or CRLF. As everywhere in Spark,
-    files whose names start with ``.`` or ``_`` are skipped.
+    Files may be plain or compressed and end their lines with LF or CRLF. A byte-order mark that opens
+    a file is its signature and not text; any other U+FEFF is kept. Spark can't read files whose names
+    start with ``.`` or ``_``, so they are skipped inside folders and refused when given by name.
     """
     return _load(spark, "text", paths).select(
         F.col("_metadata.file_path").alias("file_uri"),
@@ -42,12 +47,37 @@ def list_files(spark: SparkSession, paths: Paths) -> DataFrame:
     return _load(spark, "binaryFile", paths).select(F.col("_metadata.file_path").alias("file_uri"))
 
 
-def number_lines(lines: DataFrame, file_key: Sequence[str] = ("file_uri",)) -> DataFrame:
-    """Replace the ``POSITION`` columns by ``line_no``, from 1 in each file.
+def number_lines(lines: DataFrame, file_key: Sequence[str]) -> DataFrame:
+    """Replace the ``POSITION`` columns by ``line_no``, from 1 in each file. ``file_key`` must tell files apart.
 
-    Large files are read in parallel splits, and only the splits' line counts are brought together.
+    Large files are read in parallel splits. A first scan stores just each split's line count.
     """
-    return number_blocks(materialize(lines), file_key, *POSITION, name="line_no", start=1)
+    lines, split_key = _with_fixed_splits(lines), [*file_key, "split_start"]
+    shifts = materialize(block_shifts(lines, [*file_key, "file_uri"], *POSITION, start=1))
+    refuse_namesakes(shifts, file_key)
+    numbered = lookup_join(lines, shifts.drop("file_uri"), split_key)
+    return numbered.withColumn("line_no", F.col("serial") + F.col("_shift")).drop(*POSITION, "_shift")
+
+
+def refuse_namesakes(files: DataFrame, file_key: Sequence[str]) -> None:
+    """Raise ``ValueError`` if two different values of ``file_uri`` have the same ``file_key``."""
+    uris = files.groupBy(*file_key).agg(F.min("file_uri").alias("one"), F.max("file_uri").alias("other"))
+    if clash := uris.where(F.col("one") != F.col("other")).first():
+        raise ValueError(
+            f"{clash.one} and {clash.other} would count as the same file;"
+            " rename one, or give a folder above both if they lie in different ones"
+        )
+
+
+def _with_fixed_splits(lines: DataFrame) -> DataFrame:
+    """The same lazy scan, planned once.
+
+    Spark otherwise cuts files anew for every action, by the settings and executors of the moment,
+    and two scans could then disagree about the ``POSITION`` of a line.
+    """
+    spark, scan = lines.sparkSession, lines.withColumn("line", F.col("line").cast("binary"))._jdf
+    planned = DataFrame(spark._jsparkSession.createDataFrame(scan.javaRDD(), scan.schema()), spark)
+    return planned.withColumn("line", F.col("line").cast("string"))
 
 
 def file_name(uri: Column) -> Column:
@@ -58,6 +88,9 @@ def file_name(uri: Column) -> Column:
 
 
 def _load(spark: SparkSession, file_format: str, paths: Paths) -> DataFrame:
+    for path in path_list(paths):
+        if path.rpartition("/")[2].startswith(_HIDDEN_PREFIXES) and is_file(spark, path):
+            raise ValueError(f"Spark skips files whose names start with '.' or '_'; rename or link {path}")
     with batched_listing(spark):
-        reader = spark.read.format(file_format).option("recursiveFileLookup", True)
+        reader = spark.read.format(file_format).options(recursiveFileLookup=True, **_WITHOUT_CHECKSUMS)
         return reader.load([escape_glob(path) for path in path_list(paths)])

@@ -10,13 +10,15 @@ from pathlib import Path
 from unittest import mock
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from hostlens.sources.tables import SCHEMAS, small_table, table_path
 
 
 def sample_dir(name: str) -> str:
     """One of the sample data folders."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -66,6 +68,19 @@ def physical_plan(frame: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def stored_columns() -> Iterator[set[str]]:
+    """The names of all columns that are written as Parquet within a block."""
+    names, write = set(), DataFrameWriter.parquet
+
+    def noting(writer, *arguments, **keywords):
+        names.update(writer._df.columns)
+        return write(writer, *arguments, **keywords)
+
+    with mock.patch.object(DataFrameWriter, "parquet", noting):
+        yield names
+
+
 class Stopped(Exception):
     """Stands for the application being killed."""
 

@@ -7,8 +7,8 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from hostlens.session import overridden
-from hostlens.sources.log_files import read_logs, read_written_logs, scan_logs, write_logs
-from tests.support import make_logs, rows
+from hostlens.sources.log_files import SCAN_ORDER, read_logs, read_written_logs, scan_logs, write_logs
+from tests.support import make_logs, rows, stored_columns
 from tests.two_hosts import saved_lines, write_lines
 
 LINES = ["first", "", "first", " \tpadded\xa0", 'zoë 📈 "quoted" \\ \x85 \x0b', ""]
@@ -32,7 +32,35 @@ def test_a_large_file_is_numbered_across_its_splits(spark, tmp_path):
     path = write_lines(tmp_path / "web", lines)
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": 1_000}):
         assert scan_logs(spark, path).select("split_start").distinct().count() > 20
-        assert rows(read_logs(spark, [path]), "line_no", "line") == list(enumerate(lines, start=1))
+        with stored_columns() as stored:
+            numbered = read_logs(spark, [path])
+        assert rows(numbered, "line_no", "line") == list(enumerate(lines, start=1))
+    assert rows(numbered.where("line LIKE '%999'"), "line_no") == [(999,), (1999,), (2999,)]
+    assert stored and "line" not in stored
+
+
+def test_files_that_would_share_a_name_are_refused_when_numbering_and_kept_apart_when_saving(spark, tmp_path):
+    write_lines(tmp_path / "web" / "messages.1", ["a1", "a2"])
+    (tmp_path / "web" / "messages.1.gz").write_bytes(gzip.compress(b"b1\nb2\n"))
+    with pytest.raises(ValueError, match="would count as the same file"):
+        read_logs(spark, tmp_path / "web")
+    write_logs(scan_logs(spark, tmp_path / "web"), str(tmp_path / "out"), SCAN_ORDER)
+    assert saved_lines(tmp_path / "out", "web") == ["a1", "a2", "b1", "b2"]
+
+
+def test_a_hidden_name_is_refused_for_a_file_and_read_for_a_folder(spark, tmp_path):
+    with pytest.raises(ValueError, match="_gateway"):
+        scan_logs(spark, write_lines(tmp_path / "_gateway", ["line"]))
+    write_lines(tmp_path / "_relay" / "messages", ["line"])
+    assert rows(scan_logs(spark, tmp_path / "_relay"), "host", "line") == [("_relay", "line")]
+
+
+def test_a_colon_in_a_name_and_a_signature_before_the_text(spark, tmp_path):
+    write_lines(tmp_path / "web" / "messages-08:00", ["\ufeff\ufefffirst", "\ufeffsecond"])
+    assert rows(read_logs(spark, tmp_path / "web"), "file_name", "line") == [
+        ("messages-08:00", "\ufefffirst"),
+        ("messages-08:00", "\ufeffsecond"),
+    ]
 
 
 def test_hosts_are_labelled_by_the_path_as_given(spark, tmp_path):
