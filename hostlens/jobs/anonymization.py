@@ -4,7 +4,8 @@ The rewritten text goes to ``<output>/anonymized``, one folder per host. The dic
 the rewriting, goes to ``<output>/mapping`` so that the first can be shared without the second.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 from hostlens.plans.name_search import NameSearch, Pass
 from hostlens.plans.scratch import materialize
 from hostlens.session import in_parallel, shuffle_width
-from hostlens.sources.filesystem import batched_listing, escape_glob
-from hostlens.sources.log_files import read_written_logs, write_logs
+from hostlens.sources.filesystem import batched_listing, escape_glob, matching_paths
+from hostlens.sources.log_files import read_written_logs, write_ranges
 
 LOGS_FOLDER = "anonymized"
 MAPPING_FOLDER = "mapping"
@@ -26,24 +27,55 @@ def publish_anonymized(
     output: str,
     order: Sequence[str] = ("line_id",),
     replace_all: bool = False,
+    hosts: Collection[str] = (),
 ) -> DataFrame:
     """Rewrite ``logs`` by ``rule``, save them in ``order`` with their dictionary, and return the rewritten rows.
 
-    With per-host dictionaries a rerun replaces only the given hosts' logs and entries, unless
-    ``replace_all`` is set. A fleet-wide dictionary renumbers everyone, so it always replaces all.
+    With per-host dictionaries a rerun replaces only the logs and entries of the hosts in ``logs``
+    and of ``hosts``, also where it has none for them, unless ``replace_all`` is set. A fleet-wide
+    dictionary renumbers everyone, so it always replaces all.
     """
-    per_host = "host" in mapping.columns and not replace_all
+    spark, per_host = logs.sparkSession, "host" in mapping.columns and not replace_all
+    logs_path, mapping_path = f"{output}/{LOGS_FOLDER}", f"{output}/{MAPPING_FOLDER}"
+    old_logs, old_entries = (_saved_files(spark, path) if per_host else {} for path in (logs_path, mapping_path))
+
     mapping = materialize(mapping)
-    # Writing in order samples the rows first. Storing them spares each line a second search.
-    rewritten = materialize(NameSearch(mapping).rewrite(logs, rule))
+    search = NameSearch(mapping)
+    rewritten = search.rewrite(logs, rule)
+    # Cutting ranges samples the rows first, which must not search them a second time.
+    if search.in_place:
+        ranges = search.rewrite(logs.repartitionByRange("host", *order), rule)
+    else:
+        rewritten = materialize(rewritten)
+        ranges = rewritten.repartitionByRange("host", *order)
     writes = [
-        lambda: _write_mapping(mapping, f"{output}/{MAPPING_FOLDER}", per_host),
-        lambda: write_logs(rewritten, f"{output}/{LOGS_FOLDER}", order, replace_all=not per_host),
+        lambda: _write_mapping(mapping, mapping_path, per_host),
+        lambda: write_ranges(ranges, logs_path, order, replace_all=not per_host),
     ]
-    in_parallel(logs.sparkSession, lambda write: write(), writes)
+    in_parallel(spark, lambda write: write(), writes)
+
+    if old_logs or old_entries:
+        given = {*hosts, *(host for file, host in _saved_files(spark, logs_path).items() if file not in old_logs)}
+        no_lines, no_entries = logs.select("line").limit(0), mapping.drop("host").limit(0)
+        for folder in _outdated_folders(spark, logs_path, old_logs, given):
+            no_lines.write.mode("overwrite").text(folder)
+        for folder in _outdated_folders(spark, mapping_path, old_entries, given):
+            no_entries.write.mode("overwrite").parquet(folder)
     return rewritten
 
 
+def _saved_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """The host of each part file under ``path``."""
+    files = matching_paths(spark, path, "host=*/part-*")
+    return {file: unquote(file.split("/")[-2].removeprefix("host=")) for file in files}
+
+
+def _outdated_folders(spark: SparkSession, path: str, old_files: Collection[str], hosts: Collection[str]) -> set[str]:
+    """The folders of ``hosts`` that still hold old files, because Spark replaces only those that it has rows for."""
+    files = _saved_files(spark, path)
+    return {file.rpartition("/")[0] for file, host in files.items() if host in hosts and file in old_files}
+
+
 def _write_mapping(mapping: DataFrame, path: str, only_given_hosts: bool) -> None:
     if "host" not in mapping.columns:
         mapping = mapping.withColumn("host", F.lit(None).cast("string"))

@@ -50,7 +50,7 @@ def run_question(
         return result if output is None else publish(result, f"{output}/answers/{question}")
     if output is None:
         raise ValueError("question 9 needs an output folder")
-    publish_anonymized(logs, user_mapping(logs), FIRST_MATCH_RULE, output, SCAN_ORDER)
+    publish_anonymized(logs, user_mapping(logs), FIRST_MATCH_RULE, output, SCAN_ORDER, hosts=label_paths(paths))
     return read_anonymized(spark, output).join(hosts, "host", "left_semi")
 
 

@@ -4,7 +4,7 @@ import pytest
 
 from hostlens.jobs.anonymization import read_mapping
 from hostlens.jobs.questions import run_all_questions, run_question
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, rows, stored_columns
 from tests.two_hosts import NORTH, login, saved_lines, write_lines
 
 SESSIONS = [
@@ -78,6 +78,19 @@ def test_question_9_saves_lines_in_order_and_replaces_only_the_given_hosts(spark
     ]
 
 
+def test_question_9_clears_given_hosts_that_no_longer_have_lines_or_users(spark, tmp_path):
+    def run(lines_by_host):
+        paths = [write_lines(tmp_path / host / "messages", lines) for host, lines in lines_by_host.items()]
+        return run_question(spark, 9, dict(zip(lines_by_host, paths)), str(tmp_path / "out"))
+
+    with stored_columns() as stored:
+        run({"web:1%": [login("amy")], "db": [login("bob")], "mail": [login("cy")]})
+    assert "line" not in stored
+    assert rows(run({"web:1%": [], "db": ["no users"]})) == [("db", "no users")]
+    assert rows(read_mapping(spark, str(tmp_path / "out"))) == [("mail", "cy", 0, "user-0")]
+    assert saved_lines(tmp_path / "out" / "anonymized", "mail") == [login("user-0")]
+
+
 def test_all_questions_in_one_run_replace_the_earlier_output(spark, paths, tmp_path):
     output = tmp_path / "out"
     assert rows(run_all_questions(spark, paths, str(output))) == [
