@@ -10,14 +10,16 @@ from hostlens.operators.pseudonyms import first_sightings, new_pseudonyms
 from hostlens.operators.sessions import session_starts
 from hostlens.plans.scratch import materialize
 from hostlens.sources.log_files import LogPaths, list_log_files, scan_listed_files
-from hostlens.sources.stored import AppendTable, SnapshotTable
+from hostlens.sources.stored import AppendTable, CompactedTable, SnapshotTable
+from hostlens.sources.text_files import refuse_namesakes
 
 
 class SessionCounts:
     """Sessions per user and host, to which each log file contributes exactly once.
 
     A file is known by its host and name, so it isn't counted again after it has been moved or
-    compressed. Offer files only once they are complete.
+    compressed. Offer files only once they are complete. A run that offers two files under one host
+    and name is refused.
     """
 
     def __init__(self, spark: SparkSession, store: str):
@@ -34,7 +36,8 @@ class SessionCounts:
         and the next run writes over it.
         """
         run, file_key = self._counts.next_batch(), ["host", "file_name"]
-        offered = list_log_files(self._spark, paths).groupBy(*file_key).agg(F.min("file_uri").alias("file_uri"))
+        offered = materialize(list_log_files(self._spark, paths).distinct())
+        refuse_namesakes(offered, file_key)
         new_files = self._files.append(run, offered.join(self._files.read(before=run), file_key, "left_anti"))
         if new_files.isEmpty():
             return
@@ -65,10 +68,10 @@ class StableDictionary:
 
     def __init__(self, spark: SparkSession, store: str):
         schema = "host string, user_name string, added_on date, user_index bigint, pseudonym string"
-        self._entries = AppendTable(spark, store, schema)
+        self._entries = CompactedTable(spark, store, schema)
 
     def extend(self, logs: DataFrame) -> None:
-        """Add the new names from one or more whole days of ``received_at``. Repeating a run adds nothing."""
+        """Add the new names in the order of the day they were received. Repeating a run adds nothing."""
         self._add(first_sightings(logs))
 
     def backfill(self, logs: DataFrame, runs: int = 3) -> None:

@@ -62,6 +62,45 @@ class AppendTable(_BatchedTable):
         return self._read(self.batches(before)).drop("batch")
 
 
+class CompactedTable(AppendTable):
+    """An append table for a long run of batches that are numbered from 0 without gaps.
+
+    Every fourth folder takes in the three before it, every sixteenth the fifteen before it, and so on.
+    A read therefore opens at most three folders for each power of four, and lists no others when it
+    is given ``before``. Merged folders are sorted by ``sort_by``, so that filters on it skip most of them.
+    """
+
+    FAN_IN = 4
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, sort_by: Sequence[str] = ()):
+        super().__init__(spark, path, schema)
+        self._sort_by = list(sort_by)
+
+    def append(self, batch: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Store the rows of one batch, and return its folder's rows, which may include earlier ones."""
+        if absorbed := sorted(set(self._covering(batch)) - set(self._covering(batch + 1))):
+            rows = rows.select(*self._schema.names[:-1]).union(self._read(absorbed).drop("batch"))
+            if self._sort_by:
+                rows = rows.repartitionByRange(*self._sort_by).sortWithinPartitions(*self._sort_by)
+            else:
+                rows = rows.hint("rebalance")
+        return super().append(batch, rows, partition_by)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """All rows, or those of the batches below ``before``."""
+        return self._read(self._covering(self.next_batch() if before is None else before)).drop("batch")
+
+    def _covering(self, count: int) -> list[int]:
+        """The folders that together hold each of the first ``count`` batches once."""
+        folders, span = [], 1
+        while count:
+            while count % (span * self.FAN_IN) == 0:
+                span *= self.FAN_IN
+            folders.append(count - 1)
+            count -= span
+        return folders
+
+
 class SnapshotTable(_BatchedTable):
     """Each batch is a new version of the whole table."""
 

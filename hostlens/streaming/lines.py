@@ -1,17 +1,25 @@
 """Streams that pass log lines on: without repeats, or without user names."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostlens.functions.clock import DEFAULT_YEAR, as_date, has_log_time, log_second
+from hostlens.functions.clock import DEFAULT_YEAR, HOUR, as_date, has_log_time, log_second, period_start
+from hostlens.jobs.incremental import StableDictionary
 from hostlens.operators.anonymize import WHOLE_WORD_RULE
 from hostlens.plans.name_search import NameSearch
 from hostlens.plans.scratch import materialize
 from hostlens.sources.filesystem import batched_listing, escape_glob
-from hostlens.sources.stored import AppendTable
+from hostlens.sources.stored import AppendTable, CompactedTable
 from hostlens.streaming.job import StreamJob
 
 
+def _within_hours(hours: list[int]) -> Column:
+    """Whether ``hour`` is one of ``hours``. Parquet would take a single long list as one range from first to last."""
+    if len(hours) <= 8:
+        return F.col("hour").isin(hours)
+    return _within_hours(hours[::2]) | _within_hours(hours[1::2])
+
+
 class UniqueLines(StreamJob):
     """The log without the lines that a forwarder sent again. Lines must arrive in ``line_id`` order.
 
@@ -19,51 +27,57 @@ class UniqueLines(StreamJob):
     be told from real repeats and are all kept.
 
     A copy may come arbitrarily late, and streaming state for every line ever seen would be as large
-    as the log itself. Equal lines have equal dates, so each micro-batch is instead checked against
-    the stored table's folders for just the days that it touches.
+    as the log itself. Equal lines have equal times, so each micro-batch is instead checked against a
+    compacted index of line digests, of which it reads just the hours that it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str, year: int = DEFAULT_YEAR):
         super().__init__(spark, folder)
         self._year = year
         self._kept = AppendTable(spark, self.table_path, "line_id bigint, host string, line string, log_date date")
+        self._index = CompactedTable(spark, f"{folder}/index", "hour bigint, digest binary", ["hour", "digest"])
 
     def transform(self, source: DataFrame) -> DataFrame:
         line = F.col("line")
-        log_date = F.when(has_log_time(line, self._year), as_date(log_second(line, self._year)))
-        return source.select("line_id", "host", "line", log_date.alias("log_date"))
+        hour = F.when(has_log_time(line, self._year), period_start(log_second(line, self._year), HOUR))
+        return source.select("line_id", "host", "line", hour.alias("hour"))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        identity = ["log_date", "host", "line"]
-        own_group = F.when(F.col("log_date").isNull(), F.col("line_id")).alias("untimed_id")
-        firsts = rows.groupBy(*identity, own_group).agg(F.min("line_id").alias("line_id"))
-        if self._kept.batches(before=batch):
-            days = [row.log_date for row in rows.select("log_date").dropna().distinct().collect()]
-            seen = self._kept.read(before=batch).where(F.col("log_date").isin(days))
-            firsts = firsts.join(seen, identity, "left_anti")
-        self._kept.append(batch, firsts, partition_by=["log_date"])
+        digest = F.unhex(F.sha2(F.concat_ws("\n", "host", "line"), 256)).alias("digest")
+        own_group = F.when(F.col("hour").isNull(), F.col("line_id")).alias("untimed_id")
+        firsts = rows.groupBy("hour", "host", "line", own_group).agg(F.min("line_id").alias("line_id"))
+        if batch > 0:
+            hours = [row.hour for row in rows.select("hour").dropna().distinct().collect()]
+            seen = self._index.read(before=batch).where(_within_hours(hours))
+            firsts = firsts.select("*", digest).join(seen, ["hour", "digest"], "left_anti")
+        kept = self._kept.append(batch, firsts.withColumn("log_date", as_date(F.col("hour"))), ["log_date"])
+        self._index.append(batch, self.transform(kept).select("hour", digest).dropna())
 
     def result(self) -> DataFrame:
         return self._kept.read().drop("log_date")
 
 
 class AnonymizedLines(StreamJob):
-    """The log with the names of a fixed ``mapping`` replaced as whole words. The mapping isn't part of the output.
+    """The log with user names replaced as whole words. Their dictionary isn't part of the output.
+
+    A given ``mapping`` is fixed. Without one, each micro-batch first adds its own new users to the
+    stream's ``dictionary``, so a name is hidden from the batch of its first session on.
 
     Lines are added to ``host=<host>/batch=<n>`` with their ``line_id``; a replayed micro-batch
     replaces just its own folders.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, mapping: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, mapping: DataFrame | None = None):
         super().__init__(spark, folder)
-        self._search = NameSearch(materialize(mapping))
-
-    def transform(self, source: DataFrame) -> DataFrame:
-        return source.select("line_id", "host", "line")
+        self.dictionary = StableDictionary(spark, f"{folder}/mapping")
+        self._fixed = None if mapping is None else NameSearch(materialize(mapping))
 
     def store(self, rows: DataFrame, batch: int) -> None:
+        if self._fixed is None:
+            self.dictionary.extend(rows)
+        search, lines = self._fixed or NameSearch(self.dictionary.read()), rows.select("line_id", "host", "line")
         (
-            self._search.rewrite(rows.repartitionByRange("host", "line_id"), WHOLE_WORD_RULE)
+            search.rewrite(lines.repartitionByRange("host", "line_id"), WHOLE_WORD_RULE)
             .withColumn("batch", F.lit(batch))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -8,7 +8,7 @@ from hostlens.functions.syslog import session_user
 from hostlens.operators.session_times import SESSION_KEY, session_events
 from hostlens.operators.sessions import session_starts
 from hostlens.plans.ranking import top_k
-from hostlens.sources.stored import AppendTable, UpsertTable
+from hostlens.sources.stored import CompactedTable, UpsertTable
 from hostlens.streaming.job import StreamJob
 
 
@@ -46,13 +46,14 @@ class SecondHostAlerts(StreamJob):
     """One alert per user, raised by their first session on a second host. Lines must arrive in ``line_id`` order.
 
     The table records each user's first two hosts. The first row remembers the user for good and
-    the second is the alert, so both are committed by the same write.
+    the second is the alert, so both are committed by the same write. It is compacted as it grows, so a
+    micro-batch reads two rows per user from a few folders, however old the stream is.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = "user_name string, previous_host string, host string, line_id bigint"
-        self._sightings = AppendTable(spark, self.table_path, schema)
+        self._sightings = CompactedTable(spark, self.table_path, schema)
 
     def transform(self, source: DataFrame) -> DataFrame:
         return session_starts(source).select("user_name", "host", "line_id")

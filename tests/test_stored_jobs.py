@@ -11,7 +11,7 @@ from hostlens.jobs.log_tables import publish_parsed_logs, update_user_sketches
 from hostlens.jobs.rating_store import RatingStore
 from hostlens.queries import privacy_sql
 from hostlens.sources.rating_files import scan_rating_files
-from hostlens.sources.stored import AppendTable, SnapshotTable, UpsertTable
+from hostlens.sources.stored import AppendTable, CompactedTable, SnapshotTable, UpsertTable
 from hostlens.sources.tables import SCHEMAS, read_table, small_table
 from tests.support import Stopped, assert_matches_sql, make_logs, rows, stopping_at
 from tests.two_hosts import LOGS, login, write_lines
@@ -38,6 +38,25 @@ def test_upserts_are_folded_into_a_full_batch_from_time_to_time(spark, tmp_path,
     assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"batch=3", "batch=4"}
 
 
+def test_a_compacted_table_is_read_from_few_folders_and_counts_a_replay_once(spark, tmp_path):
+    table = CompactedTable(spark, str(tmp_path), "id bigint", sort_by=["id"])
+    for batch in [*range(16), *range(15, 21)]:
+        table.append(batch, spark.range(batch, batch + 1, numPartitions=1))
+    for before, folders in [(3, {0, 1, 2}), (14, {3, 7, 11, 12, 13}), (21, {15, 19, 20})]:
+        assert rows(table.read(before)) == [(number,) for number in range(before)]
+        assert {path.split("/")[-2] for path in table.read(before).inputFiles()} == {f"batch={n}" for n in folders}
+
+
+def test_equally_named_files_in_two_folders_are_refused_or_counted_in_full(spark, tmp_path):
+    counts = SessionCounts(spark, str(tmp_path / "store"))
+    for month, user in [("jan", "amy"), ("feb", "bob")]:
+        write_lines(tmp_path / "web" / month / "messages", [login(user)])
+    with pytest.raises(ValueError, match="folder above both"):
+        counts.add_files({"web": [tmp_path / "web" / "jan", tmp_path / "web" / "feb"]})
+    counts.add_files(tmp_path / "web")
+    assert rows(counts.read()) == [("web", "amy", 1, 1), ("web", "bob", 1, 1)]
+
+
 def test_each_log_file_is_counted_once_across_stops_and_repeats(spark, tmp_path):
     def offer(*paths):
         SessionCounts(spark, str(tmp_path / "store")).add_files(paths)
@@ -57,6 +76,9 @@ def test_each_log_file_is_counted_once_across_stops_and_repeats(spark, tmp_path)
 
     offer(tmp_path / "web", tmp_path / "db")
     (tmp_path / "web" / "day 2.gz").write_bytes(gzip.compress((tmp_path / "web" / "day 2").read_bytes()))
+    with pytest.raises(ValueError, match="would count as the same file"):
+        offer(tmp_path / "web")
+    (tmp_path / "web" / "day 2").unlink()
     offer(tmp_path / "web")
     assert rows(counts.read()) == [("web", "amy", 3, 2), ("web", "bob", 1, 1)]
     assert rows(counts.counted_files(), "host", "file_name") == [("db", "day 1"), ("web", "day 1"), ("web", "day 2")]

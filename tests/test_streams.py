@@ -1,6 +1,7 @@
 """Each stream gives its batch result however the input is cut up and wherever it is stopped."""
 
 import os
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from hostlens.operators.pseudonyms import user_mapping
 from hostlens.queries import errors_sql, live_sql, privacy_sql
 from hostlens.sources.models import FactorModel
+from hostlens.sources.stored import AppendTable
 from hostlens.sources.tables import read_table, stream_table
 from hostlens.streaming.counters import ErrorAlerts, HostCounters, TopErrors
 from hostlens.streaming.lines import AnonymizedLines, UniqueLines
@@ -15,6 +17,7 @@ from hostlens.streaming.model_error import DailyModelError
 from hostlens.streaming.sessions import OpenSessions, SecondHostAlerts
 from tests.awkward_data import awkward_tables, write_table
 from tests.support import assert_matches_sql, rows, stopping_at
+from tests.two_hosts import login
 
 STATEMENTS = {
     HostCounters: live_sql.HOST_COUNTERS,
@@ -75,3 +78,24 @@ def test_a_running_stream_keeps_counting_messages_outside_the_ranking(spark, tmp
         assert rows(job.result()) == [("h", " error b", 4, 1)]
     finally:
         query.stop()
+
+
+@pytest.mark.parametrize(("job_class", "expected"), [(UniqueLines, [*range(8), 9]), (SecondHostAlerts, [9])])
+def test_an_old_stream_remembers_its_first_batch_from_few_folders(spark, tmp_path, job_class, expected):
+    arrivals = [*(("web", f"u{number}") for number in range(8)), ("web", "u0"), ("db", "u0")]
+    for number, (host, user) in enumerate(arrivals):
+        deliver(tmp_path, "host_logs", number, [(number, host, "messages", None, login(user))])
+    job = job_class(spark, str(tmp_path / "job"))
+    with mock.patch.object(AppendTable, "_read", autospec=True, side_effect=AppendTable._read) as read:
+        job.start(stream_table(spark, str(tmp_path), "host_logs", files_per_batch=1)).awaitTermination()
+    assert max(len(call.args[1]) for call in read.call_args_list) == 4
+    assert rows(job.result(), "line_id") == [(number,) for number in expected]
+
+
+def test_a_user_who_first_appears_in_a_later_batch_is_replaced(spark, tmp_path):
+    for number, lines in enumerate([[login("zed")], ["mail for amy", login("amy")], ["amy and zed"]]):
+        deliver(tmp_path, "host_logs", number, [(number, "web", "messages", None, line) for line in lines])
+    job = AnonymizedLines(spark, str(tmp_path / "job"))
+    rewritten = job.catch_up(stream_table(spark, str(tmp_path), "host_logs", files_per_batch=1))
+    expected = [(0, login("user-0")), (1, login("user-1")), (1, "mail for user-1"), (2, "user-1 and user-0")]
+    assert rows(rewritten, "line_id", "line") == expected
