@@ -8,18 +8,19 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from hostlens.functions.syslog import DEFAULT_USER
-from hostlens.jobs.anonymization import publish_anonymized, read_anonymized
-from hostlens.jobs.incremental import SessionCounts, StableDictionary
+from hostlens.jobs.anonymization import publish_anonymized, read_anonymized, read_mapping
+from hostlens.jobs.incremental import SessionCounts
 from hostlens.jobs.modelling import fit_and_score
 from hostlens.jobs.questions import QUESTIONS, run_all_questions, run_question
 from hostlens.jobs.rating_store import RatingStore
 from hostlens.operators.anonymize import WHOLE_WORD_RULE
 from hostlens.operators.errors import TOP_ERRORS
 from hostlens.operators.pseudonyms import fleet_mapping, user_mapping
-from hostlens.operators.training import AlsSettings
+from hostlens.operators.training import SOLVERS, AlsSettings
 from hostlens.plans.scratch import scratch_scope
 from hostlens.queries import errors, hosts, live, privacy, ratings, sessions, training
 from hostlens.session import build_session
+from hostlens.sources.filesystem import expand_wildcards
 from hostlens.sources.log_files import SCAN_ORDER, LogPaths, label_paths, scan_logs
 from hostlens.sources.models import FactorModel
 from hostlens.sources.rating_files import scan_rating_files
@@ -63,34 +64,38 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _question(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return run_question(spark, options.number, _log_paths(options), options.output, options.user, options.top)
+    return run_question(spark, options.number, _log_paths(spark, options), options.output, options.user, options.top)
 
 
 def _all_questions(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return run_all_questions(spark, _log_paths(options), options.output, options.user, options.top)
+    return run_all_questions(spark, _log_paths(spark, options), options.output, options.user, options.top)
 
 
 def _anonymize(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    logs = scan_logs(spark, _log_paths(options))
+    logs = scan_logs(spark, _log_paths(spark, options))
     mapping = fleet_mapping(logs) if options.fleet_wide else user_mapping(logs)
     publish_anonymized(logs, mapping, WHOLE_WORD_RULE, options.output, SCAN_ORDER)
     return read_anonymized(spark, options.output)
 
 
+def _mapping(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return read_mapping(spark, options.output).orderBy("host", "user_index")
+
+
 def _fit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    settings = AlsSettings(options.rank, options.iterations, options.reg, options.seed)
-    return fit_and_score(spark, options.paths, options.output, settings)
+    settings = AlsSettings(options.rank, options.iterations, options.reg, options.seed, options.solver)
+    return fit_and_score(spark, _paths(spark, options), options.output, settings)
 
 
 def _count_sessions(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     counts = SessionCounts(spark, options.store)
-    counts.add_files(_log_paths(options))
+    counts.add_files(_log_paths(spark, options))
     return counts.read()
 
 
 def _merge_ratings(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     store = RatingStore(spark, options.store)
-    store.merge(scan_rating_files(spark, options.paths))
+    store.merge(scan_rating_files(spark, _paths(spark, options)))
     return store.read()
 
 
@@ -99,9 +104,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.name == "model-error":
         job, table = DailyModelError(spark, options.store, FactorModel.load(spark, data_dir)), "ratings"
     elif options.name == "anonymized-lines":
-        dictionary = StableDictionary(spark, f"{options.store}/mapping")
-        dictionary.extend(read_table(spark, data_dir, table))
-        job = AnonymizedLines(spark, options.store, dictionary.read())
+        job = AnonymizedLines(spark, options.store)
+        job.dictionary.extend(read_table(spark, data_dir, table))
     else:
         job = LOG_STREAMS[options.name](spark, options.store)
     job.start(stream_table(spark, data_dir, table, options.files_per_batch), options.interval).awaitTermination()
@@ -112,10 +116,14 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return REPORTS[options.name](spark, options.data_dir)
 
 
-def _log_paths(options: argparse.Namespace) -> LogPaths:
-    paths = label_paths(options.paths)
+def _paths(spark: SparkSession, options: argparse.Namespace) -> list[str]:
+    return expand_wildcards(spark, options.paths) if options.glob else options.paths
+
+
+def _log_paths(spark: SparkSession, options: argparse.Namespace) -> LogPaths:
+    paths = label_paths(_paths(spark, options))
     for host, path in options.host:
-        paths.setdefault(host, []).append(path)
+        paths.setdefault(host, []).extend(expand_wildcards(spark, [path]) if options.glob else [path])
     if not paths:
         raise ValueError("give at least one log file or folder")
     return paths
@@ -134,7 +142,9 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--conf", metavar="KEY=VALUE", help="a Spark setting", **pairs)
     common.add_argument("--rows", type=int, default=50, help="how many rows of the result to show")
     common.add_argument("--save", metavar="PATH", help="write the whole result to a new Parquet table")
-    logs = argparse.ArgumentParser(add_help=False)
+    files = argparse.ArgumentParser(add_help=False)
+    files.add_argument("--glob", action="store_true", help="expand wildcards in paths instead of taking them literally")
+    logs = argparse.ArgumentParser(add_help=False, parents=[files])
     logs.add_argument("paths", nargs="*", help="one log file or folder per host, named after the host")
     logs.add_argument("--host", metavar="NAME=PATH", help="a log file or folder of the named host", **pairs)
     asked = argparse.ArgumentParser(add_help=False)
@@ -167,18 +177,22 @@ def _parser() -> argparse.ArgumentParser:
     anonymize.add_argument("--output", required=True, help="the folder for the rewritten logs and the dictionary")
     anonymize.add_argument("--fleet-wide", action="store_true", help="use one dictionary for all hosts")
 
-    fit = command("fit", _fit, "train a factor model on rating files and report its error")
+    mapping = command("mapping", _mapping, "show the dictionary that was saved with rewritten logs")
+    mapping.add_argument("output", help="the output folder of question 9, all-questions or anonymize")
+
+    fit = command("fit", _fit, "train a factor model on rating files and report its error", files)
     fit.add_argument("paths", nargs="+", help="tab-separated rating files or folders of them")
     fit.add_argument("--output", required=True, help="the folder for the model, its metrics and invalid lines")
     fit.add_argument("--rank", type=int, default=AlsSettings.rank)
     fit.add_argument("--iterations", type=int, default=AlsSettings.iterations)
     fit.add_argument("--reg", type=float, default=AlsSettings.reg, help="the penalty per rating")
     fit.add_argument("--seed", type=int, default=AlsSettings.seed)
+    fit.add_argument("--solver", choices=SOLVERS, default=AlsSettings.solver, help="sums copes with very hot ids")
 
     counting = command("count-sessions", _count_sessions, "add new log files to the stored session counts", logs)
     counting.add_argument("--store", required=True, help="the folder that keeps the counts from run to run")
 
-    merging = command("merge-ratings", _merge_ratings, "merge rating files into the stored current ratings")
+    merging = command("merge-ratings", _merge_ratings, "merge rating files into the stored current ratings", files)
     merging.add_argument("paths", nargs="+", help="tab-separated rating files; later names override earlier ones")
     merging.add_argument("--store", required=True, help="the folder that keeps the ratings from run to run")
 
