@@ -17,7 +17,7 @@ MAX_SOURCES = 1_000_000
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _SPOT_BITS = 48
-_DIGIT_BITS = 16
+_DIGIT_BITS = 12
 # Being prime and above any quota, it is coprime to all of them.
 _STRIDE = (1 << 61) - 1
 
