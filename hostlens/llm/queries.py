@@ -9,7 +9,7 @@ from hostlens.llm.language_id import fit_language_identifier
 from hostlens.llm.licenses import LicenseScanner
 from hostlens.llm.mixing import Recipe, mix_sources
 from hostlens.llm.quality import apply_quality_rules
-from hostlens.llm.secret_scan import SHAPES, scan_secrets
+from hostlens.llm.secret_scan import CREDENTIAL, SHAPES, scan_secrets
 from hostlens.llm.sharding import shuffle_into_shards, write_shards
 from hostlens.llm.tables import read_corpus_table
 from hostlens.plans.scratch import scratch_path
@@ -75,7 +75,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, its number of secrets of each fixed shape and the ``spans`` of all findings.
+    """For every document, its number of secrets of each kind, their ``spans`` and how hard the hardest is to guess.
 
     Spans are listed as ``kind:start:end``. ``base_sha256`` is a digest of that list for just the
     fixed shapes, which don't depend on the rest of the corpus, so that two scans can be compared.
@@ -93,4 +93,6 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in SHAPES),
         F.sha2(listed(of_kinds(*SHAPES)), 256).alias("base_sha256"),
         listed("secrets").alias("spans"),
+        F.size(of_kinds(CREDENTIAL)).cast("long").alias("n_credentials"),
+        F.array_max("secrets.log_guesses").alias("max_log_guesses"),
     )

@@ -13,6 +13,7 @@ from hostlens.llm.guess_cost import Guesser
 from hostlens.llm.queries import document_secrets
 from hostlens.llm.secret_scan import frequent_words, scan_secrets
 from tests.llm.corpus import ODD_ROWS, cluttered, documents, prose
+from tests.support import rows
 
 GUESSER = Guesser(["the", "summer", "password", "horse"])
 ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -59,6 +60,11 @@ def test_hard_values_in_a_credential_context_are_added_and_easy_ones_are_not(spa
     assert values == [[("credential", "k7!Qz#9vLm")]] * len(hard) + [[]] * len(easy)
 
 
+def test_an_assignment_is_a_credential_too_unless_it_is_a_placeholder(spark):
+    found = scan_secrets(documents(spark, [(1, "api_key=Zq81xK0pLw3vN7"), (2, "api_key=xxxxxxxxxxxxxx")]), words=[])
+    assert rows(found, "doc_id", "secrets.kind") == [(1, ["assign", "credential"]), (2, ["assign"])]
+
+
 def test_the_words_of_the_corpus_are_cheap_to_guess(spark):
     texts = ["so kamitoru shinokemi too ."] * 3 + ["so shinokemi rarely .", "pwd=kamitorushinokemi"]
     table = documents(spark, enumerate(texts))

@@ -24,7 +24,7 @@ def full_count():
 
 
 @pytest.mark.parametrize("leaf_chars", [1, 6])
-def test_rounds_of_random_edits_keep_texts_counts_and_sums_exact(spark, full_count, leaf_chars):
+def test_successive_random_edits_keep_texts_counts_and_sums_exact(spark, full_count, leaf_chars):
     chance, counter = random.Random(leaf_chars), TokenCounter(leaf_chars=leaf_chars)
 
     def noise(most):
