@@ -12,7 +12,7 @@ from hostlens.llm.tables import store
 from hostlens.plans.joins import lookup_join
 from hostlens.session import shuffle_width
 
-# A node of the splitting tree holds one count per source, so their number is checked against this.
+# Tables with a row per source are sorted in one task and broadcast, so their number is checked against this.
 MAX_SOURCES = 1_000_000
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -132,9 +132,10 @@ def _with_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
     """
     source_no = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
     weight, supply = F.col("weight"), F.col("source_size") * float(recipe.max_epochs)
-    everything, drying = Window.partitionBy(), Window.orderBy(F.try_divide(supply, weight).asc_nulls_last(), "source_no")
-    spent = F.coalesce(F.sum(supply).over(drying.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
+    everything = Window.partitionBy()
+    drying = Window.orderBy(F.try_divide(supply, weight).asc_nulls_last(), "source_no")
     lasting = Window.orderBy(F.try_divide(supply, weight).desc_nulls_first(), F.desc("source_no"))
+    spent = F.sum(supply).over(drying) - supply
     level = F.try_divide(F.sum("source_size").over(everything) * recipe.volume - spent, F.sum(weight).over(lasting))
     return (
         sources.withColumn("source_no", source_no)
@@ -150,7 +151,7 @@ def _with_quotas(targets: DataFrame, ledger: DataFrame, recipe: Recipe) -> DataF
 
     The cut is found digit by digit from word totals, so no source is ever sorted or gathered in a task.
     """
-    words, size = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
+    words, size, missing = F.round("target").cast("long"), F.greatest("source_size", F.lit(1)), F.col("missing")
     search = targets.select("source_key", F.lit(0).cast("long").alias("prefix"), (words % size).alias("missing"))
     for shift in reversed(range(0, _SPOT_BITS, _DIGIT_BITS)):
         cells = (
@@ -160,8 +161,9 @@ def _with_quotas(targets: DataFrame, ledger: DataFrame, recipe: Recipe) -> DataF
             .agg(F.sum("size").alias("words"))
         )
         before = F.sum("words").over(Window.partitionBy("source_key").orderBy("prefix")) - F.col("words")
-        search = cells.withColumn("missing", F.col("missing") - before).where(F.col("missing").between(1, F.col("words")))
-    cuts = search.select("source_key", (F.col("prefix") + (2 * F.col("missing") >= F.col("words")).cast("int")).alias("cut"))
+        search = cells.withColumn("missing", missing - before).where(missing.between(1, F.col("words")))
+    takes_last = (2 * missing >= F.col("words")).cast("int")
+    cuts = search.select("source_key", (F.col("prefix") + takes_last).alias("cut"))
     full_epochs, cut = F.col("full_epochs"), F.col("cut")
     return (
         targets.join(cuts, "source_key", "left")

@@ -47,4 +47,5 @@ def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
 def cluttered(table: DataFrame, *names: str) -> DataFrame:
     """The table with further columns: the given ones, some that operators use inside, and awkward ones."""
     extra = [*names, "row", "key", "digest_high", "copies", "count", "a.b"]
-    return table.select("*", *(F.lit("extra").alias(name) for name in extra), F.create_map(F.lit(1), "lang").alias("tags"))
+    tags = F.create_map(F.lit(1), "lang").alias("tags")
+    return table.select("*", *(F.lit("extra").alias(name) for name in extra), tags)

@@ -109,7 +109,8 @@ def test_damage_is_reported_and_the_rest_is_read():
 
 def test_a_record_of_over_16_megabytes_comes_back_whole(spark, tmp_path):
     payload = b"0123456789abcdef" * 1_100_000
-    (tmp_path / "large.arc").write_bytes(b"".join(arc_records(1, ("http://a/", "20020304050607", response(payload)))) + b"?")
+    records = arc_records(1, ("http://a/", "20020304050607", response(payload)))
+    (tmp_path / "large.arc").write_bytes(b"".join(records) + b"?")
     index = convert_arc_to_warc(spark, tmp_path / "large.arc", f"{tmp_path}/warc")
     assert rows(index.select("problem").dropna()) == [("no header",)]
     assert read_warc(spark, f"{tmp_path}/warc").where("record_type = 'response' AND intact").first().payload == payload

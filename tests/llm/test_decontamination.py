@@ -42,11 +42,13 @@ def test_every_overlap_is_found_with_its_span(spark, limits):
     for _ in range(200):
         piece = chance.choice(items)[chance.randrange(6) :][: chance.randint(9, 30)]
         piece = [word if chance.random() < 0.85 else "x" for word in piece]
-        texts.append(chance.choices("abcd", k=chance.randrange(9)) + piece + chance.choices("abcd", k=chance.randrange(9)))
+        before, after = (chance.choices("abcd", k=chance.randrange(9)) for _ in range(2))
+        texts.append(before + piece + after)
     expected = [overlaps_by_brute_force(words, items) for words in texts]
     assert 60 < sum(map(bool, expected)) < 180
     with overridden(spark, limits):
-        flagged = flag_contamination(documents(spark, enumerate(map(" ".join, texts))), benchmark(spark, map(" ".join, items)))
+        table = documents(spark, enumerate(map(" ".join, texts)))
+        flagged = flag_contamination(table, benchmark(spark, map(" ".join, items)))
         assert [list(map(tuple, row.overlaps)) for row in flagged.orderBy("doc_id").collect()] == expected
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", physical_plan(flagged))
 
@@ -60,7 +62,8 @@ def test_any_two_substitutions_are_tolerated_and_three_are_not(spark):
 
 def test_short_items_must_occur_whole(spark):
     texts = ["so a b c d e f g h i then", "a b c d e f g h x", "yes or no"]
-    flagged = flag_contamination(documents(spark, enumerate(texts)), benchmark(spark, ["a b c d e f g h i", "yes or no"]))
+    items = benchmark(spark, ["a b c d e f g h i", "yes or no"])
+    flagged = flag_contamination(documents(spark, enumerate(texts)), items)
     assert rows(flagged, "doc_id", "item_ids") == [(0, [0]), (1, []), (2, [])]
 
 
@@ -72,7 +75,7 @@ def test_masks_that_could_miss_an_overlap_are_refused():
 def test_the_benchmark_passages_in_the_sample_are_flagged(spark):
     texts, items = (rows(read_corpus_table(spark, sample_dir("sf0.01"), name)) for name in ("documents", "benchmark"))
     verbatim = {number for number, text, *_ in texts if any(item in text for _, item in items)}
-    flagged = {number for number, in rows(benchmark_overlaps(spark, sample_dir("sf0.01")).where("contaminated"), "doc_id")}
+    flagged = {row.doc_id for row in benchmark_overlaps(spark, sample_dir("sf0.01")).collect() if row.contaminated}
     assert verbatim and verbatim <= flagged and len(flagged) < 0.05 * len(texts)
 
 

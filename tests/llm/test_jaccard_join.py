@@ -82,7 +82,8 @@ def test_large_groups_and_a_common_passage_need_few_comparisons(spark, monkeypat
         changed = chance.sample(range(len(base)), chance.randint(1, 2))
         return " ".join(f"typo{number}" if at in changed else word for at, word in enumerate(base))
 
-    texts = [*map(near_copy, range(1_500)), *[prose(3, 50)] * 1_500, *(f"{passage} {prose(n, 40)}" for n in range(9, 1_509))]
+    quoting = [f"{passage} {prose(seed, 40)}" for seed in range(9, 1_509)]
+    texts = [*map(near_copy, range(1_500)), *[prose(3, 50)] * 1_500, *quoting]
     compare, compared = jaccard_join._links, []
 
     def counting(pairs, *more):

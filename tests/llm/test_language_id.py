@@ -30,7 +30,9 @@ def textbook_probability(counts, gram):
     lower = textbook_probability(Counter(seen[1:] for seen in counts), gram[1:])
     once, twice = (1 + list(counts.values()).count(times) for times in (1, 2))
     discount, followers = once / (once + 2 * twice), [n for seen, n in counts.items() if seen[:-1] == gram[:-1]]
-    return (max(counts[gram] - discount, 0) + discount * len(followers) * lower) / sum(followers) if followers else lower
+    if not followers:
+        return lower
+    return (max(counts[gram] - discount, 0) + discount * len(followers) * lower) / sum(followers)
 
 
 @pytest.fixture(scope="module")

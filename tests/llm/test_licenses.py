@@ -78,7 +78,8 @@ def test_the_licence_lines_of_the_sample_are_found(spark):
     texts = rows(read_corpus_table(spark, sample_dir("sf0.01"), "documents"), "doc_id", "text")
     found = rows(document_licenses(spark, sample_dir("sf0.01")), "doc_id", "license")
     assert {number for number, _ in found} == {number for number, _ in texts}
-    for name, line in [("MIT", "under the MIT License"), ("CC-BY-NC-4.0", "CC BY-NC 4.0"), ("GPL-3.0", "License, version 3")]:
+    lines = {"MIT": "under the MIT License", "CC-BY-NC-4.0": "CC BY-NC 4.0", "GPL-3.0": "License, version 3"}
+    for name, line in lines.items():
         assert set() < {number for number, text in texts if line in text} <= {key for key, own in found if own == name}
 
 

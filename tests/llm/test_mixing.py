@@ -71,7 +71,8 @@ def test_the_sample_is_mixed_to_repeating_weights(spark):
 
 
 def test_the_mix_matches_its_ledger_in_every_shard_and_on_every_run(spark):
-    listed = [(number, "w " * (1 + number % 19), "ka", ("hot", "hot", "calm", "unwanted")[number % 4]) for number in range(4_000)]
+    sources = ("hot", "hot", "calm", "unwanted")
+    listed = [(number, "w " * (1 + number % 19), "ka", sources[number % 4]) for number in range(4_000)]
     listed += [(5_000, "the same row", "ka", "copies")] * 3_000
     recipe = Recipe({"hot": 1, "calm": 2, "copies": 1.3}, volume=1.0, max_epochs=3, shards=5, block_words=40)
     mix, rerun = (mix_sources(documents(spark, listed).repartition(parts), recipe) for parts in (2, 5))
@@ -84,7 +85,8 @@ def test_the_mix_matches_its_ledger_in_every_shard_and_on_every_run(spark):
     for row in placed:
         words[row.mix_shard, row.source] += len(row.text.split())
     targets = {row.source: row.target for row in ledger}
-    assert len(words) == 15 and all(n == pytest.approx(targets[source] / 5, rel=0.35) for (_, source), n in words.items())
+    assert len(words) == 15
+    assert all(count == pytest.approx(targets[source] / 5, rel=0.35) for (_, source), count in words.items())
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", physical_plan(mix.placed))
 
 

@@ -53,7 +53,8 @@ def test_no_segmentation_is_cheaper_than_the_one_found(password):
 
 def test_hard_values_in_a_credential_context_are_added_and_easy_ones_are_not(spark):
     hard = ["📈 pwd: '{}' ok", "the passphrase is {}.", "db://amy:{}@host/x", "run --password {} now", "Bearer {}"]
-    easy = ["pwd = changeme", "the token is required.", "pwd: qwerty123", "pwd=${DB_PWD_7Q}", "pwd = load_it('x')", "k7!Qz#9vLm"]
+    easy = ["pwd = changeme", "the token is required.", "pwd: qwerty123", "pwd=${DB_PWD_7Q}", "pwd = load_it('x')"]
+    easy.append("out of context k7!Qz#9vLm")
     texts = [context.format("k7!Qz#9vLm") for context in hard] + easy
     found = scan_secrets(documents(spark, enumerate(texts)), words=[]).orderBy("doc_id").collect()
     values = [[(own.kind, row.text[own.start : own.end]) for own in row.secrets] for row in found]
@@ -74,8 +75,10 @@ def test_the_words_of_the_corpus_are_cheap_to_guess(spark):
 
 def test_the_fixed_shapes_agree_with_plain_patterns(spark, tmp_path):
     chance = random.Random(1)
-    pieces = ["Token", "API_key", "ſecret", "toKen", "'", " ", "=", "=", ":", "AKIA", "ABC1234", "0123456789ab", "é📈", "\n"]
-    texts = ["".join(chance.choices(pieces, k=60)) for _ in range(400)] + [f"token={'a' * 20} secret:AKIA{'B' * 14}", None]
+    names = ["Token", "API_key", "ſecret", "to\N{KELVIN SIGN}en"]
+    pieces = [*names, "'", " ", "=", "=", ":", "AKIA", "ABC1234", "0123456789ab", "é📈", "\n"]
+    texts = ["".join(chance.choices(pieces, k=60)) for _ in range(400)]
+    texts += [f"token={'a' * 20} secret:AKIA{'B' * 14}", None]
     documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
     for row in document_secrets(spark, str(tmp_path)).collect():
         spans = sorted(

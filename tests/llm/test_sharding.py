@@ -49,7 +49,8 @@ def test_identical_rows_are_scattered_like_any_others(spark):
 def test_odd_rows_and_clashing_columns_survive_the_files(spark, tmp_path, listed):
     sharded = shuffle_into_shards(cluttered(documents(spark, listed), "Shard", "bucket", "position"), 24)
     saved = write_shards(sharded, str(tmp_path / "shards"))
-    assert_same_rows(saved.select("doc_id", "text", "lang", "source", "bucket").collect(), [(*row, "extra") for row in listed])
+    expected = [(*row, "extra") for row in listed]
+    assert_same_rows(saved.select("doc_id", "text", "lang", "source", "bucket").collect(), expected)
     assert_even_and_gapless(rows(saved, "shard", "slot"), 24)
 
 
