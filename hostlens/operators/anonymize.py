@@ -40,15 +40,16 @@ def _all_names_in_column(line: Column, hits: Column) -> Column:
         return F.struct(text.alias("text"), copied.cast("long").alias("copied"))
 
     def up_to(done: Column, end: Column) -> Column:
-        return F.concat(done["text"], F.substr(line.cast("binary"), done["copied"] + 1, end - done["copied"]).cast("string"))
+        unchanged = F.substr(line.cast("binary"), done["copied"] + 1, end - done["copied"])
+        return F.concat(done["text"], unchanged.cast("string"))
 
     def step(done: Column, hit: Column) -> Column:
         replaced = progress(F.concat(up_to(done, hit["start"]), hit["pseudonym"]), hit["start"] - hit["minus_size"])
         return F.when(hit["start"] >= done["copied"], replaced).otherwise(done)
 
     def longest_first(hit: Column) -> Column:
-        minus_size = -F.octet_length(hit["user_name"])
-        return F.struct(hit["start"].alias("start"), minus_size.alias("minus_size"), hit["pseudonym"].alias("pseudonym"))
+        minus_size = (-F.octet_length(hit["user_name"])).alias("minus_size")
+        return F.struct(hit["start"].alias("start"), minus_size, hit["pseudonym"].alias("pseudonym"))
 
     in_order, nothing = F.sort_array(F.transform(hits, longest_first)), progress(F.lit(""), F.lit(0))
     return F.coalesce(F.aggregate(in_order, nothing, step, lambda done: up_to(done, F.octet_length(line))), line)

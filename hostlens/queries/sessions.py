@@ -87,7 +87,7 @@ def approx_distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unusual_logins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each host suits each of its users, with a flag on logins to hosts that their colleagues keep away from."""
+    """How well each host suits each of its users, with a flag where their colleagues keep away from it."""
     return login_habits.unusual_logins(sessions.sessions_per_user(read_table(spark, data_dir, "host_logs")))
 
 

@@ -87,7 +87,7 @@ def test_a_small_lookup_is_broadcast(spark):
         assert "BroadcastHashJoin" in physical_plan(lookup_join(spark.range(100), spark.range(5), ["id"]))
 
 
-@pytest.mark.parametrize("nested", ["array(sequence(id, 2000))", "struct(space(16000))", "map(id, array(space(16000)))"])
+@pytest.mark.parametrize("nested", ["array(sequence(id, 2000))", "struct(space(16000))", "map(id, space(16000))"])
 def test_nested_values_count_towards_the_broadcast_limit(spark, nested):
     table = spark.range(1).selectExpr(f"{nested} AS value")
     for limit in (15_000, 17_000):

@@ -34,9 +34,9 @@ def faults(spark):
 @pytest.fixture(scope="module")
 def model(spark):
     """Users 1 and 2 score products 10, 20 and 30 as 3, 2 and 1."""
-    users, products = [(1, [1.0]), (2, [1.0])], [(10, [3.0]), (20, [2.0]), (30, [1.0])]
-    tables = small_table(spark, users, SCHEMAS["user_factors"]), small_table(spark, products, SCHEMAS["product_factors"])
-    return FactorModel(*tables, 1)
+    users = small_table(spark, [(1, [1.0]), (2, [1.0])], SCHEMAS["user_factors"])
+    products = small_table(spark, [(10, [3.0]), (20, [2.0]), (30, [1.0])], SCHEMAS["product_factors"])
+    return FactorModel(users, products, 1)
 
 
 def history(spark, *triples):
@@ -56,13 +56,17 @@ def test_resent_lines(spark):
 
 def test_refused_switches(spark):
     refusal, success = "x su: REFUSED (to root) {} on pts/0".format, "x su: (to root) {} on pts/0".format
-    lines = {"a": [refusal("amy"), refusal("amy"), success("cy")], "b": [refusal("amy"), success("amy"), refusal("bob")]}
+    lines = {"a": [*[refusal("amy")] * 2, success("cy")], "b": [refusal("amy"), success("amy"), refusal("bob")]}
     assert rows(refused_switches(make_logs(spark, lines))) == [("amy", "root", 3, 2, 1), ("bob", "root", 1, 1, 0)]
 
 
 def test_session_marker_audit(spark):
     logs = make_logs(spark, LOGS | {"west": [login("user1"), login("amy")[:-1], login("amy")]})
-    assert rows(session_marker_audit(logs)) == [("north", 6, 4, 1, 1, 0), ("south", 4, 4, 0, 0, 0), ("west", 3, 3, 0, 0, 2)]
+    assert rows(session_marker_audit(logs)) == [
+        ("north", 6, 4, 1, 1, 0),
+        ("south", 4, 4, 0, 0, 0),
+        ("west", 3, 3, 0, 0, 2),
+    ]
 
 
 def test_process_error_rollup(spark):
@@ -94,7 +98,8 @@ def test_the_lift_of_co_occurring_errors(faults):
 
 
 def test_rating_file_validation(spark):
-    listed = [(5, "good", "1\t2\t3"), (10, "bad", "1\t2\t3"), (20, "bad", "1\t2"), (30, "bad", ""), (40, "bad", "1\t2\tx")]
+    listed = [(10 * number, "bad", line) for number, line in enumerate(["1\t2\t3", "1\t2", "", "1\t2\tx"])]
+    listed.append((5, "good", "1\t2\t3"))
     files = validate_rating_files(small_table(spark, listed, SCHEMAS["rating_lines"]))
     columns = ("file_name", "n_lines", "n_valid", "n_blank", "n_short", "n_bad_number", "first_bad_line")
     assert rows(files, *columns) == [("bad", 4, 1, 1, 1, 1, 2), ("good", 1, 1, 0, 0, 0, None)]
