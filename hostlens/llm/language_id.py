@@ -25,7 +25,6 @@ _VERDICT = "lang_pred string, score double, cross_entropy double, rejected boole
 _NOISE_CHARS = 100
 # However uniform the training texts are, nothing is rejected for less than this many extra bits per character.
 _LEAST_EXCESS = 1.0
-_CALIBRATION_ROWS = 20_000
 _SLICE_BYTES = 2 << 20
 
 
@@ -34,13 +33,15 @@ class LanguageSettings:
     """How languages are learnt.
 
     Each language is fitted on a hash-chosen sample of distinct whole texts, of at most
-    ``sample_chars`` characters plus one text. Every fourth is held out to set the rejection
-    threshold, so that about ``false_rejection`` of the texts in known languages fall beyond it.
-    Models of more than ``max_model_bytes`` in all are refused, since every task gets a copy.
+    ``sample_chars`` characters plus one text. Every fourth is held out, and up to
+    ``calibration_texts`` of those set the rejection threshold, so that about ``false_rejection`` of
+    the texts in known languages fall beyond it. Models of more than ``max_model_bytes`` in all are
+    refused, since every task gets a copy.
     """
 
     order: int = 4
     sample_chars: int = 4_000_000
+    calibration_texts: int = 20_000
     false_rejection: float = 0.002
     max_model_bytes: int = 256 << 20
 
@@ -105,7 +106,7 @@ def fit_language_identifier(labelled: DataFrame, settings: LanguageSettings = La
     for lang, *arrays in zip(*fitted.drop_columns("length").columns):
         models.setdefault(lang.as_py(), []).append(Level(*(array.values.to_numpy() for array in arrays)))
     identifier = LanguageIdentifier(list(models), list(models.values()), np.zeros(len(models)))
-    return _calibrated(identifier, sample.where("held_out"), settings.false_rejection)
+    return _calibrated(identifier, sample.where("held_out"), settings)
 
 
 def _sample(labelled: DataFrame, chars: int) -> DataFrame:
@@ -129,15 +130,15 @@ def _sample(labelled: DataFrame, chars: int) -> DataFrame:
     )
 
 
-def _calibrated(identifier: LanguageIdentifier, held_out: DataFrame, false_rejection: float) -> LanguageIdentifier:
-    """Fit the rejection threshold and the sharpness to at most ``_CALIBRATION_ROWS`` held-out texts."""
+def _calibrated(identifier: LanguageIdentifier, held_out: DataFrame, settings: LanguageSettings) -> LanguageIdentifier:
+    """Fit the rejection threshold and the sharpness to held-out texts."""
 
     def measure(batch: pa.Array) -> dict:
         entropies, lengths = cross_entropies(identifier.models, utf8(batch))
         return {"entropies": list(entropies), "length": lengths}
 
     scored = with_measures(held_out, ["text"], "entropies array<double>, length bigint", measure, _SLICE_BYTES)
-    rows = scored.drop("text").orderBy("spot", "lang").take(_CALIBRATION_ROWS)
+    rows = scored.drop("text").orderBy("spot", "lang").take(settings.calibration_texts)
     if not rows:
         return identifier
     entropies, lengths = np.array([row.entropies for row in rows]), np.array([row.length for row in rows])
@@ -148,7 +149,7 @@ def _calibrated(identifier: LanguageIdentifier, held_out: DataFrame, false_rejec
 
     # A language without held-out texts has no usual level, and so rejects nothing.
     usual = np.array([np.median(own[marks]) if marks.any() else math.inf for own, marks in zip(entropies.T, truth.T)])
-    threshold = np.quantile(_excess(entropies, lengths, usual), 1 - false_rejection, method="higher")
+    threshold = np.quantile(_excess(entropies, lengths, usual), 1 - settings.false_rejection, method="higher")
     sharpness = min(np.geomspace(1 / 16, 2, 11), key=log_loss)
     return replace(identifier, usual=usual, max_excess=max(threshold, _LEAST_EXCESS), sharpness=sharpness)
 
