@@ -5,18 +5,18 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from hostlens.llm.arrays import SPACED_LOWER_WORDS, find_words, run_starts, slices, utf8, window_hashes
 from hostlens.llm.frames import DIGEST, with_measures
 
-_COMBINED_BYTES = 16 << 20
+_SHINGLES_COMBINED = 1 << 21
 _NOBODY = 0
-_TALLIES = pa.schema((name, pa.int64()) for name in (*DIGEST, "n_shingles", "claimed", "refuted"))
+# A row is either the tally of one text or a packed block of shingles and their owners.
 _MESSAGES = pa.schema(
-    [*_TALLIES, ("fragment", pa.int64()), ("shingles", pa.list_(pa.int64())), ("owners", pa.list_(pa.int64()))]
+    [(name, pa.int64()) for name in ("fragment", *DIGEST, "n_shingles", "claimed")]
+    + [(name, pa.list_(pa.int64())) for name in ("shingles", "owners")]
 )
 
 
@@ -55,79 +55,95 @@ def count_own_shingles(texts: DataFrame, length: int, share: Fraction, fragments
     """Per distinct text, ``n_shingles`` and ``n_own``: how many in the first ``share`` of the order no other text has.
 
     ``texts`` has the ``DIGEST`` of its ``text``. That part of the order is cut into ``fragments``.
-    Each batch sends a fragment every shingle once, claimed for a text if only that text has it, so
-    frequent shingles and copies of a text are combined before the shuffle. The fragment refutes
-    the claims that others contradict.
+    A task combines millions of shingles at a time and sends each to its fragment once, claimed for a
+    text if only that text has it, so frequent shingles and copies are folded before the shuffle. The
+    fragment returns the claims that others contradict, and they are taken off their texts' tallies.
     """
-    width = int(share * ((1 << 64) - 1)) // fragments
+    width = max(1, int(share * ((1 << 64) - 1)) // fragments)
 
     def claim(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["text"], _COMBINED_BYTES):
-                yield from _claims(batch[part], length, max(width, 1), fragments)
-
-    tallies = (
+        pending = []
+        for part in _leading_shingles(batches, length, width * fragments):
+            pending.append(part)
+            if sum(len(hashes) for hashes, *_ in pending) >= _SHINGLES_COMBINED:
+                yield from _claims(*map(np.concatenate, zip(*pending)), width, fragments)
+                pending = []
+        if pending:
+            yield from _claims(*map(np.concatenate, zip(*pending)), width, fragments)
+
+    return (
         texts.select(*DIGEST, "text")
         .mapInArrow(claim, from_arrow_schema(_MESSAGES))
         .groupBy("fragment")
-        .applyInArrow(_refute, from_arrow_schema(_TALLIES))
-        .groupBy(*DIGEST)
-        .agg(
-            F.max("n_shingles").alias("n_shingles"),
-            F.count("claimed").alias("batches"),
-            F.sum("claimed").alias("claimed"),
-            F.sum("refuted").alias("refuted"),
-        )
+        .applyInArrow(lambda messages: _refute(messages, fragments), from_arrow_schema(_MESSAGES))
+        .groupBy("fragment")
+        .applyInArrow(_settle, ", ".join(f"{name} bigint" for name in (*DIGEST, "n_shingles", "n_own")))
     )
-    refuted = F.coalesce(F.sum("refuted").over(Window.partitionBy(DIGEST[0])), F.lit(0))
-    own = F.try_divide(F.col("claimed") - refuted, "batches").cast("long")
-    return tallies.select(*DIGEST, "n_shingles", own.alias("n_own")).where(F.col("n_own").isNotNull())
-
-
-def _claims(batch: pa.RecordBatch, length: int, width: int, fragments: int) -> Iterator[pa.RecordBatch]:
-    """A tally per distinct text and a block of shingles per fragment. Claims carry only half of the digest."""
-    digests, distinct = np.unique(np.column_stack([batch[name] for name in DIGEST]), axis=0, return_index=True)
-    texts = batch["text"].take(distinct)
-    found = []
-    for part in slices(texts):
-        hashes, rows = shingle_sets(utf8(texts[part]), length)
-        leading = hashes < np.uint64(width * fragments)
-        found.append((hashes[leading], rows[leading] + part.start, np.bincount(rows, minlength=len(texts[part]))))
-    hashes, rows, sizes = map(np.concatenate, zip(*found))
 
+
+def _leading_shingles(batches: Iterator[pa.RecordBatch], length: int, limit: int) -> Iterator[tuple]:
+    """Runs of the task's distinct texts: their shingles below ``limit``, and each one's count, set size and digest."""
+    seen = set()
+    for batch in batches:
+        places = {key: place for place, key in enumerate(zip(*(batch[name].to_pylist() for name in DIGEST)))}
+        fresh = batch.take(np.array([place for key, place in places.items() if key not in seen], np.int64))
+        seen.update(places)
+        for part in slices(fresh["text"]):
+            hashes, rows = shingle_sets(utf8(fresh["text"][part]), length)
+            leading, digests = hashes < np.uint64(limit), np.column_stack([fresh[name][part] for name in DIGEST])
+            counts, sizes = (np.bincount(counted, minlength=len(digests)) for counted in (rows[leading], rows))
+            yield hashes[leading], counts, sizes, digests
+
+
+def _claims(
+    hashes: np.ndarray, counts: np.ndarray, sizes: np.ndarray, digests: np.ndarray, width: int, fragments: int
+) -> Iterator[pa.RecordBatch]:
+    """A tally per text and a block of shingles per fragment. An owner is named by half of its digest."""
     order = np.argsort(hashes)
     starts = np.flatnonzero(run_starts(hashes[order]))
-    hashes, rows, alone = hashes[order[starts]], rows[order[starts]], np.diff(starts, append=len(order)) == 1
-    yield _record_batch(
-        _MESSAGES,
-        **dict(zip(DIGEST, digests.T)),
-        n_shingles=sizes,
-        claimed=np.bincount(rows[alone], minlength=len(texts)),
-        fragment=digests[:, 0] % fragments,
-    )
-    fragment = (hashes // np.uint64(width)).astype(np.int64)
-    offsets = np.append(np.flatnonzero(run_starts(fragment)), len(hashes))
-    yield _record_batch(
-        _MESSAGES,
-        fragment=fragment[offsets[:-1]],
-        shingles=pa.ListArray.from_arrays(offsets, hashes.view(np.int64)),
-        owners=pa.ListArray.from_arrays(offsets, np.where(alone, digests[rows, 0], _NOBODY)),
-    )
+    alone, chosen = np.diff(starts, append=len(order)) == 1, order[starts]
+    hashes, rows = hashes[chosen], np.repeat(np.arange(len(counts)), counts)[chosen]
+    claimed = np.bincount(rows[alone], minlength=len(counts))
+    yield _messages(digests[:, 0] % fragments, **dict(zip(DIGEST, digests.T)), n_shingles=sizes, claimed=claimed)
+    owners = np.where(alone, digests[rows, 0], _NOBODY)
+    yield _blocks((hashes // np.uint64(width)).astype(np.int64), shingles=hashes.view(np.int64), owners=owners)
 
 
-def _refute(messages: pa.Table) -> pa.Table:
-    """Count per owner the claims on shingles that came with different owners, and pass the tallies on."""
-    shingles, owners = (messages[name].combine_chunks().flatten().to_numpy() for name in ("shingles", "owners"))
+def _refute(messages: pa.Table, fragments: int) -> pa.Table:
+    """Send each claim on a shingle that came with different owners to where its owner's tally is."""
+    shingles, owners = _unpacked(messages["shingles"]), _unpacked(messages["owners"])
     order = np.argsort(shingles)
     shingles, owners = shingles[order], owners[order]
     runs = np.cumsum(run_starts(shingles)) - 1
     contested = np.bincount(runs[run_starts(shingles, owners)]) > 1
-    losers, refuted = np.unique(owners[contested[runs] & (owners != _NOBODY)], return_counts=True)
-    tallies = messages.select(_TALLIES.names).filter(messages["claimed"].is_valid()).cast(_TALLIES)
-    return pa.Table.from_batches([*tallies.to_batches(), _record_batch(_TALLIES, digest_high=losers, refuted=refuted)])
+    losers = owners[contested[runs] & (owners != _NOBODY)]
+    losers = losers[np.lexsort((losers, losers % fragments))]
+    tallies = messages.filter(messages["claimed"].is_valid()).cast(_MESSAGES)
+    return pa.Table.from_batches([*tallies.to_batches(), _blocks(losers % fragments, owners=losers)])
+
+
+def _settle(messages: pa.Table) -> pa.Table:
+    """Each text's claims less the refuted ones. Every task that met the text has claimed its own shingles anew."""
+    losers = np.sort(_unpacked(messages["owners"]))
+    by_text = messages.filter(messages["claimed"].is_valid()).group_by([*DIGEST, "n_shingles"], use_threads=False)
+    tallies = by_text.aggregate([("claimed", "sum"), ("claimed", "count")])
+    owners, claimed, tasks = (tallies[name].to_numpy() for name in (DIGEST[0], "claimed_sum", "claimed_count"))
+    refuted = np.searchsorted(losers, owners, "right") - np.searchsorted(losers, owners)
+    return tallies.select([*DIGEST, "n_shingles"]).append_column("n_own", pa.array((claimed - refuted) // tasks))
+
+
+def _unpacked(blocks: pa.ChunkedArray) -> np.ndarray:
+    return blocks.combine_chunks().flatten().to_numpy()
+
+
+def _blocks(fragment: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One message for each run of equal ``fragment``, with its values of the columns as lists."""
+    offsets = np.append(np.flatnonzero(run_starts(fragment)), len(fragment))
+    lists = {name: pa.ListArray.from_arrays(offsets, values) for name, values in columns.items()}
+    return _messages(fragment[offsets[:-1]], **lists)
 
 
-def _record_batch(schema: pa.Schema, **columns: Sequence) -> pa.RecordBatch:
-    """A batch in which the columns that aren't given are null."""
-    size = len(next(iter(columns.values())))
-    return pa.record_batch([columns.get(field.name, pa.nulls(size, field.type)) for field in schema], schema=schema)
+def _messages(fragment: np.ndarray, **columns: Sequence) -> pa.RecordBatch:
+    """Messages to some fragments, in which the columns that aren't given are null."""
+    rest = [columns.get(field.name, pa.nulls(len(fragment), field.type)) for field in list(_MESSAGES)[1:]]
+    return pa.record_batch([fragment, *rest], schema=_MESSAGES)

@@ -1,12 +1,14 @@
 """The Jaccard join against comparing all pairs of sets."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
 import pytest
 
-from hostlens.llm import jaccard_join
+from hostlens.llm import jaccard_join, shingles
+from hostlens.llm.frames import DIGEST, digest
 from hostlens.llm.jaccard_join import Similarity, drop_near_duplicates, near_duplicate_groups, similar_pairs
 from hostlens.llm.queries import near_duplicates
 from hostlens.llm.tables import read_corpus_table
@@ -15,13 +17,14 @@ from tests.llm.corpus import ODD_ROWS, cluttered, documents, prose
 from tests.support import assert_same_rows, rows, sample_dir
 
 
+def shingle_set(text, length):
+    words = (text or "").encode().lower().split()
+    return {tuple(words[start : start + length]) for start in range(max(len(words) - length + 1, 1)) if words}
+
+
 def brute_force(listed, length, threshold):
     """Each document's id, set size and component, and the links with their overlaps and similarities."""
-    words = {number: (text or "").encode().lower().split() for number, text in listed}
-    sets = {
-        number: {tuple(own[start : start + length]) for start in range(max(len(own) - length + 1, 1)) if own}
-        for number, own in words.items()
-    }
+    sets = {number: shingle_set(text, length) for number, text in listed}
     links, components = [], {number: number for number in sets}
     for (a, ours), (b, theirs) in combinations(sorted(sets.items()), 2):
         if (overlap := len(ours & theirs)) and Fraction(overlap, len(ours | theirs)) >= Fraction(str(threshold)):
@@ -63,6 +66,17 @@ def test_components_are_those_of_all_links(spark, drifting, similarity, limits):
         assert rows(grouped, "doc_id", "n_shingles", "component_id") == expected
 
 
+def test_own_shingles_are_counted_exactly_across_tasks_batches_and_copies(spark, drifting, monkeypatch):
+    sets = {text: shingle_set(text, 6) for _, text in drifting}
+    holders = Counter(shingle for own in sets.values() for shingle in own)
+    expected = [(text, len(own), sum(holders[shingle] == 1 for shingle in own)) for text, own in sets.items()]
+    table = documents(spark, drifting + drifting[::2] * 3).repartition(3).select(*digest("text"), "text")
+    monkeypatch.setattr(shingles, "_SHINGLES_COMBINED", 500)
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 20}):
+        counted = shingles.count_own_shingles(table, 6, Fraction(1), 5).join(table.distinct(), DIGEST)
+        assert rows(counted, "text", "n_shingles", "n_own") == sorted(expected)
+
+
 def test_every_link_is_listed_with_its_exact_overlap(spark, drifting):
     _, links = brute_force(drifting, 3, 0.75)
     assert any(jaccard == 0.75 for *_, jaccard in links)
