@@ -20,6 +20,7 @@ class Lines:
     """A batch of lines as one run of UTF-8 ``data``, with the ``offsets`` at which they start and the last ends."""
 
     def __init__(self, lines: pa.Array):
+        # Taking every line gives buffers that start at the first one, even if the batch is a slice.
         _, offsets, data = lines.cast(pa.large_string()).fill_null("").take(np.arange(len(lines))).buffers()
         self.offsets = np.frombuffer(offsets, np.int64, len(lines) + 1)
         self.data = np.frombuffer(data or b"", np.uint8, self.offsets[-1])
