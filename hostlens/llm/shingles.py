@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from hostlens.llm.arrays import SPACED_LOWER_WORDS, find_words, run_starts, slices, utf8, window_hashes
 from hostlens.llm.frames import DIGEST, with_measures
 
-_SHINGLES_COMBINED = 1 << 21
+_SHINGLES_COMBINED = 1 << 19
 _NOBODY = 0
 # A row is either the tally of one text or a packed block of shingles and their owners.
 _MESSAGES = pa.schema(
@@ -55,7 +55,7 @@ def count_own_shingles(texts: DataFrame, length: int, share: Fraction, fragments
     """Per distinct text, ``n_shingles`` and ``n_own``: how many in the first ``share`` of the order no other text has.
 
     ``texts`` has the ``DIGEST`` of its ``text``. That part of the order is cut into ``fragments``.
-    A task combines millions of shingles at a time and sends each to its fragment once, claimed for a
+    A task combines the shingles of many texts and sends each to its fragment once, claimed for a
     text if only that text has it, so frequent shingles and copies are folded before the shuffle. The
     fragment returns the claims that others contradict, and they are taken off their texts' tallies.
     """
