@@ -49,4 +49,6 @@ def with_even_blocks(rows: DataFrame, order: str, name: str) -> DataFrame:
     n_blocks = _BLOCKS_PER_PARTITION * shuffle_width(rows.sparkSession)
     cuts = rows.approxQuantile(order, [step / n_blocks for step in range(1, n_blocks)], 0.25 / n_blocks)
     splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
-    return Bucketizer(splits=splits, inputCol=order, outputCol=name).transform(rows)
+    blocks = Bucketizer(splits=splits, inputCol=order, outputCol=name).transform(rows)
+    # Windows and aggregates treat a floating-point key differently, and so could not share a shuffle on it.
+    return blocks.withColumn(name, F.col(name).cast("int"))
