@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hostlens.jobs.log_tables import publish_parsed_logs
-from hostlens.operators import clustering, hosts, session_times, sketches, templates, timeline
+from hostlens.operators import clustering, events, hosts, network, session_times, sketches, templates, timeline
 from hostlens.plans.scratch import scratch_path
 from hostlens.sources.tables import read_table
 
@@ -52,3 +52,13 @@ def host_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def mine_log_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message templates behind all lines, counted per host."""
     return templates.mine_log_templates(read_table(spark, data_dir, "host_logs"))
+
+
+def multiline_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logs as events, with stack traces and other indented lines joined to the line that began them."""
+    return events.multiline_events(read_table(spark, data_dir, "host_logs"))
+
+
+def network_address_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The network addresses in the logs, with how many lines, hosts and errors name each, and when."""
+    return network.network_address_activity(read_table(spark, data_dir, "host_logs"))

@@ -1,6 +1,6 @@
 """The host reports, stated in DuckDB's SQL."""
 
-from hostlens.queries.common_sql import IS_ERROR, IS_SESSION, SESSION_EVENTS, TIMED_LINES
+from hostlens.queries.common_sql import IS_ERROR, IS_SESSION, LOGGED_AT, SESSION_EVENTS, TIMED_LINES, TRIMMED_LINE
 
 HOST_LABELS = """
 SELECT source_id, log_path, host,
@@ -43,3 +43,35 @@ SELECT host, count(*) AS n_lines, count(*) FILTER (is_copy) AS n_resent,
        count(*) FILTER (is_copy AND {IS_ERROR}) AS n_resent_errors
 FROM (SELECT *, row_number() OVER (PARTITION BY host, line) > 1 AS is_copy FROM {TIMED_LINES})
 GROUP BY host"""
+
+MULTILINE_EVENTS = f"""
+SELECT min(line_id) AS line_id, host, file_name, count(*) AS n_lines,
+       string_agg(line, chr(10) ORDER BY line_id) AS text, bool_or({IS_ERROR}) AS is_error
+FROM (SELECT *, count(*) FILTER (left(line, 1) NOT IN (' ', chr(9)))
+                OVER (PARTITION BY host, file_name ORDER BY line_id) AS event
+      FROM host_logs WHERE {TRIMMED_LINE} <> '')
+GROUP BY host, file_name, event"""
+
+NETWORK_ADDRESS_ACTIVITY = rf"""
+WITH words AS (
+    SELECT *, rtrim(unnest(regexp_extract_all(substr(line, instr(line, ': ') + 2), '[A-Za-z0-9.:]+')), '.') AS word
+    FROM host_logs WHERE contains(line, ': ')),
+ipv4 AS (
+    SELECT line_id, host, line, split_part(word, ':', 1) AS address FROM words
+    WHERE regexp_full_match(address || '.', '((25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])\.){{4}}')),
+halves AS (
+    SELECT *, [[regexp_replace(part, '^0+(.)', '\1') FOR part IN string_split(half, ':') IF part <> '']
+               FOR half IN string_split(lower(word), '::')] AS sides, len(flatten(sides)) AS n_groups
+    FROM words WHERE regexp_full_match(word, replace('G(:G){{7}}|(G(:G)*)?::(G(:G)*)?', 'G', '[0-9A-Fa-f]{{1,4}}'))),
+spelled AS (
+    SELECT *, ':' || array_to_string(flatten([sides[1], ['0' FOR n IN range(8 - n_groups)], sides[2]]), ':') || ':'
+              AS in_full, list_max(regexp_extract_all(in_full, ':(0:){{2,}}')) AS zeros
+    FROM halves WHERE len(sides) = 1 OR n_groups < 8),
+ipv6 AS (
+    SELECT line_id, host, line,
+           coalesce(trim(left(in_full, instr(in_full, zeros)), ':') || '::'
+                    || trim(substr(in_full, instr(in_full, zeros) + length(zeros)), ':'), trim(in_full, ':'))
+    FROM spelled)
+SELECT address, count(*) AS n_lines, count(DISTINCT host) AS n_hosts, count(*) FILTER ({IS_ERROR}) AS n_errors,
+       min({LOGGED_AT}) AS first_at, max({LOGGED_AT}) AS last_at
+FROM (FROM ipv4 UNION FROM ipv6) GROUP BY address"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hostlens.jobs.log_tables import update_user_sketches
-from hostlens.operators import login_habits, session_times, sessions, switches
+from hostlens.operators import login_habits, network, session_times, sessions, switches
 from hostlens.plans.scratch import scratch_path
 from hostlens.sources.tables import read_table
 
@@ -109,3 +109,8 @@ def switch_paths_to_root(spark: SparkSession, data_dir: str) -> DataFrame:
 def linked_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of accounts that switches tie together, leaving root aside."""
     return switches.linked_account_groups(read_table(spark, data_dir, "host_logs"))
+
+
+def host_hops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The routes that users take through the fleet: logins followed within an hour by one on another host."""
+    return network.host_hops(read_table(spark, data_dir, "host_logs"))

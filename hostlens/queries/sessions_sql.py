@@ -107,3 +107,11 @@ links AS (SELECT actor, target FROM kept UNION SELECT target, actor FROM kept),
 reach(user_name, other) AS (
     SELECT actor, actor FROM links UNION SELECT user_name, target FROM reach JOIN links ON other = actor)
 SELECT user_name, min(other) AS group_name, count(*) AS group_size FROM reach GROUP BY user_name"""
+
+HOST_HOPS = f"""
+SELECT host AS from_host, to_host, count(*) AS n_hops, count(DISTINCT user_name) AS n_users
+FROM (SELECT *, lead(host) OVER by_time AS to_host, lead(logged_at) OVER by_time AS next_at
+      FROM {SESSIONS} WHERE logged_at IS NOT NULL
+      WINDOW by_time AS (PARTITION BY user_name ORDER BY logged_at, host))
+WHERE to_host <> host AND date_diff('second', logged_at, next_at) <= 3600
+GROUP BY ALL"""

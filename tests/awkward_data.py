@@ -22,6 +22,12 @@ _STARTS = [
     datetime(2024, 2, 22, 9), datetime(2024, 2, 28, 23, 50), datetime(2024, 2, 29, 1), datetime(2024, 3, 3, 23, 55),
     datetime(2024, 3, 10, 1, 50), datetime(2024, 3, 10, 2, 45),
 ]
+_CRASH = [
+    "Mar 10 03:10:00 gate app: lost 192.0.2.7:443, 192.0.2.7. and [2001:DB8:0:0:1:0:0:0001]:80",
+    "\tIOError: 2001:db8::1:0:0:1 via :: or 1::2:3:4:5:6:7, not 192.0.2.07, 1::2::3 or 1::2:3:4:5:6:7:8",
+    "\N{IDEOGRAPHIC SPACE}",
+    "  at 192.0.2.8",
+]
 _BAD_RATINGS = [
     "", " \t\xa0", "1\t2", "1,2,3", "user\tproduct\trating", "1\t2\t4.0", "1\t\t3", "2147483648\t1\t1", "1\t2\t+-3",
     "1\t2\t٣", "1\t2\t3 4", "1\t2\t1e1", "99999999999999999999\t1\t1", "\t\t", "\t1\t2\t3", "1\t2\t\x013",
@@ -93,7 +99,8 @@ def _log_rows(chance: random.Random) -> list[tuple]:
             line = _log_line(chance, host, moment)
             received_at = moment + timedelta(seconds=chance.choice([-1.5, 0.25, 3, 90_000]) * chance.random())
         rows.append((line_id, host, chance.choice(FILES), None if chance.random() < 0.2 else received_at, line))
-    return [*rows, (line_id + 1, "blank", "messages", None, "")]
+    crash = [(line_id + step, "gate", "messages", None, line) for step, line in enumerate(_CRASH, start=2)]
+    return [*rows, (line_id + 1, "blank", "messages", None, ""), *crash]
 
 
 def _log_line(chance: random.Random, host: str, moment: datetime) -> str:

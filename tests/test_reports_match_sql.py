@@ -26,6 +26,8 @@ STATEMENTS = {
     hosts.log_silences: hosts_sql.LOG_SILENCES,
     hosts.host_reboots: hosts_sql.HOST_REBOOTS,
     hosts.resent_lines: hosts_sql.RESENT_LINES,
+    hosts.multiline_events: hosts_sql.MULTILINE_EVENTS,
+    hosts.network_address_activity: hosts_sql.NETWORK_ADDRESS_ACTIVITY,
     sessions.user_session_lines: sessions_sql.USER_SESSION_LINES,
     sessions.user_session_records: sessions_sql.USER_SESSION_RECORDS,
     sessions.session_lines: sessions_sql.SESSION_LINES,
@@ -40,6 +42,7 @@ STATEMENTS = {
     sessions.peak_concurrent_sessions: sessions_sql.PEAK_CONCURRENT_SESSIONS,
     sessions.daily_active_users: sessions_sql.DAILY_ACTIVE_USERS,
     sessions.errors_after_login: sessions_sql.ERRORS_AFTER_LOGIN,
+    sessions.host_hops: sessions_sql.HOST_HOPS,
     sessions.user_switches: sessions_sql.USER_SWITCHES,
     sessions.refused_switches: sessions_sql.REFUSED_SWITCHES,
     sessions.switch_paths_to_root: sessions_sql.SWITCH_PATHS_TO_ROOT,
