@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from hostlens.functions.syslog import DEFAULT_USER
-from hostlens.jobs.anonymization import publish_anonymized, read_anonymized, read_mapping
+from hostlens.jobs.anonymization import publish_anonymized, read_anonymized, read_mapping, reveal_pseudonyms
 from hostlens.jobs.incremental import SessionCounts
 from hostlens.jobs.modelling import fit_and_score
 from hostlens.jobs.questions import QUESTIONS, run_all_questions, run_question
@@ -20,11 +20,11 @@ from hostlens.operators.training import SOLVERS, AlsSettings
 from hostlens.plans.scratch import scratch_scope
 from hostlens.queries import errors, hosts, live, privacy, ratings, sessions, training
 from hostlens.session import build_session
-from hostlens.sources.filesystem import expand_wildcards
 from hostlens.sources.log_files import SCAN_ORDER, LogPaths, label_paths, scan_logs
 from hostlens.sources.models import FactorModel
 from hostlens.sources.rating_files import scan_rating_files
 from hostlens.sources.tables import read_table, stream_table
+from hostlens.sources.wildcards import count_matching_lines, expand_wildcards
 from hostlens.streaming.counters import ErrorAlerts, HostCounters, TopErrors
 from hostlens.streaming.lines import AnonymizedLines, UniqueLines
 from hostlens.streaming.model_error import DailyModelError
@@ -79,7 +79,13 @@ def _anonymize(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _mapping(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return read_mapping(spark, options.output).orderBy("host", "user_index")
+    if options.count_lines:
+        return reveal_pseudonyms(spark, options.output, options.hosts).orderBy("host", "user_name")
+    return read_mapping(spark, options.output, options.hosts).orderBy("host", "user_index")
+
+
+def _match(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return count_matching_lines(spark, options.folder, options.patterns).orderBy("pattern", "path")
 
 
 def _fit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -117,13 +123,21 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _paths(spark: SparkSession, options: argparse.Namespace) -> list[str]:
-    return expand_wildcards(spark, options.paths) if options.glob else options.paths
+    return _files_matching(spark, options.paths) if options.glob else options.paths
+
+
+def _files_matching(spark: SparkSession, patterns: Sequence[str]) -> list[str]:
+    return sorted({file for files in expand_wildcards(spark, patterns).values() for file in files})
 
 
 def _log_paths(spark: SparkSession, options: argparse.Namespace) -> LogPaths:
-    paths = label_paths(_paths(spark, options))
+    if options.glob:
+        matches = expand_wildcards(spark, options.paths)
+        paths = {host: matches[path] for host, (path,) in label_paths(list(matches)).items()}
+    else:
+        paths = label_paths(options.paths)
     for host, path in options.host:
-        paths.setdefault(host, []).extend(expand_wildcards(spark, [path]) if options.glob else [path])
+        paths.setdefault(host, []).extend(_files_matching(spark, [path]) if options.glob else [path])
     if not paths:
         raise ValueError("give at least one log file or folder")
     return paths
@@ -179,6 +193,12 @@ def _parser() -> argparse.ArgumentParser:
 
     mapping = command("mapping", _mapping, "show the dictionary that was saved with rewritten logs")
     mapping.add_argument("output", help="the output folder of question 9, all-questions or anonymize")
+    mapping.add_argument("hosts", nargs="*", help="the hosts to show; all by default")
+    mapping.add_argument("--count-lines", action="store_true", help="count the saved lines that hold each pseudonym")
+
+    match = command("match", _match, "show the files that wildcard paths take, with their numbers of lines")
+    match.add_argument("folder", help="the folder that the patterns start from, taken literally")
+    match.add_argument("patterns", nargs="+", help="relative paths that may hold *, ?, [0-4] and {web,db}")
 
     fit = command("fit", _fit, "train a factor model on rating files and report its error", files)
     fit.add_argument("paths", nargs="+", help="tab-separated rating files or folders of them")

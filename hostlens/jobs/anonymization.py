@@ -10,6 +10,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hostlens.operators.pseudonyms import pseudonym_usage
 from hostlens.plans.name_search import NameSearch, Pass
 from hostlens.plans.scratch import materialize
 from hostlens.session import in_parallel, shuffle_width
@@ -93,9 +94,21 @@ def read_anonymized(spark: SparkSession, output: str) -> DataFrame:
     return read_written_logs(spark, f"{output}/{LOGS_FOLDER}")
 
 
-def read_mapping(spark: SparkSession, output: str) -> DataFrame:
-    """The saved dictionary; ``host`` is null if it is fleet-wide."""
+def read_mapping(spark: SparkSession, output: str, hosts: Collection[str] = ()) -> DataFrame:
+    """The saved dictionary, of just ``hosts`` if any are given; ``host`` is null if it is fleet-wide."""
     reader = spark.read.schema("user_name string, user_index bigint, pseudonym string, host string")
     with batched_listing(spark):
         mapping = reader.parquet(escape_glob(f"{output}/{MAPPING_FOLDER}"))
+    if hosts:
+        mapping = mapping.where(F.col("host").isin(*hosts) | F.col("host").isNull())
     return mapping.select("host", "user_name", "user_index", "pseudonym")
+
+
+def reveal_pseudonyms(spark: SparkSession, output: str, hosts: Collection[str] = ()) -> DataFrame:
+    """Who is behind each saved pseudonym, and how many saved lines hold it, to trace findings in shared logs.
+
+    Only the saved output is read, and only the folders of ``hosts`` if any are given. Nothing is changed.
+    """
+    lines = read_anonymized(spark, output)
+    chosen = lines.where(F.col("host").isin(*hosts)) if hosts else lines
+    return pseudonym_usage(read_mapping(spark, output, hosts), chosen)

@@ -62,3 +62,18 @@ def new_pseudonyms(sightings: DataFrame, dictionary: DataFrame) -> DataFrame:
     index = (F.coalesce("n_taken", F.lit(0)) + F.col("position")).alias("user_index")
     entries = summary_join(numbered, taken, ["host"], "left").select("host", "user_name", "added_on", index)
     return _with_pseudonym(entries)
+
+
+def pseudonym_usage(mapping: DataFrame, rewritten: DataFrame) -> DataFrame:
+    """Each entry of a dictionary with ``n_lines``, the number of its host's lines that hold the pseudonym.
+
+    ``user-1`` isn't found in ``user-12``. An entry with a null host is fleet-wide and counts the lines of all hosts.
+    """
+    found = F.array_distinct(F.regexp_extract_all("line", F.lit(f"{PSEUDONYM_PREFIX}[0-9]+"), 0))
+    candidates = rewritten.where(F.col("line").contains(PSEUDONYM_PREFIX))
+    mentions = candidates.select(F.col("host").alias("seen_on"), F.explode(found).alias("seen"))
+    per_host = mentions.groupBy("seen", "seen_on").count()
+    counts = per_host.rollup("seen", "seen_on").agg(F.sum("count").alias("n_lines"))
+    same_entry = (F.col("pseudonym") == F.col("seen")) & F.col("host").eqNullSafe(F.col("seen_on"))
+    n_lines = F.coalesce("n_lines", F.lit(0)).alias("n_lines")
+    return mapping.join(counts, same_entry, "left").select("host", "pseudonym", "user_name", n_lines)

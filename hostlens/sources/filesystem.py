@@ -33,15 +33,18 @@ def qualified_uris(spark: SparkSession, paths: Iterable[str]) -> list[str]:
 
 def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under ``folder`` that match a glob pattern; none if the folder doesn't exist."""
-    return _glob(spark, f"{escape_glob(folder)}/{pattern}")
+    hadoop_path, configuration = _hadoop(spark)
+    glob = hadoop_path(f"{escape_glob(folder)}/{pattern}")
+    return [status.getPath().toString() for status in glob.getFileSystem(configuration).globStatus(glob) or ()]
 
 
-def expand_wildcards(spark: SparkSession, patterns: Iterable[str]) -> list[str]:
-    """The files and folders that patterns such as ``/var/log/messages*`` match. Each must match something."""
-    matches = {pattern: _glob(spark, str(pattern)) for pattern in patterns}
-    if unmatched := [pattern for pattern, paths in matches.items() if not paths]:
-        raise ValueError(f"nothing matches {unmatched}")
-    return sorted({path for paths in matches.values() for path in paths})
+def list_folder(spark: SparkSession, folder: str) -> list[tuple[str, bool]]:
+    """The names directly in a folder, sorted, each with whether it is a folder too; none if there is no such folder."""
+    hadoop_path, configuration = _hadoop(spark)
+    path = hadoop_path(folder)
+    filesystem = path.getFileSystem(configuration)
+    statuses = filesystem.listStatus(path) if filesystem.isDirectory(path) else ()
+    return sorted((status.getPath().getName(), status.isDirectory()) for status in statuses)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
@@ -50,11 +53,5 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return hadoop_path(path).getFileSystem(configuration).isFile(hadoop_path(path))
 
 
-def _glob(spark: SparkSession, pattern: str) -> list[str]:
-    hadoop_path, configuration = _hadoop(spark)
-    glob = hadoop_path(pattern)
-    return [status.getPath().toString() for status in glob.getFileSystem(configuration).globStatus(glob) or ()]
-
-
 def _hadoop(spark: SparkSession):
     return spark._jvm.org.apache.hadoop.fs.Path, spark._jsparkSession.sessionState().newHadoopConf()

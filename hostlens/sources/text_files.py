@@ -17,7 +17,7 @@ Paths = str | PathLike | Sequence[str | PathLike]
 POSITION = ("split_start", "serial")
 
 _COMPRESSION_SUFFIXES = (".gz", ".bz2", ".zst", ".lz4", ".snappy", ".deflate")
-_HIDDEN_PREFIXES = (".", "_")
+HIDDEN_PREFIXES = (".", "_")
 # Hadoop's usual local file system looks for a checksum beside each file, and can't spell its name if it has a colon.
 _WITHOUT_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
@@ -89,7 +89,7 @@ def file_name(uri: Column) -> Column:
 
 def _load(spark: SparkSession, file_format: str, paths: Paths) -> DataFrame:
     for path in path_list(paths):
-        if path.rpartition("/")[2].startswith(_HIDDEN_PREFIXES) and is_file(spark, path):
+        if path.rpartition("/")[2].startswith(HIDDEN_PREFIXES) and is_file(spark, path):
             raise ValueError(f"Spark skips files whose names start with '.' or '_'; rename or link {path}")
     with batched_listing(spark):
         reader = spark.read.format(file_format).options(recursiveFileLookup=True, **_WITHOUT_CHECKSUMS)
