@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,19 +37,22 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, bucket_byte
     bucket = F.pmod("key", F.lit(max(_MIN_BUCKETS, math.ceil((size or 0) / bucket_bytes)))).alias("bucket")
     schema = T.StructType([keyed.schema["row"]]).add("position", "long").toNullable()
 
-    def shuffle_bucket(members: pa.Table, plan: pa.Table) -> pa.Table:
-        if plan["count"].to_pylist() != [members.num_rows]:
+    def shuffle_bucket(members: pa.Table) -> pa.Table:
+        by_key = pc.sort_indices(members["key"], null_placement="at_end").to_numpy()
+        plan = members["plan"][by_key[-1]].as_py()
+        if plan is None or plan["count"] != members.num_rows - 1:
             raise RuntimeError("the table changed between the two passes; store it before sharding it")
-        by_key = np.argsort(members["key"].to_numpy())
-        order = by_key[fisher_yates(members.num_rows, plan["seed"][0].as_py())]
-        positions = plan["first"][0].as_py() + np.arange(members.num_rows)
+        order = by_key[fisher_yates(plan["count"], plan["seed"])]
+        positions = plan["first"] + np.arange(plan["count"])
         return pa.table({"row": members["row"].take(order), "position": positions}).cast(to_arrow_schema(schema))
 
-    plans = _first_positions(ledger.groupBy(bucket).count()).withColumn("seed", F.xxhash64(F.lit(seed), "bucket"))
+    # A bucket's plan travels in it as one more row, without a key. As a second input it would need its own sort buffer.
+    facts = F.struct("count", "first", F.xxhash64(F.lit(seed), "bucket").alias("seed"))
+    plans = _first_positions(ledger.groupBy(bucket).count()).select("bucket", facts.alias("plan"))
     shuffled = (
         keyed.select("row", "key", bucket)
+        .unionByName(plans, allowMissingColumns=True)
         .groupBy("bucket")
-        .cogroup(plans.groupBy("bucket"))
         .applyInArrow(shuffle_bucket, schema)
     )
     return unpacked(shuffled.withColumns(_cut_evenly(total, shards)), "shard", "slot")
