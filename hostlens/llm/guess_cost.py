@@ -4,6 +4,7 @@ The model follows Wheeler, "zxcvbn: Low-Budget Password Strength Estimation" (20
 base-10 logarithms of numbers of guesses, so the costs of a password's segments add up.
 """
 
+import heapq
 import math
 import re
 import string
@@ -51,6 +52,14 @@ class Segment(NamedTuple):
     cost: float
 
 
+class _Reading(NamedTuple):
+    """A segmentation of a password's start: its ``cost``, its last segment's ``kind`` and what came ``before``."""
+
+    cost: float
+    kind: str | None = None
+    before: "_Reading | None" = None
+
+
 class Guesser:
     """Prices passwords against lower-case ``words``, which an attacker tries in the order given."""
 
@@ -63,26 +72,31 @@ class Guesser:
 
         Every segment after the first costs a little extra. Brute force costs the same for each
         character, so its best start is carried along and the time is linear in the password's length.
+        Only the best reading of each position still ahead is remembered, however many patterns overlap.
         """
-        ending = [[] for _ in range(len(password) + 1)]
-        for segment in self.patterns(password):
-            ending[segment.end].append(segment)
-        totals, lasts, origin = [-_SEGMENT_COST], [None], 0
-        for end in range(1, len(password) + 1):
-            forced = Segment("brute force", origin, end, (end - origin) * _CHARACTER_COST)
-            last = min([forced, *ending[end]], key=lambda segment: totals[segment.start] + segment.cost)
-            totals.append(totals[last.start] + last.cost + _SEGMENT_COST)
-            lasts.append(last)
-            if totals[end] < totals[origin] + forced.cost:
-                origin = end
-        kinds, last = [], lasts[-1]
-        while last:
-            kinds.append(last.kind)
-            last = lasts[last.start]
-        return max(totals[-1], 0.0), kinds[::-1]
+        segments, unreached = self.patterns(password), _Reading(math.inf)
+        segment, best, forced, ahead = next(segments, None), _Reading(-_SEGMENT_COST), unreached, {}
+        for position in range(len(password)):
+            opening = best.cost + _SEGMENT_COST
+            while segment and segment.start == position:
+                if opening + segment.cost < ahead.get(segment.end, unreached).cost:
+                    ahead[segment.end] = _Reading(opening + segment.cost, segment.kind, best)
+                segment = next(segments, None)
+            if opening < forced.cost:
+                forced = _Reading(opening, "brute force", best)
+            forced = _Reading(forced.cost + _CHARACTER_COST, forced.kind, forced.before)
+            best = min(forced, ahead.pop(position + 1, unreached), key=lambda reading: reading.cost)
+        cost, kinds = max(best.cost, 0.0), []
+        while best.before:
+            kinds.append(best.kind)
+            best = best.before
+        return cost, kinds[::-1]
 
     def patterns(self, password: str) -> Iterator[Segment]:
-        """Every word, date, keyboard walk and repeat in a password."""
+        """Every word, date, keyboard walk and repeat in a password, in the order of their starts."""
+        return heapq.merge(self._short_patterns(password), self._repeats(password), key=lambda segment: segment.start)
+
+    def _short_patterns(self, password: str) -> Iterator[Segment]:
         plain = password.translate(_PLAIN_LETTERS)
         for start in range(len(password)):
             for end in range(start + 3, min(len(password), start + self._longest_word) + 1):
@@ -93,6 +107,8 @@ class Guesser:
                     if date := pattern.match(password, start):
                         yield Segment("date", start, date.end(), math.log10(guesses))
             yield from _walks(password, start)
+
+    def _repeats(self, password: str) -> Iterator[Segment]:
         for repeat in _REPEAT.finditer(password):
             unit = repeat[1]
             unit_cost = self.cheapest(unit)[0] if len(unit) > 2 else len(unit) * _CHARACTER_COST

@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+import tracemalloc
 
 import pytest
 from hypothesis import given
@@ -51,6 +52,15 @@ def test_no_segmentation_is_cheaper_than_the_one_found(password):
     assert GUESSER.cheapest(password)[0] == pytest.approx(max(min(rests[0]), 0))
 
 
+def test_a_long_value_full_of_overlapping_walks_takes_little_memory():
+    tracemalloc.start()
+    try:
+        assert GUESSER.cheapest("as" * 1_000)[1] == ["repeat"]
+        assert tracemalloc.get_traced_memory()[1] < 1 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_hard_values_in_a_credential_context_are_added_and_easy_ones_are_not(spark):
     hard = ["📈 pwd: '{}' ok", "the passphrase is {}.", "db://amy:{}@host/x", "run --password {} now", "Bearer {}"]
     easy = ["pwd = changeme", "the token is required.", "pwd: qwerty123", "pwd=${DB_PWD_7Q}", "pwd = load_it('x')"]
