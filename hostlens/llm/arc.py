@@ -5,12 +5,11 @@ line of space-separated fields, of which the last declares the length of the con
 """
 
 import re
-import zlib
 from collections.abc import Iterator
 from datetime import datetime
 from typing import NamedTuple
 
-from hostlens.llm.archive_files import open_archive, read_declared
+from hostlens.llm.archive_files import DAMAGED_COMPRESSION, open_archive, read_declared
 
 DESCRIPTION_SCHEME = "filedesc:"
 
@@ -59,7 +58,7 @@ def read_arc(content: bytes) -> Iterator[ArcRecord]:
                 lost = True
                 yield ArcRecord(offset, problem="no header")
             offset += len(line) + len(body)
-    except (OSError, EOFError, zlib.error):
+    except DAMAGED_COMPRESSION:
         yield ArcRecord(offset, problem="damaged compression")
 
 

@@ -2,6 +2,7 @@
 
 import gzip
 import io
+import zlib
 from typing import BinaryIO
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 from hostlens.sources.filesystem import batched_listing, escape_glob
 from hostlens.sources.text_files import Paths, path_list
 
+# What reading from ``open_archive`` raises where the gzip stream is cut or corrupt.
+DAMAGED_COMPRESSION = (OSError, EOFError, zlib.error)
+
 _READ_BYTES = 1 << 20
 
 

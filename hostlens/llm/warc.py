@@ -4,15 +4,18 @@ import base64
 import hashlib
 import re
 from collections.abc import Iterable, Iterator, Mapping
+from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostlens.llm.archive_files import open_archive, read_archives, read_declared
+from hostlens.llm.archive_files import DAMAGED_COMPRESSION, open_archive, read_archives, read_declared
 from hostlens.llm.frames import flat_map
 from hostlens.sources.text_files import Paths
 
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
+_LENGTH = re.compile("[0-9]{1,18}")
+_IDENTITY = ("warc-record-id", "warc-type", "warc-target-uri", "warc-date", "warc-refers-to")
 _RECORDS = (
     "path string, record_id string, record_type string, url string, date string, refers_to string,"
     " http_head string, payload binary, payload_digest string, intact boolean"
@@ -50,38 +53,50 @@ def read_warc(spark: SparkSession, paths: Paths) -> DataFrame:
     The columns are ``path``, ``record_id``, ``record_type``, ``url``, ``date``, ``refers_to``,
     ``http_head``, ``payload``, the stated ``payload_digest``, and ``intact``, which is false if the
     record disagrees with its stated length or SHA-1 digests. A revisit's payload is empty.
+
+    Damage in one file doesn't stop the job. A record without a usable length has no payload, and
+    reading resumes at the next one. Broken compression ends its file with a row that has only the
+    ``path``. Neither is ``intact``.
     """
     return flat_map(read_archives(spark, paths), _records, _RECORDS)
 
 
 def _records(path: str, content: bytes) -> Iterator[tuple]:
     stream = open_archive(content)
-    for line in stream:
-        if not line.startswith(b"WARC/"):
-            continue
-        headers = _read_headers(stream)
-        length, kind = int(headers["content-length"]), headers.get("warc-type")
-        block = read_declared(stream, length)
-        is_http = headers.get("content-type", "").startswith("application/http")
-        head, payload = split_http(block) if is_http else (b"", block)
-        stated = headers.get("warc-payload-digest")
-        intact = len(block) == length and _agrees(headers.get("warc-block-digest"), block)
-        yield (
-            path,
-            *map(headers.get, ("warc-record-id", "warc-type", "warc-target-uri", "warc-date", "warc-refers-to")),
-            head.decode("latin-1"),
-            payload,
-            stated,
-            intact and (kind == "revisit" or _agrees(stated, payload)),
-        )
+    try:
+        for line in stream:
+            if line.startswith(b"WARC/"):
+                yield path, *_read_record(stream)
+    except DAMAGED_COMPRESSION:
+        yield path, *[None] * len(_IDENTITY), None, None, None, False
+
+
+def _read_record(stream: BinaryIO) -> tuple:
+    headers = _read_headers(stream)
+    declared = _LENGTH.fullmatch(headers.get("content-length", ""))
+    length = int(declared[0]) if declared else None
+    block = read_declared(stream, length or 0)
+    is_http = headers.get("content-type", "").startswith("application/http")
+    head, payload = split_http(block) if is_http else (b"", block)
+    stated = headers.get("warc-payload-digest")
+    intact = (
+        len(block) == length
+        and _agrees(headers.get("warc-block-digest"), block)
+        and (headers.get("warc-type") == "revisit" or _agrees(stated, payload))
+    )
+    return *map(headers.get, _IDENTITY), head.decode("latin-1"), payload, stated, intact
 
 
 def _read_headers(lines: Iterable[bytes]) -> dict[str, str]:
-    headers = {}
-    for line in lines:
+    """The fields up to the next blank line, by lower-case name. An indented line continues the field above it."""
+    headers, name = {}, None
+    for line in (line.decode(errors="replace") for line in lines):
         if line.isspace():
             break
-        name, _, value = line.decode(errors="replace").partition(":")
+        if name and line[0] in " \t":
+            value = f"{headers[name.lower()]} {line.strip()}"
+        else:
+            name, _, value = line.partition(":")
         headers[name.lower()] = value.strip()
     return headers
 

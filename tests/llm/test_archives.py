@@ -121,6 +121,16 @@ def test_a_changed_record_is_not_intact(spark, tmp_path):
     assert rows(read_warc(spark, tmp_path), "intact") == [(False,)]
 
 
+def test_damaged_warc_files_are_reported_and_their_other_records_are_read(spark, tmp_path):
+    good = record_bytes({"WARC-Type": "\r\n resource"}, b"body")
+    # Deliberately corrupted: a length that is no number, a missing length, and a cut gzip stream.
+    unsized = good.replace(b"Length: 4", b"Length: four") + good.replace(b"Content-Length", b"Other")
+    (tmp_path / "unsized.warc").write_bytes(unsized + good)
+    (tmp_path / "cut.warc.gz").write_bytes((gzip.compress(good) * 2)[:-30])
+    expected = [("resource", b"", False)] * 2 + [("resource", b"body", True)] * 2 + [(None, None, False)]
+    assert rows(read_warc(spark, tmp_path), "record_type", "payload", "intact") == expected
+
+
 def test_no_files_give_no_records(spark, tmp_path):
     (tmp_path / "arc").mkdir()
     assert convert_arc_to_warc(spark, tmp_path / "arc", f"{tmp_path}/warc").count() == 0
