@@ -3,7 +3,7 @@
 import math
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostlens.functions.vectors import dot
@@ -38,6 +38,16 @@ def join_predictions(ratings: DataFrame, predictions: DataFrame) -> DataFrame:
     return repeat_rows(combinations, "copies")
 
 
+def join_model_predictions(ratings: DataFrame, model: FactorModel) -> DataFrame:
+    """What ``join_predictions`` gives when the model has scored each of the ratings, in one scan of them.
+
+    A pair then has as many predictions as ratings, so its own counts give the number of copies.
+    """
+    rated = complete_ratings(ratings).groupBy(*PAIR, "rating").agg(F.count("*").alias("n_rated"))
+    copies = F.col("n_rated") * F.sum("n_rated").over(Window.partitionBy(*PAIR))
+    return repeat_rows(predict_ratings(rated.select(*PAIR, "rating", copies.alias("copies")), model), "copies")
+
+
 def scored_pairs(ratings: DataFrame, model: FactorModel, *also_by: str | Column) -> DataFrame:
     """``pair_summaries`` with ``prediction``, ``n_scored`` and ``squared_error``; 0 and null without vectors."""
     prediction = F.col("prediction")

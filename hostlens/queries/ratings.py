@@ -36,9 +36,7 @@ def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rating beside each of the stored model's predictions for its pair."""
-    history = ratings.complete_ratings(read_table(spark, data_dir, "ratings"))
-    predictions = scoring.predict_ratings(ratings.rating_pairs(history), FactorModel.load(spark, data_dir))
-    return scoring.join_predictions(history, predictions)
+    return scoring.join_model_predictions(read_table(spark, data_dir, "ratings"), FactorModel.load(spark, data_dir))
 
 
 def mean_squared_error(spark: SparkSession, data_dir: str) -> DataFrame:

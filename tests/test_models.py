@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hostlens.jobs import modelling
 from hostlens.operators.ratings import complete_ratings, rating_pairs
 from hostlens.operators.recommend import top_products_per_user
-from hostlens.operators.scoring import join_predictions, mean_squared_error, predict_ratings
+from hostlens.operators.scoring import join_model_predictions, join_predictions, mean_squared_error, predict_ratings
 from hostlens.operators.training import AlsSettings, train_als
 from hostlens.queries import ratings as rating_reports
 from hostlens.queries import training as training_reports
@@ -79,6 +79,7 @@ def test_a_pair_rated_twice_counts_four_times_in_the_error(spark, tmp_path):
     joined = join_predictions(ratings, predict_ratings(rating_pairs(ratings), model)).collect()
     metrics = spark.read.parquet(f"{tmp_path}/out/metrics").first()
     assert len(joined) == metrics.n_joined == 9
+    assert_same_rows(join_model_predictions(ratings, model).collect(), joined)
     assert np.mean([(row.rating - row.prediction) ** 2 for row in joined]) == pytest.approx(metrics.mse)
 
 

@@ -47,6 +47,11 @@ def test_small_dictionaries_and_models_need_no_shuffle(spark, report):
     assert "Exchange hashpartitioning" not in physical_plan(report(spark, sample_dir("sf0.001")))
 
 
+def test_ratings_meet_their_predictions_in_one_scan(spark):
+    plan = physical_plan(ratings.join_predictions(spark, sample_dir("sf0.001")))
+    assert len(re.findall(r"FileScan parquet \[user_id#\w+,product_id", plan)) == 1
+
+
 @pytest.mark.parametrize(
     "report",
     [
