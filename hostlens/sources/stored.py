@@ -121,19 +121,22 @@ class UpsertTable(_BatchedTable):
     """Each batch holds the rows that changed, and a key's latest row wins.
 
     Every ``FULL_EVERY``-th batch is written in full, so a read never merges more batches than that.
+    A row in which the boolean column named by ``deleted`` is true removes its key, and the next full
+    batch leaves that row out too.
     """
 
     FULL_EVERY = 16
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], deleted: str | None = None):
         super().__init__(spark, path, schema)
         self._keys = list(keys)
+        self._is_live = ~F.col(deleted) if deleted else F.lit(True)
 
     def upsert(self, batch: int, rows: DataFrame) -> None:
         """Store new values for some keys; ``rows`` has each key once."""
         if batch > 0 and batch % self.FULL_EVERY == 0:
             earlier = self.read(before=batch).withColumn("batch", F.lit(batch - 1))
-            rows = self._latest(rows.withColumn("batch", F.lit(batch)).unionByName(earlier))
+            rows = self._latest(rows.withColumn("batch", F.lit(batch)).unionByName(earlier)).where(self._is_live)
         self._write(batch, rows)
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -142,7 +145,7 @@ class UpsertTable(_BatchedTable):
         last_full = max((batch for batch in batches if batch % self.FULL_EVERY == 0), default=0)
         needed = [batch for batch in batches if batch >= last_full]
         rows = self._read(needed)
-        return rows.drop("batch") if len(needed) <= 1 else self._latest(rows)
+        return (rows.drop("batch") if len(needed) <= 1 else self._latest(rows)).where(self._is_live)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         row = F.struct(*self._schema.names[:-1])

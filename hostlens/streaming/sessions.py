@@ -16,7 +16,8 @@ class OpenSessions(StreamJob):
     """The sessions that have started and not yet ended.
 
     The state is each session number's latest event by the time in its line, so an end that
-    arrives before its start still closes it.
+    arrives before its start still closes it. In the stored table an end deletes its session, so
+    reading it costs in proportion to the open sessions and not to all that there have been.
     """
 
     output_mode = "update"
@@ -25,7 +26,7 @@ class OpenSessions(StreamJob):
         super().__init__(spark, folder)
         self._year = year
         schema = "host string, session_no string, is_end boolean, user_name string, second bigint"
-        self._last_events = UpsertTable(spark, self.table_path, schema, keys=SESSION_KEY)
+        self._open = UpsertTable(spark, self.table_path, schema, keys=SESSION_KEY, deleted="is_end")
 
     def transform(self, source: DataFrame) -> DataFrame:
         is_start = F.col("is_start")
@@ -35,11 +36,10 @@ class OpenSessions(StreamJob):
         return latest.select(*SESSION_KEY, "event.*")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self._last_events.upsert(batch, rows)
+        self._open.upsert(batch, rows)
 
     def result(self) -> DataFrame:
-        starts = self._last_events.read().where(~F.col("is_end"))
-        return starts.select(*SESSION_KEY, "user_name", as_timestamp(F.col("second")).alias("started_at"))
+        return self._open.read().select(*SESSION_KEY, "user_name", as_timestamp(F.col("second")).alias("started_at"))
 
 
 class SecondHostAlerts(StreamJob):

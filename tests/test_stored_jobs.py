@@ -38,6 +38,17 @@ def test_upserts_are_folded_into_a_full_batch_from_time_to_time(spark, tmp_path,
     assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"batch=3", "batch=4"}
 
 
+def test_a_deleted_key_is_left_out_of_the_next_full_batch_and_may_return(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(UpsertTable, "FULL_EVERY", 2)
+    schema = "key string, gone boolean"
+    table = UpsertTable(spark, str(tmp_path), schema, keys=["key"], deleted="gone")
+    changes = [("abc", "z", "abc"), ("", "a", "bc"), ("d", "b", "cd"), ("a", "", "acd")]
+    for batch, (added, removed, expected) in enumerate(changes):
+        table.upsert(batch, small_table(spark, [(key, key in removed) for key in added + removed], schema))
+        assert rows(table.read(), "key") == [(key,) for key in expected]
+    assert rows(spark.read.parquet(str(tmp_path / "batch=2"))) == [("c", False), ("d", False)]
+
+
 def test_a_compacted_table_is_read_from_few_folders_and_counts_a_replay_once(spark, tmp_path):
     table = CompactedTable(spark, str(tmp_path), "id bigint", sort_by=["id"])
     for batch in [*range(16), *range(15, 21)]:
