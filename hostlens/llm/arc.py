@@ -14,15 +14,12 @@ from hostlens.llm.archive_files import DAMAGED_COMPRESSION, open_archive, read_d
 DESCRIPTION_SCHEME = "filedesc:"
 
 # Old crawlers left spaces in URLs and content types, so the address and the time anchor the other fields.
-_LEADING_FIELDS = r"(?P<url>.*?) (?P<address>[^ ]+) (?P<time>[0-9]{8,14}) (?P<content_type>.*?)"
+_LEADING_FIELDS = re.compile(r"(?P<url>.*?) (?P<address>[^ ]+) (?P<time>[0-9]{8,14}) (?P<content_type>.*)")
 _SECOND_VERSION_FIELDS = (
     r"(?P<result_code>[0-9-]+) (?P<checksum>[^ ]+) (?P<location>[^ ]+) (?P<offset>[0-9-]+) (?P<filename>[^ ]+)"
 )
 _LENGTH = r"(?P<length>[0-9]{1,18})"
-_HEADERS = {
-    1: re.compile(f"{_LEADING_FIELDS} {_LENGTH}"),
-    2: re.compile(f"{_LEADING_FIELDS} {_SECOND_VERSION_FIELDS} {_LENGTH}"),
-}
+_TRAILING_FIELDS = {1: re.compile(_LENGTH), 2: re.compile(f"{_SECOND_VERSION_FIELDS} {_LENGTH}")}
 
 
 class ArcRecord(NamedTuple):
@@ -66,12 +63,20 @@ def _parse_header(line: bytes, version: int) -> tuple[dict[str, str], str] | Non
     text = line.rstrip(b"\r\n").decode(errors="surrogateescape")
     # A description's own header comes before the version is known.
     versions = (2, 1) if text.startswith(DESCRIPTION_SCHEME) else (version,)
-    match = next(filter(None, (_HEADERS[number].fullmatch(text) for number in versions)), None)
-    if match is None:
+    fields = next(filter(None, (_split_fields(text, number) for number in versions)), None)
+    if fields is None:
         return None
-    digits = match["time"].ljust(14, "0")
+    digits = fields["time"].ljust(14, "0")
     try:
         time = datetime(int(digits[:4]), *(int(digits[place : place + 2]) for place in range(4, 14, 2)))
     except ValueError:
         return None
-    return match.groupdict(), f"{time.isoformat()}Z"
+    return fields, f"{time.isoformat()}Z"
+
+
+def _split_fields(text: str, version: int) -> dict[str, str] | None:
+    """The trailing fields are counted off first, so a long line that is no header is refused in linear time."""
+    trailing = _TRAILING_FIELDS[version]
+    leading = text.rsplit(" ", trailing.groups)[0]
+    opening, ending = _LEADING_FIELDS.fullmatch(leading), trailing.fullmatch(text, len(leading) + 1)
+    return opening.groupdict() | ending.groupdict() if opening and ending else None

@@ -107,6 +107,14 @@ def test_damage_is_reported_and_the_rest_is_read():
     assert [record.problem for record in read_arc(cut)] == [None, None, None, "damaged compression"]
 
 
+@pytest.mark.parametrize("version", [1, 2])
+def test_a_megabyte_line_of_would_be_times_is_skipped(version):
+    description, good = arc_records(version, ("http://a/", "20020304050607", response(b"body")))
+    # Made-up damage in which every other word could be a header's time.
+    found = read_arc(description + b"x 20020304 " * 100_000 + b"\n" + good)
+    assert [record.problem for record in found] == [None, "no header", None]
+
+
 def test_a_record_of_over_16_megabytes_comes_back_whole(spark, tmp_path):
     payload = b"0123456789abcdef" * 1_100_000
     records = arc_records(1, ("http://a/", "20020304050607", response(payload)))
