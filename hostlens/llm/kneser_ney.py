@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from hostlens.llm.arrays import GOLDEN, find_sorted, recode_characters
+from hostlens.llm.arrays import GOLDEN, find_sorted, recode_characters, run_starts, scramble
 
 _GAP = ord(" ")
 _ALPHABET_SIZE = 1 << 16
@@ -76,6 +76,17 @@ def cross_entropies(models: Sequence[Sequence[Level]], texts: Sequence[bytes]) -
     return (bits[:, :-1] / np.maximum(lengths, 1)).T, lengths
 
 
+def least_gram_hashes(texts: Sequence[bytes], order: int, count: int) -> np.ndarray:
+    """For each text, the least of its n-grams under each of ``count`` hashes. Near copies agree in most of them."""
+    grams, rows = _character_grams(texts, order)
+    hashes, starts = scramble(_hashes(grams).view(np.uint64)), np.flatnonzero(run_starts(rows))
+    least = np.zeros((len(texts) + 1, count), np.int64)
+    for column in least.T:
+        hashes *= np.uint64(GOLDEN)
+        column[rows[starts]] = np.minimum.reduceat(hashes.view(np.int64), starts)
+    return least[:-1]
+
+
 def _character_grams(texts: Sequence[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
     """A row of code points per n-gram, and the index of its text; that is ``len(texts)`` between texts.
 

@@ -5,12 +5,12 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostlens.llm.arrays import utf8
-from hostlens.llm.frames import with_measures
-from hostlens.llm.kneser_ney import Level, cross_entropies, estimate
+from hostlens.llm.frames import DIGEST, digest, with_measures
+from hostlens.llm.kneser_ney import Level, cross_entropies, estimate, least_gram_hashes
 from hostlens.llm.tables import store
 from hostlens.plans.joins import lookup_join, row_bytes
 
@@ -21,27 +21,31 @@ _LEVELS = (
     " contexts array<bigint>, backoffs array<double>"
 )
 _VERDICT = "lang_pred string, score double, cross_entropy double, rejected boolean"
+_SCORES = "entropies array<double>, best int, noise double, losses array<double>"
 # At this many characters, chance moves a text's cross-entropy about as much as its subject does.
 _NOISE_CHARS = 100
 # However uniform the training texts are, nothing is rejected for less than this many extra bits per character.
 _LEAST_EXCESS = 1.0
 _SLICE_BYTES = 2 << 20
+# Near copies are told by this many least hashes of their runs of this many characters.
+_MARKS, _MARK_CHARS = 15, 16
+_STEPS_PER_BIT = 1000
+_SHARPNESSES = np.geomspace(1 / 16, 2, 11)
 
 
 @dataclass(frozen=True)
 class LanguageSettings:
     """How languages are learnt.
 
-    Each language is fitted on a hash-chosen sample of distinct whole texts, of at most
-    ``sample_chars`` characters plus one text. Every fourth is held out, and up to
-    ``calibration_texts`` of those set the rejection threshold, so that about ``false_rejection`` of
-    the texts in known languages fall beyond it. Models of more than ``max_model_bytes`` in all are
-    refused, since every task gets a copy.
+    A text with its copies and near copies is one family. Each language has a hash-chosen sample of
+    whole texts, one per family, of at most ``sample_chars`` characters plus one text, and is fitted
+    on three in four of them. All texts of all other families set the rejection threshold, so that
+    about ``false_rejection`` of the families in known languages fall beyond it. Models of more than
+    ``max_model_bytes`` in all are refused, since every task gets a copy.
     """
 
     order: int = 4
     sample_chars: int = 4_000_000
-    calibration_texts: int = 20_000
     false_rejection: float = 0.002
     max_model_bytes: int = 256 << 20
 
@@ -91,14 +95,21 @@ class LanguageIdentifier:
 
 def fit_language_identifier(labelled: DataFrame, settings: LanguageSettings = LanguageSettings()) -> LanguageIdentifier:
     """Learn every ``lang`` of a table from its ``text``. Rows without a language or a letter teach nothing."""
-    sample = store(_sample(labelled, settings.sample_chars))
+    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    usable = usable.select("lang", "text", *digest("lang", "text"))
+    members = _family_members(usable)
+    first = F.min(F.struct(*DIGEST, "chars")).alias("first")
+    families = members.groupBy("lang", "family").agg(F.count("*").alias("size"), first)
+    families = store(families.select("lang", "family", "size", "first.*"))
+    sample = store(_training_sample(families, settings.sample_chars))
+    training = lookup_join(usable, sample.select(*DIGEST), DIGEST, "left_semi").select("lang", "text").distinct()
 
     def fit(texts: pa.Table) -> pa.Table:
         levels = estimate(utf8(texts["text"]), settings.order)
         names = {"lang": [texts["lang"][0].as_py()] * len(levels), "length": range(1, len(levels) + 1)}
         return pa.table(names | {name: list(arrays) for name, arrays in zip(Level._fields, zip(*levels))})
 
-    levels = store(sample.where(~F.col("held_out")).groupBy("lang").applyInArrow(fit, _LEVELS))
+    levels = store(training.groupBy("lang").applyInArrow(fit, _LEVELS))
     size = levels.agg(F.sum(row_bytes(levels.schema))).first()[0] or 0
     if size > settings.max_model_bytes:
         raise ValueError(f"the language models take {size} bytes; lower the order or sample, or allow larger models")
@@ -106,57 +117,98 @@ def fit_language_identifier(labelled: DataFrame, settings: LanguageSettings = La
     for lang, *arrays in zip(*fitted.drop_columns("length").columns):
         models.setdefault(lang.as_py(), []).append(Level(*(array.values.to_numpy() for array in arrays)))
     identifier = LanguageIdentifier(list(models), list(models.values()), np.zeros(len(models)))
-    return _calibrated(identifier, sample.where("held_out"), settings)
+    unseen = families.join(sample, "family", "left_anti").select("family", (1 / F.col("size")).alias("weight"))
+    weights = lookup_join(members, store(unseen), ["family"]).select(*DIGEST, "weight")
+    return _calibrated(identifier, usable, weights, settings) if models else identifier
 
 
-def _sample(labelled: DataFrame, chars: int) -> DataFrame:
-    """Each language's distinct texts in the order of their hash, until they have ``chars`` characters.
+def _family_members(texts: DataFrame) -> DataFrame:
+    """A stored row per distinct text with its ``chars`` and a ``family`` that its near copies in the language share.
 
-    Totals tell how far into that order twice as many should reach, so only those texts are shuffled.
+    The family is named after the middle one of a text's marks, in the order of how many texts have them.
+    An edit makes a few marks rare and a common passage makes a few frequent, and neither reaches the middle.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    texts = usable.select("lang", "text", (F.shiftrightunsigned(F.xxhash64("text"), 11) / (1 << 53)).alias("spot"))
-    reach = F.greatest(2 * chars / F.sum(F.length("text")), F.min("spot"))
-    reaches = store(texts.groupBy("lang").agg(reach.alias("reach")))
-    in_order = Window.partitionBy("lang").orderBy("spot", "text")
+
+    def measure(batch: pa.Array) -> dict:
+        return {"marks": list(least_gram_hashes(utf8(batch), _MARK_CHARS, _MARKS))}
+
+    marked = with_measures(texts.withColumn("chars", F.length("text")), ["text"], "marks array<bigint>", measure)
+    marks = store(marked.drop("text").distinct()).select("lang", *DIGEST, "chars", F.explode("marks").alias("mark"))
+    shared = store(marks.groupBy("mark").count().where(F.col("count") > 1))
+    middle = F.sort_array(F.collect_list(F.struct("count", "mark")))[_MARKS // 2]["mark"]
+    counted = lookup_join(marks, shared, ["mark"], "left")
+    return store(counted.groupBy("lang", *DIGEST, "chars").agg(F.xxhash64("lang", middle).alias("family")))
+
+
+def _training_sample(families: DataFrame, chars: int) -> DataFrame:
+    """Each language's families in the order of their hash until they have ``chars`` characters, less every fourth.
+
+    Totals tell how far into that order twice as many should reach, so only those families are sorted.
+    """
+    placed = families.withColumn("spot", F.shiftrightunsigned("family", 11) / (1 << 53))
+    reach = F.greatest(2 * chars / F.sum("chars"), F.min("spot"))
+    reaches = store(placed.groupBy("lang").agg(reach.alias("reach")))
+    in_order = Window.partitionBy("lang").orderBy("spot", "family")
     return (
-        lookup_join(texts, reaches, ["lang"])
+        lookup_join(placed, reaches, ["lang"])
         .where(F.col("spot") <= F.col("reach"))
-        .distinct()
-        .withColumn("before", F.sum(F.length("text")).over(in_order) - F.length("text"))
+        .withColumn("before", F.sum("chars").over(in_order) - F.col("chars"))
         .withColumn("held_out", F.row_number().over(in_order) % 4 == 0)
-        .where(F.col("before") < chars)
-        .select("lang", "text", "spot", "held_out")
+        .where((F.col("before") < chars) & ~F.col("held_out"))
+        .select("family", *DIGEST)
     )
 
 
-def _calibrated(identifier: LanguageIdentifier, held_out: DataFrame, settings: LanguageSettings) -> LanguageIdentifier:
-    """Fit the rejection threshold and the sharpness to held-out texts."""
+def _calibrated(
+    identifier: LanguageIdentifier, texts: DataFrame, weights: DataFrame, settings: LanguageSettings
+) -> LanguageIdentifier:
+    """Fit the usual levels, the rejection threshold and the sharpness to all ``texts`` that have a weight."""
 
-    def measure(batch: pa.Array) -> dict:
+    def measure(batch: pa.Array, truth: pa.Array) -> dict:
         entropies, lengths = cross_entropies(identifier.models, utf8(batch))
-        return {"entropies": list(entropies), "length": lengths}
-
-    scored = with_measures(held_out, ["text"], "entropies array<double>, length bigint", measure, _SLICE_BYTES)
-    rows = scored.drop("text").orderBy("spot", "lang").take(settings.calibration_texts)
-    if not rows:
+        own = np.arange(len(batch)), truth.to_numpy()
+        chances = np.column_stack([_posteriors(entropies, lengths, sharpness)[own] for sharpness in _SHARPNESSES])
+        losses = list(-np.log(chances + 1e-6))
+        return {"entropies": list(entropies), "best": entropies.argmin(1), "noise": _noise(lengths), "losses": losses}
+
+    truth = F.array_position(F.lit(identifier.languages), F.col("lang")).cast("int") - 1
+    scored = with_measures(texts.withColumn("truth", truth), ["text", "truth"], _SCORES, measure, _SLICE_BYTES)
+    scored = store(scored.drop("lang", "text").dropDuplicates(DIGEST).join(weights.hint("merge"), DIGEST))
+    losses = scored.agg(*(F.sum(F.col("losses")[at] * F.col("weight")) for at in range(len(_SHARPNESSES)))).first()
+    if losses[0] is None:
         return identifier
-    entropies, lengths = np.array([row.entropies for row in rows]), np.array([row.length for row in rows])
-    truth = np.array([[row.lang == lang for lang in identifier.languages] for row in rows])
+    medians = _quantiles(scored, F.col("truth"), F.get("entropies", "truth"), 0.5)
+    # A language without held-out texts has no usual level, and so rejects nothing.
+    usual = [medians.get(number, math.inf) for number in range(len(identifier.languages))]
+    excess = (F.get("entropies", "best") - F.get(F.lit(usual), "best")) / F.col("noise")
+    [threshold] = _quantiles(
+        scored, F.lit("all"), F.greatest(excess, F.lit(_LEAST_EXCESS)), 1 - settings.false_rejection
+    ).values()
+    sharpness = _SHARPNESSES[np.round(losses, 6).argmin()]
+    return replace(identifier, usual=np.array(usual), max_excess=threshold, sharpness=sharpness)
 
-    def log_loss(sharpness: float) -> float:
-        return -np.log(_posteriors(entropies, lengths, sharpness)[truth] + 1e-6).sum()
 
-    # A language without held-out texts has no usual level, and so rejects nothing.
-    usual = np.array([np.median(own[marks]) if marks.any() else math.inf for own, marks in zip(entropies.T, truth.T)])
-    threshold = np.quantile(_excess(entropies, lengths, usual), 1 - settings.false_rejection, method="higher")
-    sharpness = min(np.geomspace(1 / 16, 2, 11), key=log_loss)
-    return replace(identifier, usual=usual, max_excess=max(threshold, _LEAST_EXCESS), sharpness=sharpness)
+def _quantiles(rows: DataFrame, group: Column, bits: Column, share: float) -> dict:
+    """Per group, the ``bits`` that ``share`` of the rows' ``weight`` doesn't exceed, rounded up to a step.
+
+    Only the weight at each step is gathered, which doesn't grow with the rows.
+    """
+    steps = rows.select(group.alias("group"), F.ceil(bits * _STEPS_PER_BIT).alias("step"), "weight")
+    steps = steps.groupBy("group", "step").agg(F.sum("weight").alias("weight")).toArrow().sort_by("step")
+    found = {}
+    for name, own in steps.to_pandas().groupby("group"):
+        below = own["weight"].to_numpy().cumsum()
+        found[name] = int(own["step"].iloc[np.searchsorted((below / below[-1]).round(9), share)]) / _STEPS_PER_BIT
+    return found
+
+
+def _noise(lengths: np.ndarray) -> np.ndarray:
+    return np.sqrt(1 + _NOISE_CHARS / (lengths + 1))
 
 
 def _excess(entropies: np.ndarray, lengths: np.ndarray, usual: np.ndarray) -> np.ndarray:
     """How far each text's best cross-entropy is above that language's usual one, allowing for noise in short texts."""
-    return (entropies.min(axis=1) - usual[entropies.argmin(axis=1)]) / np.sqrt(1 + _NOISE_CHARS / (lengths + 1))
+    return (entropies.min(axis=1) - usual[entropies.argmin(axis=1)]) / _noise(lengths)
 
 
 def _posteriors(entropies: np.ndarray, lengths: np.ndarray, sharpness: float) -> np.ndarray:

@@ -84,6 +84,28 @@ def test_the_sample_is_bounded_and_does_not_depend_on_partitioning(labelled, ide
         fit_language_identifier(labelled, LanguageSettings(max_model_bytes=100))
 
 
+@pytest.mark.parametrize("gap", [" ", ""], ids=["spaced", "unspaced"])
+def test_a_large_group_of_near_copies_does_not_get_clean_texts_rejected(spark, gap):
+    # The repeated page and its variants are made up for the test.
+    chance = random.Random(3)
+    page = ["".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(60)]
+    variants = [gap.join([*page[: n % 60], prose(n, 3).replace(" ", ""), *page[n % 60 + 1 :]]) for n in range(5_000)]
+    clean = [" ".join("".join(chance.choices("aeiklmnost", k=5)) for _ in range(60)) for _ in range(200)]
+    table = documents(spark, enumerate(clean + variants))
+    settings = LanguageSettings(sample_chars=20_000)
+    alone, flooded = (fit_language_identifier(own, settings) for own in (table.where("doc_id < 200"), table))
+    assert flooded.identify(table.where("doc_id < 200")).where("rejected").count() == 0
+    assert flooded.usual == pytest.approx(alone.usual, abs=0.1)
+
+
+def test_texts_beyond_the_sample_set_the_threshold(spark):
+    # Every hundredth text ends in made-up noise, each in letters of its own.
+    noise = {seed: "".join(chr(0x4E00 + seed + at) for at in range(80)) for seed in range(0, 2_000, 100)}
+    table = documents(spark, [(seed, prose(seed, 40) + noise.get(seed, "")) for seed in range(2_000)])
+    identified = fit_language_identifier(table, LanguageSettings(sample_chars=3_000)).identify(table)
+    assert 1 <= identified.where("rejected").count() <= 4
+
+
 def test_held_out_documents_of_the_sample_are_identified(spark):
     truth = read_corpus_table(spark, sample_dir("sf0.01"), "documents").select("doc_id", "lang")
     held_out = document_languages(spark, sample_dir("sf0.01")).where("held_out").join(truth, "doc_id").collect()
