@@ -11,16 +11,27 @@ class Template(NamedTuple):
     required: str = ""
 
 
-# The standard texts and notices, as their stewards publish them.
+# The parts of the short licences, and the notices that stand for the long ones, as their stewards publish them.
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
 rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
 persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and
 this permission notice shall be included in all copies or substantial portions of the Software."""
 
+_AS_IS = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT
+LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL
+THE {parties} BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE,
+ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+
 _ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
 granted, provided that the above copyright notice and this permission notice appear in all copies."""
 
+_ISC_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
+SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY
+SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR
+PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE
+USE OR PERFORMANCE OF THIS SOFTWARE."""
+
 _BSD_TWO_CLAUSES = """Redistribution and use in source and binary forms, with or without modification, are permitted
 provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright
 notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above
@@ -30,6 +41,14 @@ provided with the distribution."""
 _BSD_THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names of its contributors may be used to
 endorse or promote products derived from this software without specific prior written permission."""
 
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A
+PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT,
+INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF
+SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY
+OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT
+OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
 _APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless
 required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS"
@@ -47,6 +66,13 @@ _UNLICENSE = """This is free and unencumbered software released into the public
 publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any
 purpose, commercial or non-commercial, and by any means."""
 
+_UNLICENSE_DEDICATION = """In jurisdictions that recognize copyright laws, the author or authors of this software
+dedicate any and all copyright interest in the software to the public domain. We make this dedication for the benefit of
+the public at large and to the detriment of our heirs and successors. We intend this dedication to be an overt act of
+relinquishment in perpetuity of all present and future rights to this software under copyright law."""
+
+_UNLICENSE_LINK = "For more information, please refer to https://unlicense.org/"
+
 # The name and version of each GNU licence.
 _GNU_LICENSES = {
     "GPL-2.0": ("GNU General Public License", "2"),
@@ -70,13 +96,22 @@ _NAMES = {
 }
 
 STANDARD_TEMPLATES = (
-    Template("MIT", _MIT),
-    Template("ISC", _ISC),
-    Template("BSD-2-Clause", _BSD_TWO_CLAUSES),
-    Template("BSD-3-Clause", f"{_BSD_TWO_CLAUSES} {_BSD_THIRD_CLAUSE}", "endorse or promote"),
+    # A licence's opening without the rest has a name of its own, so that it doesn't pass for the whole text.
+    Template("LicenseRef-MIT-Opening", _MIT),
+    Template("LicenseRef-ISC-Opening", _ISC),
+    Template("LicenseRef-BSD-2-Clause-Opening", _BSD_TWO_CLAUSES),
+    Template("LicenseRef-BSD-3-Clause-Opening", f"{_BSD_TWO_CLAUSES} {_BSD_THIRD_CLAUSE}", "endorse or promote"),
+    Template("LicenseRef-Unlicense-Opening", _UNLICENSE),
+    Template("MIT", f"{_MIT} {_AS_IS.format(parties='AUTHORS OR COPYRIGHT HOLDERS')}"),
+    # These disclaimers are most of the text and end other licences too, so a word of the terms is required.
+    Template("ISC", f"{_ISC} {_ISC_DISCLAIMER}", "granted"),
+    Template("BSD-2-Clause", f"{_BSD_TWO_CLAUSES} {_BSD_DISCLAIMER}", "reproduce"),
+    Template("BSD-3-Clause", f"{_BSD_TWO_CLAUSES} {_BSD_THIRD_CLAUSE} {_BSD_DISCLAIMER}", "endorse or promote"),
     Template("Apache-2.0", _APACHE, "Apache"),
     Template("MPL-2.0", _MOZILLA, "Mozilla"),
-    Template("Unlicense", _UNLICENSE),
+    Template(
+        "Unlicense", f"{_UNLICENSE} {_UNLICENSE_DEDICATION} {_AS_IS.format(parties='AUTHORS')} {_UNLICENSE_LINK}"
+    ),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved", "All rights reserved"),
     *(
         Template(spdx, _GNU.format(name=name, version=version), f"version {version}")

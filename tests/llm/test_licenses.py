@@ -52,12 +52,30 @@ def test_changed_wordings_report_their_coverage(spark):
     reworded = MIT.replace("any person", "anybody at all who is").replace("merge, publish, ", "")
     found = scanned(spark, [commented, reworded, MIT[: len(MIT) // 3]])
     assert [[(match.license, round(match.coverage, 2)) for match in own] for own in found] == [
-        [("MIT", 1.0)],
-        [("MIT", 0.95)],
+        [("LicenseRef-MIT-Opening", 1.0)],
+        [("LicenseRef-MIT-Opening", 0.95)],
         [],
     ]
 
 
+@pytest.mark.parametrize(
+    ("name", "ending"),
+    [
+        ("MIT", "OTHER DEALINGS IN THE SOFTWARE"),
+        ("ISC", "PERFORMANCE OF THIS SOFTWARE"),
+        ("BSD-2-Clause", "POSSIBILITY OF SUCH DAMAGE"),
+        ("BSD-3-Clause", "POSSIBILITY OF SUCH DAMAGE"),
+        ("Unlicense", "unlicense.org"),
+    ],
+)
+def test_a_whole_licence_is_told_from_its_opening_and_its_disclaimer(spark, name, ending):
+    text = next(template.text for template in STANDARD_TEMPLATES if template.license == name)
+    opening = next(template.text for template in STANDARD_TEMPLATES if name in template.license)
+    [whole], [part], nothing = scanned(spark, [text, opening, text[text.find("SOFTWARE IS PROVIDED") :]])
+    assert (whole.license, whole.coverage, whole.start) == (name, 1.0, 0) and text[: whole.end].endswith(ending)
+    assert (part.license, nothing) == (f"LicenseRef-{name}-Opening", [])
+
+
 def test_every_occurrence_is_reported_and_lookalikes_are_not(spark):
     repeated = "Released under the MIT License.\n" * 50 + "All rights reserved."
     lookalikes = "Released under the Zlib License. Licensed under CC BY 3.0. All rights are reserved."
