@@ -4,6 +4,7 @@ Spaced seeds are from Ma, Tromp and Li, "PatternHunter" (2002), and lossless fam
 Kucherov, Noé and Roytberg, "Multiseed Lossless Filtration" (2005).
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
@@ -31,6 +32,8 @@ class SeedScheme:
 
     A mask hashes the words under its ones and ignores those under its zeros. The masks are checked
     to be lossless: wherever the substitutions fall in a window, some mask fits between them.
+
+    An item shorter than the window overlaps as a whole, with the same share of substitutions, rounded down.
     """
 
     window: int = 13
@@ -54,10 +57,19 @@ class SeedScheme:
         """The fewest words in which a seed can be found."""
         return min(map(len, self.masks))
 
+    def tolerated(self, size: int) -> int:
+        """The substitutions allowed in an item of ``size`` words, fewer than a window."""
+        return size * self.substitutions // self.window
+
+    def piece(self, size: int) -> int:
+        """The length at which such an item has more pieces than substitutions, so that one piece stays unchanged."""
+        return size // (self.tolerated(size) + 1)
+
     @property
     def reach(self) -> range:
-        """The places, counted from a seed's first word, that a window around the seed may cover."""
-        return range(self.shortest_mask - self.window, self.window)
+        """The places, counted from a seed's first word, that a window or a short item around the seed may cover."""
+        last_piece = max(self.tolerated(size) * self.piece(size) for size in range(self.window))
+        return range(min(self.shortest_mask - self.window, -last_piece), self.window)
 
 
 def flag_contamination(documents: DataFrame, benchmark: DataFrame, scheme: SeedScheme = SeedScheme()) -> DataFrame:
@@ -65,8 +77,8 @@ def flag_contamination(documents: DataFrame, benchmark: DataFrame, scheme: SeedS
 
     Words are runs of letters and digits in lower case. Each overlap has the ``item_id``, its
     ``start`` and exclusive ``end`` among the document's words, and its ``item_start``. An item
-    shorter than the window must occur whole and unchanged, and one shorter than every mask is too
-    short to be evidence and matches nothing.
+    shorter than the window must occur whole: by default with at most one substitution from seven
+    words on, and unchanged below that, down to a single word.
 
     Null and empty texts on either side overlap nothing. Long texts are searched to their end. Rows
     are matched by their text, so null or repeated ids don't matter and every input row comes back
@@ -88,7 +100,9 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame, scheme: SeedScheme) ->
 
     Only document seeds that pass the Bloom filter leave their task, each with the few words around it.
     """
-    items = _seeds(benchmark, scheme, F.col("item_id")).select(
+    sizes = benchmark.select(F.size(_words()).alias("size")).where(F.col("size").between(1, scheme.window - 1))
+    pieces = sorted({scheme.piece(size) for (size,) in sizes.distinct().collect()})
+    items = _item_seeds(benchmark, scheme).select(
         "seed",
         "item_id",
         F.col("place").alias("item_place"),
@@ -99,7 +113,7 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame, scheme: SeedScheme) ->
     cell, bits = _filter_slot()
     bloom = items.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits"))
     probes = (
-        _seeds(documents, scheme, *digest("text"))
+        _seeds(documents, [*scheme.masks, *("1" * piece for piece in pieces)], *digest("text"))
         .join(F.broadcast(bloom), (cell == F.col("cell")) & (F.col("bits").bitwiseAND(bits) == bits), "left_semi")
         .select(*DIGEST, "seed", "place", _context(scheme).alias("context"))
     )
@@ -111,18 +125,33 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame, scheme: SeedScheme) ->
     )
 
 
-def _seeds(texts: DataFrame, scheme: SeedScheme, *keys: Column) -> DataFrame:
+def _words() -> Column:
+    return F.transform(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0), lambda word: F.xxhash64(word))
+
+
+def _seed(mask: str) -> Column:
+    return F.xxhash64(F.lit(int(mask, 2)), *(F.get("words", F.col("place") + step) for step in _ones(mask)))
+
+
+def _item_seeds(benchmark: DataFrame, scheme: SeedScheme) -> DataFrame:
+    """The seeds of the masks for items that fill a window, and a seed for each piece of the shorter ones."""
+    size, lengths = F.size("words"), [scheme.piece(size) for size in range(1, scheme.window)] or [1]
+    piece = F.get(F.lit(lengths), size - 1)
+    short = (
+        benchmark.select("item_id", _words().alias("words"))
+        .withColumn("place", F.explode(F.when(size < scheme.window, F.sequence(F.lit(0), size - piece, piece))))
+        .withColumn("seed", F.coalesce(*(F.when(piece == length, _seed("1" * length)) for length in set(lengths))))
+    )
+    return _seeds(benchmark, scheme.masks, F.col("item_id")).where(size >= scheme.window).unionByName(short)
+
+
+def _seeds(texts: DataFrame, masks: Sequence[str], *keys: Column) -> DataFrame:
     """The ``seed`` of every mask at every ``place`` among the hashed ``words`` of each text."""
-    words = F.transform(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0), lambda word: F.xxhash64(word))
-    last = F.size("words") - scheme.shortest_mask
-    seeds = [
-        F.xxhash64(F.lit(number), *(F.get("words", F.col("place") + step) for step in _ones(mask)))
-        for number, mask in enumerate(scheme.masks)
-    ]
+    last = F.size("words") - min(map(len, masks))
     return (
-        texts.select(*keys, words.alias("words"))
+        texts.select(*keys, _words().alias("words"))
         .withColumn("place", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
-        .withColumn("seed", F.explode(F.array(*seeds)))
+        .withColumn("seed", F.explode(F.array(*map(_seed, masks))))
     )
 
 
@@ -148,7 +177,9 @@ def _verified(hits: DataFrame, scheme: SeedScheme) -> DataFrame:
 
     pairs = [(F.col("context")[place], F.col("item_context")[place]) for place in range(len(scheme.reach))]
     equal, aligned, agreed = F.col("equal"), F.col("aligned"), F.col("agreed")
-    findings = [F.when(F.bit_count(equal) == F.col("item_size"), equal).otherwise(0)]
+    needed = F.get(F.lit([size - scheme.tolerated(size) for size in range(scheme.window)]), "item_size")
+    whole_item = (F.bit_count(aligned) == F.col("item_size")) & (F.bit_count(equal) >= needed)
+    findings = [F.when(whole_item, equal).otherwise(0)]
     for shift in range(len(pairs) - scheme.window + 1):
         window = ((1 << scheme.window) - 1) << shift
         close = F.bit_count(equal.bitwiseAND(window)) >= scheme.window - scheme.substitutions

@@ -61,10 +61,21 @@ def test_any_two_substitutions_are_tolerated_and_three_are_not(spark):
 
 
 def test_short_items_must_occur_whole(spark):
-    texts = ["so a b c d e f g h i then", "a b c d e f g h x", "yes or no"]
+    texts = ["so a b c d e f g h i then", "a b c d e f g h x", "yes or no", "a b c d e f g h", "yes or not"]
     items = benchmark(spark, ["a b c d e f g h i", "yes or no"])
     flagged = flag_contamination(documents(spark, enumerate(texts)), items)
-    assert rows(flagged, "doc_id", "item_ids") == [(0, [0]), (1, []), (2, [])]
+    assert rows(flagged, "doc_id", "item_ids") == [(0, [0]), (1, [0]), (2, [1]), (3, []), (4, [])]
+
+
+def test_short_items_of_every_length_are_found_with_their_share_of_substitutions(spark):
+    items, texts, expected = [[f"s{size}w{at}" for at in range(size)] for size in range(1, 13)], [], []
+    for number, item in enumerate(items):
+        for changed in (own for count in range(3) for own in combinations(range(len(item)), count)):
+            texts.append(" ".join(["so", *("other" if at in changed else word for at, word in enumerate(item))]))
+            same = [at for at in range(len(item)) if at not in changed]
+            expected.append([(number, same[0] + 1, same[-1] + 2, same[0])] if len(changed) <= (len(item) >= 7) else [])
+    flagged = flag_contamination(documents(spark, enumerate(texts)), benchmark(spark, map(" ".join, items)))
+    assert [list(map(tuple, row.overlaps)) for row in flagged.orderBy("doc_id").collect()] == expected
 
 
 def test_masks_that_could_miss_an_overlap_are_refused():
