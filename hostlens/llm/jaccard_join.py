@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostlens.llm.frames import DIGEST, digest, packed, row_values, unpacked
+from hostlens.llm.link_counts import count_linked_copies
 from hostlens.llm.shingles import count_own_shingles, with_segments
 from hostlens.llm.tables import store
 from hostlens.plans.graphs import connected_components
@@ -54,7 +55,9 @@ class Similarity:
         return overlap * self.ratio.denominator >= union * self.ratio.numerator
 
 
-def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def near_duplicate_groups(
+    documents: DataFrame, similarity: Similarity = Similarity(), count_links: bool = False
+) -> DataFrame:
     """Add ``n_shingles``, ``component_id`` and ``representative_id``.
 
     The component is the smallest ``doc_id`` that links lead to, and the representative the smallest
@@ -64,14 +67,17 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     Copies are folded first. Near copies are compared with a pivot or two, and afterwards only sets
     that aren't connected yet with each other, so a large group costs work in proportion to its size.
 
+    ``count_links`` adds ``n_links``, the exact number of other rows that a row links with, its copies
+    included. That compares all distinct texts of a group, which is quadratic in their number.
+
     Null and wordless texts have no shingles and link with nothing, not even each other. Long texts
     are used whole. Every row is a document, also with a repeated id; a null id counts as the
     largest. No rows give no rows. Input columns named like the added ones are replaced.
     """
-    placed = lookup_join(_digested(documents), _text_groups(documents, similarity), DIGEST)
+    placed = lookup_join(_digested(documents), _text_groups(documents, similarity, count_links), DIGEST)
     wordless, own_id = F.col("n_shingles") == 0, F.col("row.doc_id")
     ids = {name: F.when(wordless, own_id).otherwise(F.col(name)) for name in ("component_id", "representative_id")}
-    return unpacked(placed.withColumns(ids), "n_shingles", *ids)
+    return unpacked(placed.withColumns(ids), "n_shingles", *ids, *(["n_links"] if count_links else []))
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -111,7 +117,7 @@ def _row_hash(documents: DataFrame) -> Column:
     return F.xxhash64(*row_values(documents))
 
 
-def _text_groups(documents: DataFrame, similarity: Similarity) -> DataFrame:
+def _text_groups(documents: DataFrame, similarity: Similarity, count_links: bool = False) -> DataFrame:
     """A stored row per distinct text with its group, and the hash of the row that is the group's ``keeper``."""
     spark = documents.sparkSession
     path = scratch_path(spark, "groups")
@@ -119,7 +125,12 @@ def _text_groups(documents: DataFrame, similarity: Similarity) -> DataFrame:
         texts = _distinct_texts(documents, similarity)
         sets = _linkable_sets(documents, texts, similarity)
         labels = store(sets.join(_components(sets, similarity), "set_id").select(*DIGEST, "label"))
-        linked = texts.join(labels, DIGEST)
+        linked, counts = texts.join(labels, DIGEST), []
+        if count_links:
+            members = linked.select(*DIGEST, "label", "copies", "n_shingles")
+            linked = linked.join(count_linked_copies(members, sets, similarity.ratio), DIGEST)
+            own_copies = F.when(F.col("n_shingles") > 0, F.col("copies") - 1).otherwise(0)
+            counts = [(own_copies + F.coalesce("linked_copies", F.lit(0))).alias("n_links")]
         linked = summary_join(linked, linked.groupBy("label").agg(F.min("first").alias("leader")), ["label"])
         leader = F.coalesce("leader", "first")
         groups = linked.unionByName(texts.join(labels, DIGEST, "left_anti"), allowMissingColumns=True).select(
@@ -129,6 +140,7 @@ def _text_groups(documents: DataFrame, similarity: Similarity) -> DataFrame:
             F.col("first.doc_id").alias("representative_id"),
             leader["row_hash"].alias("keeper"),
             (F.col("label").isNotNull() | (F.col("copies") > 1) & (F.col("n_shingles") > 0)).alias("has_company"),
+            *counts,
         )
         return store(groups, path)
 

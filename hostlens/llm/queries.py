@@ -56,9 +56,10 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's group, where documents link if they share 85% of their four-word shingles."""
-    groups = near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"), Similarity(4, 0.85))
-    return groups.select("doc_id", "n_shingles", "component_id", "representative_id")
+    """Every document's group and number of links, where documents link if they share 85% of four-word shingles."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    groups = near_duplicate_groups(documents, Similarity(4, 0.85), count_links=True)
+    return groups.select("doc_id", "n_shingles", "component_id", "representative_id", "n_links")
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from hostlens.llm import jaccard_join, shingles
+from hostlens.llm import jaccard_join, link_counts, shingles
 from hostlens.llm.frames import DIGEST, digest
 from hostlens.llm.jaccard_join import Similarity, drop_near_duplicates, near_duplicate_groups, similar_pairs
 from hostlens.llm.queries import near_duplicates
@@ -83,10 +83,20 @@ def test_every_link_is_listed_with_its_exact_overlap(spark, drifting):
     assert_same_rows(similar_pairs(documents(spark, drifting), Similarity(3, 0.75)).collect(), links)
 
 
+def test_links_are_counted_exactly_across_blocks_and_copies(spark, drifting, monkeypatch):
+    copies = [text for _, text in drifting[::7] * 2] + [None, None, "", ""]
+    listed = drifting + list(enumerate(copies, 1_000))
+    ends = Counter(end for link in brute_force(listed, 3, 0.75)[1] for end in link[:2])
+    monkeypatch.setattr(link_counts, "_BLOCK_SETS", 5)
+    grouped = near_duplicate_groups(documents(spark, listed), Similarity(3, 0.75), count_links=True)
+    assert rows(grouped, "doc_id", "n_links") == sorted((number, ends[number]) for number, _ in listed)
+
+
 def test_the_groups_of_the_sample(spark):
     listed = rows(read_corpus_table(spark, sample_dir("sf0.001"), "documents"), "doc_id", "text")
     grouped = near_duplicates(spark, sample_dir("sf0.001"))
     assert rows(grouped, "doc_id", "n_shingles", "component_id") == brute_force(listed, 4, 0.85)[0]
+    assert sum(row.n_links for row in grouped.collect()) == 2 * len(brute_force(listed, 4, 0.85)[1])
 
 
 def test_large_groups_and_a_common_passage_need_few_comparisons(spark, monkeypatch):
