@@ -76,6 +76,13 @@ def test_an_assignment_is_a_credential_too_unless_it_is_a_placeholder(spark):
     assert rows(found, "doc_id", "secrets.kind") == [(1, ["assign", "credential"]), (2, ["assign"])]
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_must_be_long(spark):
+    texts = ["📈 Token = '0000000000000000'", "password = elevenchars"]
+    found = scan_secrets(documents(spark, enumerate(texts)), words=[]).orderBy("doc_id").collect()
+    shapes = [[tuple(own)[:3] for own in row.secrets if own.kind != "credential"] for row in found]
+    assert shapes == [[("assign", 2, 27), ("hex", 11, 27)], []]
+
+
 def test_the_words_of_the_corpus_are_cheap_to_guess(spark):
     texts = ["so kamitoru shinokemi too ."] * 3 + ["so shinokemi rarely .", "pwd=kamitorushinokemi"]
     table = documents(spark, enumerate(texts))
@@ -92,7 +99,7 @@ def test_the_fixed_shapes_agree_with_plain_patterns(spark, tmp_path):
     documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
     for row in document_secrets(spark, str(tmp_path)).collect():
         spans = sorted(
-            (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
             for order, (kind, pattern, group, least) in enumerate(SHAPES)
             for match in re.finditer(pattern, texts[row.doc_id] or "")
             if len(match[group]) >= least
