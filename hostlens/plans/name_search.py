@@ -4,13 +4,14 @@ Spark has no multi-pattern string search, so batches of lines are searched in Py
 ``name_matching``. The measured size of the dictionary decides how the names get there:
 
 - All of it fits the broadcast limit: it is broadcast and the lines stay where they are.
-- Each host's part fits in a task: a host's lines are salted into chunks that each get a copy of that part.
+- Each host's part fits in a task: the lines are cut into chunks that each get a copy of their hosts' parts.
+  A worker holds one host's part at a time while that host's lines pass through it in batches.
 - Otherwise the pieces of each line that begin like a name are equi-joined to the dictionary, and
   Spark SQL rewrites the line from the entries that were found.
 """
 
-from collections.abc import Callable, Sequence
-from functools import cached_property, reduce
+from collections.abc import Callable, Iterator, Sequence
+from functools import cached_property, partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -21,13 +22,17 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hostlens.plans.joins import fits_broadcast, lookup_join, row_bytes, spread
+from hostlens.plans.joins import fits_broadcast, lookup_join, row_bytes
 from hostlens.plans.name_matching import BatchRewrite, Lines, Matcher, automaton_of
+from hostlens.plans.ranges import ranges_with_entries, sized_ranges
 from hostlens.plans.scratch import materialize
 from hostlens.session import BROADCAST_BYTES, TASK_BYTES, size_limit
 
 _WHOLE_FLEET = ""
 _OPENING_LENGTHS = (6, 4, 3, 2, 1)
+_ENTRY_COLUMNS = ["_scope", "_user_name", "_pseudonym"]
+# A chunk is at least this many times as large as any host's part, so the copies stay small beside the lines.
+_CHUNK_TO_PART = 4
 
 
 class Pass(NamedTuple):
@@ -53,6 +58,33 @@ def _apply_passes(matcher: Matcher, scopes: pa.Array, lines: pa.Array, passes: S
     return lines
 
 
+def _as_entries(batch: pa.RecordBatch) -> pa.RecordBatch:
+    return batch.select(_ENTRY_COLUMNS).rename_columns(["_scope", "user_name", "pseudonym"])
+
+
+def _rewrite_chunk(
+    batches: Iterator[pa.RecordBatch], columns: list[str], passes: Sequence[Pass]
+) -> Iterator[pa.RecordBatch]:
+    """Rewrite batches in which each scope's dictionary entries come just before its lines."""
+    entries, matcher = [], None
+    for batch in batches:
+        runs = pc.run_end_encode(batch["_user_name"].is_valid())
+        ends = runs.run_ends.to_pylist()
+        for start, end, are_entries in zip([0, *ends], ends, runs.values.to_pylist()):
+            run = batch[start:end]
+            if are_entries:
+                # Earlier scopes have no lines in this chunk.
+                scope = run["_scope"][-1:]
+                entries = [part for part in entries if part["_scope"][:1].equals(scope)]
+                entries.append(_as_entries(run).filter(pc.is_in(run["_scope"], scope)))
+                matcher = None
+                continue
+            if matcher is None:
+                entries, matcher = [], Matcher.of(pa.Table.from_batches(entries or [_as_entries(run[:0])]))
+            lines = _apply_passes(matcher, run["_scope"], run["line"], passes)
+            yield run.select(columns).set_column(columns.index("line"), "line", lines)
+
+
 class NameSearch:
     """A dictionary of ``user_name`` and ``pseudonym``, ready to be applied to any number of log tables.
 
@@ -64,12 +96,13 @@ class NameSearch:
         self._spark = dictionary.sparkSession
         self._scope = F.col("host") if "host" in dictionary.columns else F.lit(_WHOLE_FLEET)
         self._names = dictionary.select(self._scope.alias("_scope"), "user_name", "pseudonym")
-        self._task_bytes = size_limit(self._spark, TASK_BYTES)
+        task_bytes = size_limit(self._spark, TASK_BYTES)
 
         sizes = self._names.groupBy("_scope").agg(F.sum(row_bytes(self._names.schema)).alias("size"))
         total, largest = sizes.agg(F.sum("size"), F.max("size")).fillna(0).first()
         self.in_place = total <= size_limit(self._spark, BROADCAST_BYTES)
-        self._parts_fit_tasks = largest <= self._task_bytes
+        self._parts_fit_tasks = largest <= task_bytes
+        self._chunk_bytes = max(task_bytes, _CHUNK_TO_PART * largest)
         if not self.in_place:
             self._names = materialize(self._names)
 
@@ -78,9 +111,20 @@ class NameSearch:
         if self.in_place:
             return self._rewrite_in_place(logs, passes)
         if self._parts_fit_tasks:
-            return self._rewrite_in_chunks(logs, passes)
+            # This order parts equal lines by where they lie, and is the same when a lost task is rerun.
+            return self._rewrite_in_chunks(logs, passes, [F.spark_partition_id(), F.xxhash64("line")])
         return reduce(self._rewrite_by_join, passes, logs)
 
+    def rewrite_in_ranges(self, logs: DataFrame, passes: Sequence[Pass], order: Sequence[str]) -> DataFrame:
+        """``rewrite``, with the rows partitioned into ranges of ``host`` and ``order`` that each fit a task."""
+        keys = ["host", *order]
+        if self.in_place:
+            return self._rewrite_in_place(sized_ranges(logs, keys), passes)
+        if self._parts_fit_tasks:
+            return self._rewrite_in_chunks(logs, passes, [F.col(key) for key in keys])
+        # Cutting ranges reads the rows first, which must not search them a second time.
+        return sized_ranges(materialize(self.rewrite(logs, passes)), keys)
+
     @cached_property
     def _shared_matcher(self) -> Broadcast:
         """Built once, and kept by each worker from task to task."""
@@ -95,26 +139,11 @@ class NameSearch:
 
         return logs.withColumn("line", rewritten(self._scope, "line"))
 
-    def _rewrite_in_chunks(self, logs: DataFrame, passes: Sequence[Pass]) -> DataFrame:
-        # A stored id tells equal lines apart, so that they too are spread over the chunks.
-        rows = materialize(logs.withColumns({"_scope": self._scope, "_row": F.monotonically_increasing_id()}))
-        columns, n_chunks = logs.columns, F.ceil(F.sum(row_bytes(logs.schema)) / self._task_bytes)
-        chunking = materialize(rows.groupBy("_scope").agg(n_chunks.alias("_chunks")))
-        own_chunk = F.pmod(F.xxhash64("_row"), F.col("_chunks")).alias("_chunk")
-        every_chunk = F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1)).alias("_chunk")
-        lines = rows.join(chunking, "_scope").select("_scope", own_chunk, *columns)
-        names = spread(self._names.join(chunking, "_scope"), "user_name").select(*self._names.columns, every_chunk)
-
-        def rewrite_chunk(chunk: pa.Table, entries: pa.Table) -> pa.Table:
-            matcher = Matcher.of(entries)
-            parts = [_apply_passes(matcher, part["_scope"], part["line"], passes) for part in chunk.to_batches(10_000)]
-            rewritten = pa.chunked_array(parts, chunk["line"].type)
-            return chunk.select(columns).set_column(columns.index("line"), "line", rewritten)
-
-        return (
-            lines.groupBy("_scope", "_chunk")
-            .cogroup(names.groupBy("_scope", "_chunk"))
-            .applyInArrow(rewrite_chunk, rows.select(*columns).schema)
+    def _rewrite_in_chunks(self, logs: DataFrame, passes: Sequence[Pass], order: Sequence[Column]) -> DataFrame:
+        lines, entries = logs.withColumn("_scope", self._scope), self._names.dropna(subset="user_name")
+        chunks = ranges_with_entries(lines, entries.toDF(*_ENTRY_COLUMNS), "_scope", order, self._chunk_bytes)
+        return chunks.sortWithinPartitions("_scope", F.col("_user_name").isNull()).mapInArrow(
+            partial(_rewrite_chunk, columns=logs.columns, passes=passes), chunks.select(*logs.columns).schema
         )
 
     @cached_property

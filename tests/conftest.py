@@ -44,6 +44,13 @@ def nothing_fits(spark):
         yield
 
 
+@pytest.fixture
+def large_dictionary(spark):
+    """Limits under which a dictionary can't be broadcast, though each host's part of it fits a task."""
+    with overridden(spark, {BROADCAST_BYTES: 0, TASK_BYTES: 8_000}):
+        yield
+
+
 @pytest.fixture
 def log_paths(tmp_path):
     """One host as a folder of two files and one as a single file."""

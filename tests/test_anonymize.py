@@ -17,7 +17,7 @@ from tests.two_hosts import LOGS, login
 # The limits that lead to each way of bringing names and lines together, and a step that only that way has.
 STRATEGIES = {
     "broadcast": ({}, "ArrowEvalPython"),
-    "chunks": ({BROADCAST_BYTES: 0, TASK_BYTES: 8_000}, "FlatMapCoGroupsInArrow"),
+    "chunks": ({BROADCAST_BYTES: 0, TASK_BYTES: 8_000}, "MapInArrow"),
     "join": ({BROADCAST_BYTES: 0, TASK_BYTES: 1}, "Generate"),
 }
 
