@@ -19,7 +19,8 @@ from hostlens.sources.models import FactorModel
 
 _INT32 = range(-(2**31), 2**31)
 _RATINGS_PER_BLOCK_PAIR = 20_000
-_RATINGS_PER_BLOCK = 5_000_000
+_RATINGS_PER_BLOCK = 10_000_000
+_BLOCKS_FOR_SPEED = 8
 
 SOLVERS = ("blocks", "sums")
 
@@ -47,6 +48,16 @@ class AlsSettings:
             raise ValueError(f"the solver must be one of {SOLVERS}")
 
 
+def block_count(n_ratings: int) -> int:
+    """How many blocks Spark's ALS cuts the users into, and the products.
+
+    Every iteration sends a vector to each block that has one of its ratings, so each further block
+    adds to the shuffle. Beyond a few, there are only as many as it takes for one to fit in a task.
+    """
+    for_speed = min(math.sqrt(n_ratings / _RATINGS_PER_BLOCK_PAIR), _BLOCKS_FOR_SPEED)
+    return math.ceil(max(for_speed, n_ratings / _RATINGS_PER_BLOCK))
+
+
 class TrainingSet:
     """The complete rows of a rating table, prepared once for any number of fits.
 
@@ -61,7 +72,7 @@ class TrainingSet:
             F.count("*"), F.avg("rating"), F.bool_or(~fits_32_bits)
         ).first()
         # The count depends on the data alone, so a seed gives the same model on any cluster.
-        self._n_blocks = math.ceil(max(math.sqrt(self.size / _RATINGS_PER_BLOCK_PAIR), self.size / _RATINGS_PER_BLOCK))
+        self._n_blocks = block_count(self.size)
         self._codes = self._number_ids() if has_wide_ids else {}
         self._encoded = self._ratings
         for key, codes in self._codes.items():

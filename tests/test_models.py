@@ -2,17 +2,19 @@
 
 from collections import Counter
 from datetime import datetime
+from unittest import mock
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import functions as F
 
 from hostlens.jobs import modelling
 from hostlens.operators.ratings import complete_ratings, rating_pairs
 from hostlens.operators.recommend import top_products_per_user
 from hostlens.operators.scoring import join_model_predictions, join_predictions, mean_squared_error, predict_ratings
-from hostlens.operators.training import AlsSettings, train_als
+from hostlens.operators.training import AlsSettings, TrainingSet, block_count, train_als
 from hostlens.queries import ratings as rating_reports
 from hostlens.queries import training as training_reports
 from hostlens.session import TASK_ROWS, overridden
@@ -99,6 +101,22 @@ def test_ids_may_need_all_64_bits(history):
     assert wide_fit.mse_per_rating == pytest.approx(narrow_fit.mse_per_rating, rel=0.2)
 
 
+def test_more_ratings_do_not_send_each_vector_to_more_blocks(spark):
+    def blocks(n_ratings):
+        ratings = spark.range(n_ratings).selectExpr("id div 30 AS user_id", "id % 5000 AS product_id", "3 AS rating")
+        with mock.patch.object(ALS, "fit", autospec=True, side_effect=Stopped) as fit, pytest.raises(Stopped):
+            TrainingSet(ratings).fit()
+        estimator = fit.call_args.args[0]
+        return estimator.getNumUserBlocks(), estimator.getNumItemBlocks()
+
+    assert blocks(4_800_000) == blocks(1_200_000)
+
+
+@pytest.mark.parametrize("n_ratings", [1, 10**6, 10**8, 10**10])
+def test_a_block_of_ratings_always_fits_a_task(n_ratings):
+    assert n_ratings / block_count(n_ratings) <= 10_000_000
+
+
 def test_hot_keys_bring_a_warning_but_never_another_model(history):
     history = history.union(history.withColumn("product_id", F.lit(7)))
     usual = train_als(history, AlsSettings(iterations=4))
