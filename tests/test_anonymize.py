@@ -11,7 +11,7 @@ from hostlens.operators.pseudonyms import fleet_mapping, sorted_users, user_mapp
 from hostlens.queries import privacy_sql
 from hostlens.session import BROADCAST_BYTES, TASK_BYTES, overridden
 from hostlens.sources.tables import read_table, small_table
-from tests.support import assert_matches_sql, make_logs, physical_plan, rows
+from tests.support import assert_matches_sql, make_logs, physical_plan, rows, stored_columns
 from tests.two_hosts import LOGS, login
 
 # The limits that lead to each way of bringing names and lines together, and a step that only that way has.
@@ -109,6 +109,15 @@ def test_every_strategy_gives_the_same_lines(spark, awkward_dir, strategy, rule,
         assert_matches_sql(rewritten, sql, awkward_dir)
 
 
+@pytest.mark.usefixtures("large_dictionary")
+def test_the_leak_audit_passes_lines_through_its_workers_in_batches(spark, awkward_dir):
+    with stored_columns() as stored:
+        leaks = leak_audit(read_table(spark, awkward_dir, "host_logs"))
+    assert "line" not in stored
+    assert not re.search("FlatMap(Co)?Groups", physical_plan(leaks))
+    assert_matches_sql(leaks, privacy_sql.LEAKED_NAMES, awkward_dir, min_rows=1)
+
+
 def test_a_fleet_wide_rerun_replaces_everything(spark, tmp_path):
     for lines in (LOGS, {"east": [login("amy")], "west": ["mail for amy"]}):
         logs = make_logs(spark, lines)
