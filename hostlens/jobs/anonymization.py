@@ -42,13 +42,8 @@ def publish_anonymized(
 
     mapping = materialize(mapping)
     search = NameSearch(mapping)
-    rewritten = search.rewrite(logs, rule)
-    # Cutting ranges samples the rows first, which must not search them a second time.
-    if search.in_place:
-        ranges = search.rewrite(logs.repartitionByRange("host", *order), rule)
-    else:
-        rewritten = materialize(rewritten)
-        ranges = rewritten.repartitionByRange("host", *order)
+    ranges = search.rewrite_in_ranges(logs, rule, order)
+    rewritten = search.rewrite(logs, rule) if search.in_place else ranges
     writes = [
         lambda: _write_mapping(mapping, mapping_path, per_host),
         lambda: write_ranges(ranges, logs_path, order, replace_all=not per_host),

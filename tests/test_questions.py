@@ -91,6 +91,21 @@ def test_question_9_clears_given_hosts_that_no_longer_have_lines_or_users(spark,
     assert saved_lines(tmp_path / "out" / "anonymized", "mail") == [login("user-0")]
 
 
+@pytest.mark.usefixtures("large_dictionary")
+def test_question_9_keeps_the_order_of_a_busy_host_without_storing_its_lines(spark, tmp_path):
+    def lines(user):
+        return [login(user), *(f"message {number} for {user}" for number in range(600))]
+
+    write_lines(tmp_path / "busy" / "messages-1", lines("amy")[:300])
+    write_lines(tmp_path / "busy" / "messages-2", lines("amy")[300:])
+    with stored_columns() as stored:
+        run_question(spark, 9, [f"{tmp_path}/busy", write_lines(tmp_path / "calm", ["amy"])], f"{tmp_path}/out")
+    saved = tmp_path / "out" / "anonymized"
+    assert "line" not in stored
+    assert len(list(saved.glob("host=busy/part-*"))) > 8
+    assert (saved_lines(saved, "busy"), saved_lines(saved, "calm")) == (lines("user-0"), ["amy"])
+
+
 def test_all_questions_in_one_run_replace_the_earlier_output(spark, paths, tmp_path):
     output = tmp_path / "out"
     assert rows(run_all_questions(spark, paths, str(output))) == [
