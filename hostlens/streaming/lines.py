@@ -77,7 +77,7 @@ class AnonymizedLines(StreamJob):
             self.dictionary.extend(rows)
         search, lines = self._fixed or NameSearch(self.dictionary.read()), rows.select("line_id", "host", "line")
         (
-            search.rewrite(lines.repartitionByRange("host", "line_id"), WHOLE_WORD_RULE)
+            search.rewrite_in_ranges(lines, WHOLE_WORD_RULE, ["line_id"])
             .withColumn("batch", F.lit(batch))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

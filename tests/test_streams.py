@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from hostlens.operators.pseudonyms import user_mapping
 from hostlens.queries import errors_sql, live_sql, privacy_sql
+from hostlens.session import BROADCAST_BYTES, TASK_BYTES, overridden
 from hostlens.sources.models import FactorModel
 from hostlens.sources.stored import AppendTable
 from hostlens.sources.tables import read_table, stream_table
@@ -99,3 +100,17 @@ def test_a_user_who_first_appears_in_a_later_batch_is_replaced(spark, tmp_path):
     rewritten = job.catch_up(stream_table(spark, str(tmp_path), "host_logs", files_per_batch=1))
     expected = [(0, login("user-0")), (1, login("user-1")), (1, "mail for user-1"), (2, "user-1 and user-0")]
     assert rows(rewritten, "line_id", "line") == expected
+
+
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0], ids=["broadcast", "chunks"])
+def test_a_large_micro_batch_is_saved_in_ranges_that_fit_a_task(spark, tmp_path, broadcast_bytes):
+    logs = spark.range(20_000).selectExpr("id AS line_id", "'web' AS host", "rpad('amy', 1000) AS line")
+    logs.write.parquet(f"{tmp_path}/host_logs.parquet")
+    mapping = spark.sql("SELECT 'web' AS host, 'amy' AS user_name, 'user-0' AS pseudonym")
+    with overridden(spark, {BROADCAST_BYTES: broadcast_bytes, TASK_BYTES: 1 << 20}):
+        job = AnonymizedLines(spark, str(tmp_path / "job"), mapping)
+        saved = job.catch_up(stream_table(spark, str(tmp_path), "host_logs"))
+    assert rows(saved.selectExpr("trim(line) AS line").groupBy("line").count()) == [("user-0", 20_000)]
+    files = saved.selectExpr("input_file_name() AS file", "line_id").toPandas().groupby("file").line_id
+    assert files.size().max() < 2_000
+    assert (files.max() - files.min() + 1 == files.size()).all()
