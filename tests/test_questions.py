@@ -121,3 +121,12 @@ def test_all_questions_in_one_run_replace_the_earlier_output(spark, paths, tmp_p
     assert rows(run_all_questions(spark, paths[1:2], str(output))) == [("south", 5, 0, 4, 4, 0, 4, 0, 0)]
     assert saved_lines(output / "anonymized", "north") == []
     assert rows(read_mapping(spark, str(output)).select("host").distinct()) == [("south",)]
+
+
+@pytest.mark.usefixtures("large_dictionary")
+def test_all_questions_store_no_copy_of_the_lines(spark, paths, tmp_path):
+    with stored_columns() as stored:
+        summary = run_all_questions(spark, paths, f"{tmp_path}/out")
+    assert "line" not in stored
+    assert_same_rows(rows(summary, "host", "n_lines"), ANSWERS[1])
+    assert saved_lines(tmp_path / "out" / "anonymized", "south")[-1].endswith("su: (to root) user-1 for user-0")
