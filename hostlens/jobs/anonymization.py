@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hostlens.operators.pseudonyms import pseudonym_usage
 from hostlens.plans.name_search import NameSearch, Pass
-from hostlens.plans.scratch import materialize
+from hostlens.plans.scratch import materialize, planned_once
 from hostlens.session import in_parallel, shuffle_width
 from hostlens.sources.filesystem import batched_listing, escape_glob, matching_paths
 from hostlens.sources.log_files import read_written_logs, write_ranges
@@ -43,7 +43,11 @@ def publish_anonymized(
     mapping = materialize(mapping)
     search = NameSearch(mapping)
     ranges = search.rewrite_in_ranges(logs, rule, order)
-    rewritten = search.rewrite(logs, rule) if search.in_place else ranges
+    if search.in_place:
+        rewritten = search.rewrite(logs, rule)
+    else:
+        # Whoever reads the returned rows shares the shuffle that saving them needs.
+        rewritten = ranges = planned_once(ranges)
     writes = [
         lambda: _write_mapping(mapping, mapping_path, per_host),
         lambda: write_ranges(ranges, logs_path, order, replace_all=not per_host),

@@ -74,3 +74,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def planned_once(rows: DataFrame) -> DataFrame:
+    """The same rows under a plan that is fixed now, so that all actions share its file splits and its shuffles."""
+    # Text is passed as bytes, which keeps it intact even if it isn't valid UTF-8.
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    spark, plan = rows.sparkSession, rows.withColumns({name: rows[name].cast("binary") for name in texts})._jdf
+    planned = DataFrame(spark._jsparkSession.createDataFrame(plan.javaRDD(), plan.schema()), spark)
+    return planned.withColumns({name: planned[name].cast("string") for name in texts})

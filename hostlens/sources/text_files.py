@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hostlens.plans.joins import lookup_join
 from hostlens.plans.ranking import block_shifts
-from hostlens.plans.scratch import materialize
+from hostlens.plans.scratch import materialize, planned_once
 from hostlens.sources.filesystem import batched_listing, escape_glob, is_file
 
 Paths = str | PathLike | Sequence[str | PathLike]
@@ -52,7 +52,8 @@ def number_lines(lines: DataFrame, file_key: Sequence[str]) -> DataFrame:
 
     Large files are read in parallel splits. A first scan stores just each split's line count.
     """
-    lines, split_key = _with_fixed_splits(lines), [*file_key, "split_start"]
+    # Spark otherwise cuts files anew for every action, and two scans could disagree about the position of a line.
+    lines, split_key = planned_once(lines), [*file_key, "split_start"]
     shifts = materialize(block_shifts(lines, [*file_key, "file_uri"], *POSITION, start=1))
     refuse_namesakes(shifts, file_key)
     numbered = lookup_join(lines, shifts.drop("file_uri"), split_key)
@@ -69,17 +70,6 @@ def refuse_namesakes(files: DataFrame, file_key: Sequence[str]) -> None:
         )
 
 
-def _with_fixed_splits(lines: DataFrame) -> DataFrame:
-    """The same lazy scan, planned once.
-
-    Spark otherwise cuts files anew for every action, by the settings and executors of the moment,
-    and two scans could then disagree about the ``POSITION`` of a line.
-    """
-    spark, scan = lines.sparkSession, lines.withColumn("line", F.col("line").cast("binary"))._jdf
-    planned = DataFrame(spark._jsparkSession.createDataFrame(scan.javaRDD(), scan.schema()), spark)
-    return planned.withColumn("line", F.col("line").cast("string"))
-
-
 def file_name(uri: Column) -> Column:
     """A percent-encoded file name as plain text, without its compression suffix."""
     name = F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)

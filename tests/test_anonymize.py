@@ -124,3 +124,14 @@ def test_a_fleet_wide_rerun_replaces_everything(spark, tmp_path):
         publish_anonymized(logs, fleet_mapping(logs), WHOLE_WORD_RULE, str(tmp_path))
     assert rows(read_anonymized(spark, str(tmp_path))) == [("east", login("user-0")), ("west", "mail for user-0")]
     assert rows(read_mapping(spark, str(tmp_path))) == [(None, "amy", 0, "user-0")]
+
+
+@pytest.mark.usefixtures("large_dictionary")
+def test_published_rows_are_returned_without_a_stored_copy_or_another_shuffle(spark, awkward_dir, tmp_path):
+    logs = read_table(spark, awkward_dir, "host_logs").select("line_id", "host", "line")
+    with stored_columns() as stored:
+        rewritten = publish_anonymized(logs, user_mapping(logs), WHOLE_WORD_RULE, str(tmp_path))
+    assert "line" not in stored
+    assert "Exchange" not in physical_plan(rewritten)
+    assert_matches_sql(rewritten, privacy_sql.WHOLE_WORD_ANONYMIZED, awkward_dir)
+    assert rows(read_anonymized(spark, str(tmp_path))) == rows(rewritten, "host", "line")
