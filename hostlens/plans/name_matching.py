@@ -1,6 +1,6 @@
 """Search and rewrite a whole Arrow batch of lines at once, inside a task.
 
-The batch's bytes go through one Aho-Corasick automaton. Everything after that, from mapping hits to
+The batch's bytes are searched as one text. Everything after that, from mapping hits to
 lines to splicing in replacements, is done on arrays, so no Python code runs per line or per hit.
 """
 
@@ -13,6 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from hostlens.plans.name_index import NameIndex, index_of, occurrences
+
 _ASCII_WORD = np.array([code < 128 and (chr(code).isalnum() or chr(code) in "_-") for code in range(256)])
 
 
@@ -93,7 +95,7 @@ class Hits(NamedTuple):
 class Matcher(NamedTuple):
     """A dictionary made ready for searching. Its entries are in order of scope and then name."""
 
-    automaton: ahocorasick.Automaton
+    name_index: NameIndex
     name_bytes: np.ndarray
     scopes: pa.Array
     keys: np.ndarray
@@ -102,18 +104,18 @@ class Matcher(NamedTuple):
 
     @classmethod
     def of(cls, dictionary: pa.Table) -> "Matcher":
-        """Prepare a table of ``_scope``, ``user_name`` and ``pseudonym``. One automaton serves all scopes."""
+        """Prepare a table of ``_scope``, ``user_name`` and ``pseudonym``. One index serves all scopes."""
         ordered = dictionary.sort_by([("_scope", "ascending"), ("user_name", "ascending")])
         scopes, names, pseudonyms = (ordered[name].combine_chunks() for name in ("_scope", "user_name", "pseudonym"))
-        distinct, known = names.unique().sort(), scopes.unique()
-        keys = _places(scopes, known) * len(distinct) + _places(names, distinct)
-        automaton = automaton_of(distinct.cast(pa.binary()).to_pylist())
-        return cls(automaton, pc.binary_length(distinct).to_numpy(), known, keys, names, pseudonyms)
+        ranks = pc.rank(names, tiebreaker="dense").to_numpy().view(np.int64)
+        distinct, known = names.take(np.unique(ranks, return_index=True)[1]), scopes.unique()
+        keys = _places(scopes, known) * len(distinct) + ranks - 1
+        return cls(index_of(distinct), pc.binary_length(distinct).to_numpy(), known, keys, names, pseudonyms)
 
     def find(self, lines: Lines, scopes: pa.Array, whole_words: bool) -> Hits:
         """All occurrences, in each line, of the names of its own scope."""
-        ends, numbers = lines.search(self.automaton)
-        hits = lines.hits(ends - self.name_bytes[numbers], ends, numbers, whole_words)
+        starts, numbers = occurrences(self.name_index, lines.data)
+        hits = lines.hits(starts, starts + self.name_bytes[numbers], numbers, whole_words)
         keys = _places(scopes, self.scopes)[hits.rows] * len(self.name_bytes) + hits.entries
         entries = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         return hits._replace(entries=entries).take(self.keys[entries] == keys)

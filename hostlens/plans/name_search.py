@@ -33,6 +33,8 @@ _OPENING_LENGTHS = (6, 4, 3, 2, 1)
 _ENTRY_COLUMNS = ["_scope", "_user_name", "_pseudonym"]
 # A chunk is at least this many times as large as any host's part, so the copies stay small beside the lines.
 _CHUNK_TO_PART = 4
+# A search needs many times the memory of its text, so a batch is taken in slices of about this size.
+_SLICE_BYTES = 1 << 19
 
 
 class Pass(NamedTuple):
@@ -50,6 +52,13 @@ class Pass(NamedTuple):
 
 
 def _apply_passes(matcher: Matcher, scopes: pa.Array, lines: pa.Array, passes: Sequence[Pass]) -> pa.Array:
+    filled = np.cumsum(pc.binary_length(lines).fill_null(0).to_numpy()) // _SLICE_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1), len(lines)]
+    slices = map(slice, cuts, cuts[1:])
+    return pa.concat_arrays([_apply_to_slice(matcher, scopes[part], lines[part], passes) for part in slices])
+
+
+def _apply_to_slice(matcher: Matcher, scopes: pa.Array, lines: pa.Array, passes: Sequence[Pass]) -> pa.Array:
     for rewrite, _, marker, whole_words in passes:
         marked = pc.match_substring(lines, marker).fill_null(False)
         chosen = Lines(lines.filter(marked))

@@ -1,12 +1,15 @@
 """Searching with a dictionary that is too large to broadcast, on logs that are made up for the tests."""
 
 import os
+import pickle
+import random
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from hostlens.operators.anonymize import WHOLE_WORD_RULE
+from hostlens.plans.name_matching import Lines, Matcher
 from hostlens.plans.name_search import NameSearch, Pass
 from hostlens.session import BROADCAST_BYTES, overridden
 from hostlens.sources.tables import small_table
@@ -16,6 +19,49 @@ ENTRIES = "host string, user_name string, pseudonym string"
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
+def matcher_of(names):
+    return Matcher.of(pa.table({"_scope": ["h"] * len(names), "user_name": names, "pseudonym": ["p"] * len(names)}))
+
+
+def test_a_prepared_dictionary_is_not_much_larger_than_its_names():
+    chance = random.Random(1)
+    names = [chance.randbytes(20).hex() for _ in range(100_000)]
+    assert len(pickle.dumps(tuple(matcher_of(names)))) < 6 * sum(map(len, names))
+
+
+@pytest.mark.parametrize("longest_line", [0, 3, 60])
+def test_every_occurrence_of_names_of_any_length_is_found(longest_line):
+    chance = random.Random(2)
+
+    def text(shortest, longest):
+        return "".join(chance.choices("aaaaaaaab\0é", k=chance.randint(shortest, longest)))
+
+    names = sorted({text(1, 20) for _ in range(300)})
+    matcher = matcher_of(names)
+    for n_lines in (0, 1, 50):
+        texts = [text(0, longest_line) for _ in range(n_lines)]
+        lines = Lines(pa.array(texts, pa.string()))
+        hits = matcher.find(lines, pa.array(["h"] * n_lines, pa.string()), whole_words=False)
+        assert sorted(zip(hits.rows, hits.starts - lines.offsets[hits.rows], hits.entries)) == [
+            (row, start, entry)
+            for row, line in enumerate(map(str.encode, texts))
+            for start in range(len(line))
+            for entry, name in enumerate(names)
+            if line.startswith(name.encode(), start)
+        ]
+
+
+def test_a_batch_of_long_lines_is_searched_in_slices(spark):
+    def searched_bytes(lines, hits, matcher):
+        return pa.array([str(len(lines.data))] * (len(lines.offsets) - 1))
+
+    logs = spark.range(300, numPartitions=1).selectExpr("'h' AS host", "repeat('amy ', 5000) AS line")
+    search = NameSearch(small_table(spark, [("h", "amy", "user-0")], ENTRIES))
+    sizes = [int(size) for (size,) in rows(search.rewrite(logs, [Pass(searched_bytes, None)]), "line")]
+    assert len(sizes) == 300
+    assert max(sizes) < 1 << 20
+
+
 def test_lines_do_not_pile_up_in_a_worker(spark):
     def memory_in_use(lines, hits, matcher):
         return pa.array([f"{os.getpid()} {pa.total_allocated_bytes()} ".ljust(200)] * (len(lines.offsets) - 1))
