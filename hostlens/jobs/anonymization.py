@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostlens.operators.pseudonyms import pseudonym_usage
+from hostlens.plans.line_blocks import separate_lines
 from hostlens.plans.name_search import NameSearch, Pass
 from hostlens.plans.scratch import materialize, planned_once
 from hostlens.session import in_parallel, shuffle_width
 from hostlens.sources.filesystem import batched_listing, escape_glob, matching_paths
-from hostlens.sources.log_files import read_written_logs, write_ranges
+from hostlens.sources.log_files import SCAN_ORDER, read_written_logs, write_ranges
 
 LOGS_FOLDER = "anonymized"
 MAPPING_FOLDER = "mapping"
@@ -42,12 +43,14 @@ def publish_anonymized(
 
     mapping = materialize(mapping)
     search = NameSearch(mapping)
-    ranges = search.rewrite_in_ranges(logs, rule, order)
-    if search.in_place:
-        rewritten = search.rewrite(logs, rule)
+    if tuple(order) == SCAN_ORDER:
+        ranges = planned_once(search.rewrite_in_blocks(logs, rule, order))
+        rewritten = separate_lines(ranges, order[-1])
+    elif search.in_place:
+        ranges, rewritten = search.rewrite_in_ranges(logs, rule, order), search.rewrite(logs, rule)
     else:
         # Whoever reads the returned rows shares the shuffle that saving them needs.
-        rewritten = ranges = planned_once(ranges)
+        rewritten = ranges = planned_once(search.rewrite_in_ranges(logs, rule, order))
     writes = [
         lambda: _write_mapping(mapping, mapping_path, per_host),
         lambda: write_ranges(ranges, logs_path, order, replace_all=not per_host),

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostlens.plans.joins import fits_broadcast, lookup_join, row_bytes
+from hostlens.plans.line_blocks import joined, pack_lines, unpacked
 from hostlens.plans.name_matching import BatchRewrite, Lines, Matcher, automaton_of
 from hostlens.plans.ranges import ranges_with_entries, sized_ranges
 from hostlens.plans.scratch import materialize
@@ -33,6 +34,8 @@ _OPENING_LENGTHS = (6, 4, 3, 2, 1)
 _ENTRY_COLUMNS = ["_scope", "_user_name", "_pseudonym"]
 # A chunk is at least this many times as large as any host's part, so the copies stay small beside the lines.
 _CHUNK_TO_PART = 4
+# A block isn't divided between chunks, so it must be small beside one.
+_BLOCKS_PER_CHUNK = 64
 # A search needs many times the memory of its text, so a batch is taken in slices of about this size.
 _SLICE_BYTES = 1 << 19
 
@@ -74,8 +77,26 @@ def _as_entries(batch: pa.RecordBatch) -> pa.RecordBatch:
 def _rewrite_chunk(
     batches: Iterator[pa.RecordBatch], columns: list[str], passes: Sequence[Pass]
 ) -> Iterator[pa.RecordBatch]:
-    """Rewrite batches in which each scope's dictionary entries come just before its lines."""
-    entries, matcher = [], None
+    for matcher, run in _with_matchers(batches):
+        lines = _apply_passes(matcher, run["_scope"], run["line"], passes)
+        yield run.select(columns).set_column(columns.index("line"), "line", lines)
+
+
+def _rewrite_blocks(
+    batches: Iterator[pa.RecordBatch], columns: list[str], passes: Sequence[Pass], shared: Broadcast | None
+) -> Iterator[pa.RecordBatch]:
+    for matcher, run in _with_matchers(batches, None if shared is None else Matcher(*shared.value)):
+        for place, (scope, block) in enumerate(zip(run["_scope"], run["line"])):
+            lines = unpacked(block)
+            text = joined(_apply_passes(matcher, pa.repeat(scope, len(lines)), lines, passes))
+            yield run.slice(place, 1).select(columns).set_column(columns.index("line"), "line", text)
+
+
+def _with_matchers(
+    batches: Iterator[pa.RecordBatch], matcher: Matcher | None = None
+) -> Iterator[tuple[Matcher, pa.RecordBatch]]:
+    """Each run of lines with its matcher, from batches in which a scope's entries come just before its lines."""
+    entries = []
     for batch in batches:
         runs = pc.run_end_encode(batch["_user_name"].is_valid())
         ends = runs.run_ends.to_pylist()
@@ -90,8 +111,7 @@ def _rewrite_chunk(
                 continue
             if matcher is None:
                 entries, matcher = [], Matcher.of(pa.Table.from_batches(entries or [_as_entries(run[:0])]))
-            lines = _apply_passes(matcher, run["_scope"], run["line"], passes)
-            yield run.select(columns).set_column(columns.index("line"), "line", lines)
+            yield matcher, run
 
 
 class NameSearch:
@@ -111,7 +131,7 @@ class NameSearch:
         total, largest = sizes.agg(F.sum("size"), F.max("size")).fillna(0).first()
         self.in_place = total <= size_limit(self._spark, BROADCAST_BYTES)
         self._parts_fit_tasks = largest <= task_bytes
-        self._chunk_bytes = max(task_bytes, _CHUNK_TO_PART * largest)
+        self._chunk_bytes = max(task_bytes, _SLICE_BYTES if self.in_place else _CHUNK_TO_PART * largest)
         if not self.in_place:
             self._names = materialize(self._names)
 
@@ -134,6 +154,20 @@ class NameSearch:
         # Cutting ranges reads the rows first, which must not search them a second time.
         return sized_ranges(materialize(self.rewrite(logs, passes)), keys)
 
+    def rewrite_in_blocks(self, logs: DataFrame, passes: Sequence[Pass], order: Sequence[str]) -> DataFrame:
+        """``rewrite_in_ranges`` for lines read from files, which the last column of ``order`` counts.
+
+        A returned row may hold several consecutive lines as plain text; see ``line_blocks``.
+        """
+        if not (self.in_place or self._parts_fit_tasks):
+            return self.rewrite_in_ranges(logs, passes, order)
+        block_bytes = min(self._chunk_bytes // _BLOCKS_PER_CHUNK + 1, _SLICE_BYTES)
+        pack = partial(pack_lines, serial=order[-1], block_bytes=block_bytes)
+        shared = self._shared_matcher if self.in_place else None
+        chunks = self._chunks(logs, [F.col(key) for key in ("host", *order)], pack)
+        schema = chunks.select(*logs.columns).withColumn("line", F.col("line").cast("string")).schema
+        return chunks.mapInArrow(partial(_rewrite_blocks, columns=logs.columns, passes=passes, shared=shared), schema)
+
     @cached_property
     def _shared_matcher(self) -> Broadcast:
         """Built once, and kept by each worker from task to task."""
@@ -149,12 +183,20 @@ class NameSearch:
         return logs.withColumn("line", rewritten(self._scope, "line"))
 
     def _rewrite_in_chunks(self, logs: DataFrame, passes: Sequence[Pass], order: Sequence[Column]) -> DataFrame:
-        lines, entries = logs.withColumn("_scope", self._scope), self._names.dropna(subset="user_name")
-        chunks = ranges_with_entries(lines, entries.toDF(*_ENTRY_COLUMNS), "_scope", order, self._chunk_bytes)
-        return chunks.sortWithinPartitions("_scope", F.col("_user_name").isNull()).mapInArrow(
+        chunks = self._chunks(logs, order)
+        return chunks.mapInArrow(
             partial(_rewrite_chunk, columns=logs.columns, passes=passes), chunks.select(*logs.columns).schema
         )
 
+    def _chunks(
+        self, logs: DataFrame, order: Sequence[Column], pack: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """Ranges of the lines, in which each scope's lines follow its entries unless those are broadcast."""
+        names = self._names.limit(0) if self.in_place else self._names.dropna(subset="user_name")
+        lines, entries = logs.withColumn("_scope", self._scope), names.toDF(*_ENTRY_COLUMNS)
+        chunks = ranges_with_entries(lines, entries, "_scope", order, self._chunk_bytes, pack)
+        return chunks.sortWithinPartitions("_scope", F.col("_user_name").isNull())
+
     @cached_property
     def _shared_openings(self) -> Broadcast:
         """How names begin, in as many bytes as can be broadcast, with the lengths of the names that do so.

@@ -24,15 +24,23 @@ def sized_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def ranges_with_entries(
-    rows: DataFrame, entries: DataFrame, group: str, order: Sequence[Column], range_bytes: int
+    rows: DataFrame,
+    entries: DataFrame,
+    group: str,
+    order: Sequence[Column],
+    range_bytes: int,
+    pack: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Partition ``rows`` into ranges of ``group`` and ``order``, each with a copy of the ``entries`` of its groups.
 
     The result has the columns of both tables, null where a row's own table lacks them. A range holds
-    about ``range_bytes`` besides the copies. The rows are shuffled once and never stored.
+    about ``range_bytes`` besides the copies. The rows are shuffled once and never stored. Before that,
+    ``pack`` may merge rows that are neighbours in this order into one with the key of the first.
     """
     key = F.struct(group, *(column.alias(f"_order{place}") for place, column in enumerate(order)))
     n_ranges, cuts = _cuts(rows.unionByName(entries, allowMissingColumns=True), key, range_bytes)
+    if pack is not None:
+        rows = pack(rows)
 
     def counting_cuts(table: DataFrame, name: str, is_passed: Callable[[Column], Column]) -> DataFrame:
         table = table.withColumn(name, F.lit(0))
@@ -64,4 +72,6 @@ def _cuts(rows: DataFrame, key: Column, range_bytes: int) -> tuple[int, Column]:
     n_ranges = min(max(math.ceil(total / range_bytes), cores), n_keys) or 1
     ranges = keys.repartitionByRange(n_ranges, "key").withColumn("range", F.spark_partition_id())
     firsts = ranges.groupBy("range").agg(F.min("key").alias("key"))
-    return n_ranges, materialize(firsts.agg(F.sort_array(F.collect_list("key")).alias("cuts"))).scalar()
+    cuts = materialize(firsts.agg(F.sort_array(F.collect_list("key")).alias("cuts")))
+    # There needn't be as many ranges as were asked for, as when keys repeat.
+    return cuts.select(F.array_size("cuts")).first()[0] or 1, cuts.scalar()

@@ -86,3 +86,12 @@ def test_hosts_without_names_or_without_lines_do_not_disturb_their_neighbours(sp
         assert rows(search.rewrite(logs.limit(0), WHOLE_WORD_RULE)) == []
     replaced = F.when((F.col("host") == "d") & F.col("line").isNotNull(), "d-amy d-bob d-cy").otherwise(F.col("line"))
     assert rewritten == rows(logs.withColumn("line", replaced))
+
+
+@pytest.mark.usefixtures("large_dictionary")
+def test_there_are_as_many_chunks_as_ranges_were_cut(spark):
+    logs = spark.range(1_000).selectExpr("'h' AS host", "0 AS place", "'amy' AS line")
+    search = NameSearch(small_table(spark, [("h", "amy", "user-0")], ENTRIES))
+    rewritten = search.rewrite_in_ranges(logs, WHOLE_WORD_RULE, ["place"])
+    assert rewritten.rdd.getNumPartitions() <= 2
+    assert rows(rewritten, "line") == [("user-0",)] * 1_000
