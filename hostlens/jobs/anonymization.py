all_questions_report: reuse the first pass over the files

Symptom: The report read its log files three times and worked out the per-host counters four times.
Evidence: On 3M lines it read 20,851,767 rows in 69 stages with 33 exchanges. One full scan only picked the lines at which the rewritten logs are cut, and the digest was scanned ten times.
Fix: Later steps take what the first pass has found. It now picks those lines too, the counters are stored once, and answers 3, 7 and 8 come from answer 4.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1196 -> 950 s, shuffle 2.01 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 9.19 -> 6.21 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 168 -> 117 MB; at 6 GB of input CPU 4736 -> 4517 s, shuffle 12.14 -> 12.17 GB, spill 7.12 -> 7.14 GB, read 55.24 -> 37.34 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 839 -> 872 MB; with hot keys, at 1 GB of input CPU 1089 -> 1142 s, shuffle 2.01 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 9.19 -> 6.21 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 168 -> 117 MB.

@@ -30,12 +30,16 @@ def publish_anonymized(
     order: Sequence[str] = ("line_id",),
     replace_all: bool = False,
     hosts: Collection[str] = (),
+    drawn: DataFrame | None = None,
 ) -> DataFrame:
     """Rewrite ``logs`` by ``rule``, save them in ``order`` with their dictionary, and return the rewritten rows.
 
     With per-host dictionaries a rerun replaces only the logs and entries of the hosts in ``logs``
     and of ``hosts``, also where it has none for them, unless ``replace_all`` is set. A fleet-wide
     dictionary renumbers everyone, so it always replaces all.
+
+    Logs in ``SCAN_ORDER`` are read just once if an earlier pass has ``drawn`` the lines by which
+    they are shared among tasks; see ``NameSearch.rewrite_in_blocks``.
     """
     spark, per_host = logs.sparkSession, "host" in mapping.columns and not replace_all
     logs_path, mapping_path = f"{output}/{LOGS_FOLDER}", f"{output}/{MAPPING_FOLDER}"
@@ -44,7 +48,7 @@ def publish_anonymized(
     mapping = materialize(mapping)
     search = NameSearch(mapping)
     if tuple(order) == SCAN_ORDER:
-        ranges = planned_once(search.rewrite_in_blocks(logs, rule, order))
+        ranges = planned_once(search.rewrite_in_blocks(logs, rule, order, drawn))
         rewritten = separate_lines(ranges, order[-1])
     elif search.in_place:
         ranges, rewritten = search.rewrite_in_ranges(logs, rule, order), search.rewrite(logs, rule)

@@ -12,6 +12,8 @@ from hostlens.operators.anonymize import FIRST_MATCH_RULE
 from hostlens.operators.errors import TOP_ERRORS
 from hostlens.operators.hosts import line_counts, with_quiet_hosts
 from hostlens.operators.pseudonyms import assign_pseudonyms, user_mapping
+from hostlens.plans.name_search import with_chunk_weights
+from hostlens.plans.ranges import WEIGHT
 from hostlens.plans.scratch import materialize
 from hostlens.session import in_parallel
 from hostlens.sources.log_files import SCAN_ORDER, LogPaths, label_paths, scan_logs
@@ -84,50 +86,61 @@ def run_all_questions(
     """Answer all nine questions, replacing the output of an earlier run, and return one summary row per host.
 
     Answers 1 to 8 go to ``<output>/answers/<number>`` and the summary to ``<output>/summary``. They
-    and the dictionary of question 9 all come from one pass over the files.
+    and the dictionary of question 9 all come from one pass over the files, and a second rewrites them.
     """
+
+    def publish_answers(answers: dict[int, DataFrame]) -> dict[int, DataFrame]:
+        saved = in_parallel(spark, lambda number: publish(answers[number], f"{output}/answers/{number}"), list(answers))
+        return dict(zip(answers, saved))
+
     logs = scan_logs(spark, paths)
     digest = materialize(_digest(logs, user))
     n = F.col("n")
-    counters = with_quiet_hosts(
-        digest.groupBy("host").agg(
-            F.sum(n).alias("n_lines"),
-            F.sum(F.when(F.col("is_user_session"), n)).alias("n_user_sessions"),
-            F.sum(F.when(F.col("user_name").isNotNull(), n)).alias("n_sessions"),
-            F.count_distinct("user_name").alias("n_users"),
-            F.sum(F.when(F.col("is_error"), n)).alias("n_errors"),
-        ),
-        _host_table(spark, paths),
+    totals = digest.groupBy("host").agg(
+        F.sum(n).alias("n_lines"),
+        F.sum(F.when(F.col("is_user_session"), n)).alias("n_user_sessions"),
+        F.sum(F.when(F.col("user_name").isNotNull(), n)).alias("n_sessions"),
+        F.count_distinct("user_name").alias("n_users"),
+        F.sum(F.when(F.col("is_error"), n)).alias("n_errors"),
     )
+    counters = materialize(with_quiet_hosts(totals, _host_table(spark, paths)))
     logins = digest.where(F.col("user_name").isNotNull())
-    answers = {
-        1: counters.select("host", "n_lines"),
-        2: counters.select("host", F.col("n_user_sessions").alias("n_sessions")),
-        3: sessions.union_host_users(logins),
-        4: logins.groupBy("host", "user_name").agg(F.sum(n).alias("n_sessions")),
-        5: counters.select("host", "n_errors"),
-        6: errors.rank_messages(digest.where("is_error").groupBy("host", "message").agg(F.sum(n).alias("n")), k),
-        7: sessions.multi_host_users(logins),
-        8: sessions.single_host_users(logins),
-    }
-    published = in_parallel(spark, lambda number: publish(answers[number], f"{output}/answers/{number}"), list(answers))
-    stored = dict(zip(answers, published))
-
-    mapping = assign_pseudonyms(logins.where("exact_case"))
-    publish_anonymized(logs, mapping, FIRST_MATCH_RULE, output, SCAN_ORDER, replace_all=True)
+    stored = publish_answers(
+        {
+            1: counters.select("host", "n_lines"),
+            2: counters.select("host", F.col("n_user_sessions").alias("n_sessions")),
+            4: logins.groupBy("host", "user_name").agg(F.sum(n).alias("n_sessions")),
+            5: counters.select("host", "n_errors"),
+            6: errors.rank_messages(digest.where("is_error").groupBy("host", "message").agg(F.sum(n).alias("n")), k),
+        }
+    )
+    stored |= publish_answers(
+        {
+            3: sessions.union_host_users(stored[4]),
+            7: sessions.multi_host_users(stored[4]),
+            8: sessions.single_host_users(stored[4]),
+        }
+    )
+
+    mapping, drawn = assign_pseudonyms(logins.where("exact_case")), digest.select("host", "drawn.*")
+    publish_anonymized(logs, mapping, FIRST_MATCH_RULE, output, SCAN_ORDER, replace_all=True, drawn=drawn)
     return publish(_summary(counters, own_users=stored[8], top_errors=stored[6]), f"{output}/summary")
 
 
 def _digest(logs: DataFrame, user: str) -> DataFrame:
-    """Count the lines by everything that any question asks of them."""
-    line = F.col("line")
-    return logs.groupBy(
+    """Count the lines by everything that any question asks of them.
+
+    The few lines that are ``drawn`` to share question 9 among tasks keep their place, and so a row of their own.
+    """
+    line, weighted = F.col("line"), with_chunk_weights(logs)
+    return weighted.groupBy(
         "host",
         F.when(syslog.is_session_start(line), syslog.session_user(line)).alias("user_name"),
         line.contains(syslog.SESSION_MARKER).alias("exact_case"),
         syslog.is_user_session(line, user).alias("is_user_session"),
         syslog.is_error(line).alias("is_error"),
         F.when(syslog.is_error(line), syslog.error_message(line, F.col("host"))).alias("message"),
+        F.when(F.col(WEIGHT).isNotNull(), F.struct(*SCAN_ORDER, WEIGHT)).alias("drawn"),
     ).agg(F.count("*").alias("n"))
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from hostlens.plans.joins import fits_broadcast, lookup_join, row_bytes
 from hostlens.plans.line_blocks import joined, pack_lines, unpacked
 from hostlens.plans.name_matching import BatchRewrite, Lines, Matcher, automaton_of
-from hostlens.plans.ranges import ranges_with_entries, sized_ranges
+from hostlens.plans.ranges import ranges_with_entries, sized_ranges, with_weights
 from hostlens.plans.scratch import materialize
 from hostlens.session import BROADCAST_BYTES, TASK_BYTES, size_limit
 
@@ -114,6 +114,12 @@ def _with_matchers(
             yield matcher, run
 
 
+def with_chunk_weights(logs: DataFrame) -> DataFrame:
+    """``with_weights`` for lines as they lie in a chunk, where they also have the columns of an entry."""
+    entry = dict.fromkeys(_ENTRY_COLUMNS, F.lit(None)) | {"_scope": F.col("host")}
+    return with_weights(logs.withColumns(entry)).drop(*entry)
+
+
 class NameSearch:
     """A dictionary of ``user_name`` and ``pseudonym``, ready to be applied to any number of log tables.
 
@@ -154,17 +160,20 @@ class NameSearch:
         # Cutting ranges reads the rows first, which must not search them a second time.
         return sized_ranges(materialize(self.rewrite(logs, passes)), keys)
 
-    def rewrite_in_blocks(self, logs: DataFrame, passes: Sequence[Pass], order: Sequence[str]) -> DataFrame:
+    def rewrite_in_blocks(
+        self, logs: DataFrame, passes: Sequence[Pass], order: Sequence[str], drawn: DataFrame | None = None
+    ) -> DataFrame:
         """``rewrite_in_ranges`` for lines read from files, which the last column of ``order`` counts.
 
-        A returned row may hold several consecutive lines as plain text; see ``line_blocks``.
+        A returned row may hold several consecutive lines as plain text; see ``line_blocks``. It saves a
+        pass to give the ``host``, ``order`` and weight of the lines ``drawn`` by ``with_chunk_weights``.
         """
         if not (self.in_place or self._parts_fit_tasks):
             return self.rewrite_in_ranges(logs, passes, order)
         block_bytes = min(self._chunk_bytes // _BLOCKS_PER_CHUNK + 1, _SLICE_BYTES)
         pack = partial(pack_lines, serial=order[-1], block_bytes=block_bytes)
         shared = self._shared_matcher if self.in_place else None
-        chunks = self._chunks(logs, [F.col(key) for key in ("host", *order)], pack)
+        chunks = self._chunks(logs, [F.col(key) for key in ("host", *order)], pack, drawn)
         schema = chunks.select(*logs.columns).withColumn("line", F.col("line").cast("string")).schema
         return chunks.mapInArrow(partial(_rewrite_blocks, columns=logs.columns, passes=passes, shared=shared), schema)
 
@@ -189,12 +198,18 @@ class NameSearch:
         )
 
     def _chunks(
-        self, logs: DataFrame, order: Sequence[Column], pack: Callable[[DataFrame], DataFrame] | None = None
+        self,
+        logs: DataFrame,
+        order: Sequence[Column],
+        pack: Callable[[DataFrame], DataFrame] | None = None,
+        drawn: DataFrame | None = None,
     ) -> DataFrame:
         """Ranges of the lines, in which each scope's lines follow its entries unless those are broadcast."""
         names = self._names.limit(0) if self.in_place else self._names.dropna(subset="user_name")
         lines, entries = logs.withColumn("_scope", self._scope), names.toDF(*_ENTRY_COLUMNS)
-        chunks = ranges_with_entries(lines, entries, "_scope", order, self._chunk_bytes, pack)
+        if drawn is not None:
+            drawn = drawn.withColumn("_scope", self._scope)
+        chunks = ranges_with_entries(lines, entries, "_scope", order, self._chunk_bytes, pack, drawn)
         return chunks.sortWithinPartitions("_scope", F.col("_user_name").isNull())
 
     @cached_property

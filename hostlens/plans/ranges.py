@@ -10,9 +10,19 @@ from hostlens.plans.joins import row_bytes, spread
 from hostlens.plans.scratch import materialize
 from hostlens.session import TASK_BYTES, size_limit
 
+WEIGHT = "_weight"
+
 _KEYS_PER_RANGE = 200
 
 
+def with_weights(rows: DataFrame) -> DataFrame:
+    """Draw the rows by which ranges are cut. ``WEIGHT`` is the bytes that one stands for, and null for all others."""
+    # A drawn row stands for a fixed share of a range, or for itself if it is larger.
+    size = row_bytes(rows.schema)
+    weight = F.greatest(size, F.lit(size_limit(rows.sparkSession, TASK_BYTES) / _KEYS_PER_RANGE))
+    return rows.withColumn(WEIGHT, F.when(F.rand(0) * weight < size, weight))
+
+
 def sized_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition ``rows`` into ranges of ``keys``; a large table gets one for every ``TASK_BYTES`` of it."""
     spark = rows.sparkSession
@@ -30,15 +40,22 @@ def ranges_with_entries(
     order: Sequence[Column],
     range_bytes: int,
     pack: Callable[[DataFrame], DataFrame] | None = None,
+    drawn: DataFrame | None = None,
 ) -> DataFrame:
     """Partition ``rows`` into ranges of ``group`` and ``order``, each with a copy of the ``entries`` of its groups.
 
     The result has the columns of both tables, null where a row's own table lacks them. A range holds
     about ``range_bytes`` besides the copies. The rows are shuffled once and never stored. Before that,
     ``pack`` may merge rows that are neighbours in this order into one with the key of the first.
+
+    Finding the ranges takes a pass over ``rows``, unless their keys and weights were already ``drawn``.
     """
     key = F.struct(group, *(column.alias(f"_order{place}") for place, column in enumerate(order)))
-    n_ranges, cuts = _cuts(rows.unionByName(entries, allowMissingColumns=True), key, range_bytes)
+    unread = rows if drawn is None else rows.limit(0)
+    weighted = with_weights(unread.unionByName(entries, allowMissingColumns=True))
+    if drawn is not None:
+        weighted = weighted.unionByName(drawn, allowMissingColumns=True)
+    n_ranges, cuts = _cuts(weighted, key, range_bytes)
     if pack is not None:
         rows = pack(rows)
 
@@ -60,15 +77,11 @@ def ranges_with_entries(
     return placed.unionByName(copies, allowMissingColumns=True).repartitionById(n_ranges, "_range").drop("_range")
 
 
-def _cuts(rows: DataFrame, key: Column, range_bytes: int) -> tuple[int, Column]:
-    """How many ranges there are, and the sorted array of their first keys, from a sample that is weighted by size."""
-    # A drawn key stands for a fixed share of a range, or for its own row if that is larger.
-    size = row_bytes(rows.schema)
-    weight = F.greatest(size, F.lit(range_bytes / _KEYS_PER_RANGE))
-    drawn = rows.select(key.alias("key"), weight.alias("weight"), (F.rand(0) * weight < size).alias("drawn"))
-    keys = materialize(drawn.where("drawn").drop("drawn"))
-    n_keys, total = keys.agg(F.count("*"), F.sum("weight")).fillna(0).first()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+def _cuts(weighted: DataFrame, key: Column, range_bytes: int) -> tuple[int, Column]:
+    """How many ranges there are, and the sorted array of their first keys, from the rows that have a ``WEIGHT``."""
+    keys = materialize(weighted.where(F.col(WEIGHT).isNotNull()).select(key.alias("key"), WEIGHT))
+    n_keys, total = keys.agg(F.count("*"), F.sum(WEIGHT)).fillna(0).first()
+    cores = weighted.sparkSession.sparkContext.defaultParallelism
     n_ranges = min(max(math.ceil(total / range_bytes), cores), n_keys) or 1
     ranges = keys.repartitionByRange(n_ranges, "key").withColumn("range", F.spark_partition_id())
     firsts = ranges.groupBy("range").agg(F.min("key").alias("key"))

@@ -81,6 +81,24 @@ def stored_columns() -> Iterator[set[str]]:
         yield names
 
 
+@contextmanager
+def rows_read(spark: SparkSession) -> Iterator[list[int]]:
+    """How many rows each stage of a block read from files. The list is filled when the block ends."""
+    context = spark.sparkContext._jsc.sc()
+
+    def stages() -> Iterator[tuple[int, int]]:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        latest_first = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+        while latest_first.hasNext():
+            stage = latest_first.next()
+            yield stage.stageId(), stage.inputRecords()
+
+    counts, (last_before, _) = [], next(stages(), (-1, 0))
+    yield counts
+    counts.extend(count for _, count in itertools.takewhile(lambda stage: stage[0] > last_before, stages()))
+
+
 class Stopped(Exception):
     """Stands for the application being killed."""
 

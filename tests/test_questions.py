@@ -4,7 +4,8 @@ import pytest
 
 from hostlens.jobs.anonymization import read_mapping
 from hostlens.jobs.questions import run_all_questions, run_question
-from tests.support import assert_same_rows, rows, stored_columns
+from hostlens.session import BROADCAST_BYTES, TASK_BYTES, overridden
+from tests.support import assert_same_rows, rows, rows_read, stored_columns
 from tests.two_hosts import NORTH, login, saved_lines, write_lines
 
 SESSIONS = [
@@ -130,3 +131,33 @@ def test_all_questions_store_no_copy_of_the_lines(spark, paths, tmp_path):
     assert "line" not in stored
     assert_same_rows(rows(summary, "host", "n_lines"), ANSWERS[1])
     assert saved_lines(tmp_path / "out" / "anonymized", "south")[-1].endswith("su: (to root) user-1 for user-0")
+
+
+@pytest.mark.parametrize("limits", [{}, {BROADCAST_BYTES: 0}], ids=["broadcast", "chunks"])
+def test_all_questions_read_the_files_twice_and_share_a_busy_host_among_tasks(spark, tmp_path, limits):
+    def lines(user):
+        return [login(user), *(f"message {number} for {user}" for number in range(19_999))]
+
+    with overridden(spark, {TASK_BYTES: 1 << 19} | limits), rows_read(spark) as counts:
+        summary = run_all_questions(spark, [write_lines(tmp_path / "busy", lines("amy"))], f"{tmp_path}/out")
+    saved = tmp_path / "out" / "anonymized"
+    sizes = [part.stat().st_size for part in saved.glob("host=busy/part-*")]
+    assert rows(summary) == [("busy", 20_000, 0, 1, 1, 0, 1, 0, 0)]
+    assert saved_lines(saved, "busy") == lines("user-0")
+    assert max(sizes) < sum(sizes) / 4
+    assert counts.count(20_000) == 2
+
+
+@pytest.mark.parametrize("task_bytes", [1, 1 << 26], ids=["every line drawn", "hardly any drawn"])
+def test_all_questions_agree_with_the_single_ones_on_odd_lines(spark, tmp_path, task_bytes):
+    odd = ["", "", login(""), login("amy"), login("amy"), login("bob").lower(), login("error"), "ERROR", "a error"]
+    files = {"a": odd, "b": odd[:4], "blank": [""], "idle": []}
+    paths = [write_lines(tmp_path / host, lines) for host, lines in files.items()]
+    with overridden(spark, {TASK_BYTES: task_bytes}):
+        run_all_questions(spark, paths, f"{tmp_path}/all")
+    for question in ANSWERS:
+        saved = spark.read.parquet(f"{tmp_path}/all/answers/{question}")
+        assert rows(saved) == rows(run_question(spark, question, paths))
+    run_question(spark, 9, paths, f"{tmp_path}/one")
+    for host in files:
+        assert saved_lines(tmp_path / "all" / "anonymized", host) == saved_lines(tmp_path / "one" / "anonymized", host)
