@@ -2,8 +2,9 @@
 
 import math
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hostlens.plans.joins import row_bytes, spread
@@ -13,24 +14,47 @@ from hostlens.session import TASK_BYTES, size_limit
 WEIGHT = "_weight"
 
 _KEYS_PER_RANGE = 200
+# Where a task sorts its whole range, the largest must be close to the average, also in a table of few ranges.
+_KEYS_PER_SORTED_RANGE = 1_000
+_SORTED_RANGES_PER_CORE = 2
 
 
-def with_weights(rows: DataFrame) -> DataFrame:
+class _Cuts(NamedTuple):
+    """How many ranges there are, and the sorted array of their first keys."""
+
+    n_ranges: int
+    firsts: Column
+
+    def counted(self, table: DataFrame, name: str, is_passed: Callable[[Column], Column]) -> DataFrame:
+        """Add, by binary search, the number of the last range whose first key ``is_passed``; 0 if there is none."""
+        table = table.withColumn(name, F.lit(0))
+        for power in reversed(range((self.n_ranges - 1).bit_length())):
+            further = F.col(name) + 2**power
+            cut = F.get(self.firsts, further)
+            table = table.withColumn(name, F.when(cut.isNotNull() & is_passed(cut), further).otherwise(F.col(name)))
+        return table
+
+    def placed(self, rows: DataFrame, key: Column) -> DataFrame:
+        """Add the ``_range`` that each row's key lies in."""
+        return self.counted(rows.withColumn("_key", key), "_range", lambda cut: cut <= F.col("_key")).drop("_key")
+
+
+def with_weights(rows: DataFrame, keys_per_range: int = _KEYS_PER_RANGE) -> DataFrame:
     """Draw the rows by which ranges are cut. ``WEIGHT`` is the bytes that one stands for, and null for all others."""
     # A drawn row stands for a fixed share of a range, or for itself if it is larger.
     size = row_bytes(rows.schema)
-    weight = F.greatest(size, F.lit(size_limit(rows.sparkSession, TASK_BYTES) / _KEYS_PER_RANGE))
+    weight = F.greatest(size, F.lit(size_limit(rows.sparkSession, TASK_BYTES) / keys_per_range))
     return rows.withColumn(WEIGHT, F.when(F.rand(0) * weight < size, weight))
 
 
 def sized_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Partition ``rows`` into ranges of ``keys``; a large table gets one for every ``TASK_BYTES`` of it."""
-    spark = rows.sparkSession
-    size = rows.agg(F.sum(row_bytes(rows.schema))).first()[0] or 0
-    n_ranges = math.ceil(size / max(size_limit(spark, TASK_BYTES), 1 << 20))
-    if n_ranges > spark.sparkContext.defaultParallelism:
-        return rows.repartitionByRange(n_ranges, *keys)
-    return rows.repartitionByRange(*keys)
+    """Partition ``rows`` into ranges of ``keys``; a large table gets one for every ``TASK_BYTES`` of it.
+
+    A single pass ahead of the shuffle tells both how many ranges are needed and where they begin.
+    """
+    key, range_bytes = F.struct(*keys), max(size_limit(rows.sparkSession, TASK_BYTES), 1 << 20)
+    cuts = _cuts(with_weights(rows, _KEYS_PER_SORTED_RANGE), key, range_bytes, _SORTED_RANGES_PER_CORE)
+    return cuts.placed(rows, key).repartitionById(cuts.n_ranges, "_range").drop("_range")
 
 
 def ranges_with_entries(
@@ -55,36 +79,29 @@ def ranges_with_entries(
     weighted = with_weights(unread.unionByName(entries, allowMissingColumns=True))
     if drawn is not None:
         weighted = weighted.unionByName(drawn, allowMissingColumns=True)
-    n_ranges, cuts = _cuts(weighted, key, range_bytes)
+    cuts = _cuts(weighted, key, range_bytes)
     if pack is not None:
         rows = pack(rows)
 
-    def counting_cuts(table: DataFrame, name: str, is_passed: Callable[[Column], Column]) -> DataFrame:
-        table = table.withColumn(name, F.lit(0))
-        for power in reversed(range((n_ranges - 1).bit_length())):
-            further = F.col(name) + 2**power
-            cut = F.get(cuts, further)
-            table = table.withColumn(name, F.when(cut.isNotNull() & is_passed(cut), further).otherwise(F.col(name)))
-        return table
-
     # Inside a struct, a null group compares as the least.
     own_group = F.struct(group)
-    placed = counting_cuts(rows.withColumn("_key", key), "_range", lambda cut: cut <= F.col("_key")).drop("_key")
     copies = spread(entries, *entries.columns)
-    copies = counting_cuts(copies, "_first", lambda cut: F.struct(cut[group].alias(group)) < own_group)
-    copies = counting_cuts(copies, "_last", lambda cut: F.struct(cut[group].alias(group)) <= own_group)
+    copies = cuts.counted(copies, "_first", lambda cut: F.struct(cut[group].alias(group)) < own_group)
+    copies = cuts.counted(copies, "_last", lambda cut: F.struct(cut[group].alias(group)) <= own_group)
     copies = copies.select(*entries.columns, F.explode(F.sequence("_first", "_last")).alias("_range"))
-    return placed.unionByName(copies, allowMissingColumns=True).repartitionById(n_ranges, "_range").drop("_range")
+    placed = cuts.placed(rows, key).unionByName(copies, allowMissingColumns=True)
+    return placed.repartitionById(cuts.n_ranges, "_range").drop("_range")
 
 
-def _cuts(weighted: DataFrame, key: Column, range_bytes: int) -> tuple[int, Column]:
-    """How many ranges there are, and the sorted array of their first keys, from the rows that have a ``WEIGHT``."""
-    keys = materialize(weighted.where(F.col(WEIGHT).isNotNull()).select(key.alias("key"), WEIGHT))
-    n_keys, total = keys.agg(F.count("*"), F.sum(WEIGHT)).fillna(0).first()
-    cores = weighted.sparkSession.sparkContext.defaultParallelism
-    n_ranges = min(max(math.ceil(total / range_bytes), cores), n_keys) or 1
+def _cuts(weighted: DataFrame, key: Column, range_bytes: int, least_per_core: int = 1) -> _Cuts:
+    """Ranges of about ``range_bytes``, or smaller ones for all cores, from the rows that have a ``WEIGHT``."""
+    spark, sizes = weighted.sparkSession, Observation()
+    drawn = weighted.where(F.col(WEIGHT).isNotNull()).select(key.alias("key"), WEIGHT)
+    keys = materialize(drawn.observe(sizes, F.count("*").alias("n_keys"), F.sum(WEIGHT).alias("bytes")))
+    needed = math.ceil((sizes.get["bytes"] or 0) / range_bytes)
+    n_ranges = min(max(needed, least_per_core * spark.sparkContext.defaultParallelism), sizes.get["n_keys"]) or 1
     ranges = keys.repartitionByRange(n_ranges, "key").withColumn("range", F.spark_partition_id())
     firsts = ranges.groupBy("range").agg(F.min("key").alias("key"))
-    cuts = materialize(firsts.agg(F.sort_array(F.collect_list("key")).alias("cuts")))
+    cuts = firsts.coalesce(1).agg(F.sort_array(F.collect_list("key")).alias("firsts")).toArrow()
     # There needn't be as many ranges as were asked for, as when keys repeat.
-    return cuts.select(F.array_size("cuts")).first()[0] or 1, cuts.scalar()
+    return _Cuts(len(cuts["firsts"][0]) or 1, spark.createDataFrame(cuts).scalar())

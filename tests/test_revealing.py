@@ -2,10 +2,11 @@
 
 import pytest
 
-from hostlens.jobs.anonymization import publish_anonymized, reveal_pseudonyms
+from hostlens.jobs.anonymization import publish_anonymized, read_anonymized, reveal_pseudonyms
 from hostlens.operators.anonymize import FIRST_MATCH_RULE, WHOLE_WORD_RULE
 from hostlens.operators.pseudonyms import fleet_mapping, user_mapping
-from tests.support import make_logs, rows
+from hostlens.session import TASK_BYTES, overridden
+from tests.support import make_logs, rows, rows_read
 
 LOGIN = "systemd: Starting Session 1 of user {}."
 
@@ -29,3 +30,22 @@ def test_a_fleet_wide_pseudonym_is_counted_on_all_hosts(spark, logs, tmp_path):
     publish_anonymized(logs, fleet_mapping(logs), WHOLE_WORD_RULE, str(tmp_path))
     revealed = reveal_pseudonyms(spark, str(tmp_path))
     assert rows(revealed, "user_name", "n_lines") == [("amy", 3), ("amyx", 1), ("bob", 1)]
+
+
+def test_saving_reads_the_logs_once_for_their_ranges_and_once_for_their_lines(spark, tmp_path):
+    make_logs(spark, {"a": [LOGIN.format("amy"), *["mail for amy"] * 4_999]}).write.parquet(f"{tmp_path}/logs")
+    stored, output = spark.read.parquet(f"{tmp_path}/logs"), f"{tmp_path}/out"
+    mapping = user_mapping(stored)
+    with rows_read(spark) as counts:
+        publish_anonymized(stored, mapping, FIRST_MATCH_RULE, output, ("file_name", "line_id"))
+    assert rows(reveal_pseudonyms(spark, output)) == [("a", "user-0", "amy", 5_000)]
+    assert sum(counts) // 5_000 == 2
+
+
+def test_null_and_repeated_rows_are_saved_and_counted(spark, tmp_path):
+    once = make_logs(spark, {"a": [LOGIN.format("amy"), None, "", "amy"], None: ["amy", None]})
+    twice = once.union(once.replace("messages", None, "file_name"))
+    with overridden(spark, {TASK_BYTES: 8_000}):
+        publish_anonymized(twice, user_mapping(twice), FIRST_MATCH_RULE, str(tmp_path), ("file_name", "line_id"))
+    assert read_anonymized(spark, str(tmp_path)).count() == 12
+    assert rows(reveal_pseudonyms(spark, str(tmp_path))) == [("a", "user-0", "amy", 4)]
