@@ -31,6 +31,7 @@ def publish_anonymized(
     replace_all: bool = False,
     hosts: Collection[str] = (),
     drawn: DataFrame | None = None,
+    reuse_rows: bool = False,
 ) -> DataFrame:
     """Rewrite ``logs`` by ``rule``, save them in ``order`` with their dictionary, and return the rewritten rows.
 
@@ -39,7 +40,8 @@ def publish_anonymized(
     dictionary renumbers everyone, so it always replaces all.
 
     Logs in ``SCAN_ORDER`` are read just once if an earlier pass has ``drawn`` the lines by which
-    they are shared among tasks; see ``NameSearch.rewrite_in_blocks``.
+    they are shared among tasks; see ``NameSearch.rewrite_in_blocks``. For other logs, set ``reuse_rows``
+    if the returned rows will be read, so that a broadcast dictionary isn't applied to them a second time.
     """
     spark, per_host = logs.sparkSession, "host" in mapping.columns and not replace_all
     logs_path, mapping_path = f"{output}/{LOGS_FOLDER}", f"{output}/{MAPPING_FOLDER}"
@@ -50,11 +52,11 @@ def publish_anonymized(
     if tuple(order) == SCAN_ORDER:
         ranges = planned_once(search.rewrite_in_blocks(logs, rule, order, drawn))
         rewritten = separate_lines(ranges, order[-1])
-    elif search.in_place:
+    elif search.in_place and not reuse_rows:
         ranges, rewritten = search.rewrite_in_ranges(logs, rule, order), search.rewrite(logs, rule)
     else:
         # Whoever reads the returned rows shares the shuffle that saving them needs.
-        rewritten = ranges = planned_once(search.rewrite_in_ranges(logs, rule, order))
+        rewritten = ranges = planned_once(search.rewrite_in_ranges(logs, rule, order, before_shuffle=True))
     writes = [
         lambda: _write_mapping(mapping, mapping_path, per_host),
         lambda: write_ranges(ranges, logs_path, order, replace_all=not per_host),

@@ -150,9 +150,17 @@ class NameSearch:
             return self._rewrite_in_chunks(logs, passes, [F.spark_partition_id(), F.xxhash64("line")])
         return reduce(self._rewrite_by_join, passes, logs)
 
-    def rewrite_in_ranges(self, logs: DataFrame, passes: Sequence[Pass], order: Sequence[str]) -> DataFrame:
-        """``rewrite``, with the rows partitioned into ranges of ``host`` and ``order`` that each fit a task."""
+    def rewrite_in_ranges(
+        self, logs: DataFrame, passes: Sequence[Pass], order: Sequence[str], before_shuffle: bool = False
+    ) -> DataFrame:
+        """``rewrite``, with the rows partitioned into ranges of ``host`` and ``order`` that each fit a task.
+
+        Lines are searched in their ranges, which spreads the work evenly. A broadcast dictionary can be
+        applied ``before_shuffle`` instead, so that several readers of the shuffle share one search.
+        """
         keys = ["host", *order]
+        if self.in_place and before_shuffle:
+            return sized_ranges(logs, keys, partial(self.rewrite, passes=passes))
         if self.in_place:
             return self._rewrite_in_place(sized_ranges(logs, keys), passes)
         if self._parts_fit_tasks:

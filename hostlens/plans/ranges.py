@@ -47,13 +47,18 @@ def with_weights(rows: DataFrame, keys_per_range: int = _KEYS_PER_RANGE) -> Data
     return rows.withColumn(WEIGHT, F.when(F.rand(0) * weight < size, weight))
 
 
-def sized_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def sized_ranges(
+    rows: DataFrame, keys: Sequence[str], prepare: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Partition ``rows`` into ranges of ``keys``; a large table gets one for every ``TASK_BYTES`` of it.
 
     A single pass ahead of the shuffle tells both how many ranges are needed and where they begin.
+    ``prepare`` may change the other columns on the way to the shuffle, and isn't run for that pass.
     """
     key, range_bytes = F.struct(*keys), max(size_limit(rows.sparkSession, TASK_BYTES), 1 << 20)
     cuts = _cuts(with_weights(rows, _KEYS_PER_SORTED_RANGE), key, range_bytes, _SORTED_RANGES_PER_CORE)
+    if prepare is not None:
+        rows = prepare(rows)
     return cuts.placed(rows, key).repartitionById(cuts.n_ranges, "_range").drop("_range")
 
 

@@ -45,7 +45,7 @@ def anonymize_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def anonymize_fleet_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logs rewritten with one dictionary for all hosts, which also hides users where they never logged in."""
     logs, output = _lines(spark, data_dir), scratch_path(spark, "anonymized")
-    return publish_anonymized(logs, pseudonyms.fleet_mapping(logs), anonymize.WHOLE_WORD_RULE, output)
+    return publish_anonymized(logs, pseudonyms.fleet_mapping(logs), anonymize.WHOLE_WORD_RULE, output, reuse_rows=True)
 
 
 def anonymization_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,11 @@ import pytest
 from hostlens.jobs.anonymization import publish_anonymized, read_anonymized, read_mapping
 from hostlens.operators.anonymize import WHOLE_WORD_RULE, anonymize_logs, anonymize_tokens, leak_audit
 from hostlens.operators.pseudonyms import fleet_mapping, sorted_users, user_mapping
-from hostlens.queries import privacy_sql
+from hostlens.queries import privacy, privacy_sql
 from hostlens.session import BROADCAST_BYTES, TASK_BYTES, overridden
 from hostlens.sources.tables import read_table, small_table
-from tests.support import assert_matches_sql, make_logs, physical_plan, rows, stored_columns
-from tests.two_hosts import LOGS, login
+from tests.support import assert_matches_sql, make_logs, physical_plan, rows, rows_read, stored_columns
+from tests.two_hosts import LOGS, login, saved_lines
 
 # The limits that lead to each way of bringing names and lines together, and a step that only that way has.
 STRATEGIES = {
@@ -135,3 +135,31 @@ def test_published_rows_are_returned_without_a_stored_copy_or_another_shuffle(sp
     assert "Exchange" not in physical_plan(rewritten)
     assert_matches_sql(rewritten, privacy_sql.WHOLE_WORD_ANONYMIZED, awkward_dir)
     assert rows(read_anonymized(spark, str(tmp_path))) == rows(rewritten, "host", "line")
+
+
+def test_the_fleet_wide_report_returns_its_rows_without_reading_the_logs_again(spark, awkward_dir):
+    with stored_columns() as stored:
+        rewritten = privacy.anonymize_fleet_wide(spark, awkward_dir)
+    with rows_read(spark) as counts:
+        assert_matches_sql(rewritten, privacy_sql.FLEET_WIDE_ANONYMIZED, awkward_dir, min_rows=1)
+    assert "line" not in stored
+    assert sum(counts) == 0
+
+
+def test_reused_rows_are_searched_once_and_keep_nulls_and_repeats(spark, tmp_path):
+    (whole_word,), searched = WHOLE_WORD_RULE, spark.sparkContext.accumulator(0)
+
+    def counting(lines, hits, matcher):
+        searched.add(len(lines.offsets) - 1)
+        return whole_word.on_batch(lines, hits, matcher)
+
+    def logs(user):
+        once = make_logs(spark, {"a": [login(user), None, ""], "b": [f"mail for {user}"], None: [user]})
+        return once.union(once)
+
+    rule = [whole_word._replace(on_batch=counting)]
+    with overridden(spark, {TASK_BYTES: 8_000}):
+        rewritten = publish_anonymized(logs("amy"), fleet_mapping(logs("amy")), rule, str(tmp_path), reuse_rows=True)
+    assert rows(rewritten) == rows(logs("user-0"))
+    assert saved_lines(tmp_path / "anonymized", "a") == [login("user-0")] * 2 + [""] * 4
+    assert searched.value == 8
